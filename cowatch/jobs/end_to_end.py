@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.fields import titled_score_text
+from cowatch.jobs.inputs import read_usable_ratings
 from cowatch.operators.matrix import cooccurrence, normalize
 from cowatch.operators.ranking import LIST_SIZE, attach_titles, recommendation_lists, top_n
 from cowatch.operators.ratings import tally, unusable_ratings, usable_ratings
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 def publish_model(spark: SparkSession, ratings_path: str, output_path: str) -> None:
     """Write every cell of the matrix, with its candidate's total and its weight, as a table."""
     require_absent(spark, output_path)
-    ratings = usable_ratings(read_table(spark, "ratings", ratings_path))
+    ratings = read_usable_ratings(spark, ratings_path)
     normalize(cooccurrence(tally(ratings))).write.parquet(output_path)
 
 

@@ -152,16 +152,11 @@ def strongest_links(matrix: DataFrame, per_movie: int = 10) -> DataFrame:
     return top_per_group(off_diagonal(matrix), "movie_a", [F.desc("n"), "movie_b"], per_movie)
 
 
-def heaviest_weights(matrix: DataFrame, per_movie: int) -> DataFrame:
-    """Keep each movie's heaviest weights on other movies, with their ``total`` and ``rank``.
+def heaviest_weights(cells: DataFrame, per_movie: int) -> DataFrame:
+    """Of cells with totals, keep each movie's heaviest weights on other movies, with their ``place``.
 
-    Totals stay those of the whole matrix. The diagonal stays too, at rank 0, since scoring
-    recognises a user's own movies by it.
+    The diagonal stays too, at place 0, since scoring recognises a user's own movies by it.
     """
-    order = [
-        F.col("movie_a") != F.col("movie_b"),
-        (F.col("n") / F.col("total")).desc(),
-        "movie_b",
-    ]
-    kept = top_per_group(attach_totals(matrix), "movie_a", order, per_movie + 1)
-    return kept.withColumn("rank", F.col("rank") - 1)
+    order = [F.col("movie_a") != F.col("movie_b"), F.desc(F.col("n") / F.col("total")), "movie_b"]
+    kept = top_per_group(cells, "movie_a", order, per_movie + 1)
+    return kept.select(*cells.columns, (F.col("rank") - 1).alias("place"))

@@ -32,14 +32,15 @@ class Recommender:
     tallies: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, neighbors_per_movie: int | None = None) -> "Recommender":
-        """Build the model from ``ratings``: the whole matrix, or each movie's heaviest weights."""
+    def fit(cls, ratings: DataFrame) -> "Recommender":
+        """Build the model from ``ratings``, ready to score all their users."""
         tallies = materialize(tally(ratings))
-        matrix = cooccurrence(tallies)
-        if neighbors_per_movie is None:
-            return cls(scoring_model(matrix), tallies)
-        pruned = heaviest_weights(matrix, neighbors_per_movie).drop("rank")
-        return cls(NeighborIndex(pruned), tallies)
+        return cls(scoring_model(cooccurrence(tallies)), tallies)
+
+    def pruned(self, neighbors_per_movie: int) -> "Recommender":
+        """Score with each movie's heaviest weights only."""
+        cells = heaviest_weights(self.model.cells(), neighbors_per_movie)
+        return replace(self, model=NeighborIndex(cells))
 
     def for_users(self, users: DataFrame) -> "Recommender":
         """Score only these users. The model stays that of everyone, so their scores do too."""

@@ -1,4 +1,4 @@
-"""Lists that depart from the plain top N: more recent, always full, further afield, more varied."""
+"""Lists that depart from the plain top N: recent, cheap, full, far-reaching or varied."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cowatch.operators.audiences import movie_sets, popularity_chart
 from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.operators.ranking import LIST_SIZE, exclude_seen, top_n
-from cowatch.operators.ratings import USER_MOVIE, recent_ratings
+from cowatch.operators.ratings import USER_MOVIE, of_users, recent_ratings
 from cowatch.operators.recommend import LIST_COLUMNS, Recommender
-from cowatch.operators.scoring import is_own_movie
+from cowatch.operators.scoring import is_own_movie, score_pairs
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import TIE_TOLERANCE, top_with_near_ties
@@ -25,6 +25,24 @@ def recent_taste_lists(
     return top_n(candidates, n).select(*LIST_COLUMNS)
 
 
+def shortlisted_lists(
+    ratings: DataFrame, neighbors_per_movie: int = 20, shortlist: int = 8, n: int = LIST_SIZE
+) -> DataFrame:
+    """Recommend nearly the best unrounded lists, at a cost that doesn't grow with the matrix.
+
+    A pruned model draws up a shortlist, and only that gets its true scores. Users for whom it
+    finds fewer than ``n`` movies are scored against the whole matrix.
+    """
+    whole = Recommender.fit(ratings)
+    pruned = whole.pruned(neighbors_per_movie)
+    picks = materialize(pruned.lists(max(shortlist, n), round_terms=False))
+    served = picks.where(F.col("rank") == n)
+    rescored = score_pairs(of_users(picks, served), whole.tallies, whole.model.cells())
+    rest = Recommender(whole.model, whole.tallies.join(served, "user_id", "left_anti"))
+    best = top_n(rescored.withColumnRenamed("unrounded", "score"), n).select(*LIST_COLUMNS)
+    return best.unionByName(rest.lists(n, round_terms=False))
+
+
 def fill_with_popular(
     lists: DataFrame, ratings: DataFrame, visitors: DataFrame, n: int = LIST_SIZE
 ) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Sums over combinations of two lists, cut into tiles of bounded work."""
+"""Products of two lists or two groups, cut into tiles of bounded work."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.partitioning import spread
+from cowatch.plans.workspace import materialize
 
 TILE_SIDE = 256
 
@@ -41,6 +43,42 @@ def combine_lists(rows: DataFrame, left: str, right: str, side: int = TILE_SIDE)
     )
 
 
+def combine_groups(links: DataFrame, members: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """Turn links from ``group_a`` to ``group_b`` into pairs of their members, lower id first.
+
+    ``members`` holds ``group`` and ``member``. A group may be linked to itself and may be of
+    any size: it is salted into pieces of about ``side`` members, and no task takes more than
+    one piece of each side at a time. Other columns of ``links`` stay.
+    """
+    counts = broadcast_if_small(members.groupBy("group").agg(F.ceil(F.count("*") / side)))
+    pieces = materialize(
+        members.join(counts.toDF("group", "pieces"), "group")
+        .groupBy("group", F.pmod(F.xxhash64("member"), "pieces"))
+        .agg(F.collect_list("member"))
+    )
+    tiles, position = links, ["group_a", "group_b"]
+    for end in "ab":
+        position = [*position, f"piece_{end}"]
+        numbered = tiles.join(counts.toDF(f"group_{end}", f"pieces_{end}"), f"group_{end}")
+        numbers = F.sequence(F.lit(0), F.col(f"pieces_{end}") - 1)
+        tiles = spread(numbered.withColumn(f"piece_{end}", F.explode(numbers)), *position)
+    for end in "ab":
+        key = [f"group_{end}", f"piece_{end}"]
+        tiles = tiles.join(pieces.toDF(*key, f"members_{end}"), key)
+    a, b = F.col("_a"), F.col("_b")
+    return (
+        spread(tiles, *position)
+        .withColumn("_a", F.explode("members_a"))
+        .withColumn("_b", F.explode("members_b"))
+        .where((F.col("group_a") != F.col("group_b")) | (a < b))
+        .select(
+            F.least(a, b).alias("member_a"),
+            F.greatest(a, b).alias("member_b"),
+            *links.drop("group_a", "group_b").columns,
+        )
+    )
+
+
 def _piece_starts(column: str, side: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.size(column), F.lit(side)))
 

@@ -75,8 +75,8 @@ def best_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_pruned_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five best movies by a compact model of 20 weights per movie."""
-    recommender = Recommender.fit(Dataset(spark, data_dir).ratings(), neighbors_per_movie=20)
-    return recommender.lists(round_terms=False)
+    recommender = Recommender.fit(Dataset(spark, data_dir).ratings())
+    return recommender.pruned(neighbors_per_movie=20).lists(round_terms=False)
 
 
 def recommend_recent_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cowatch.queries import catalog, quality, recommendations, streams, text_jobs, updates
+from cowatch.queries import (
+    approximate,
+    catalog,
+    learned,
+    quality,
+    recommendations,
+    streams,
+    text_jobs,
+    updates,
+)
 
-MODULES = (text_jobs, recommendations, updates, catalog, quality, streams)
+MODULES = (text_jobs, recommendations, updates, catalog, quality, approximate, learned, streams)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

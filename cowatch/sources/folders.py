@@ -1,5 +1,6 @@
 """Output folders on any file system that Spark can reach."""
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -40,6 +41,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def date_in_name_order(spark: SparkSession, path: str) -> None:
+    """Give a folder's files rising modification times, the order in which a stream reads them."""
+    names = list_names(spark, path)
+    first = time.time_ns() // 1_000_000 - len(names)
+    for milliseconds, name in enumerate(names, start=first):
+        file_system, location = _locate(spark, f"{path}/{name}")
+        file_system.setTimes(location, milliseconds, -1)
+
+
 def beside(path: str, suffix: str) -> str:
     """Return the name of a sibling folder, which readers of ``path`` won't pick up."""
     return f"{path.rstrip('/')}.{suffix}"

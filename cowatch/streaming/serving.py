@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.fields import LIKE_STARS
+from cowatch.jobs.inputs import read_usable_ratings
 from cowatch.operators.events import rate_events
 from cowatch.operators.matrix import cooccurrence, off_diagonal
 from cowatch.operators.ranking import LIST_SIZE, exclude_seen, recommendation_lists
-from cowatch.operators.ratings import USER_MOVIE, add_tallies, of_users, tally, usable_ratings
+from cowatch.operators.ratings import USER_MOVIE, add_tallies, of_users, tally
 from cowatch.operators.recommend import Recommender
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.workspace import materialize
 from cowatch.sources.store import DELETED, Table, TableStore
-from cowatch.sources.tables import read_table
 from cowatch.streaming.runner import CATCH_UP, Changes, Pace, merge_into, run, stream_table
 
 LIVE_LISTS = Table(
@@ -37,7 +37,7 @@ def track_lists(
 ) -> None:
     """Replace a user's list whenever they rate something. The matrix stays as it is."""
     store = TableStore(spark, store_path)
-    base = Recommender.fit(usable_ratings(read_table(spark, "ratings", ratings_path)))
+    base = Recommender.fit(read_usable_ratings(spark, ratings_path))
 
     def changes_of(batch: DataFrame) -> Changes:
         added = tally(batch)
@@ -61,7 +61,7 @@ def answer_likes(
     pace: Pace = CATCH_UP,
 ) -> None:
     """Answer every good rating with the unseen movies that are most often seen with its movie."""
-    tallies = materialize(tally(usable_ratings(read_table(spark, "ratings", ratings_path))))
+    tallies = materialize(tally(read_usable_ratings(spark, ratings_path)))
     neighbors = NeighborIndex(off_diagonal(cooccurrence(tallies)))
     liker = ["user_id", "movie_a"]
 
