@@ -58,7 +58,8 @@ def novelty_and_diversity(lists: DataFrame, ratings: DataFrame) -> DataFrame:
 def rounding_effect(recommender: Recommender, n: int = LIST_SIZE) -> DataFrame:
     """Compare the lists with and without rounded terms, by the length of the user's history."""
     ranked = score_candidates_both_ways(recommender.tallies, recommender.model)
-    for score in ("rounded", "unrounded"):
+    # The ranking that is cut comes last, where Spark can stop it after each user's first rows.
+    for score in ("unrounded", "rounded"):
         ranked = with_rank(ranked, "user_id", [F.desc(score), "movie_id"])
         ranked = ranked.drop(score).withColumnRenamed("rank", f"{score}_rank")
     rank, other_rank = F.col("rounded_rank"), F.col("unrounded_rank")

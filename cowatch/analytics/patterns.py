@@ -19,7 +19,7 @@ from cowatch.plans.workspace import materialize
 
 def frequent_sets(ratings: DataFrame, min_users: int = 10, one_user_in: int = 200) -> DataFrame:
     """Find all sets of two or more movies that enough users have seen together."""
-    sets = materialize(movie_sets(ratings).select("movies"))
+    sets = materialize(spread(movie_sets(ratings), "user_id").select("movies"))
     users = sets.count()
     needed = max(min_users, math.ceil(users / one_user_in))
     # FP-growth takes a share and rounds the count up; half a user less is safe from rounding.

@@ -36,7 +36,7 @@ def strip_padding(text: Column) -> Column:
 
 def captured(text: Column, pattern: str, group: int, kind: str) -> Column:
     """A group of ``pattern`` as a number of type ``kind``; null if the text doesn't match."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group).try_cast(kind))
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast(kind)
 
 
 def rating_text(rating: Column) -> Column:

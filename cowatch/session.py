@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat their stages, whose compiled code should outlast one cycle.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterative jobs checkpoint often; let Spark drop the ones no longer in use.

@@ -62,9 +62,9 @@ class TableStore:
         changes = self._scan(table, merges, f"{table.schema}, {DELETED} boolean, commit int")
         newest = changes
         if len(merges) > 1:
-            row = F.max_by(F.struct(*changes.drop(*key).columns), "commit").alias("row")
-            newest = changes.groupBy(*key).agg(row).select(*key, "row.*")
-        rows = newest.where(~F.col(DELETED)).select(*base.columns)
+            values = (F.max_by(name, "commit").alias(name) for name in changes.drop(*key).columns)
+            newest = changes.groupBy(*key).agg(*values)
+        rows = newest.where(~F.col(DELETED).eqNullSafe(True)).select(*base.columns)
         return rows.unionByName(base.join(changes, key, "left_anti"))
 
     def has(self, label: str) -> bool:
@@ -81,12 +81,7 @@ class TableStore:
         A row whose optional ``deleted`` column is true removes its key.
         """
         number = F.lit(len(self._commits()))
-        stamped = {
-            table: rows.withColumns(
-                {DELETED: rows[DELETED] if DELETED in rows.columns else F.lit(False), "commit": number}
-            )
-            for table, rows in changes.items()
-        }
+        stamped = {table: rows.withColumn("commit", number) for table, rows in changes.items()}
         self._commit(_CHANGES, label, stamped)
         if len(_since_snapshot(self._commits())[1]) >= MERGES_PER_SNAPSHOT:
             self.replace({table: self.read(table) for table in changes if table.key})

@@ -2,12 +2,17 @@
 
 import importlib
 import importlib.util
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cowatch.sources.tables import SCHEMAS
 
@@ -42,7 +47,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     doubles_last = sorted(columns, key=lambda column: column[1] == "DOUBLE")
     order = ", ".join(f'"{name}"' for name, _ in doubles_last)
     actual, expected = (
-        connection.execute(f"FROM {table} ORDER BY {order}").to_arrow_table()
+        connection.sql(f"FROM {table} ORDER BY {order}").to_arrow_table()
         for table in ("actual", "expected")
     )
     assert actual.num_rows == expected.num_rows
@@ -54,6 +59,37 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def frame_of(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
+    """Build a frame from tuples."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema), timestamp_utc=False)
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def ratings_of(spark: SparkSession, values: list[tuple]) -> DataFrame:
+    """Build ratings from tuples of user, movie and stars."""
+    return frame_of(spark, "user_id bigint, movie_id bigint, rating double", values)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session doesn't have otherwise, for a while."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """Collect a frame as sorted tuples, with nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()
