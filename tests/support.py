@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cowatch.queries.dataset_sql import AUDIENCES, EVENTS, USED
 from cowatch.sources.tables import SCHEMAS
 
 
@@ -59,6 +60,32 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def assert_valid_lists(db: duckdb.DuckDBPyConnection, seen: str = "used") -> None:
+    """Check that ``lists`` holds up to five distinct unseen movies per user, best first."""
+    faulty = db.sql(f"""WITH {USED}
+        SELECT user_id FROM lists SEMI JOIN {seen} USING (user_id, movie_id)
+        UNION ALL
+        SELECT user_id FROM lists GROUP BY 1
+        HAVING count(*) > 5 OR count(DISTINCT movie_id) < count(*) OR NOT bool_and(isfinite(score))
+            OR list(rank ORDER BY score DESC, rank) <> range(1, count(*) + 1)""")
+    assert faulty.fetchall() == []
+
+
+def popular_lists(seen: str = "used") -> str:
+    """A subquery that gives each user the five unseen movies with the most raters."""
+    return f"""(WITH {USED}, {AUDIENCES},
+        chart AS (SELECT *, row_number() OVER (ORDER BY raters DESC, movie_id) AS place FROM audiences),
+        people AS (SELECT user_id, count(*) AS size FROM {seen} GROUP BY 1)
+        FROM (FROM people JOIN chart ON place <= size + 5) ANTI JOIN {seen} USING (user_id, movie_id)
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY place) <= 5)"""
+
+
+def hits_on_feed(db: duckdb.DuckDBPyConnection, lists: str) -> int:
+    """Count the listed movies that their user went on to rate."""
+    hits = db.sql(f"WITH {EVENTS} FROM {lists} SEMI JOIN rated USING (user_id, movie_id)")
+    return len(hits.fetchall())
+
+
 def frame_of(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
     """Build a frame from tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema), timestamp_utc=False)

@@ -5,6 +5,8 @@ import pytest
 from cowatch.queries.registry import all_queries
 from tests.support import assert_matches_sql, plan_of, sql_of
 
+pytestmark = pytest.mark.slow
+
 QUERIES = all_queries()
 
 
