@@ -7,7 +7,7 @@ from cowatch.operators.audiences import movie_sets
 from cowatch.operators.matrix import off_diagonal
 from cowatch.operators.pairs import MOVIE_PAIR, mirror
 from cowatch.operators.ratings import highest_ratings
-from cowatch.plans.broadcast import broadcast_if_small, fits_broadcast
+from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.iteration import iterate
 from cowatch.plans.partitioning import cached_by
 from cowatch.plans.workspace import materialize
@@ -132,10 +132,10 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
             return materialize(counts.where(F.col("count") >= k).select("movie_id"))
 
         movies = well_rated(pairs)
-        is_small, size = fits_broadcast(movies), movies.count()
+        strategy, size = join_strategy(movies), movies.count()
         while True:
             core = (
-                pairs.join(F.broadcast(movies) if is_small else movies, "movie_id", "left_semi")
+                pairs.join(movies.hint(strategy), "movie_id", "left_semi")
                 .withColumn("movies", F.count("*").over(Window.partitionBy("user_id")))
                 .where(F.col("movies") >= k)
             )

@@ -24,7 +24,7 @@ def neighbor_mean_predictions(ratings: DataFrame, wanted: DataFrame) -> DataFram
     mean = F.sum(rating * copies) / F.sum(copies)
     from_neighbors = (
         meet_histories(targets, tallies, "rating", "copies")
-        .join(cooccurrence(tallies), MOVIE_PAIR)
+        .join(cooccurrence(tallies).hint("merge"), MOVIE_PAIR)
         .groupBy("user_id", F.col("movie_b").alias("movie_id"))
         .agg((F.sum(rating * n * copies) / F.sum(n * copies)).alias("neighbor_mean"))
     )
@@ -64,7 +64,7 @@ def slope_one(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     return (
         meet_histories(materialize(_unrated_pairs(wanted, kept)), kept, "rating")
         .withColumns({"low": F.least(*MOVIE_PAIR), "high": F.greatest(*MOVIE_PAIR)})
-        .join(differences, ["low", "high"])
+        .join(differences.hint("merge"), ["low", "high"])
         .groupBy("user_id", F.col("movie_b").alias("movie_id"))
         .agg(predicted.alias("predicted"), F.sum("n").alias("support"))
     )

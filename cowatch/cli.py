@@ -32,6 +32,7 @@ JOBS = (
     text_chain.score_ratings,
     text_chain.title_candidates,
     text_chain.build_report,
+    text_chain.recommend_from_rating_files,
     end_to_end.recommend_from_table,
     end_to_end.recommend_from_blocks,
     end_to_end.publish_model,

@@ -119,3 +119,20 @@ def build_report(
     lists = materialize(recommendation_lists(best, "entry"))
     write_report(lists, report_path)
     return lists
+
+
+def recommend_from_rating_files(
+    spark: SparkSession, ratings_path: str, titles_path: str, work_path: str, n: int = LIST_SIZE
+) -> DataFrame:
+    """Run all the jobs from rating files to the report, keeping every text folder on the way.
+
+    Returns the lists that the report shows.
+    """
+    histories, matrix, scores, titled, report = (
+        f"{work_path}/{name}" for name in ("histories", "matrix", "scores", "titled", "report")
+    )
+    build_histories(spark, ratings_path, histories)
+    build_matrix(spark, histories, matrix)
+    score_ratings(spark, matrix, ratings_path, scores)
+    title_candidates(spark, histories, titles_path, scores, titled)
+    return build_report(spark, titled, report, n)

@@ -45,7 +45,7 @@ class FactorProblem:
         """Return the ``factors`` of users and of movies; for a salted movie, its items' mean."""
         factors = F.col("features").cast("array<double>").alias("factors")
         if self._rows.isEmpty():
-            users = items = self._users.select("id", F.array().cast("array<float>").alias("features"))
+            users = items = self._users.select("id", F.lit([0.0] * rank).alias("features"))
         else:
             blocks = task_count(self._rows.sparkSession)
             model = ALS(rank=rank, seed=SEED, **settings).setNumBlocks(blocks).fit(self._rows)

@@ -14,6 +14,7 @@ from cowatch.functions.vectors import added, dot, scaled, weighted_sum
 from cowatch.models.als import FactorProblem
 from cowatch.models.baselines import fit_baselines
 from cowatch.operators.ratings import USER_MOVIE
+from cowatch.plans.concurrency import run_together
 from cowatch.plans.workspace import materialize
 
 DAMPING = {"user": 3, "movie": 5}
@@ -145,17 +146,19 @@ def search_settings(
     trainer = StarTrainer(training)
     error = F.col("predicted") - F.col("rating")
 
-    def trial(rank: int, regularization: float) -> DataFrame:
+    def trial(settings: tuple[int, float]) -> DataFrame:
+        rank, regularization = settings
         predictions = trainer.fit(rank, regularization).predict(held_back)
-        return predictions.agg(
+        result = predictions.agg(
             F.lit(rank).alias("rank"),
             F.lit(regularization).alias("regularization"),
             F.count("*").alias("cases"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
             F.avg(F.abs(error)).alias("mae"),
         )
+        return materialize(result)
 
-    results = (materialize(trial(*settings)) for settings in product(ranks, regularizations))
+    results = run_together(ratings.sparkSession, trial, product(ranks, regularizations))
     trials = reduce(DataFrame.unionByName, results)
     merit = F.struct("rmse", "rank", -F.col("regularization"))
     return trials.withColumn("best", merit == trials.select(F.min(merit)).scalar())

@@ -14,8 +14,17 @@ WORD = 8
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a materialized frame and tell whether it is within the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema) + WORD
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = WORD + sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    return (frame.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+
+
+def join_strategy(frame: DataFrame) -> str:
+    """Measure a materialized frame and name the hint with which it should be joined.
+
+    A large table needs its hint as much as a small one. Spark's estimate knows nothing of
+    exploded rows, and would broadcast a huge matrix for having come from a small file.
+    """
+    return "broadcast" if fits_broadcast(frame) else "merge"
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -25,17 +34,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     through a plain exchange, which is what adaptive execution needs to split hot keys.
     """
     table = materialize(frame)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return table.hint(join_strategy(table))
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """The uncompressed size of a value in Spark's row format."""
-    word = F.lit(WORD).cast("long")
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """The uncompressed size of a value in Spark's row format; a number if it is always the same."""
     if isinstance(kind, StringType | BinaryType):
-        return word + F.coalesce(F.octet_length(value), F.lit(0))
+        return WORD + F.zeroifnull(F.octet_length(value))
     if isinstance(kind, StructType):
-        return 2 * word + sum(_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        total = F.aggregate(value, 2 * word, lambda size, x: size + _bytes(x, kind.elementType))
-        return F.coalesce(total, word)
-    return word
+        return 2 * WORD + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if not isinstance(kind, ArrayType):
+        return WORD
+    each = _bytes(value[0], kind.elementType)
+    if isinstance(each, int):
+        total = F.array_size(value).cast("long") * each
+    else:
+        zero = F.lit(0).cast("long")
+        total = F.aggregate(value, zero, lambda size, x: size + _bytes(x, kind.elementType))
+    return 2 * WORD + F.zeroifnull(total)

@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cowatch.plans.broadcast import fits_broadcast
+from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -18,9 +17,9 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     measured once, and if small it is broadcast to every step's join.
     """
     state = materialize(state)
-    is_small = fits_broadcast(state)
+    strategy = join_strategy(state)
     for done in range(1, times + 1):
-        state = step(F.broadcast(state) if is_small else state)
+        state = step(state.hint(strategy))
         if done % STEPS_PER_CHECKPOINT == 0 or done == times:
             state = materialize(state)
     return state

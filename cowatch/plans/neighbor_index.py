@@ -1,14 +1,19 @@
 """The join of users' rows with every neighbour of their movies."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.plans.broadcast import fits_broadcast
-from cowatch.plans.partitioning import spread, task_count
+from cowatch.plans.partitioning import task_count
 from cowatch.plans.workspace import materialize
 
-# Small tasks keep the hash table of the aggregation that follows within the processor's cache.
-TASKS_PER_CORE = 4
+# A row becomes hundreds, so tasks take few rows: the hash table that sums them then stays within
+# the processor's cache. On large input the number of tasks levels off, and each takes more.
+ROWS_PER_TASK = 3_000
+MAX_TASKS_PER_PARTITION = 64
+ROWS_PER_SHARD = 1_000_000
 
 
 class NeighborIndex:
@@ -33,22 +38,24 @@ class NeighborIndex:
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """Inner join ``rows``, which hold ``user_id`` and ``movie_a``, with the cells."""
-        listed = self._broadcast_lists(rows) if self._is_small else self._ship_lists(rows)
+        spark, size = rows.sparkSession, rows.count()
+        tasks = max(math.ceil(size / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        tasks = min(tasks, MAX_TASKS_PER_PARTITION * task_count(spark))
+        if self._is_small:
+            by_user = rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+            listed = by_user.join(F.broadcast(self._lists), "movie_a")
+        else:
+            listed = self._ship_lists(rows, tasks, max(tasks, size // ROWS_PER_SHARD))
         return listed.select(*rows.columns, F.inline("_neighbors"))
 
-    def _broadcast_lists(self, rows: DataFrame) -> DataFrame:
-        by_user = spread(rows, "user_id", tasks_per_core=TASKS_PER_CORE)
-        return by_user.sortWithinPartitions("user_id").join(F.broadcast(self._lists), "movie_a")
-
-    def _ship_lists(self, rows: DataFrame) -> DataFrame:
+    def _ship_lists(self, rows: DataFrame, tasks: int, shards: int) -> DataFrame:
         """Send each list once to every shard of users in which somebody rated its movie."""
-        shards = task_count(rows.sparkSession, TASKS_PER_CORE)
         shard = F.pmod(F.hash("user_id"), F.lit(shards)).alias("_shard")
         rater = F.struct(*(name for name in rows.columns if name != "movie_a"))
         return (
             rows.groupBy(shard, "movie_a")
             .agg(F.collect_list(rater).alias("_raters"))
             .join(self._lists.hint("merge"), "movie_a")
-            .repartitionById(shards, "_shard")
+            .repartitionById(tasks, "_shard")
             .select("movie_a", "_neighbors", F.inline("_raters"))
         )

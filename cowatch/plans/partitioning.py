@@ -6,19 +6,19 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
-    """Return the session's shuffle partitions, or more if that would leave cores short of tasks."""
+def task_count(spark: SparkSession) -> int:
+    """Return the session's shuffle partitions, or more if that would leave cores without a task."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame, *keys: str | Column, tasks_per_core: int = 1) -> DataFrame:
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by ``keys`` ahead of a step that turns each row into many.
 
     Adaptive execution sizes tasks by their input and would pack these rows into a few huge
     tasks. It leaves an explicit partition count alone.
     """
-    return frame.repartition(task_count(frame.sparkSession, tasks_per_core), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 @contextmanager

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cowatch.operators.events import rate_events
 from cowatch.operators.ratings import usable_ratings
 from cowatch.plans.workspace import scratch_path
-from cowatch.sources.archive import unpack_files, unpack_in_parts, unpack_lines
-from cowatch.sources.lines import file_name
+from cowatch.sources.archive import unpack_files, unpack_lines
 from cowatch.sources.tables import read_table
 from cowatch.sources.title_files import parse_titles
 
@@ -17,7 +16,7 @@ _UNPACKERS = {
     "rating_lines": unpack_lines,
     "history_lines": unpack_lines,
     "rating_blocks": unpack_files,
-    "title_lines": unpack_in_parts,
+    "title_lines": unpack_files,
 }
 
 
@@ -33,8 +32,9 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        """Read a table as it is."""
-        return read_table(self.spark, table, self.path(table))
+        """Read a table. The titles, being a single archived file, are given its name here."""
+        rows = read_table(self.spark, table, self.path(table))
+        return rows.withColumn("file_name", F.lit("titles")) if table == "title_lines" else rows
 
     def ratings(self) -> DataFrame:
         """Read the usable ratings."""
@@ -46,8 +46,7 @@ class Dataset:
 
     def titles(self) -> DataFrame:
         """Read one title per movie."""
-        lines = self.table("title_lines").select("*", file_name())
-        return parse_titles(lines, F.col("line_no")).accepted
+        return parse_titles(self.table("title_lines"), F.col("line_no")).accepted
 
     def text_folder(self, table: str) -> str:
         """Unpack a table of archived lines into a new text folder and return its path."""

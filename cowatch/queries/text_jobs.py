@@ -56,6 +56,14 @@ def recommendation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("user_id", F.size("movies").alias("entries"), report_line())
 
 
+def report_from_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report when the rating files alone go through all four text jobs."""
+    data, work = Dataset(spark, data_dir), scratch_path(spark, "chain")
+    ratings, titles = data.text_folder("rating_lines"), data.text_folder("title_lines")
+    lists = text_chain.recommend_from_rating_files(spark, ratings, titles, work)
+    return lists.select("user_id", F.size("movies").alias("entries"), report_line())
+
+
 def recommend_from_raw_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five best movies, by the resumable chain that starts at the raw block files."""
     data, work = Dataset(spark, data_dir), scratch_path(spark, "chain")

@@ -17,11 +17,18 @@ _HISTORY_LINE = """user_id || chr(9) || string_agg(
 
 _SAVED_MATRIX = f"{HISTORY_FILES}, {matrix('listed', by='history')}"
 _SAVED_SCORES = f"{_SAVED_MATRIX}, {RATING_FILES}, {scores('delivered')}"
-_TITLED = f"""{_SAVED_SCORES}, {TITLES},
+_TITLED = f"""{TITLES},
 titled AS (
     SELECT user_id, movie_id, title, score, coalesce(title, 'null') AS shown,
         shown || ':' || regexp_replace(printf('%.2f', score), '0$', '') AS entry
     FROM scores ANTI JOIN delivered USING (user_id, movie_id) LEFT JOIN titles USING (movie_id))"""
+_REPORT = f"""{_TITLED},
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, shown) AS rank
+    FROM titled QUALIFY rank <= 5)
+SELECT user_id, count(*)::INT AS entries,
+    user_id || ' = [' || string_agg(entry, ', ' ORDER BY rank) || ']' AS line
+FROM best GROUP BY 1"""
 
 PREPROCESS_RATING_BLOCKS = f"WITH {BLOCK_FILES} SELECT * FROM blocks"
 
@@ -33,16 +40,13 @@ SELECT movie_a, movie_b, n, movie_a || ':' || movie_b || chr(9) || n AS line FRO
 
 SCORING_JOB = f"WITH {_SAVED_SCORES} SELECT * FROM scores"
 
-TITLED_CANDIDATES_JOB = f"""WITH {_TITLED}
+TITLED_CANDIDATES_JOB = f"""WITH {_SAVED_SCORES}, {_TITLED}
 SELECT user_id, movie_id, title, score, user_id || chr(9) || entry AS line FROM titled"""
 
-RECOMMENDATION_REPORT_JOB = f"""WITH {_TITLED},
-best AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, shown) AS rank
-    FROM titled QUALIFY rank <= 5)
-SELECT user_id, count(*)::INT AS entries,
-    user_id || ' = [' || string_agg(entry, ', ' ORDER BY rank) || ']' AS line
-FROM best GROUP BY 1"""
+RECOMMENDATION_REPORT_JOB = f"WITH {_SAVED_SCORES}, {_REPORT}"
+
+REPORT_FROM_RATING_FILES = f"""
+WITH {RATING_FILES}, {matrix("delivered")}, {scores("delivered")}, {_REPORT}"""
 
 RECOMMEND_FROM_RAW_BLOCKS = f"""
 WITH {BLOCK_FILES}, {matrix("blocks")}, {ranked("blocks")}, {TITLES}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cowatch.plans.partitioning import spread
+from cowatch.sources.lines import PARTS_OF
 
 
 def unpack_lines(archive: DataFrame, path: str) -> None:
@@ -11,11 +12,9 @@ def unpack_lines(archive: DataFrame, path: str) -> None:
 
 
 def unpack_files(archive: DataFrame, path: str) -> None:
-    """Write each archived file as it was, for formats in which the order of lines matters."""
-    in_order = spread(archive, "file_name").sortWithinPartitions("file_name", "line_no")
-    in_order.select("file_name", "line").write.partitionBy("file_name").text(path)
+    """Write each archived file as a folder of consecutive parts, for formats where order matters.
 
-
-def unpack_in_parts(archive: DataFrame, path: str) -> None:
-    """Write one archived file as consecutive parts, whose names sort in the order of the lines."""
-    archive.orderBy("line_no").select("line").write.text(path)
+    However large a file is, many tasks share the writing of it.
+    """
+    in_order = archive.withColumnRenamed("file_name", PARTS_OF).orderBy(PARTS_OF, "line_no")
+    in_order.select(PARTS_OF, "line").write.partitionBy(PARTS_OF).text(path)

@@ -14,7 +14,7 @@ _HEADER = rf"^{PADDING}({ID}){PADDING}:{PADDING}\z"
 _RATER = rf"^{PADDING}({ID}){PADDING},{PADDING}({DECIMAL}){PADDING}(?:,|\z)"
 # Stands for the movie of a broken header, which still ends the block before it.
 _NO_MOVIE = -1
-_SEGMENT = ["file_name", "split_start", "segment"]
+_SEGMENT = ["file_name", "split", "segment"]
 
 
 def read_rating_blocks(
@@ -63,7 +63,7 @@ def _carry_headers_down(lines: DataFrame) -> DataFrame:
     carried = materialize(lines.withColumn("own", F.last("header", ignorenulls=True).over(above)))
     earlier = (
         Window.partitionBy("file_name")
-        .orderBy("split_start", "segment")
+        .orderBy("split", "segment")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     inherited = (

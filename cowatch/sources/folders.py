@@ -3,7 +3,7 @@
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +22,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
-    """Fail before any work is done if an output folder is already there."""
+    """Fail if an output is already there."""
     if exists(spark, path):
-        raise FileExistsError(f"output folder already exists: {path}")
+        raise FileExistsError(f"output already exists: {path}")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -35,10 +35,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def count_entries(spark: SparkSession, path: str) -> int:
+    """Count what a folder holds; 0 if the folder is missing."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """Return the text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_file(spark: SparkSession, path: str, text: str, draft: str) -> None:
+    """Make a small new file appear all at once, by writing it as ``draft`` first."""
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    require_absent(spark, path)
+    _move(spark, draft, path)
 
 
 def date_in_name_order(spark: SparkSession, path: str) -> None:

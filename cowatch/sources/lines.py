@@ -10,6 +10,7 @@ from cowatch.functions.fields import strip_padding
 from cowatch.sources.folders import beside, replace_folder
 
 LINE_SCHEMA = "line string"
+PARTS_OF = "parts_of"
 OK = "ok"
 
 
@@ -26,14 +27,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read lines that ``split_start`` and ``serial`` put back into the order of their file.
+    """Read lines that ``split`` and ``serial`` put back into the order of their file.
 
-    Large files are still read in parallel: ``split_start`` is the byte offset of a task's piece
-    of the file, and ``serial`` rises within that piece.
+    Large files are still read in parallel: ``split`` locates a task's piece of the file, and
+    ``serial`` rises within that piece. A folder named ``parts_of=<name>`` counts as one file
+    that is stored in numbered parts.
     """
+    part, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return _scan(spark, path).select(
-        file_name(),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_replace(part, rf"(/{PARTS_OF}=[^/]*+)/[^/]*+\z", "$1").alias("file_name"),
+        F.struct(F.length(part), part, offset).alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         "line",
     )

@@ -1,48 +1,52 @@
 """Parquet tables that change together, so that readers never see half of a change."""
 
+import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cowatch.sources.folders import create_marker, list_names
+from cowatch.plans.concurrency import run_together
+from cowatch.sources.folders import count_entries, list_names, publish_file, read_file
 
 DELETED = "deleted"
 MERGES_PER_SNAPSHOT = 20
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_UNLABELLED = "job"
-
 
 class Table(NamedTuple):
-    """A table of a store. Changes replace rows by ``key``; without a key they are appended."""
+    """A table of a store. Changes replace rows by ``key``; without a key they are appended.
+
+    An output log that no job reads back need not be ``compacted``.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    compacted: bool = True
+
+
+Changes = Mapping[Table, DataFrame]
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    attempt: str
+@dataclass
+class _Manifest:
+    """Which folders make up each table: at most one snapshot, and the merges since."""
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+    version: int = 0
+    last_batch: int = -1
+    snapshots: dict[str, list[str]] = field(default_factory=dict)
+    merges: dict[str, list[str]] = field(default_factory=dict)
 
 
 class TableStore:
     """A folder of tables with one writer at a time.
 
-    Every commit writes a new subfolder and then creates one marker file. Only marked subfolders
-    are read, so a stopped writer leaves the earlier tables intact and can simply run again.
-    A merge writes just the rows that change; now and then the merges are folded into a snapshot.
+    A commit writes new subfolders and then publishes one small manifest that names them. A
+    stopped writer therefore leaves the earlier tables intact and can simply run again. A merge
+    writes just the rows that change; now and then the merges are folded into a snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,67 +55,79 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """Return the table as of now. Later commits don't affect the returned frame."""
-        commits = self._commits()
-        if not table.key:
-            return self._scan(table, [c for c in commits if c.kind == _CHANGES], table.schema)
-        snapshot, merges = _since_snapshot(commits)
-        base = self._scan(table, snapshot, table.schema)
-        if not merges:
-            return base
+        manifest = self._manifest()
+        snapshot = manifest.snapshots.get(table.name, [])
+        merges = manifest.merges.get(table.name, [])
+        if not (table.key and merges):
+            return self._scan(snapshot + merges, table.schema)
         key = list(table.key)
-        changes = self._scan(table, merges, f"{table.schema}, {DELETED} boolean, commit int")
-        newest = changes
+        base = self._scan(snapshot, table.schema)
+        newest = changes = self._scan(merges, f"{table.schema}, {DELETED} boolean, version int")
         if len(merges) > 1:
-            values = (F.max_by(name, "commit").alias(name) for name in changes.drop(*key).columns)
+            values = (F.max_by(name, "version").alias(name) for name in changes.drop(*key).columns)
             newest = changes.groupBy(*key).agg(*values)
         rows = newest.where(~F.col(DELETED).eqNullSafe(True)).select(*base.columns)
-        return rows.unionByName(base.join(changes, key, "left_anti"))
+        return rows.unionByName(base.join(changes, key, "left_anti")) if snapshot else rows
 
-    def has(self, label: str) -> bool:
-        """Tell whether a merge with this label has been committed."""
-        return any(commit.label == label for commit in self._commits())
+    def last_batch(self) -> int:
+        """Return the number of the last stream batch that was merged, or -1."""
+        return self._manifest().last_batch
 
-    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Commit the whole new contents of all the store's keyed tables."""
-        self._commit(_SNAPSHOT, _UNLABELLED, contents)
+    def replace(self, contents: Changes) -> None:
+        """Commit the whole new contents of some tables."""
+        manifest = self._manifest()
+        for name, folder in self._write(contents, manifest.version + 1).items():
+            manifest.snapshots[name], manifest.merges[name] = [folder], []
+        self._publish(manifest)
 
-    def merge(self, changes: Mapping[Table, DataFrame], label: str = _UNLABELLED) -> None:
-        """Commit changes, one row per key at most, to all the store's tables.
+    def merge(self, changes: Changes, batch: int | None = None) -> None:
+        """Commit changes to some tables, at most one row per key.
 
         A row whose optional ``deleted`` column is true removes its key.
         """
-        number = F.lit(len(self._commits()))
-        stamped = {table: rows.withColumn("commit", number) for table, rows in changes.items()}
-        self._commit(_CHANGES, label, stamped)
-        if len(_since_snapshot(self._commits())[1]) >= MERGES_PER_SNAPSHOT:
-            self.replace({table: self.read(table) for table in changes if table.key})
+        manifest = self._manifest()
+        version = manifest.version + 1
+        stamped = {t: rows.withColumn("version", F.lit(version)) for t, rows in changes.items()}
+        for name, folder in self._write(stamped, version).items():
+            manifest.merges.setdefault(name, []).append(folder)
+        if batch is not None:
+            manifest.last_batch = batch
+        self._publish(manifest)
+        for table in changes:
+            if table.compacted and len(manifest.merges[table.name]) >= MERGES_PER_SNAPSHOT:
+                self.replace({table: self.read(table)})
 
     def superseded(self, table: Table) -> list[str]:
-        """Return the folders with earlier contents of a keyed table, which no new read needs."""
-        commits = self._commits()
-        snapshot, merges = _since_snapshot(commits)
-        return [self._folder(c, table) for c in commits if c not in snapshot + merges]
-
-    def _commit(self, kind: str, label: str, contents: Mapping[Table, DataFrame]) -> None:
-        commit = _Commit(f"{len(self._commits()):09d}", kind, label, uuid.uuid4().hex[:8])
-        for table, rows in contents.items():
-            rows.write.parquet(self._folder(commit, table))
-        create_marker(self.spark, f"{self.path}/commits/{commit.name}")
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-")) for name in list_names(self.spark, f"{self.path}/commits")]
-
-    def _folder(self, commit: _Commit, table: Table) -> str:
-        return f"{self.path}/{table.name}/{commit.name}"
-
-    def _scan(self, table: Table, commits: list[_Commit], schema: str) -> DataFrame:
-        if not commits:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._folder(c, table) for c in commits))
-
-
-def _since_snapshot(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
-    """Return the latest snapshot, if there is one, and the merges after it."""
-    start = max((i + 1 for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-    return commits[:start][-1:], commits[start:]
+        """Return the table's folders that no new reader needs, for a retention job to remove."""
+        manifest = self._manifest()
+        live = manifest.snapshots.get(table.name, []) + manifest.merges.get(table.name, [])
+        names = list_names(self.spark, f"{self.path}/{table.name}")
+        past = (f"{table.name}/{name}" for name in names if name < f"{manifest.version + 1:09d}")
+        return [f"{self.path}/{folder}" for folder in past if folder not in live]
+
+    def _write(self, contents: Changes, version: int) -> dict[str, str]:
+        attempt = f"{version:09d}-{uuid.uuid4().hex[:8]}"
+        folders = {table.name: f"{table.name}/{attempt}" for table in contents}
+
+        def write(table: Table) -> None:
+            contents[table].write.parquet(f"{self.path}/{folders[table.name]}")
+
+        run_together(self.spark, write, contents)
+        return folders
+
+    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+
+    def _manifest(self) -> _Manifest:
+        version = count_entries(self.spark, f"{self.path}/manifests")
+        if version == 0:
+            return _Manifest()
+        return _Manifest(**json.loads(read_file(self.spark, self._manifest_path(version))))
+
+    def _publish(self, manifest: _Manifest) -> None:
+        manifest.version += 1
+        path, draft = self._manifest_path(manifest.version), f"{self.path}/_{uuid.uuid4().hex}"
+        publish_file(self.spark, path, json.dumps(asdict(manifest)), draft)
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:09d}.json"

@@ -45,7 +45,7 @@ def read_titles(spark: SparkSession, path: str, truncate_at_comma: bool = False)
 
     With ``truncate_at_comma`` the short title takes the place of the whole one.
     """
-    position = F.struct("file_name", "split_start", "serial")
+    position = F.struct("file_name", "split", "serial")
     titles, rejected = parse_titles(read_ordered_lines(spark, path), position)
     if truncate_at_comma:
         titles = titles.withColumn("title", F.col("short_title"))

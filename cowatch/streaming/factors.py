@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cowatch.models.star_factors import StarModel
 from cowatch.operators.events import rate_events
-from cowatch.sources.store import Table, TableStore
-from cowatch.streaming.runner import CATCH_UP, Changes, Pace, merge_into, run, stream_table
+from cowatch.sources.store import Changes, Table, TableStore
+from cowatch.streaming.runner import CATCH_UP, Pace, merge_into, run, stream_table
 
 _PARAMETERS = "n_ratings bigint, bias double, factors array<double>"
 UPDATED_USERS = Table("users", f"user_id bigint, {_PARAMETERS}", key=("user_id",))

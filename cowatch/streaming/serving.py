@@ -13,8 +13,8 @@ from cowatch.operators.recommend import Recommender
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.workspace import materialize
-from cowatch.sources.store import DELETED, Table, TableStore
-from cowatch.streaming.runner import CATCH_UP, Changes, Pace, merge_into, run, stream_table
+from cowatch.sources.store import DELETED, Changes, Table, TableStore
+from cowatch.streaming.runner import CATCH_UP, Pace, merge_into, run, stream_table
 
 LIVE_LISTS = Table(
     "lists",

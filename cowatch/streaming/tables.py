@@ -15,11 +15,10 @@ from cowatch.operators.histories import user_histories
 from cowatch.operators.ratings import of_users
 from cowatch.sources.lines import quarantine_path
 from cowatch.sources.rating_files import parse_ratings
-from cowatch.sources.store import DELETED, Table, TableStore
+from cowatch.sources.store import DELETED, Changes, Table, TableStore
 from cowatch.sources.tables import SCHEMAS
 from cowatch.streaming.runner import (
     CATCH_UP,
-    Changes,
     Pace,
     append_to,
     merge_into,

@@ -107,14 +107,18 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the session doesn't have otherwise, for a while."""
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -71,7 +71,7 @@ def test_broadcast_depends_on_the_size_of_nested_values(spark):
     def is_broadcast(width):
         return "Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(table(width)), "id"))
 
-    with settings(spark, {LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {LIMIT_SETTING: "10000"}):
         assert fits_broadcast(table(1).limit(0))
         assert is_broadcast(1)
         assert not is_broadcast(100)
