@@ -48,9 +48,14 @@ def catalog_status(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         F.collect_set("movie_id").alias("movies"), F.count("*").alias("length")
     )
     rated = (
-        users.select(F.explode("movies").alias("movie_id"), "length", F.size("movies").alias("width"))
+        users.withColumn("width", F.size("movies"))
+        .withColumn("movie_id", F.explode("movies"))
         .groupBy("movie_id")
-        .agg(F.count("*").alias("raters"), F.max("length").alias("length"), F.max("width").alias("width"))
+        .agg(
+            F.count("*").alias("raters"),
+            F.max("length").alias("length"),
+            F.max("width").alias("width"),
+        )
     )
     namesakes = titles.groupBy("title").agg((F.count("*") - 1).alias("namesakes"))
     status = (

@@ -120,7 +120,7 @@ def communities(matrix: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
-    """Keep the largest set of ratings in which every user has ``k`` movies and every movie ``k`` users.
+    """Keep the largest set of ratings in which all users and all movies have ``k`` or more.
 
     The ratings are partitioned once and never rewritten. Only the list of surviving movies
     changes from pass to pass, and the surviving users follow from it.

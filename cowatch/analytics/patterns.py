@@ -12,7 +12,7 @@ from cowatch.operators.pairs import MOVIE_PAIR, basket
 from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import top_per_group
-from cowatch.plans.partitioning import spread, task_count
+from cowatch.plans.partitioning import spread
 from cowatch.plans.tiles import combine_lists
 from cowatch.plans.workspace import materialize
 
@@ -24,7 +24,7 @@ def frequent_sets(ratings: DataFrame, min_users: int = 10, one_user_in: int = 20
     needed = max(min_users, math.ceil(users / one_user_in))
     # FP-growth takes a share and rounds the count up; half a user less is safe from rounding.
     share = min(1.0, (needed - 0.5) / max(users, 1))
-    miner = FPGrowth(itemsCol="movies", minSupport=share, numPartitions=task_count(sets.sparkSession))
+    miner = FPGrowth(itemsCol="movies", minSupport=share)
     return (
         miner.fit(sets if users >= needed else sets.limit(0))
         .freqItemsets.where(F.size("items") > 1)
@@ -101,6 +101,7 @@ def _count_triples(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def successors(ratings: DataFrame, per_movie: int = 5) -> DataFrame:
     """Find what the most users rated on their next rating day after each movie."""
+    day_by_day = Window.partitionBy("user_id").orderBy("day")
     days = (
         ratings.where(F.isnotnull("rated_on"))
         .groupBy(*USER_MOVIE)
@@ -108,7 +109,7 @@ def successors(ratings: DataFrame, per_movie: int = 5) -> DataFrame:
         .select(*USER_MOVIE, F.explode("days").alias("day"), (F.size("days") > 1).alias("again"))
         .groupBy("user_id", "day")
         .agg(basket("again"))
-        .withColumn("following", F.lead("basket").over(Window.partitionBy("user_id").orderBy("day")))
+        .withColumn("following", F.lead("basket").over(day_by_day))
     )
     # A user can make the same step twice only between two movies that they rated on several
     # days. Just those steps keep their user; all others are counted before the shuffle.

@@ -1,4 +1,4 @@
-"""Predicted stars for chosen pairs of user and movie, from a user's own ratings of its neighbours."""
+"""Predicted stars for chosen pairs of user and movie, from the user's other ratings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cowatch.functions.fields import clamp_stars
 from cowatch.operators.matrix import cooccurrence
 from cowatch.operators.pairs import MOVIE_PAIR, basket, sum_over_pairs
-from cowatch.operators.ranking import exclude_seen
-from cowatch.operators.ratings import USER_MOVIE, highest_ratings, tally
+from cowatch.operators.ratings import USER_MOVIE, highest_ratings, tally, unrated_pairs
 from cowatch.operators.scoring import meet_histories
 from cowatch.plans.workspace import materialize
 
@@ -19,7 +18,7 @@ def neighbor_mean_predictions(ratings: DataFrame, wanted: DataFrame) -> DataFram
     ``movie_mean`` and then to the ``overall_mean``. Both are returned too.
     """
     tallies = materialize(tally(ratings))
-    targets = materialize(_unrated_pairs(wanted, tallies))
+    targets = materialize(unrated_pairs(wanted, tallies))
     rating, copies, n = F.col("rating"), F.col("copies"), F.col("n")
     mean = F.sum(rating * copies) / F.sum(copies)
     from_neighbors = (
@@ -62,13 +61,9 @@ def slope_one(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     rise = F.when(F.col("movie_a") == F.col("low"), F.col("rise")).otherwise(-F.col("rise"))
     predicted = clamp_stars(F.sum(F.col("rating") * F.col("n") + rise) / F.sum("n"))
     return (
-        meet_histories(materialize(_unrated_pairs(wanted, kept)), kept, "rating")
+        meet_histories(materialize(unrated_pairs(wanted, kept)), kept, "rating")
         .withColumns({"low": F.least(*MOVIE_PAIR), "high": F.greatest(*MOVIE_PAIR)})
         .join(differences.hint("merge"), ["low", "high"])
         .groupBy("user_id", F.col("movie_b").alias("movie_id"))
         .agg(predicted.alias("predicted"), F.sum("n").alias("support"))
     )
-
-
-def _unrated_pairs(wanted: DataFrame, rated: DataFrame) -> DataFrame:
-    return exclude_seen(wanted.select(*USER_MOVIE).distinct(), rated)

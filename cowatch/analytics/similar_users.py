@@ -63,7 +63,8 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
         spread(sets, "user_id")
         .withColumn("parts", F.explode(parts))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(F.xxhash64("parts", "part", in_part).alias("group"), F.col("user_id").alias("member"))
+        .select(F.xxhash64("parts", "part", in_part), "user_id")
+        .toDF("group", "member")
     )
 
 

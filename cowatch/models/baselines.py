@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.operators.ratings import tally
-from cowatch.plans.broadcast import broadcast_if_small
+from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.iteration import iterate
 from cowatch.plans.partitioning import cached_by
 from cowatch.plans.workspace import materialize
@@ -45,8 +45,8 @@ def fit_baselines(
 
         first = biases(tallies.withColumn("bias", F.lit(0.0)), "movie_id", movie_damping)
         movies = iterate(first, step, iterations - 1)
-        users = biases(tallies.join(broadcast_if_small(movies), "movie_id"), "user_id", user_damping)
-        return Baselines(mean, materialize(users), movies)
+        rows = tallies.join(movies.hint(join_strategy(movies)), "movie_id")
+        return Baselines(mean, materialize(biases(rows, "user_id", user_damping)), movies)
 
 
 def side_by_side(users: DataFrame, movies: DataFrame) -> DataFrame:

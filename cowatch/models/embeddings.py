@@ -60,10 +60,10 @@ def truncated_svd(ratings: DataFrame, components: int = 10, tolerance: float = 0
         rows, kept, new = movies.withColumn("row", random_vector("movie_id", block)), 0, block
         for _ in range(MAX_ITERATIONS):
             state = materialize(_extend_basis(cells, broadcast_if_small(rows), kept, new))
-            small = compress(state, "row")
-            values, guesses, images = _ritz_pairs(small, kept + new)
+            small = compress(state, "row").reshape(-1, 2 * (kept + new))
+            values, guesses, images = _ritz_pairs(small)
             errors = (images - guesses * values)[:, :block]
-            misses = np.linalg.norm(small @ errors, axis=0) / values[:block] if len(values) else values
+            misses = np.linalg.norm(small @ errors, axis=0) / values[:block]
             if np.all(misses[:components] <= tolerance):
                 return _loadings(state, values[:components], guesses[:, :components])
             open_errors = errors[:, misses > tolerance / 10]
@@ -90,13 +90,13 @@ def _extend_basis(cells: DataFrame, rows: DataFrame, kept: int, new: int) -> Dat
     return images.join(rows, "movie_id").select("movie_id", F.concat("row", "product").alias("row"))
 
 
-def _ritz_pairs(small: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ritz_pairs(small: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Solve the eigenproblem within the basis, whose columns are followed by their images.
 
     Returns the non-zero eigenvalues, largest first, and the combinations of those columns that
     give the eigenvectors and their images.
     """
-    basis, images = np.hsplit(small.reshape(-1, 2 * width), 2)
+    basis, images = np.hsplit(small, 2)
     whiten = _orthonormalizer(basis)
     values, rotation = np.linalg.eigh((basis @ whiten).T @ (images @ whiten))
     order = np.flatnonzero(values > NOISE * values.max(initial=0))[::-1]

@@ -11,10 +11,10 @@ REDUCERS = 16
 
 
 def compress(rows: DataFrame, column: str | Column) -> np.ndarray:
-    """Return a small square matrix whose columns have the same lengths and angles as the tall one's.
+    """Return a small matrix whose columns have the same lengths and angles as the tall one's.
 
     This is the R of a QR decomposition, taken in every task and again over their results
-    (Demmel et al., 2012). At most ``REDUCERS`` such squares are collected.
+    (Demmel et al., 2012). At most ``REDUCERS`` such matrices are collected.
     """
 
     def triangle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -67,7 +67,8 @@ def best_by_factors(
             movie_tiles.withColumn("block", _each_of(blocks)),
         )
     )
-    best = left.cogroup(right).applyInPandas(best_in_tile, "user_id long, movie_id long, score double")
+    schema = "user_id bigint, movie_id bigint, score double"
+    best = left.cogroup(right).applyInPandas(best_in_tile, schema)
     return top_n(best, n).select(*LIST_COLUMNS)
 
 

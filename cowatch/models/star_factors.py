@@ -76,11 +76,12 @@ class StarModel:
         total = old.n_ratings + new
         # Earlier ratings are taken to be like the new ones, spread evenly over all directions.
         inertia = self.regularization * total + old.n_ratings * curvature / (new * self.rank)
+        move = scaled(F.col("gradient"), 1 / (inertia + curvature))
         return self._attach(sums, side).select(
             f"{side}_id",
             total.alias("n_ratings"),
             (old.bias + F.col("error") / (total + DAMPING[side])).alias("bias"),
-            added(old.factors, scaled(F.col("gradient"), 1 / (inertia + curvature))).alias("factors"),
+            added(old.factors, move).alias("factors"),
         )
 
     def _estimate(self) -> Column:

@@ -57,7 +57,7 @@ def fold_in(seen: DataFrame, movies: DataFrame) -> DataFrame:
         padded = (np.column_stack([np.stack(rows), np.ones(len(rows))]) for rows in history)
         return pd.Series([(rows.T @ rows).ravel() for rows in padded])
 
-    return _solve(histories.select("user_id", moments("history").alias("moments")), "user_id", movies)
+    return _solve(histories.withColumn("moments", moments("history")), "user_id", movies)
 
 
 def _moments_of_many(rows: DataFrame, key: str, rank: int) -> DataFrame:

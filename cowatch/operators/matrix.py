@@ -153,7 +153,7 @@ def strongest_links(matrix: DataFrame, per_movie: int = 10) -> DataFrame:
 
 
 def heaviest_weights(cells: DataFrame, per_movie: int) -> DataFrame:
-    """Of cells with totals, keep each movie's heaviest weights on other movies, with their ``place``.
+    """Of cells with totals, keep each movie's heaviest weights on others, with their ``place``.
 
     The diagonal stays too, at place 0, since scoring recognises a user's own movies by it.
     """

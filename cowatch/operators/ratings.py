@@ -39,6 +39,12 @@ def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
 
 
+def unrated_pairs(wanted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """List the distinct pairs of user and movie in ``wanted`` that ``ratings`` doesn't have."""
+    rated = ratings.select(*USER_MOVIE).distinct()
+    return wanted.select(*USER_MOVIE).distinct().join(rated, USER_MOVIE, "left_anti")
+
+
 def tally(ratings: DataFrame) -> DataFrame:
     """Fold equal ratings into ``user_id``, ``movie_id``, ``rating`` and their number of ``copies``.
 

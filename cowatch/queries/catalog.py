@@ -44,7 +44,7 @@ def jaccard_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten movies that each movie's raters judge most like it."""
+    """The ten movies that each movie's raters rate most like it."""
     return similarity.nearest_by_stars(Dataset(spark, data_dir).ratings())
 
 

@@ -89,7 +89,8 @@ premises AS (
     SELECT user_id, [a.movie_id, b.movie_id]
     FROM likes a JOIN likes b USING (user_id) WHERE a.movie_id < b.movie_id),
 supported AS (
-    SELECT *, count(*) OVER (PARTITION BY antecedent) AS holders FROM premises QUALIFY holders >= 5),
+    SELECT *, count(*) OVER (PARTITION BY antecedent) AS holders FROM premises
+    QUALIFY holders >= 5),
 liked AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS fans FROM likes)
 SELECT antecedent, movie_id AS consequent, count(*) AS users, users / holders AS confidence,
     confidence / (fans / (SELECT count(DISTINCT user_id) FROM likes)) AS lift

@@ -101,7 +101,8 @@ shared AS (
 overlap AS (
     SELECT shared.*, a.raters AS raters_a, b.raters AS raters_b,
         common / (a.raters + b.raters - common) AS jaccard
-    FROM shared JOIN audiences a ON a.movie_id = movie_a JOIN audiences b ON b.movie_id = movie_b)"""
+    FROM shared JOIN audiences a ON a.movie_id = movie_a
+        JOIN audiences b ON b.movie_id = movie_b)"""
 
 LINKS = """
 links AS (
@@ -112,7 +113,7 @@ moves AS (SELECT movie_a, movie_b, n / sum(n) OVER (PARTITION BY movie_a) AS sha
 
 
 def pruned(k: int) -> str:
-    """Each movie's ``k`` heaviest weights as ``kept<k>``, and the ranks by them as ``pruned<k>``."""
+    """Each movie's ``k`` heaviest weights as ``kept<k>``, and their ranks as ``pruned<k>``."""
     return f"""
 kept{k} AS (
     SELECT * FROM cells WHERE movie_a <> movie_b

@@ -17,7 +17,8 @@ _LISTS = f"{RANKED}, top AS (SELECT * FROM ranked WHERE rank <= 5)"
 _BANDS = f"bands AS (SELECT user_id, {band('count(*)')} AS band FROM used GROUP BY 1)"
 _TARGETS = """
 targets AS (
-    SELECT DISTINCT user_id, movie_id AS movie_b FROM rated ANTI JOIN used USING (user_id, movie_id))"""
+    SELECT DISTINCT user_id, movie_id AS movie_b
+    FROM rated ANTI JOIN used USING (user_id, movie_id))"""
 _PREDICTIONS = f"""{CELLS}, {EVENTS}, {_TARGETS},
 weighted AS (
     SELECT user_id, t.movie_b, sum(rating * n) / sum(n) AS neighbors

@@ -68,7 +68,8 @@ SELECT * FROM ranked WHERE rank <= 5"""
 
 RECOMMEND_WITH_FALLBACK = f"""WITH {RANKED}, {AUDIENCES},
 personal AS (SELECT * FROM ranked WHERE rank <= 5 AND score > 0),
-chart AS (SELECT movie_id, row_number() OVER (ORDER BY raters DESC, movie_id) AS place FROM audiences),
+chart AS (
+    SELECT movie_id, row_number() OVER (ORDER BY raters DESC, movie_id) AS place FROM audiences),
 people AS (
     SELECT user_id, count(movie_id) AS movies
     FROM (SELECT user_id, movie_id FROM viewings UNION ALL SELECT user_id, NULL FROM list_requests)

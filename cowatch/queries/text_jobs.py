@@ -38,8 +38,8 @@ def cooccurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores of the rating files' users, against the saved matrix of the history files."""
     data = Dataset(spark, data_dir)
-    scores = _save_scores(spark, data.text_folder("history_lines"), data.text_folder("rating_lines"))
-    return read_scores(spark, scores).accepted
+    histories, ratings = data.text_folder("history_lines"), data.text_folder("rating_lines")
+    return read_scores(spark, _save_scores(spark, histories, ratings)).accepted
 
 
 def titled_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def recommend_from_raw_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the rating files with its status, and its values if it was accepted."""
-    files, output = Dataset(spark, data_dir).text_folder("rating_lines"), scratch_path(spark, "ratings")
-    ingest.ingest_ratings(spark, files, output, keep_lines=True)
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "ratings")
+    ingest.ingest_ratings(spark, data.text_folder("rating_lines"), output, keep_lines=True)
     accepted = spark.read.parquet(output).withColumn("status", F.lit(OK))
     rejected = spark.read.parquet(quarantine_path(output))
     lines = accepted.unionByName(rejected, allowMissingColumns=True)

@@ -13,7 +13,8 @@ from cowatch.queries.dataset_sql import (
 )
 
 _HISTORY_LINE = """user_id || chr(9) || string_agg(
-    movie_id || ':' || regexp_replace(rating::VARCHAR, '[.]0$', ''), ',' ORDER BY movie_id, rating)"""
+    movie_id || ':' || regexp_replace(rating::VARCHAR, '[.]0$', ''), ','
+    ORDER BY movie_id, rating)"""
 
 _SAVED_MATRIX = f"{HISTORY_FILES}, {matrix('listed', by='history')}"
 _SAVED_SCORES = f"{_SAVED_MATRIX}, {RATING_FILES}, {scores('delivered')}"

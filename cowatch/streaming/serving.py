@@ -62,13 +62,14 @@ def answer_likes(
 ) -> None:
     """Answer every good rating with the unseen movies that are most often seen with its movie."""
     tallies = materialize(tally(read_usable_ratings(spark, ratings_path)))
-    neighbors = NeighborIndex(off_diagonal(cooccurrence(tallies)))
+    cells = off_diagonal(cooccurrence(tallies))
+    neighbors = NeighborIndex(cells.withColumnRenamed("movie_b", "movie_id"))
     liker = ["user_id", "movie_a"]
 
     def changes_of(batch: DataFrame) -> Changes:
         likes = batch.withColumnRenamed("movie_id", "movie_a")
         nearby = neighbors.expand(likes.select(*liker).distinct())
-        unseen = exclude_seen(nearby.withColumnRenamed("movie_b", "movie_id"), of_users(tallies, batch))
+        unseen = exclude_seen(nearby, broadcast_if_small(of_users(tallies, batch)))
         best = top_per_group(unseen, liker, [F.desc("n"), "movie_id"], n)
         return {SUGGESTIONS: likes.join(best, liker).select("event_id", "rank", *USER_MOVIE, "n")}
 

@@ -41,7 +41,7 @@ def odd_data(data_root, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium_data(data_root):
-    """A dataset that is large enough to judge the quality of estimates and models."""
+    """A dataset that is large enough to measure the quality of estimates and models."""
     return str(data_root / "sf0.01")
 
 

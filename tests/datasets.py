@@ -171,7 +171,7 @@ ODD_ROWS = {
     ),
     "rating_blocks": [
         *archived("_odd/a=b.txt", ["1,5", f" {BIG} :\t", "2,4", "2,4,", "3", "x:", "4,3", "007:"]),
-        *archived("odd/c.txt", ["5,5", "8:", "2, 1.0 ,soon", "2,6", "", "3,4,at 12:", "6,2", "9::"]),
+        *archived("odd/c.txt", ["5,5", "8:", "2, 1.0 ,soon", "2,6", "", "3,4,12:", "6,2", "9::"]),
     ],
     "history_lines": archived(
         "odd/histories.txt",

@@ -74,9 +74,11 @@ def assert_valid_lists(db: duckdb.DuckDBPyConnection, seen: str = "used") -> Non
 def popular_lists(seen: str = "used") -> str:
     """A subquery that gives each user the five unseen movies with the most raters."""
     return f"""(WITH {USED}, {AUDIENCES},
-        chart AS (SELECT *, row_number() OVER (ORDER BY raters DESC, movie_id) AS place FROM audiences),
+        chart AS (
+            SELECT *, row_number() OVER (ORDER BY raters DESC, movie_id) AS place FROM audiences),
         people AS (SELECT user_id, count(*) AS size FROM {seen} GROUP BY 1)
-        FROM (FROM people JOIN chart ON place <= size + 5) ANTI JOIN {seen} USING (user_id, movie_id)
+        FROM (FROM people JOIN chart ON place <= size + 5)
+            ANTI JOIN {seen} USING (user_id, movie_id)
         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY place) <= 5)"""
 
 

@@ -17,7 +17,8 @@ def test_audience_sizes_are_within_a_few_percent(spark, medium_data):
     db = connect(medium_data, found=approximate.approx_audience_sizes(spark, medium_data))
     assert db.sql(f"""WITH {USED},
         truth AS (
-            SELECT movie_id, year(rated_on) AS rated_year, count(*) AS n, count(DISTINCT user_id) AS d
+            SELECT movie_id, year(rated_on) AS rated_year, count(*) AS n,
+                count(DISTINCT user_id) AS d
             FROM used WHERE rated_on IS NOT NULL GROUP BY CUBE (1, 2))
         SELECT * FROM found f FULL JOIN truth t ON f.movie_id IS NOT DISTINCT FROM t.movie_id
             AND f.rated_year IS NOT DISTINCT FROM t.rated_year
@@ -88,7 +89,8 @@ def test_similar_users_are_nearly_the_best(spark, medium_data):
     db = connect(medium_data, found=approximate.approx_similar_users(spark, medium_data))
     pairs = db.sql(f"""WITH {USED}, {AUDIENCES},
         active AS (
-            SELECT *, count(*) OVER (PARTITION BY user_id) AS size FROM viewings QUALIFY size >= 10),
+            SELECT *, count(*) OVER (PARTITION BY user_id) AS size FROM viewings
+            QUALIFY size >= 10),
         truth AS (
             SELECT a.user_id, b.user_id AS neighbor_id,
                 count(*) / (a.size + b.size - count(*)) AS exact

@@ -1,4 +1,4 @@
-"""Learned models, judged on ratings that they have not seen or against dense linear algebra."""
+"""Learned models, measured on ratings that they have not seen or against dense linear algebra."""
 
 import numpy as np
 import pytest

@@ -49,9 +49,10 @@ def crash(request, monkeypatch):
                 merge(*merge_arguments)
             raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(TableStore, "merge", failing_merge)
-            job(*arguments)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job(*arguments)
 
     return run_and_crash
 

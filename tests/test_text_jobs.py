@@ -1,4 +1,4 @@
-"""The batch jobs, judged by the files that they leave. The broken lines are made up."""
+"""The batch jobs, checked by the files that they leave. The broken lines are made up."""
 
 from pathlib import Path
 
