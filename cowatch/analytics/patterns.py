@@ -1,13 +1,13 @@
 """Co-occurrence beyond unordered pairs: larger sets, rules and successions."""
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.functions.fields import LIKE_STARS
-from cowatch.operators.audiences import audience_sizes, common_audiences, movie_sets
+from cowatch.operators.audiences import movie_sets
 from cowatch.operators.pairs import MOVIE_PAIR, basket
 from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import broadcast_if_small
@@ -19,49 +19,26 @@ from cowatch.plans.workspace import materialize
 
 def frequent_sets(ratings: DataFrame, min_users: int = 10, one_user_in: int = 200) -> DataFrame:
     """Find all sets of two or more movies that enough users have seen together."""
-    sets = materialize(spread(movie_sets(ratings), "user_id").select("movies"))
-    users = sets.count()
-    needed = max(min_users, math.ceil(users / one_user_in))
-    # FP-growth takes a share and rounds the count up; half a user less is safe from rounding.
-    share = min(1.0, (needed - 0.5) / max(users, 1))
-    miner = FPGrowth(itemsCol="movies", minSupport=share)
-    return (
-        miner.fit(sets if users >= needed else sets.limit(0))
-        .freqItemsets.where(F.size("items") > 1)
-        .select(
-            F.sort_array("items").alias("movies"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("users"),
-        )
-    )
+    sets = materialize(spread(movie_sets(ratings), "user_id"))
+    needed = max(min_users, math.ceil(sets.count() / one_user_in))
+    found = _mine(sets, needed).select("movies", F.size("movies").alias("set_size"), "users")
+    return found.where(F.col("set_size") > 1)
 
 
 def association_rules(
     ratings: DataFrame, min_users: int = 5, one_user_in: int = 500, min_confidence: float = 0.25
 ) -> DataFrame:
-    """Mine rules of the form "who liked these one or two movies also liked that one".
-
-    Sets grow level by level from frequent ones only (Agrawal and Srikant, 1994). That stops at
-    three movies, where FP-growth would enumerate every subset of a few copied accounts.
-    """
+    """Mine rules of the form "who liked these one or two movies also liked that one"."""
     likes = ratings.where(F.col("rating") >= LIKE_STARS)
-    all_sets = materialize(movie_sets(likes))
-    everyone = all_sets.count()
-    needed = max(min_users, math.ceil(everyone / one_user_in))
-
-    singles = broadcast_if_small(audience_sizes(all_sets).where(F.col("raters") >= needed))
-    sets = materialize(movie_sets(likes.join(singles, "movie_id", "left_semi")))
-    pairs = materialize(common_audiences(sets).where(F.col("common") >= needed))
-    triples = _count_triples(sets, pairs).where(F.col("users") >= needed)
-
-    ones = singles.select(F.array("movie_id"), "raters").toDF("movies", "users")
-    twos = pairs.select(F.array(*MOVIE_PAIR), "common").toDF("movies", "users")
+    sets = materialize(spread(movie_sets(likes), "user_id"))
+    everyone = sets.count()
+    found = _mine(sets, max(min_users, math.ceil(everyone / one_user_in)), max_size=3)
+    singles = found.where(F.size("movies") == 1).select(F.col("movies")[0], "users")
     confidence = F.col("users") / F.col("antecedent_users")
     return (
-        twos.unionByName(triples)
-        .withColumn("consequent", F.explode("movies"))
+        found.withColumn("consequent", F.explode("movies"))
         .withColumn("antecedent", F.array_except("movies", F.array("consequent")))
-        .join(ones.unionByName(twos).toDF("antecedent", "antecedent_users"), "antecedent")
+        .join(found.toDF("antecedent", "antecedent_users"), "antecedent")
         .join(singles.toDF("consequent", "consequent_users"), "consequent")
         .where(confidence >= min_confidence)
         .select(
@@ -74,29 +51,43 @@ def association_rules(
     )
 
 
-def _count_triples(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Count the users of every ascending triple whose three pairs are all frequent."""
-    partners = broadcast_if_small(pairs.groupBy("movie_a").agg(F.collect_list("movie_b")))
-
-    def extend(rows: DataFrame, name: str) -> DataFrame:
-        """Take each open movie as the next member; only its higher partners stay open."""
-        return (
-            rows.withColumn(name, F.explode("open"))
-            .join(partners.toDF(name, "partners"), name)
-            .withColumn("open", F.array_intersect("partners", "open"))
-            .drop("partners")
-        )
+def _mine(sets: DataFrame, needed: int, max_size: int | None = None) -> DataFrame:
+    """Find the ascending sets of ``movies`` that at least ``needed`` ``users`` hold.
 
-    starts = sets.where(F.size("movies") > 2).withColumnRenamed("movies", "open")
-    # Users with the same start are counted together, and a heavy user's starts are dealt out.
-    prefixes = extend(starts, "first").where(F.size("open") > 1).groupBy("first", "open").count()
-    return (
-        extend(spread(prefixes, "first", "open"), "second")
-        .withColumn("third", F.explode("open"))
-        .groupBy("first", "second", "third")
-        .agg(F.sum("count").alias("users"))
-        .select(F.array("first", "second", "third").alias("movies"), "users")
+    Sets grow by one movie per pass. A history is carried along as the frequent prefixes that it
+    holds, each with the later movies that could still extend it, and equal such rows are merged.
+    Unlike the trees of FP-growth, nothing here has to fit in a task's memory.
+    """
+    rows = sets.select(
+        F.array().cast("array<bigint>").alias("prefix"),
+        F.col("movies").alias("rest"),
+        F.lit(1).alias("users"),
     )
+    levels = []
+    while True:
+        extensions = broadcast_if_small(
+            rows.withColumn("movie", F.explode("rest"))
+            .groupBy("prefix", "movie")
+            .agg(F.sum("users").alias("users"))
+            .where(F.col("users") >= needed)
+            .groupBy("prefix")
+            .agg(F.collect_list(F.struct("movie", "users")).alias("frequent"))
+        )
+        levels.append(extensions.select("prefix", F.inline("frequent")))
+        if len(levels) == max_size or extensions.where(F.size("frequent") > 1).isEmpty():
+            found = reduce(DataFrame.unionByName, levels)
+            return found.select(F.array_append("prefix", F.col("movie")).alias("movies"), "users")
+        rows = materialize(
+            rows.join(extensions, "prefix")
+            .select("prefix", "users", F.array_intersect("rest", "frequent.movie").alias("rest"))
+            .select("*", F.posexplode("rest").alias("i", "movie"))
+            .where(F.col("i") + 1 < F.size("rest"))
+            .groupBy(
+                F.array_append("prefix", F.col("movie")).alias("prefix"),
+                F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest"),
+            )
+            .agg(F.sum("users").alias("users"))
+        )
 
 
 def successors(ratings: DataFrame, per_movie: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ from cowatch.operators.matrix import cooccurrence_of_histories
 from cowatch.operators.ranking import (
     LIST_SIZE,
     attach_titles,
+    exclude_seen,
     recommendation_lists,
     split_known_users,
     top_n,
@@ -75,8 +76,9 @@ def score_ratings(
     matrix = read_cooccurrence(spark, matrix_path)
     ratings = read_ratings(spark, ratings_path)
     quarantine(all_rejected(matrix, ratings), output_path)
-    model = scoring_model(matrix.accepted)
-    write_scores(score_movies(tally(ratings.accepted), model, round_terms), output_path)
+    model = scoring_model(materialize(matrix.accepted))
+    tallies = materialize(tally(ratings.accepted))
+    write_scores(score_movies(tallies, model, round_terms), output_path)
 
 
 def title_candidates(
@@ -93,11 +95,12 @@ def title_candidates(
     scores = read_scores(spark, scores_path)
     quarantine(all_rejected(histories, titles, scores), output_path)
 
-    unseen, unknown = split_known_users(scores.accepted, seen_movies(histories.accepted))
+    seen = broadcast_if_small(seen_movies(histories.accepted).select("user_id", "movie_id"))
+    known, unknown = split_known_users(scores.accepted, seen)
     replace_folder(
         spark, beside(output_path, "unknown_users"), lambda path: write_scores(unknown, path)
     )
-    titled = attach_titles(unseen, broadcast_if_small(titles.accepted))
+    titled = attach_titles(exclude_seen(known, seen), broadcast_if_small(titles.accepted))
     write_titled_scores(titled, output_path)
     return titled
 

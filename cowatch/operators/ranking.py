@@ -14,6 +14,12 @@ SEEN = "seen"
 UNKNOWN_USER = "unknown_user"
 
 
+def split_known_users(scores: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the scores of users who have seen something, and those of users without a history."""
+    users = broadcast_if_small(seen.select("user_id").distinct())
+    return scores.join(users, "user_id", "left_semi"), scores.join(users, "user_id", "left_anti")
+
+
 def screen(scores: DataFrame, seen: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each score, from a table with one row per user and seen movie.
 
@@ -29,13 +35,6 @@ def screen(scores: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def split_known_users(scores: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the unseen scores of users with a history, and all scores of users without one."""
-    screened = screen(scores, seen)
-    kept, unknown = (screened.where(F.col("verdict") == v) for v in (KEPT, UNKNOWN_USER))
-    return kept.drop("verdict"), unknown.drop("verdict")
-
-
 def exclude_seen(scores: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the scores of movies that their user has seen."""
     return scores.join(seen, USER_MOVIE, "left_anti")

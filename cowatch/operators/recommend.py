@@ -44,7 +44,11 @@ class Recommender:
 
     def for_users(self, users: DataFrame) -> "Recommender":
         """Score only these users. The model stays that of everyone, so their scores do too."""
-        return replace(self, tallies=of_users(self.tallies, users))
+        return self.for_tallies(of_users(self.tallies, users))
+
+    def for_tallies(self, tallies: DataFrame) -> "Recommender":
+        """Score other ratings with the same model."""
+        return replace(self, tallies=materialize(tallies))
 
     def candidates(self, round_terms: bool = True) -> DataFrame:
         """Score all unrated movies that each user's ratings lead to."""

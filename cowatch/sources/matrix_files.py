@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.functions.fields import ID, captured
+from cowatch.functions.fields import ID
 from cowatch.sources.lines import Parsed, plain_status, read_lines, split_by_status, write_lines
 
-_LINE = rf"^ *+({ID}):({ID})\t({ID}) *+\z"
+_LINE = rf"^ *+{ID}:{ID}\t{ID} *+\z"
 
 
 def read_cooccurrence(spark: SparkSession, path: str) -> Parsed:
     """Read all files of a saved matrix as ``movie_a``, ``movie_b`` and a positive count ``n``."""
     line = F.col("line")
-    n = captured(line, _LINE, 3, "bigint")
+    pair = F.substring_index(line, "\t", 1)
+    n = F.substring_index(line, "\t", -1).try_cast("bigint")
     return split_by_status(
-        read_lines(spark, path).withColumn("status", plain_status(n > 0)),
-        captured(line, _LINE, 1, "bigint").alias("movie_a"),
-        captured(line, _LINE, 2, "bigint").alias("movie_b"),
+        read_lines(spark, path).withColumn("status", plain_status(line.rlike(_LINE) & (n > 0))),
+        F.substring_index(pair, ":", 1).try_cast("bigint").alias("movie_a"),
+        F.substring_index(pair, ":", -1).try_cast("bigint").alias("movie_b"),
         n.alias("n"),
     )
 

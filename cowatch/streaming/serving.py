@@ -10,6 +10,7 @@ from cowatch.operators.matrix import cooccurrence, off_diagonal
 from cowatch.operators.ranking import LIST_SIZE, exclude_seen, recommendation_lists
 from cowatch.operators.ratings import USER_MOVIE, add_tallies, of_users, tally
 from cowatch.operators.recommend import Recommender
+from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.workspace import materialize
@@ -23,7 +24,9 @@ LIVE_LISTS = Table(
 )
 NEW_RATINGS = Table("new_ratings", "user_id bigint, movie_id bigint, rating double, copies bigint")
 SUGGESTIONS = Table(
-    "suggestions", "event_id bigint, rank int, user_id bigint, movie_id bigint, n bigint"
+    "suggestions",
+    "event_id bigint, rank int, user_id bigint, movie_id bigint, n bigint",
+    compacted=False,
 )
 
 
@@ -42,7 +45,7 @@ def track_lists(
     def changes_of(batch: DataFrame) -> Changes:
         added = tally(batch)
         earlier = of_users(base.tallies.unionByName(store.read(NEW_RATINGS)), batch)
-        ranked = Recommender(base.model, add_tallies(earlier, added)).lists(n)
+        ranked = base.for_tallies(add_tallies(earlier, added)).lists(n)
         lists = recommendation_lists(ranked, "rank", "movie_id", "score")
         # A user who has just rated their last candidate loses their list.
         replaced = batch.select("user_id").distinct().join(lists, "user_id", "left")

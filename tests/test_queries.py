@@ -3,6 +3,7 @@
 import pytest
 
 from cowatch.queries.registry import all_queries
+from tests.datasets import write_dataset
 from tests.support import assert_matches_sql, plan_of, sql_of
 
 pytestmark = pytest.mark.slow
@@ -30,3 +31,22 @@ def test_query_matches_its_sql(spark, odd_data, name):
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_data, name):
     assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(QUERIES[name]), odd_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "recommend_from_raw_blocks",
+        "evaluate_leave_last_out",
+        "rating_matrix_svd",
+        "fold_in_new_users",
+        "like_probability_model",
+        "stream_current_ratings",
+    ],
+)
+def test_empty_tables_are_no_error(spark, tmp_path, name):
+    query, data_dir = QUERIES[name], write_dataset(tmp_path)
+    if sql_of(query):
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+    else:
+        assert query(spark, data_dir).isEmpty()

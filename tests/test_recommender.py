@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cowatch.operators import matrix
 from cowatch.operators.histories import seen_movies, user_histories
-from cowatch.operators.ranking import split_known_users, top_n
+from cowatch.operators.ranking import exclude_seen, split_known_users, top_n
 from cowatch.operators.ratings import tally
 from cowatch.operators.recommend import Recommender, recommend
 from cowatch.operators.scoring import score_movies
@@ -127,7 +127,10 @@ def test_scores_of_a_user_without_history_are_rejected(spark, ratings):
     scores = frame_of(
         spark, "user_id long, movie_id long, score double", [(7, 10, 1), (5, 10, 2), (5, 20, 3)]
     )
-    kept, rejected = split_known_users(scores, seen_movies(user_histories(ratings)))
+    seen = seen_movies(user_histories(ratings))
+    known, rejected = split_known_users(scores, seen)
+    kept = exclude_seen(known, seen)
+    assert rows(known) == [(5, 10, 2.0), (5, 20, 3.0)]
     assert (rows(kept), rows(rejected)) == ([(5, 20, 3.0)], [(7, 10, 1.0)])
 
 
