@@ -18,7 +18,7 @@ from cowatch.operators.ranking import (
 )
 from cowatch.operators.ratings import tally
 from cowatch.operators.scoring import score_movies, scoring_model
-from cowatch.plans.broadcast import broadcast_if_small
+from cowatch.plans.broadcast import broadcast_if_small, join_strategy
 from cowatch.plans.workspace import materialize
 from cowatch.sources.block_files import read_rating_blocks
 from cowatch.sources.folders import beside, replace_folder, require_absent
@@ -82,7 +82,12 @@ def score_ratings(
 
 
 def title_candidates(
-    spark: SparkSession, histories_path: str, titles_path: str, scores_path: str, output_path: str
+    spark: SparkSession,
+    histories_path: str,
+    titles_path: str,
+    scores_path: str,
+    output_path: str,
+    truncate_at_comma: bool = False,
 ) -> DataFrame:
     """Drop seen movies from saved scores and write the rest under their titles.
 
@@ -91,16 +96,17 @@ def title_candidates(
     """
     require_absent(spark, output_path)
     histories = read_histories(spark, histories_path)
-    titles = read_titles(spark, titles_path)
+    titles = read_titles(spark, titles_path, truncate_at_comma)
     scores = read_scores(spark, scores_path)
     quarantine(all_rejected(histories, titles, scores), output_path)
 
-    seen = broadcast_if_small(seen_movies(histories.accepted).select("user_id", "movie_id"))
+    seen = materialize(seen_movies(histories.accepted).select("user_id", "movie_id"))
     known, unknown = split_known_users(scores.accepted, seen)
     replace_folder(
         spark, beside(output_path, "unknown_users"), lambda path: write_scores(unknown, path)
     )
-    titled = attach_titles(exclude_seen(known, seen), broadcast_if_small(titles.accepted))
+    unseen = exclude_seen(known, seen.hint(join_strategy(seen)))
+    titled = attach_titles(unseen, broadcast_if_small(titles.accepted))
     write_titled_scores(titled, output_path)
     return titled
 

@@ -1,13 +1,12 @@
 """Spark's alternating least squares, made to take 64-bit ids and very popular movies."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.functions.vectors import weighted_sum
-from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.ordering import with_position, with_running_total
-from cowatch.plans.partitioning import spread, task_count
+from cowatch.plans.broadcast import join_strategy
+from cowatch.plans.partitioning import task_count
 from cowatch.plans.workspace import materialize
 
 RATERS_PER_ITEM = 2_000_000
@@ -15,47 +14,51 @@ SEED = 7
 
 
 class FactorProblem:
-    """A table of ``user_id``, ``movie_id`` and ``value``, prepared once for any number of fits.
+    """A ``value`` for distinct pairs of user and movie, prepared once for any number of fits.
 
     ALS wants 32-bit ids, so users and movies are numbered. It also holds all raters of an item
     in one task, so a movie with more than ``raters_per_item`` is salted into several items.
     """
 
     def __init__(self, values: DataFrame, raters_per_item: int = RATERS_PER_ITEM):
-        values = materialize(values)
-        salts = F.ceil(F.count("*") / raters_per_item).alias("salts")
-        movies = values.groupBy("movie_id").agg(salts)
-        users = values.select("user_id").distinct()
-        self._movies = broadcast_if_small(
-            with_running_total(movies, "last_item", F.col("salts"), ["movie_id"])
+        self._blocks = task_count(values.sparkSession)
+        numbered = materialize(values.withColumn("user", self._number("user_id")))
+        self._users = numbered.select("user_id", F.col("user").alias("id")).distinct()
+        self._items = materialize(
+            numbered.groupBy("movie_id")
+            .agg(F.ceil(F.count("*") / raters_per_item).alias("salts"))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+            .withColumn("id", self._number("movie_id", "salt"))
         )
-        self._users = materialize(with_position(users, "id", ["user_id"]))
-        item = F.col("last_item") - F.pmod(F.xxhash64("user_id"), "salts")
-        self._rows = materialize(
-            spread(values.join(self._movies, "movie_id"), "user_id")
-            .join(self._users, "user_id")
-            .select(F.col("id").alias("user"), item.alias("item"), F.col("value").alias("rating"))
+        items = self._items.hint(join_strategy(self._items))
+        self._rows = (
+            numbered.join(items.where(F.col("salt") == 0).select("movie_id", "salts"), "movie_id")
+            .withColumn("salt", F.pmod(F.xxhash64("user_id"), "salts"))
+            .join(items, ["movie_id", "salt"])
+            .select("user", F.col("id").alias("item"), F.col("value").alias("rating"))
         )
 
     def salted_movies(self) -> DataFrame:
         """Return the ids of the movies that were split into several items."""
-        return self._movies.where(F.col("salts") > 1).select("movie_id")
+        return self._items.where(F.col("salt") == 1).select("movie_id")
 
     def fit(self, rank: int, **settings) -> tuple[DataFrame, DataFrame]:
         """Return the ``factors`` of users and of movies; for a salted movie, its items' mean."""
-        factors = F.col("features").cast("array<double>").alias("factors")
-        if self._rows.isEmpty():
-            users = items = self._users.select("id", F.lit([0.0] * rank).alias("features"))
+        if self._items.isEmpty():
+            users = items = self._items.select("id", F.lit([0.0] * rank).alias("features"))
         else:
-            blocks = task_count(self._rows.sparkSession)
-            model = ALS(rank=rank, seed=SEED, **settings).setNumBlocks(blocks).fit(self._rows)
+            model = ALS(rank=rank, seed=SEED, **settings).setNumBlocks(self._blocks).fit(self._rows)
             users, items = model.userFactors, model.itemFactors
-        item_ids = F.sequence(F.col("last_item") - F.col("salts") + 1, "last_item")
+        factors = F.col("features").cast("array<double>").alias("factors")
         movies = (
-            self._movies.withColumn("id", F.explode(item_ids))
-            .join(items, "id")
+            self._items.join(items, "id")
             .select("movie_id", factors, (1 / F.col("salts")).alias("share"))
             .groupBy("movie_id")
             .agg(weighted_sum("factors", "share", rank).alias("factors"))
         )
         return self._users.join(users, "id").select("user_id", factors), movies
+
+    def _number(self, *key: str) -> Column:
+        """Number distinct keys with few gaps, each hash block counting for itself."""
+        block = F.pmod(F.xxhash64(*key), F.lit(self._blocks))
+        return F.dense_rank().over(Window.partitionBy(block).orderBy(*key)) * self._blocks + block

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cowatch.operators.ranking import LIST_SIZE, top_n
 from cowatch.operators.recommend import LIST_COLUMNS
-from cowatch.plans.partitioning import spread
 from cowatch.plans.workspace import materialize
 
 USERS_PER_BLOCK = 50_000
@@ -33,7 +32,7 @@ def best_by_factors(
     """
     users = materialize(users.join(seen_sets, "user_id"))
     cores = users.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(users.count() / USERS_PER_BLOCK), 2 * cores)
+    blocks = max(math.ceil(users.count() / USERS_PER_BLOCK), cores)
     shards = max(math.ceil(movies.count() / movies_per_shard), 1)
 
     def best_in_tile(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
@@ -58,14 +57,14 @@ def best_by_factors(
         picks = {"user_id": block["user_id"].to_numpy()[user], "movie_id": movie_ids[movie]}
         return pd.DataFrame({**picks, "score": score})[np.isfinite(score)]
 
-    user_tiles = users.withColumn("block", _one_of("user_id", blocks))
-    movie_tiles = movies.withColumn("shard", _one_of("movie_id", shards))
+    block_start = _one_of("user_id", blocks) * shards
+    user_tiles = F.sequence(block_start, block_start + shards - 1)
+    movie_tiles = F.sequence(_one_of("movie_id", shards), F.lit(blocks * shards - 1), F.lit(shards))
     left, right = (
-        spread(side, "block", "shard").groupBy("block", "shard")
-        for side in (
-            user_tiles.withColumn("shard", _each_of(shards)),
-            movie_tiles.withColumn("block", _each_of(blocks)),
-        )
+        side.withColumn("tile", F.explode(tiles))
+        .repartitionById(blocks * shards, "tile")
+        .groupBy("tile")
+        for side, tiles in ((users, user_tiles), (movies, movie_tiles))
     )
     schema = "user_id bigint, movie_id bigint, score double"
     best = left.cogroup(right).applyInPandas(best_in_tile, schema)
@@ -73,8 +72,4 @@ def best_by_factors(
 
 
 def _one_of(key: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    return F.pmod(F.hash(key), F.lit(count))

@@ -27,7 +27,8 @@ def assign_segments(ratings: DataFrame, segments: int = 20, min_movies: int = 3)
     stages = [
         CountVectorizer(inputCol="words", outputCol="seen", vocabSize=MAX_DIMENSIONS),
         Normalizer(inputCol="seen", outputCol="features"),
-        KMeans(k=segments, maxIter=ITERATIONS, seed=SEED, predictionCol="segment"),
+        # The block solver fails if there are fewer distinct points than segments.
+        KMeans(k=segments, solver="row", maxIter=ITERATIONS, seed=SEED, predictionCol="segment"),
     ]
     words = users.withColumn("words", F.col("movies").cast("array<string>"))
     assigned = Pipeline(stages=stages).fit(words).transform(words)

@@ -12,11 +12,11 @@ from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.partitioning import spread
 
-RANK = 16
-ITERATIONS = 6
-REGULARIZATION = 0.3
+RANK = 24
+ITERATIONS = 8
+REGULARIZATION = 1.5
 # How much more a seen pair weighs than an unseen one.
-CONFIDENCE = 10.0
+CONFIDENCE = 20.0
 
 
 def fit_viewing_factors(

@@ -1,7 +1,9 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or posixpath.normpath(urlparse(configured).path or "/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cowatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cowatch-"))
     return context.getCheckpointDir()
 
 

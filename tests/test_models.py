@@ -9,6 +9,7 @@ from cowatch.models import viewing_factors
 from cowatch.models.embeddings import truncated_svd
 from cowatch.models.linear_algebra import gram
 from cowatch.models.retrieval import best_by_factors
+from cowatch.models.segments import assign_segments
 from cowatch.models.star_factors import StarModel
 from cowatch.operators.events import rate_events
 from cowatch.queries import learned
@@ -108,6 +109,13 @@ def test_segments_are_tight_and_distances_exact(spark, medium_data):
     assert found.distance.mean() <= 0.87 * points.var(axis=0).sum()
 
 
+def test_there_are_no_more_segments_than_tastes(spark):
+    values = [(user, 10 * (user % 3) + movie, 3.0) for user in range(9) for movie in range(3)]
+    assigned = assign_segments(ratings_of(spark, values))
+    assert len(set(rows(assigned, "segment"))) == 3
+    assert len(set(rows(assigned, "segment", F.col("user_id") % 3))) == 3
+
+
 def test_factors_predict_later_stars_far_better_than_the_mean(spark, medium_data):
     cases = later_ratings(medium_data, learned.factor_rating_model(spark, medium_data))
     assert cases.predicted.between(1, 5).all()

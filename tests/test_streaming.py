@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cowatch.analytics.sessions import session_microseconds
 from cowatch.jobs.maintenance import MATRIX
 from cowatch.sources.store import TableStore
 from cowatch.streaming import activity, serving, tables
@@ -125,7 +126,7 @@ def test_a_movie_climbs_into_the_chart_with_its_earlier_events(spark, land, stor
 def test_late_events_join_sessions_and_take_over_their_start(spark, land, store):
     def sessions():
         saved = store.read(activity.SESSIONS)
-        return rows(saved, "first_event_id", "events.movie_id", activity.session_microseconds())
+        return rows(saved, "first_event_id", "events.movie_id", session_microseconds())
 
     first = [event(1, 1, 10, minute=0), event(2, 1, 20, minute=60), event(3, 1, 30, minute=91)]
     activity.track_sessions(spark, land(*first), store.path)
