@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cowatch.functions.fields import clamp_stars
 from cowatch.operators.matrix import cooccurrence
 from cowatch.operators.pairs import MOVIE_PAIR, basket, sum_over_pairs
-from cowatch.operators.ratings import USER_MOVIE, highest_ratings, tally, unrated_pairs
-from cowatch.operators.scoring import meet_histories
+from cowatch.operators.ratings import USER_MOVIE, highest_ratings, of_users, tally, unrated_pairs
+from cowatch.plans.tiles import combine_lists
 from cowatch.plans.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def neighbor_mean_predictions(ratings: DataFrame, wanted: DataFrame) -> DataFram
     rating, copies, n = F.col("rating"), F.col("copies"), F.col("n")
     mean = F.sum(rating * copies) / F.sum(copies)
     from_neighbors = (
-        meet_histories(targets, tallies, "rating", "copies")
+        _meet_histories(targets, tallies, "rating", "copies")
         .join(cooccurrence(tallies).hint("merge"), MOVIE_PAIR)
         .groupBy("user_id", F.col("movie_b").alias("movie_id"))
         .agg((F.sum(rating * n * copies) / F.sum(n * copies)).alias("neighbor_mean"))
@@ -61,9 +61,17 @@ def slope_one(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     rise = F.when(F.col("movie_a") == F.col("low"), F.col("rise")).otherwise(-F.col("rise"))
     predicted = clamp_stars(F.sum(F.col("rating") * F.col("n") + rise) / F.sum("n"))
     return (
-        meet_histories(materialize(unrated_pairs(wanted, kept)), kept, "rating")
+        _meet_histories(materialize(unrated_pairs(wanted, kept)), kept, "rating")
         .withColumns({"low": F.least(*MOVIE_PAIR), "high": F.greatest(*MOVIE_PAIR)})
         .join(differences.hint("merge"), ["low", "high"])
         .groupBy("user_id", F.col("movie_b").alias("movie_id"))
         .agg(predicted.alias("predicted"), F.sum("n").alias("support"))
     )
+
+
+def _meet_histories(pairs: DataFrame, rated: DataFrame, *fields: str) -> DataFrame:
+    """Set each pair's movie, as ``movie_b``, beside each ``movie_a`` that its user has rated."""
+    wanted = pairs.groupBy("user_id").agg(basket().alias("wanted"))
+    histories = of_users(rated, pairs).groupBy("user_id").agg(basket(*fields))
+    met = combine_lists(histories.join(wanted, "user_id"), "basket", "wanted")
+    return met.withColumnsRenamed({f"{name}_a": name for name in fields})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from cowatch.functions.vectors import random_vector, unit, weighted_sum
 from cowatch.models.linear_algebra import compress, times
 from cowatch.operators.audiences import audience_sizes, movie_sets
-from cowatch.operators.pairs import basket, basket_of, mirror, sum_over_pairs
 from cowatch.operators.ratings import highest_ratings
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.iteration import iterate
@@ -30,13 +29,13 @@ def closeness_vectors(
     seen (Rychalska et al., 2021). Every user pulls equally hard, however long their history is.
     """
     sets = materialize(movie_sets(ratings))
-    baskets = sets.select("user_id", F.size("movies").alias("width"), basket_of("movies"))
-    pull = F.sum(1 / F.col("width")).alias("value")
+    pull = (1 / F.sqrt(F.size("movies"))).alias("value")
+    viewings = sets.select("user_id", F.explode("movies").alias("movie_id"), pull)
     sizes = materialize(audience_sizes(sets))
-    with cached_by(mirror(sum_over_pairs(baskets, pull, diagonal=True)), "movie_a") as cells:
+    with cached_by(viewings, "user_id") as entries:
 
         def step(points: DataFrame) -> DataFrame:
-            moved = _multiply(cells, points, size)
+            moved = _there_and_back(entries, points, size)
             return moved.select("movie_id", unit(F.col("product")).alias("vector"))
 
         start = sizes.select("movie_id", random_vector("movie_id", size).alias("vector"))
@@ -47,19 +46,17 @@ def closeness_vectors(
 def truncated_svd(ratings: DataFrame, components: int = 10, tolerance: float = 0.002) -> DataFrame:
     """Find the largest singular values of the user-by-movie matrix, and each movie's ``loading``.
 
-    One pass over the ratings gives the matrix's transpose times itself, which is no larger than
-    the catalogue squared. Its eigenvectors are found by the block Davidson method: the best
-    guesses within a small basis are computed, and their errors join the basis, until every error
-    is within ``tolerance`` of its eigenvalue.
+    These are the eigenvectors of the matrix's transpose times itself, found by the block Davidson
+    method in a few passes over the ratings: the best guesses within a small basis are computed,
+    and their errors join the basis, until every error is within ``tolerance`` of its eigenvalue.
     """
-    baskets = highest_ratings(ratings).groupBy("user_id").agg(basket("rating"))
-    product = F.sum(F.col("rating_a") * F.col("rating_b")).alias("value")
     block = components + EXTRA_DIRECTIONS
-    with cached_by(mirror(sum_over_pairs(baskets, product, diagonal=True)), "movie_a") as cells:
-        movies = cells.select(F.col("movie_a").alias("movie_id")).distinct()
+    stars = highest_ratings(ratings).withColumnRenamed("rating", "value")
+    with cached_by(stars, "user_id") as entries:
+        movies = entries.select("movie_id").distinct()
         rows, kept, new = movies.withColumn("row", random_vector("movie_id", block)), 0, block
         for _ in range(MAX_ITERATIONS):
-            state = materialize(_extend_basis(cells, broadcast_if_small(rows), kept, new))
+            state = materialize(_extend_basis(entries, broadcast_if_small(rows), kept, new))
             small = compress(state, "row").reshape(-1, 2 * (kept + new))
             values, guesses, images = _ritz_pairs(small)
             errors = (images - guesses * values)[:, :block]
@@ -74,19 +71,27 @@ def truncated_svd(ratings: DataFrame, components: int = 10, tolerance: float = 0
     raise RuntimeError(f"singular vectors did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _multiply(cells: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """The ``product`` of a sparse movie-by-movie matrix with one ``vector`` per movie."""
+def _there_and_back(entries: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+    """Multiply one ``vector`` per movie by a user-by-movie matrix, and then by its transpose.
+
+    The entries are partitioned by user, so only partial sums per movie are shuffled.
+    """
+    users = (
+        entries.join(vectors, "movie_id")
+        .groupBy("user_id")
+        .agg(weighted_sum("vector", "value", size).alias("vector"))
+    )
     return (
-        cells.join(vectors.withColumnRenamed("movie_id", "movie_b"), "movie_b")
-        .groupBy(F.col("movie_a").alias("movie_id"))
+        entries.join(users.hint("merge"), "user_id")
+        .groupBy("movie_id")
         .agg(weighted_sum("vector", "value", size).alias("product"))
     )
 
 
-def _extend_basis(cells: DataFrame, rows: DataFrame, kept: int, new: int) -> DataFrame:
+def _extend_basis(entries: DataFrame, rows: DataFrame, kept: int, new: int) -> DataFrame:
     """Complete rows of kept vectors, new vectors and the kept ones' images with the new images."""
     vectors = rows.select("movie_id", F.slice("row", kept + 1, new).alias("vector"))
-    images = _multiply(cells, vectors, new)
+    images = _there_and_back(entries, vectors, new)
     return images.join(rows, "movie_id").select("movie_id", F.concat("row", "product").alias("row"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.matrix import cooccurrence, heaviest_weights
-from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.operators.ranking import LIST_SIZE, attach_titles, recommendation_lists, top_n
 from cowatch.operators.ratings import of_users, tally
 from cowatch.operators.scoring import (
@@ -93,11 +92,8 @@ def serve_requests(recommender: Recommender, requests: DataFrame) -> DataFrame:
 def explain(recommender: Recommender, ratings: DataFrame) -> DataFrame:
     """Break each user's best candidate down into one term per rating row that supports it."""
     best = recommender.lists(1).select("user_id", F.col("movie_id").alias("movie_b"))
-    terms = (
-        ratings.select("user_id", F.col("movie_id").alias("movie_a"), "rating")
-        .join(broadcast_if_small(best), "user_id")
-        .join(recommender.model.cells(), MOVIE_PAIR)
-    )
+    rated = ratings.select("user_id", F.col("movie_id").alias("movie_a"), "rating")
+    terms = recommender.model.look_up(rated.join(broadcast_if_small(best), "user_id"))
     return round_contributions(contributions(terms)).select(
         "user_id",
         F.col("movie_b").alias("movie_id"),

@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.rounding import to_cents
 from cowatch.operators.matrix import attach_totals
-from cowatch.operators.pairs import MOVIE_PAIR, basket
-from cowatch.operators.ratings import of_users
-from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex
-from cowatch.plans.tiles import combine_lists
+from cowatch.plans.partitioning import spread
 
 
 def scoring_model(matrix: DataFrame) -> NeighborIndex:
@@ -53,18 +50,12 @@ def score_candidates_both_ways(tallies: DataFrame, model: NeighborIndex) -> Data
     return _sum_terms(expand_candidates(tallies, model)).where(~F.col("rated")).drop("rated")
 
 
-def score_pairs(pairs: DataFrame, tallies: DataFrame, cells: DataFrame) -> DataFrame:
-    """Compute both scores for chosen pairs of user and movie only, from cells with totals."""
-    met = meet_histories(pairs, tallies, "rating", "copies")
-    return _sum_terms(met.join(broadcast_if_small(cells), MOVIE_PAIR)).drop("rated")
-
-
-def meet_histories(pairs: DataFrame, rated: DataFrame, *fields: str) -> DataFrame:
-    """Set each pair's movie, as ``movie_b``, beside each ``movie_a`` that its user has rated."""
-    wanted = pairs.groupBy("user_id").agg(basket().alias("wanted"))
-    histories = of_users(rated, pairs).groupBy("user_id").agg(basket(*fields))
-    met = combine_lists(histories.join(wanted, "user_id"), "basket", "wanted")
-    return met.withColumnsRenamed({f"{name}_a": name for name in fields})
+def score_pairs(pairs: DataFrame, tallies: DataFrame, model: NeighborIndex) -> DataFrame:
+    """Compute both scores for just a few chosen movies of each user."""
+    rated = tallies.withColumnRenamed("movie_id", "movie_a")
+    chosen = pairs.select("user_id", F.col("movie_id").alias("movie_b"))
+    met = spread(rated, "user_id").join(chosen, "user_id")
+    return _sum_terms(model.look_up(met)).drop("rated")
 
 
 def is_own_movie() -> Column:

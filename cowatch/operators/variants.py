@@ -37,7 +37,7 @@ def shortlisted_lists(
     pruned = whole.pruned(neighbors_per_movie)
     picks = materialize(pruned.lists(max(shortlist, n), round_terms=False))
     served = picks.where(F.col("rank") == n)
-    rescored = score_pairs(of_users(picks, served), whole.tallies, whole.model.cells())
+    rescored = score_pairs(of_users(picks, served), whole.tallies, whole.model)
     rest = whole.for_tallies(whole.tallies.join(served, "user_id", "left_anti"))
     best = top_n(rescored.withColumnRenamed("unrounded", "score"), n).select(*LIST_COLUMNS)
     return best.unionByName(rest.lists(n, round_terms=False))

@@ -36,6 +36,11 @@ class NeighborIndex:
         """Return the table that the index was built from."""
         return self._lists.select("movie_a", F.inline("_neighbors"))
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Inner join ``rows``, which hold ``movie_a`` and ``movie_b``, with their one cell each."""
+        cells = self.cells().hint("broadcast" if self._is_small else "merge")
+        return rows.join(cells, ["movie_a", "movie_b"])
+
     def expand(self, rows: DataFrame) -> DataFrame:
         """Inner join ``rows``, which hold ``user_id`` and ``movie_a``, with the cells."""
         spark, size = rows.sparkSession, rows.count()
