@@ -14,7 +14,7 @@ from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.partitioning import spread
 from cowatch.plans.tiles import combine_lists
-from cowatch.plans.workspace import materialize
+from cowatch.plans.workspace import materialize, write_through
 
 
 def frequent_sets(ratings: DataFrame, min_users: int = 10, one_user_in: int = 200) -> DataFrame:
@@ -77,7 +77,7 @@ def _mine(sets: DataFrame, needed: int, max_size: int | None = None) -> DataFram
         if len(levels) == max_size or extensions.where(F.size("frequent") > 1).isEmpty():
             found = reduce(DataFrame.unionByName, levels)
             return found.select(F.array_append("prefix", F.col("movie")).alias("movies"), "users")
-        rows = materialize(
+        rows = write_through(
             rows.join(extensions, "prefix")
             .select("prefix", "users", F.array_intersect("rest", "frequent.movie").alias("rest"))
             .select("*", F.posexplode("rest").alias("i", "movie"))

@@ -37,4 +37,4 @@ def weighted_sum(vector: str, weight: str, size: int) -> Column:
 
 def random_vector(key: str, size: int) -> Column:
     """A vector of coordinates from -0.5 to 0.5 that look random but depend only on ``key``."""
-    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: uniform_hash(key, i) - 0.5)
+    return F.array(*(uniform_hash(key, F.lit(i)) - 0.5 for i in range(size)))

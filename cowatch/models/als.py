@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from cowatch.functions.vectors import weighted_sum
 from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.partitioning import task_count
+from cowatch.plans.tiles import each_below
 from cowatch.plans.workspace import materialize
 
 RATERS_PER_ITEM = 2_000_000
+VALUES_PER_BLOCK = 4_000_000
 SEED = 7
 
 
@@ -21,14 +23,16 @@ class FactorProblem:
     """
 
     def __init__(self, values: DataFrame, raters_per_item: int = RATERS_PER_ITEM):
-        self._blocks = task_count(values.sparkSession)
-        numbered = materialize(values.withColumn("user", self._number("user_id")))
+        buckets = task_count(values.sparkSession)
+        numbered = materialize(values.withColumn("user", _number(buckets, "user_id")))
+        cores = values.sparkSession.sparkContext.defaultParallelism
+        self._blocks = max(cores, numbered.count() // VALUES_PER_BLOCK)
         self._users = numbered.select("user_id", F.col("user").alias("id")).distinct()
         self._items = materialize(
             numbered.groupBy("movie_id")
             .agg(F.ceil(F.count("*") / raters_per_item).alias("salts"))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-            .withColumn("id", self._number("movie_id", "salt"))
+            .withColumn("salt", each_below("salts"))
+            .withColumn("id", _number(buckets, "movie_id", "salt"))
         )
         items = self._items.hint(join_strategy(self._items))
         self._rows = (
@@ -58,7 +62,8 @@ class FactorProblem:
         )
         return self._users.join(users, "id").select("user_id", factors), movies
 
-    def _number(self, *key: str) -> Column:
-        """Number distinct keys with few gaps, each hash block counting for itself."""
-        block = F.pmod(F.xxhash64(*key), F.lit(self._blocks))
-        return F.dense_rank().over(Window.partitionBy(block).orderBy(*key)) * self._blocks + block
+
+def _number(buckets: int, *key: str) -> Column:
+    """Number distinct keys with few gaps, each hash bucket counting for itself."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    return F.dense_rank().over(Window.partitionBy(bucket).orderBy(*key)) * buckets + bucket

@@ -11,7 +11,7 @@ from cowatch.operators.ratings import highest_ratings
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.iteration import iterate
 from cowatch.plans.partitioning import cached_by
-from cowatch.plans.workspace import materialize
+from cowatch.plans.workspace import materialize, write_through
 
 EXTRA_DIRECTIONS = 14
 BLOCKS_KEPT = 3
@@ -54,9 +54,10 @@ def truncated_svd(ratings: DataFrame, components: int = 10, tolerance: float = 0
     stars = highest_ratings(ratings).withColumnRenamed("rating", "value")
     with cached_by(stars, "user_id") as entries:
         movies = entries.select("movie_id").distinct()
-        rows, kept, new = movies.withColumn("row", random_vector("movie_id", block)), 0, block
+        rows = movies.withColumn("row", random_vector("movie_id", block))
+        kept, new = 0, block
         for _ in range(MAX_ITERATIONS):
-            state = materialize(_extend_basis(entries, broadcast_if_small(rows), kept, new))
+            state = write_through(_extend_basis(entries, broadcast_if_small(rows), kept, new))
             small = compress(state, "row").reshape(-1, 2 * (kept + new))
             values, guesses, images = _ritz_pairs(small)
             errors = (images - guesses * values)[:, :block]

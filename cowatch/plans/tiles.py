@@ -50,24 +50,27 @@ def combine_groups(links: DataFrame, members: DataFrame, side: int = TILE_SIDE)
     any size: it is salted into pieces of about ``side`` members, and no task takes more than
     one piece of each side at a time. Other columns of ``links`` stay.
     """
-    counts = broadcast_if_small(members.groupBy("group").agg(F.ceil(F.count("*") / side)))
+    counts = members.groupBy("group").agg(F.ceil(F.count("*") / side).alias("pieces"))
+    counts = broadcast_if_small(counts)
     pieces = materialize(
-        members.join(counts.toDF("group", "pieces"), "group")
+        members.join(counts, "group")
         .groupBy("group", F.pmod(F.xxhash64("member"), "pieces"))
         .agg(F.collect_list("member"))
     )
-    tiles, position = links, ["group_a", "group_b"]
-    for end in "ab":
-        position = [*position, f"piece_{end}"]
-        numbered = tiles.join(counts.toDF(f"group_{end}", f"pieces_{end}"), f"group_{end}")
-        numbers = F.sequence(F.lit(0), F.col(f"pieces_{end}") - 1)
-        tiles = spread(numbered.withColumn(f"piece_{end}", F.explode(numbers)), *position)
-    for end in "ab":
-        key = [f"group_{end}", f"piece_{end}"]
-        tiles = tiles.join(pieces.toDF(*key, f"members_{end}"), key)
+    strips = (
+        links.join(counts.toDF("group_a", "pieces_a"), "group_a")
+        .join(counts.toDF("group_b", "pieces_b"), "group_b")
+        .withColumn("piece_a", each_below("pieces_a"))
+    )
+    tiles = (
+        spread(strips, "group_a", "group_b", "piece_a")
+        .withColumn("piece_b", each_below("pieces_b"))
+        .join(pieces.toDF("group_a", "piece_a", "members_a"), ["group_a", "piece_a"])
+        .join(pieces.toDF("group_b", "piece_b", "members_b"), ["group_b", "piece_b"])
+    )
     a, b = F.col("_a"), F.col("_b")
     return (
-        spread(tiles, *position)
+        spread(tiles, "group_a", "group_b", "piece_a", "piece_b")
         .withColumn("_a", F.explode("members_a"))
         .withColumn("_b", F.explode("members_b"))
         .where((F.col("group_a") != F.col("group_b")) | (a < b))
@@ -79,6 +82,11 @@ def combine_groups(links: DataFrame, members: DataFrame, side: int = TILE_SIDE)
     )
 
 
+def each_below(count: str) -> Column:
+    """Repeat a row for each number from 0 up to, but not including, the column ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _piece_starts(column: str, side: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.size(column), F.lit(side)))
 

@@ -36,3 +36,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_through(frame: DataFrame) -> DataFrame:
+    """Cut the lineage by way of a table in the shared folder, which also resets the size estimate.
+
+    A checkpoint inherits its plan's estimate. A loop that joins a frame with something derived
+    from it squares that number in every pass, until planning takes longer than the work.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "pass")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
