@@ -1,5 +1,6 @@
 """Small datasets for the tests. All rows here, the broken ones too, are made up."""
 
+import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -62,6 +63,35 @@ def archived(file_name: str, lines: list[str]) -> list[tuple]:
     return [(file_name, number, line) for number, line in enumerate(lines, 1)][::-1]
 
 
+def garbled(templates: list[str], count: int = 400) -> list[str]:
+    """Lines made from templates, with a few characters inserted, replaced or dropped at random."""
+    chance = random.Random(11)
+    lines = []
+    for _ in range(count):
+        line = chance.choice(templates).format(*(chance.randrange(1, 30) for _ in range(3)))
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(line) + 1)
+            noise = chance.choice(["", *" \t,:.05-+e;\"\x00\x0b\x85\u2028\uff15"])
+            line = line[:at] + noise + line[at + chance.randrange(2) :]
+        lines.append(line)
+    return lines
+
+
+def busy_days(count: int = 150) -> tuple[list[tuple], list[tuple]]:
+    """Events and requests of one user, on a grid of times at which many of them coincide."""
+    chance = random.Random(12)
+
+    def minute() -> float:
+        of_day = chance.choice([-106, 0, 14, 31]) + chance.randrange(6) / 4
+        return chance.randrange(3) * 24 * 60 + of_day
+
+    movies = [BIG, BIG - 1, -1, 3]
+    events = [event(10**9 + i, BIG - 2, chance.choice(movies), minute()) for i in range(count)]
+    times = (START + timedelta(minutes=minute()) for _ in range(count))
+    return events, [(10**9 + i, BIG - 2, 2, at) for i, at in enumerate(times)]
+
+
+_BUSY_EVENTS, _BUSY_REQUESTS = busy_days()
 _MICROSECOND = 1 / 60e6
 _ODD_RATINGS = [
     (None, None, None, None),
@@ -132,11 +162,12 @@ _ODD_TITLES = [
     f"{BIG}0,Nineteen digits",
     "900006",
     " \t",
+    *garbled(["{},A title", "{},B, c: {}"]),
 ]
 
 ODD_ROWS = {
     "ratings": _ODD_RATINGS,
-    "rating_feed": _ODD_FEED,
+    "rating_feed": _ODD_FEED + _BUSY_EVENTS,
     "list_requests": [
         (BIG, BIG - 1, None, START),
         (BIG - 1, BIG - 1, 1, START + timedelta(microseconds=1)),
@@ -144,6 +175,7 @@ ODD_ROWS = {
         (BIG - 3, BIG - 1, 0, START),
         (BIG - 4, BIG - 3, 3, START),
         (BIG - 5, None, -1, START),
+        *_BUSY_REQUESTS,
     ],
     "closed_accounts": [(BIG, None), (BIG, DAY), (None, None), (BIG - 3, DAY), (424242424242, DAY)],
     "title_lines": [(10**6 + number, line) for number, line in enumerate(_ODD_TITLES)][::-1],
@@ -166,12 +198,14 @@ ODD_ROWS = {
             ",,",
             ",",
             " \t ",
+            *garbled(["{},{},3", "{},{},4.5,x"]),
             "",
         ],
     ),
     "rating_blocks": [
         *archived("_odd/a=b.txt", ["1,5", f" {BIG} :\t", "2,4", "2,4,", "3", "x:", "4,3", "007:"]),
         *archived("odd/c.txt", ["5,5", "8:", "2, 1.0 ,soon", "2,6", "", "3,4,12:", "6,2", "9::"]),
+        *archived("odd/garbled.txt", garbled(["{}:", "{},3", "{},2", "{},4.5,2020-01-01"])),
     ],
     "history_lines": archived(
         "odd/histories.txt",
@@ -186,6 +220,7 @@ ODD_ROWS = {
             "3\t\t1:3",
             "3\t1:3:4",
             "3\t",
+            *garbled(["{}\t{}:3", "{}\t{}:4.5,{}:1"]),
         ],
     ),
 }
