@@ -76,7 +76,7 @@ def score_ratings(
     matrix = read_cooccurrence(spark, matrix_path)
     ratings = read_ratings(spark, ratings_path)
     quarantine(all_rejected(matrix, ratings), output_path)
-    model = scoring_model(materialize(matrix.accepted))
+    model = scoring_model(materialize(matrix.accepted), symmetric=False)
     tallies = materialize(tally(ratings.accepted))
     write_scores(score_movies(tallies, model, round_terms), output_path)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cowatch.operators.histories import multi_movie_histories
 from cowatch.operators.pairs import MOVIE_PAIR, basket, basket_of, mirror, sum_over_pairs
 from cowatch.operators.ratings import USER_MOVIE
+from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.tiles import combine_lists
 
@@ -121,9 +122,15 @@ def totals_of_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def attach_totals(matrix: DataFrame) -> DataFrame:
-    """Add the ``total`` of each cell's candidate, ``movie_b``."""
-    totals = movie_totals(matrix).withColumnRenamed("movie_id", "movie_b")
+def attach_totals(matrix: DataFrame, symmetric: bool = True) -> DataFrame:
+    """Add the ``total`` of each cell's candidate, ``movie_b``.
+
+    In a symmetric matrix that is the sum of the cell's own column, which needs no join. A matrix
+    from elsewhere may have been edited, and has its rows summed.
+    """
+    if symmetric:
+        return matrix.withColumn("total", F.sum("n").over(Window.partitionBy("movie_b")))
+    totals = broadcast_if_small(movie_totals(matrix).toDF("movie_b", "total"))
     return matrix.join(totals, "movie_b").select(*MOVIE_PAIR, "n", "total")
 
 

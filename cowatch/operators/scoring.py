@@ -13,9 +13,9 @@ from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.partitioning import spread
 
 
-def scoring_model(matrix: DataFrame) -> NeighborIndex:
+def scoring_model(matrix: DataFrame, symmetric: bool = True) -> NeighborIndex:
     """Normalise a matrix and index it for scoring."""
-    return NeighborIndex(attach_totals(matrix))
+    return NeighborIndex(attach_totals(matrix, symmetric))
 
 
 def expand_candidates(tallies: DataFrame, model: NeighborIndex) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cowatch.operators.audiences import movie_sets, popularity_chart
+from cowatch.operators.audiences import movie_sets, popularity_chart, viewings
 from cowatch.operators.pairs import MOVIE_PAIR
-from cowatch.operators.ranking import LIST_SIZE, exclude_seen, top_n
-from cowatch.operators.ratings import USER_MOVIE, of_users, recent_ratings
+from cowatch.operators.ranking import LIST_SIZE, top_n
+from cowatch.operators.ratings import USER_MOVIE, of_users, recent_ratings, unrated_pairs
 from cowatch.operators.recommend import LIST_COLUMNS, Recommender
 from cowatch.operators.scoring import is_own_movie, score_pairs
 from cowatch.plans.broadcast import broadcast_if_small
@@ -20,15 +20,20 @@ def recent_taste_lists(
 ) -> DataFrame:
     """Recommend from each user's latest movies only. Their older movies still count as seen."""
     recommender = Recommender.fit(recent_ratings(ratings, movies_per_user))
-    older = exclude_seen(ratings.select(*USER_MOVIE).distinct(), recommender.tallies)
-    candidates = exclude_seen(recommender.candidates(), broadcast_if_small(older))
+    older = broadcast_if_small(movie_sets(unrated_pairs(ratings, recommender.tallies)))
+    # Joining on the user alone leaves the scores in the tasks that computed them.
+    candidates = (
+        recommender.candidates()
+        .join(older, "user_id", "left")
+        .where(F.isnull("movies") | ~F.array_contains("movies", F.col("movie_id")))
+    )
     return top_n(candidates, n).select(*LIST_COLUMNS)
 
 
 def shortlisted_lists(
     ratings: DataFrame, neighbors_per_movie: int = 20, shortlist: int = 8, n: int = LIST_SIZE
 ) -> DataFrame:
-    """Recommend nearly the best unrounded lists, at a cost that doesn't grow with the matrix.
+    """Recommend nearly the best unrounded lists, cheaply even where the matrix is dense.
 
     A pruned model draws up a shortlist, and only that gets its true scores. Users for whom it
     finds fewer than ``n`` movies are scored against the whole matrix.
@@ -55,7 +60,7 @@ def fill_with_popular(
     sets = materialize(movie_sets(ratings))
     chart = broadcast_if_small(popularity_chart(sets).select("movie_id", "place"))
     taken = (
-        sets.select("user_id", F.explode("movies").alias("movie_id"))
+        viewings(sets)
         .unionByName(lists.select(*USER_MOVIE, "rank"), allowMissingColumns=True)
         .join(chart, "movie_id")
         .unionByName(visitors.select("user_id").dropna(), allowMissingColumns=True)

@@ -11,9 +11,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and streams repeat their stages, whose compiled code should outlast one cycle.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Broadcast by the measured size of a finished stage, never by an estimate.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterative jobs checkpoint often; let Spark drop the ones no longer in use.

@@ -52,6 +52,6 @@ def medium_data(data_root):
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every table as too large to broadcast, as on a cluster with far more data."""
-    limits = {LIMIT_SETTING: "0", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    limits = {LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
         yield

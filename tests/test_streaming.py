@@ -1,12 +1,16 @@
 """Streams are stopped and resumed, and get their events twice and in the wrong order."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cowatch.analytics.sessions import session_microseconds
+from cowatch.cli import main
 from cowatch.jobs.maintenance import MATRIX
 from cowatch.sources.store import TableStore
 from cowatch.streaming import activity, serving, tables
@@ -26,7 +30,8 @@ def land(tmp_path):
 
     def land_file(*values, table="rating_feed"):
         folder = tmp_path / table
-        write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, list(values))
+        hidden = Path(write_table(folder / "_landing", table, list(values)))
+        hidden.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return str(folder)
 
     return land_file
@@ -146,6 +151,29 @@ def test_requests_and_ratings_meet_whichever_comes_first(spark, ratings, land, s
     assert rows(store.read(activity.CONVERSIONS)) == [(1, 3, 2, 2, 1), (2, 2, 1, 1, 1)]
 
 
+def test_with_an_interval_a_command_keeps_taking_new_files(spark, land, store, monkeypatch):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while store.last_batch() < number and not command.done():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    monkeypatch.setattr("cowatch.cli.get_session", lambda settings: spark)
+    paths = ["--feed-path", land(event(1, 1, 10)), "--store-path", store.path]
+    with ThreadPoolExecutor(1) as pool:
+        command = pool.submit(main, ["track-ratings", *paths, "--interval", "1 second"])
+        try:
+            wait_for_batch(0)
+            land(event(2, 1, 20))
+            wait_for_batch(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        command.result()
+    assert rows(store.read(tables.LIVE_RATINGS), "movie_id") == [(10,), (20,)]
+
+
 def test_a_replay_lands_its_rows_in_the_order_of_arrival(spark, tmp_path):
     landing = tmp_path / "landing"
     pace = replay_table(spark.range(900, numPartitions=2), "id", str(landing), batches=3)

@@ -55,6 +55,13 @@ def test_each_job_reads_what_the_one_before_wrote(spark, at):
     assert text_lines(at("report")) == REPORT
 
 
+def test_a_lopsided_matrix_is_normalised_by_the_candidates_own_row(spark, at):
+    write_text(Path(at("matrix")), ["10:20\t1", "20:20\t2", "20:30\t4", "10:99\t1"])
+    write_text(Path(at("ratings")), ["1,10,4"])
+    text_chain.score_ratings(spark, at("matrix"), at("ratings"), at("scores"), round_terms=False)
+    assert text_lines(at("scores")) == [f"1\t20:{4 / 6}"]
+
+
 @pytest.mark.parametrize(
     ("job", "inputs"),
     [
