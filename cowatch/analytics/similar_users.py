@@ -29,7 +29,7 @@ def lookalike_accounts(
     sets = materialize(movie_sets(ratings).where(F.size("movies") >= min_movies))
     originals = broadcast_if_small(sets.groupBy("movies").agg(F.min("user_id").alias("user_id")))
     signatures = materialize(_signatures(originals, threshold))
-    shared = signatures.groupBy("group").count().where(F.col("count") > 1).select("group")
+    shared = materialize(signatures.groupBy("group").count().where(F.col("count") > 1))
     candidates = combine_groups(
         shared.select("group", "group").toDF("group_a", "group_b"),
         signatures.join(shared, "group", "left_semi"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.fields import is_stars
+from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import top_per_group
 
 USER_MOVIE = ["user_id", "movie_id"]
@@ -36,7 +37,7 @@ def unusable_ratings(ratings: DataFrame) -> DataFrame:
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the rows whose user appears in ``users``."""
-    return rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return rows.join(broadcast_if_small(users.select("user_id").distinct()), "user_id", "left_semi")
 
 
 def unrated_pairs(wanted: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.concurrency import run_together
 from cowatch.sources.folders import count_entries, list_names, publish_file, read_file
 
@@ -53,16 +54,30 @@ class TableStore:
         self.spark = spark
         self.path = path
 
-    def read(self, table: Table) -> DataFrame:
-        """Return the table as of now. Later commits don't affect the returned frame."""
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """Return the table as of now. Later commits don't affect the returned frame.
+
+        ``matching`` keeps only the rows that agree with one of its rows, in columns that never
+        change for a key. It applies right at the scan, so the rest of the table isn't shuffled.
+        """
         manifest = self._manifest()
         snapshot = manifest.snapshots.get(table.name, [])
         merges = manifest.merges.get(table.name, [])
+        wanted = None
+        if matching is not None and snapshot + merges:
+            wanted = broadcast_if_small(matching.distinct())
+
+        def scan(folders: list[str], schema: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+            if wanted is None:
+                return rows
+            return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
         if not (table.key and merges):
-            return self._scan(snapshot + merges, table.schema)
+            return scan(snapshot + merges, table.schema)
         key = list(table.key)
-        base = self._scan(snapshot, table.schema)
-        newest = changes = self._scan(merges, f"{table.schema}, {DELETED} boolean, version int")
+        base = scan(snapshot, table.schema)
+        newest = changes = scan(merges, f"{table.schema}, {DELETED} boolean, version int")
         if len(merges) > 1:
             values = (F.max_by(name, "version").alias(name) for name in changes.drop(*key).columns)
             newest = changes.groupBy(*key).agg(*values)
@@ -115,9 +130,6 @@ class TableStore:
         run_together(self.spark, write, contents)
         return folders
 
-    def _scan(self, folders: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
-
     def _manifest(self) -> _Manifest:
         version = count_entries(self.spark, f"{self.path}/manifests")
         if version == 0:

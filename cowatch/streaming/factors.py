@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cowatch.models.star_factors import StarModel
 from cowatch.operators.events import rate_events
+from cowatch.operators.ratings import of_users
+from cowatch.plans.workspace import materialize
 from cowatch.sources.store import Changes, Table, TableStore
 from cowatch.streaming.runner import CATCH_UP, Pace, merge_into, run, stream_table
 
@@ -25,19 +27,25 @@ def track_factors(
     store, trained = TableStore(spark, store_path), StarModel.load(spark, model_path)
 
     def changes_of(batch: DataFrame) -> Changes:
-        users, movies = current_model(trained, store).learn_from(batch)
+        users, movies = current_model(trained, store, only=batch).learn_from(batch)
         return {UPDATED_USERS: users, UPDATED_MOVIES: movies}
 
     events = rate_events(stream_table(spark, "rating_feed", feed_path, pace))
     run(pace, merge_into(events, store, changes_of))
 
 
-def current_model(trained: StarModel, store: TableStore) -> StarModel:
-    """Return a trained model with the store's updates laid over it."""
+def current_model(
+    trained: StarModel, store: TableStore, only: DataFrame | None = None
+) -> StarModel:
+    """Lay the store's updates over a trained model, for all users or ``only`` for some."""
+    if only is None:
+        users = _overlay(trained.users, store.read(UPDATED_USERS), "user_id")
+    else:
+        updated = store.read(UPDATED_USERS, matching=only.select("user_id"))
+        users = materialize(_overlay(of_users(trained.users, only), updated, "user_id"))
+    movies = _overlay(trained.movies, store.read(UPDATED_MOVIES), "movie_id")
+    return replace(trained, users=users, movies=movies)
 
-    def overlay(base: DataFrame, table: Table) -> DataFrame:
-        updated = store.read(table)
-        return updated.unionByName(base.join(updated, list(table.key), "left_anti"))
 
-    users, movies = overlay(trained.users, UPDATED_USERS), overlay(trained.movies, UPDATED_MOVIES)
-    return replace(trained, users=users, movies=movies)
+def _overlay(base: DataFrame, updated: DataFrame, key: str) -> DataFrame:
+    return updated.unionByName(base.join(updated, key, "left_anti"))

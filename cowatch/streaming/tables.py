@@ -12,7 +12,6 @@ from cowatch.operators.events import (
     valid_events,
 )
 from cowatch.operators.histories import user_histories
-from cowatch.operators.ratings import of_users
 from cowatch.sources.lines import quarantine_path
 from cowatch.sources.rating_files import parse_ratings
 from cowatch.sources.store import DELETED, Changes, Table, TableStore
@@ -82,7 +81,7 @@ def track_histories(
     ratings = parse_ratings(stream_lines(spark, ratings_path, pace))
 
     def changes_of(batch: DataFrame) -> Changes:
-        saved = of_users(store.read(USER_HISTORIES), batch)
+        saved = store.read(USER_HISTORIES, matching=batch.select("user_id"))
         merged = F.sort_array(F.flatten(F.collect_list("history"))).alias("history")
         both = saved.unionByName(user_histories(batch))
         return {USER_HISTORIES: both.groupBy("user_id").agg(merged)}

@@ -31,6 +31,8 @@ def test_the_latest_change_of_a_key_wins(spark, store):
     earlier = store.read(PRICES)
     merge(store, [(1, None, True), (2, 22, False), (3, None, False)])
     assert rows(store.read(PRICES)) == [(2, 22), (3, None), (4, 40)]
+    some = frame_of(spark, "id int", [(1,), (2,), (2,), (4,)])
+    assert rows(store.read(PRICES, matching=some)) == [(2, 22), (4, 40)]
     assert rows(earlier) == [(1, 11), (3, 31), (4, 40)]
 
 
