@@ -11,6 +11,8 @@ from cowatch.plans.workspace import materialize
 
 # Floating-point sums this close together differ only by the order of their terms.
 TIE_TOLERANCE = 1e-12
+# The low 33 bits of a monotonically increasing id count the rows of its partition.
+ROW_IN_PARTITION = 2**33 - 1
 
 Order = Sequence[str | Column]
 
@@ -41,9 +43,7 @@ def top_with_near_ties(
     return top_per_group(levelled, group, [F.desc("_level"), tiebreak], n).drop("_level")
 
 
-def with_running_total(
-    frame: DataFrame, name: str, amount: Column, order: Order
-) -> DataFrame:
+def with_running_total(frame: DataFrame, name: str, amount: Column, order: Order) -> DataFrame:
     """Add the running total of an integer ``amount`` over the whole frame in ``order``.
 
     Each range of the order is summed on its own and then raised by the ranges before it. Only
@@ -52,26 +52,41 @@ def with_running_total(
     ranges = materialize(
         frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    subtotals = sorted(ranges.groupBy("_range").agg(F.sum(amount)).collect())
-    before = list(accumulate((subtotal for _, subtotal in subtotals), initial=0))
-    offsets = pa.table(
-        {
-            "_range": pa.array([number for number, _ in subtotals], pa.int32()),
-            "_offset": pa.array(before[:-1], pa.int64()),
-        }
-    )
     so_far = (
         Window.partitionBy("_range")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranges.join(F.broadcast(frame.sparkSession.createDataFrame(offsets)), "_range")
+        _with_offsets(ranges, amount)
         .withColumn(name, F.col("_offset") + F.sum(amount).over(so_far))
         .drop("_range", "_offset")
     )
 
 
-def with_position(frame: DataFrame, name: str, order: Order) -> DataFrame:
-    """Number all rows from 1 in ``order``."""
-    return with_running_total(frame, name, F.lit(1), order)
+def with_position(frame: DataFrame, name: str, order: Order, first: int = 1) -> DataFrame:
+    """Number all rows from ``first`` in ``order``, with a single shuffle."""
+    in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
+    ranges = materialize(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: in_range})
+    )
+    return (
+        _with_offsets(ranges, F.lit(1))
+        .withColumn(name, F.col("_offset") + F.col(name) + first)
+        .drop("_range", "_offset")
+    )
+
+
+def _with_offsets(ranges: DataFrame, amount: Column) -> DataFrame:
+    """Add ``_offset``: the sum of ``amount`` over all ranges before the row's ``_range``."""
+    subtotals = sorted(ranges.groupBy("_range").agg(F.sum(amount)).collect())
+    before = list(accumulate((subtotal for _, subtotal in subtotals), initial=0))
+    offsets = pa.table(
+        {
+            "_range": pa.array([number for number, _ in subtotals], pa.int32()),
+            "_offset": pa.array(before[:-1], pa.int64()),
+        }
+    )
+    return ranges.join(F.broadcast(ranges.sparkSession.createDataFrame(offsets)), "_range")

@@ -38,13 +38,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_through(frame: DataFrame) -> DataFrame:
+def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Cut the lineage by way of a table in the shared folder, which also resets the size estimate.
 
     A checkpoint inherits its plan's estimate. A loop that joins a frame with something derived
-    from it squares that number in every pass, until planning takes longer than the work.
+    from it squares that number in every pass, until planning takes longer than the work. Loops
+    should give a ``path`` within a temporary folder, so that their passes don't stay behind.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "pass")
-    frame.write.parquet(path)
+    path = path or scratch_path(spark, "table")
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)

@@ -48,11 +48,16 @@ def read_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def publish_file(spark: SparkSession, path: str, text: str, draft: str) -> None:
     """Make a small new file appear all at once, by writing it as ``draft`` first."""
-    file_system, location = _locate(spark, draft)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+    write_file(spark, draft, text.encode())
     require_absent(spark, path)
     _move(spark, draft, path)
 
