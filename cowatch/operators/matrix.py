@@ -4,11 +4,11 @@
 that of the other. The matrix holds both directions and its diagonal. Stars play no part.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.operators.histories import multi_movie_histories
-from cowatch.operators.pairs import MOVIE_PAIR, basket, basket_of, mirror, sum_over_pairs
+from cowatch.operators.pairs import MOVIE_PAIR, basket, mirror, sum_over_pairs
 from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import top_per_group
@@ -30,15 +30,27 @@ def cooccurrence(tallies: DataFrame) -> DataFrame:
 def cooccurrence_of_histories(histories: DataFrame) -> DataFrame:
     """Build the matrix from histories, each of which counts on its own, whoever its user is.
 
-    Histories with the same movies are counted together, so copies cost nothing.
+    A movie's entries in a history become one count before anything is shuffled or paired, and
+    equal histories are counted together, so repeats of either kind cost nothing.
     """
+    movies, ends = F.col("movies"), F.col("ends")
+    places = F.sequence(F.lit(1), F.size(movies))
+    run_ends = F.filter(places, lambda i: ~F.get(movies, i).eqNullSafe(F.get(movies, i - 1)))
+
+    def run(end: Column, number: Column) -> Column:
+        copies = end - F.coalesce(F.get(ends, number - 1), F.lit(0))
+        return F.struct(F.get(movies, end - 1).alias("movie"), copies.cast("long").alias("copies"))
+
     baskets = (
         multi_movie_histories(histories)
-        .groupBy(F.sort_array("history.movie_id").alias("movies"))
+        .select(F.sort_array("history.movie_id").alias("movies"))
+        .withColumn("ends", run_ends)
+        .groupBy(F.transform(ends, run).alias("basket"))
         .agg(F.count("*").alias("histories"))
-        .select(F.xxhash64("movies").alias("fingerprint"), "histories", basket_of("movies"))
+        .withColumn("fingerprint", F.xxhash64("basket"))
     )
-    return mirror(sum_over_pairs(baskets, F.sum("histories").alias("n"), diagonal=True))
+    n = F.sum(F.col("histories") * F.col("copies_a") * F.col("copies_b")).alias("n")
+    return mirror(sum_over_pairs(baskets, n, diagonal=True))
 
 
 def cooccurrence_growth(earlier: DataFrame, added: DataFrame) -> DataFrame:

@@ -18,20 +18,24 @@ def basket_of(movie_ids: str | Column) -> Column:
     return F.arrays_zip(movie_ids).cast("array<struct<movie:bigint>>").alias("basket")
 
 
-def sum_over_pairs(baskets: DataFrame, *sums: Column, diagonal: bool = False) -> DataFrame:
-    """Aggregate over the baskets that hold both ``movie_a`` and a higher ``movie_b``.
+def pairs_in(baskets: DataFrame, diagonal: bool = False) -> DataFrame:
+    """Feed an aggregation with each ``movie_a`` of a basket beside each higher ``movie_b``.
 
-    ``sums`` see the basket's fields with the suffixes ``_a`` and ``_b``, and the other columns
-    of ``baskets``. They are combined inside each task, so only distinct cells are shuffled, and
-    only the upper half of them. ``diagonal`` also pairs each movie with itself.
+    The basket's other fields get the suffixes ``_a`` and ``_b``, and the other columns of
+    ``baskets`` stay. ``diagonal`` also pairs each movie with itself.
     """
     a, b = F.col("movie_a"), F.col("movie_b")
-    return (
-        combine_lists(baskets, "basket", "basket")
-        .where(a <= b if diagonal else a < b)
-        .groupBy(*MOVIE_PAIR)
-        .agg(*sums)
-    )
+    pairs = combine_lists(baskets, "basket", "basket", rising="movie")
+    return pairs.where(a <= b if diagonal else a < b)
+
+
+def sum_over_pairs(baskets: DataFrame, *sums: Column, diagonal: bool = False) -> DataFrame:
+    """Aggregate :func:`pairs_in` by pair of movies.
+
+    ``sums`` are combined inside each task, so only distinct cells are shuffled, and only the upper
+    half of them.
+    """
+    return pairs_in(baskets, diagonal).groupBy(*MOVIE_PAIR).agg(*sums)
 
 
 def mirror(half: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from cowatch.plans.workspace import materialize
 TILE_SIDE = 256
 
 
-def combine_lists(rows: DataFrame, left: str, right: str, side: int = TILE_SIDE) -> DataFrame:
+def combine_lists(
+    rows: DataFrame, left: str, right: str, side: int = TILE_SIDE, rising: str | None = None
+) -> DataFrame:
     """Feed an aggregation with each element of list ``left`` beside each of list ``right``.
 
     Both columns hold arrays of structs and may be the same column. Their fields come back with
@@ -19,6 +21,9 @@ def combine_lists(rows: DataFrame, left: str, right: str, side: int = TILE_SIDE)
     Lists are cut into pieces of ``side`` elements and the resulting tiles are dealt out over
     the cluster, so one long list is shared by many tasks. Combinations arise only after that
     shuffle, inside generated code, where the caller's partial aggregation absorbs them.
+
+    ``rising`` names the first field, if only combinations in which it doesn't fall from left to
+    right are needed. Tiles without any are then dropped before the shuffle.
     """
     others = [name for name in rows.columns if name not in (left, right)]
     # Sorting makes a retried task cut the same tiles, whatever order its lists were collected in.
@@ -35,6 +40,8 @@ def combine_lists(rows: DataFrame, left: str, right: str, side: int = TILE_SIDE)
             F.slice(right, "_column", side).alias("_right"),
         )
     )
+    if rising:
+        tiles = tiles.where(F.element_at("_left", 1)[rising] <= F.element_at("_right", -1)[rising])
     return (
         spread(tiles, *others, "_row", "_column")
         .select(*others, "_right", F.inline("_left").alias(*_suffixed(rows, left, "a")))
