@@ -1,13 +1,15 @@
 """Predicted stars for chosen pairs of user and movie, from the user's other ratings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.fields import clamp_stars
 from cowatch.operators.matrix import cooccurrence
-from cowatch.operators.pairs import MOVIE_PAIR, basket, sum_over_pairs
-from cowatch.operators.ratings import USER_MOVIE, highest_ratings, of_users, tally, unrated_pairs
-from cowatch.plans.tiles import combine_lists
+from cowatch.operators.pairs import basket, mirror, sum_over_pairs
+from cowatch.operators.ratings import USER_MOVIE, highest_ratings, tally, unrated_pairs
+from cowatch.operators.scoring import expand_candidates
+from cowatch.plans.broadcast import broadcast_if_small
+from cowatch.plans.neighbor_index import NeighborIndex, user_in_place
 from cowatch.plans.workspace import materialize
 
 
@@ -21,20 +23,17 @@ def neighbor_mean_predictions(ratings: DataFrame, wanted: DataFrame) -> DataFram
     targets = materialize(unrated_pairs(wanted, tallies))
     rating, copies, n = F.col("rating"), F.col("copies"), F.col("n")
     mean = F.sum(rating * copies) / F.sum(copies)
-    from_neighbors = (
-        _meet_histories(targets, tallies, "rating", "copies")
-        .join(cooccurrence(tallies).hint("merge"), MOVIE_PAIR)
-        .groupBy("user_id", F.col("movie_b").alias("movie_id"))
-        .agg((F.sum(rating * n * copies) / F.sum(n * copies)).alias("neighbor_mean"))
-    )
+    weighted = (F.sum(rating * n * copies) / F.sum(n * copies)).alias("neighbor_mean")
+    from_neighbors = sum_over_histories(targets, tallies, cooccurrence(tallies), weighted)
+    movie_means = broadcast_if_small(tallies.groupBy("movie_id").agg(mean.alias("movie_mean")))
     basis = (
         F.when(F.isnotnull("neighbor_mean"), "neighbors")
         .when(F.isnotnull("movie_mean"), "movie")
         .otherwise("overall")
     )
     return (
-        targets.join(from_neighbors, USER_MOVIE, "left")
-        .join(tallies.groupBy("movie_id").agg(mean.alias("movie_mean")), "movie_id", "left")
+        targets.join(from_neighbors.hint("merge"), USER_MOVIE, "left")
+        .join(movie_means, "movie_id", "left")
         .withColumn("overall_mean", tallies.select(mean).scalar())
         .select(
             *USER_MOVIE,
@@ -52,26 +51,43 @@ def slope_one(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     ``support`` counts the evidence; a pair without any gets no row.
     """
     kept = materialize(highest_ratings(ratings))
-    differences = sum_over_pairs(
+    upward = sum_over_pairs(
         kept.groupBy("user_id").agg(basket("rating")),
         F.count("*").alias("n"),
         F.sum(F.col("rating_b") - F.col("rating_a")).alias("rise"),
-    ).withColumnsRenamed({"movie_a": "low", "movie_b": "high"})
-    # Differences are held from the lower to the higher id, and change sign the other way round.
-    rise = F.when(F.col("movie_a") == F.col("low"), F.col("rise")).otherwise(-F.col("rise"))
-    predicted = clamp_stars(F.sum(F.col("rating") * F.col("n") + rise) / F.sum("n"))
-    return (
-        _meet_histories(materialize(unrated_pairs(wanted, kept)), kept, "rating")
-        .withColumns({"low": F.least(*MOVIE_PAIR), "high": F.greatest(*MOVIE_PAIR)})
-        .join(differences.hint("merge"), ["low", "high"])
-        .groupBy("user_id", F.col("movie_b").alias("movie_id"))
-        .agg(predicted.alias("predicted"), F.sum("n").alias("support"))
+        diagonal=True,
     )
+    rating, n, rise = F.col("rating"), F.col("n"), F.col("rise")
+    # Differences are summed from the lower to the higher id, and change sign the other way round.
+    signed = F.when(F.col("movie_a") < F.col("movie_b"), rise).otherwise(-rise)
+    support = F.sum(F.when(rating.isNotNull(), n))
+    return sum_over_histories(
+        materialize(unrated_pairs(wanted, kept)),
+        kept,
+        mirror(upward).withColumn("rise", signed),
+        clamp_stars(F.sum(rating * n + rise) / support).alias("predicted"),
+        support.alias("support"),
+    )
+
 
+def sum_over_histories(
+    targets: DataFrame, rated: DataFrame, cells: DataFrame, *sums: Column
+) -> DataFrame:
+    """For each target, aggregate its user's ``rated`` rows and their cells that lead to its movie.
 
-def _meet_histories(pairs: DataFrame, rated: DataFrame, *fields: str) -> DataFrame:
-    """Set each pair's movie, as ``movie_b``, beside each ``movie_a`` that its user has rated."""
-    wanted = pairs.groupBy("user_id").agg(basket().alias("wanted"))
-    histories = of_users(rated, pairs).groupBy("user_id").agg(basket(*fields))
-    met = combine_lists(histories.join(wanted, "user_id"), "basket", "wanted")
-    return met.withColumnsRenamed({f"{name}_a": name for name in fields})
+    The cells are brought to the users and summed in place, as for scoring. A target travels as one
+    more row of its user, with nulls for values, and marks its own sum through the diagonal. So no
+    product of histories and targets is ever formed. A target that nothing leads to gets no row.
+    """
+    histories = rated.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    marks = targets.withColumn("wanted", F.lit(True))
+    rows = histories.unionByName(marks, allowMissingColumns=True)
+    terms = expand_candidates(materialize(rows), NeighborIndex(cells))
+    is_target = F.bool_or(F.col("wanted") & (F.col("movie_a") == F.col("movie_b")))
+    is_reached = F.bool_or(F.isnull("wanted"))
+    return (
+        terms.groupBy(*user_in_place(terms), F.col("movie_b").alias("movie_id"))
+        .agg((is_target & is_reached).alias("needed"), F.struct(*sums).alias("sums"))
+        .where("needed")
+        .select(*USER_MOVIE, "sums.*")
+    )

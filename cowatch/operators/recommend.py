@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.operators.matrix import cooccurrence, heaviest_weights
-from cowatch.operators.ranking import LIST_SIZE, attach_titles, recommendation_lists, top_n
+from cowatch.operators.ranking import LIST_SIZE, attach_titles, recommendation_lists
 from cowatch.operators.ratings import of_users, tally
 from cowatch.operators.scoring import (
+    best_candidates,
     contributions,
     round_contributions,
     score_candidates,
     scoring_model,
 )
-from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.workspace import materialize
@@ -55,7 +55,7 @@ class Recommender:
 
     def lists(self, n: int = LIST_SIZE, round_terms: bool = True) -> DataFrame:
         """Return each user's ``n`` best candidates, ties to the lower movie id."""
-        return top_n(self.candidates(round_terms), n).select(*LIST_COLUMNS)
+        return best_candidates(self.tallies, self.model, n, round_terms)
 
 
 def recommend(
@@ -83,17 +83,17 @@ def serve_requests(recommender: Recommender, requests: DataFrame) -> DataFrame:
     asking = materialize(requests.groupBy("user_id").agg(F.max(wanted).alias("longest")))
     longest = asking.agg(F.max("longest")).first()[0] or 0
     ranked = recommender.for_users(asking).lists(longest)
-    needed = ranked.join(asking, "user_id").where(F.col("rank") <= F.col("longest"))
-    lists = broadcast_if_small(recommendation_lists(needed, "rank", "movie_id", "score"))
+    needed = ranked.join(asking.hint("merge"), "user_id").where(F.col("rank") <= F.col("longest"))
+    lists = materialize(recommendation_lists(needed, "rank", "movie_id", "score"))
     movies = F.coalesce(F.slice("movies", 1, wanted), F.array())
-    return requests.join(lists, "user_id", "left").withColumn("movies", movies)
+    return requests.join(lists.hint("merge"), "user_id", "left").withColumn("movies", movies)
 
 
 def explain(recommender: Recommender, ratings: DataFrame) -> DataFrame:
     """Break each user's best candidate down into one term per rating row that supports it."""
     best = recommender.lists(1).select("user_id", F.col("movie_id").alias("movie_b"))
     rated = ratings.select("user_id", F.col("movie_id").alias("movie_a"), "rating")
-    terms = recommender.model.look_up(rated.join(broadcast_if_small(best), "user_id"))
+    terms = recommender.model.look_up(rated.join(best.hint("merge"), "user_id"))
     return round_contributions(contributions(terms)).select(
         "user_id",
         F.col("movie_b").alias("movie_id"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.rounding import to_cents
 from cowatch.operators.matrix import attach_totals
-from cowatch.plans.neighbor_index import NeighborIndex
+from cowatch.plans.neighbor_index import PART, NeighborIndex, user_in_place
+from cowatch.plans.ordering import top_per_group
 from cowatch.plans.partitioning import spread
 
 
@@ -47,14 +48,31 @@ def score_candidates(
 
 def score_candidates_both_ways(tallies: DataFrame, model: NeighborIndex) -> DataFrame:
     """Compute the ``rounded`` and the ``unrounded`` score of all candidates in one pass."""
-    return _sum_terms(expand_candidates(tallies, model)).where(~F.col("rated")).drop("rated")
+    return _unrated(tallies, model).select("user_id", "movie_id", "rounded", "unrounded")
+
+
+def best_candidates(
+    tallies: DataFrame, model: NeighborIndex, n: int, round_terms: bool = True
+) -> DataFrame:
+    """Return each user's ``n`` best candidates with their ``rank``, ties to the lower movie id.
+
+    Scores are summed and cut in the task that made their terms. Only if a heavy user was scored in
+    parts are the short lists shuffled, to be merged.
+    """
+    order = [F.desc("score"), "movie_id"]
+    scores = _unrated(tallies, model).withColumn("score", _score(round_terms))
+    key = user_in_place(scores)
+    best = top_per_group(scores.select(*key, "movie_id", "score"), key, order, n)
+    if PART in key:
+        best = top_per_group(best, "user_id", order, n)
+    return best.select("user_id", "rank", "movie_id", "score")
 
 
 def score_pairs(pairs: DataFrame, tallies: DataFrame, model: NeighborIndex) -> DataFrame:
     """Compute both scores for just a few chosen movies of each user."""
     rated = tallies.withColumnRenamed("movie_id", "movie_a")
     chosen = pairs.select("user_id", F.col("movie_id").alias("movie_b"))
-    met = spread(rated, "user_id").join(chosen, "user_id")
+    met = spread(rated, "user_id").join(chosen.hint("merge"), "user_id")
     return _sum_terms(model.look_up(met)).drop("rated")
 
 
@@ -67,12 +85,16 @@ def is_own_movie() -> Column:
     return F.bool_or(F.col("movie_a") == F.col("movie_b"))
 
 
+def _unrated(tallies: DataFrame, model: NeighborIndex) -> DataFrame:
+    return _sum_terms(expand_candidates(tallies, model)).where(~F.col("rated"))
+
+
 def _sum_terms(expanded: DataFrame) -> DataFrame:
     """Sum the terms both ways. Spark computes only the sums that are selected afterwards."""
     copies = F.col("copies")
     return (
         round_contributions(contributions(expanded))
-        .groupBy("user_id", F.col("movie_b").alias("movie_id"))
+        .groupBy(*user_in_place(expanded), F.col("movie_b").alias("movie_id"))
         .agg(
             (F.sum(F.col("cents") * copies) / 100).alias("rounded"),
             (F.sum(F.col("rating") * F.col("n") * copies) / F.max("total")).alias("unrounded"),
@@ -82,5 +104,8 @@ def _sum_terms(expanded: DataFrame) -> DataFrame:
 
 
 def _pick(sums: DataFrame, round_terms: bool) -> DataFrame:
-    score = F.col("rounded" if round_terms else "unrounded")
-    return sums.select("user_id", "movie_id", score.alias("score"))
+    return sums.select("user_id", "movie_id", _score(round_terms).alias("score"))
+
+
+def _score(round_terms: bool) -> Column:
+    return F.col("rounded" if round_terms else "unrounded")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.operators.audiences import movie_sets, popularity_chart, viewings
+from cowatch.operators.matrix import heaviest_weights
 from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.operators.ranking import LIST_SIZE, top_n
-from cowatch.operators.ratings import USER_MOVIE, of_users, recent_ratings, unrated_pairs
+from cowatch.operators.ratings import USER_MOVIE, recent_ratings, unrated_pairs
 from cowatch.operators.recommend import LIST_COLUMNS, Recommender
-from cowatch.operators.scoring import is_own_movie, score_pairs
+from cowatch.operators.scoring import expand_candidates, is_own_movie, score_pairs
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.neighbor_index import NeighborIndex
+from cowatch.plans.neighbor_index import NeighborIndex, user_in_place
 from cowatch.plans.ordering import TIE_TOLERANCE, top_with_near_ties
 from cowatch.plans.workspace import materialize
 
@@ -20,7 +21,7 @@ def recent_taste_lists(
 ) -> DataFrame:
     """Recommend from each user's latest movies only. Their older movies still count as seen."""
     recommender = Recommender.fit(recent_ratings(ratings, movies_per_user))
-    older = broadcast_if_small(movie_sets(unrated_pairs(ratings, recommender.tallies)))
+    older = movie_sets(unrated_pairs(ratings, recommender.tallies)).hint("shuffle_hash")
     # Joining on the user alone leaves the scores in the tasks that computed them.
     candidates = (
         recommender.candidates()
@@ -31,21 +32,66 @@ def recent_taste_lists(
 
 
 def shortlisted_lists(
-    ratings: DataFrame, neighbors_per_movie: int = 20, shortlist: int = 8, n: int = LIST_SIZE
+    ratings: DataFrame,
+    min_quality: float = 0.95,
+    neighbors_per_movie: int = 20,
+    shortlist: int = 8,
+    n: int = LIST_SIZE,
 ) -> DataFrame:
-    """Recommend nearly the best unrounded lists, cheaply even where the matrix is dense.
+    """Recommend lists whose unrounded scores add up to at least ``min_quality`` of the best list's.
 
-    A pruned model draws up a shortlist, and only that gets its true scores. Users for whom it
-    finds fewer than ``n`` movies are scored against the whole matrix.
+    A pruned model draws up a shortlist, and only that gets its true scores. It also bounds the
+    score of every other movie. A user for whom that bound doesn't prove the quality is scored
+    against the whole matrix, so the two sizes decide the cost and not the guarantee.
     """
     whole = Recommender.fit(ratings)
-    pruned = whole.pruned(neighbors_per_movie)
-    picks = materialize(pruned.lists(max(shortlist, n), round_terms=False))
-    served = picks.where(F.col("rank") == n)
-    rescored = score_pairs(of_users(picks, served), whole.tallies, whole.model)
+    picks, ceilings = _shortlists(whole, neighbors_per_movie, max(shortlist, n))
+    rescored = score_pairs(picks, whole.tallies, whole.model)
+    user, ceiling = Window.partitionBy("user_id"), F.col("ceiling")
+    unfilled = n - F.count("*").over(user)
+    best_possible = F.sum(F.greatest("score", ceiling)).over(user) + unfilled * ceiling
+    proven = materialize(
+        top_n(rescored.withColumnRenamed("unrounded", "score"), n)
+        .join(ceilings.hint("merge"), "user_id")
+        .withColumn("is_proven", F.sum("score").over(user) >= min_quality * best_possible)
+        .where("is_proven")
+        .select(*LIST_COLUMNS)
+    )
+    served = proven.where(F.col("rank") == 1).hint("merge")
     rest = whole.for_tallies(whole.tallies.join(served, "user_id", "left_anti"))
-    best = top_n(rescored.withColumnRenamed("unrounded", "score"), n).select(*LIST_COLUMNS)
-    return best.unionByName(rest.lists(n, round_terms=False))
+    return proven.unionByName(rest.lists(n, round_terms=False))
+
+
+def _shortlists(whole: Recommender, per_movie: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """Return each user's most promising movies, and a ``ceiling`` on their scores for all others.
+
+    No dropped weight of a movie is above its ``floor``, the heaviest of them. A score is thus at
+    most what the floors would give, plus what the kept weights give in ``excess`` of the floors.
+    """
+    weight, stars = F.col("n") / F.col("total"), F.col("rating") * F.col("copies")
+    dropped = F.when(F.col("place") > per_movie, weight).otherwise(0.0)
+    index = NeighborIndex(
+        heaviest_weights(whole.model.cells(), per_movie + 1)
+        .withColumn("floor", F.max(dropped).over(Window.partitionBy("movie_a")))
+        .where(F.col("place") <= per_movie)
+        .select(*MOVIE_PAIR, "floor", (weight - F.col("floor")).alias("excess"))
+    )
+    terms = expand_candidates(whole.tallies, index)
+    excesses = (
+        terms.groupBy(*user_in_place(terms), F.col("movie_b").alias("movie_id"))
+        .agg(F.sum(stars * F.col("excess")).alias("score"), is_own_movie().alias("rated"))
+        .where(~F.col("rated"))
+    )
+    leaders = materialize(top_n(excesses, size + 1).select(*LIST_COLUMNS))
+    floors = index.cells().where("movie_a = movie_b").selectExpr("movie_a AS movie_id", "floor")
+    ceilings = (
+        whole.tallies.join(broadcast_if_small(floors), "movie_id")
+        .select("user_id", (stars * F.col("floor")).alias("score"))
+        .unionByName(leaders.where(F.col("rank") > size).select("user_id", "score"))
+        .groupBy("user_id")
+        .agg(F.sum("score").alias("ceiling"))
+    )
+    return leaders.where(F.col("rank") <= size), ceilings
 
 
 def fill_with_popular(
@@ -100,10 +146,9 @@ def random_walk_lists(
         F.col("movie_id").alias("movie_a"),
         (stars / F.sum(stars).over(Window.partitionBy("user_id"))).alias("start"),
     )
+    terms = NeighborIndex(_walk_from_each_movie(links, steps, restart)).expand(starts)
     scores = (
-        NeighborIndex(_walk_from_each_movie(links, steps, restart))
-        .expand(starts)
-        .groupBy("user_id", F.col("movie_b").alias("movie_id"))
+        terms.groupBy(*user_in_place(terms), F.col("movie_b").alias("movie_id"))
         .agg(F.sum(F.col("start") * F.col("share")).alias("score"), is_own_movie().alias("rated"))
         .where(~F.col("rated"))
     )

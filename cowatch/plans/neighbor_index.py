@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.plans.broadcast import fits_broadcast
+from cowatch.plans.broadcast import fits_broadcast, join_strategy
 from cowatch.plans.partitioning import task_count
 from cowatch.plans.workspace import materialize
 
@@ -13,23 +13,27 @@ from cowatch.plans.workspace import materialize
 # the processor's cache. On large input the number of tasks levels off, and each takes more.
 ROWS_PER_TASK = 3_000
 MAX_TASKS_PER_PARTITION = 64
-ROWS_PER_SHARD = 1_000_000
+# Shards are larger, since each is sent lists of its own. Their sums still fit a task's memory.
+ROWS_PER_SHARD = 100_000
+# A user with more rows than this is scored in parts, each against so many cells of the table.
+HEAVY_USER_ROWS = 2_000
+CELLS_PER_PART = 2_000_000
+
+SHARD = "_shard"
+PART = "_part"
 
 
 class NeighborIndex:
-    """A sparse movie-by-movie table, packed into one neighbour list per ``movie_a``.
+    """A sparse table from ``movie_a`` to ``movie_b``, packed into one list per ``movie_a``.
 
     Joining ratings to such a table multiplies them by hundreds, so the product must never be
-    shuffled. :meth:`expand` brings the lists to the users instead: all rows of a user are
-    produced in one task, where they can be summed. No task is keyed by movie, so a blockbuster
-    is no hot key.
+    shuffled. :meth:`expand` brings the lists to the users instead: all rows of a user and a
+    ``movie_b`` are produced in one task, where they can be summed. No task is keyed by movie, so a
+    blockbuster is no hot key.
     """
 
     def __init__(self, cells: DataFrame):
-        neighbor = F.struct(*(name for name in cells.columns if name != "movie_a"))
-        self._lists = materialize(
-            cells.groupBy("movie_a").agg(F.collect_list(neighbor).alias("_neighbors"))
-        )
+        self._lists = materialize(_packed(cells, "movie_a"))
         self._is_small = fits_broadcast(self._lists)
 
     def cells(self) -> DataFrame:
@@ -42,25 +46,64 @@ class NeighborIndex:
         return rows.join(cells, ["movie_a", "movie_b"])
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        """Inner join ``rows``, which hold ``user_id`` and ``movie_a``, with the cells."""
+        """Inner join ``rows``, which hold ``user_id`` and ``movie_a``, with the cells.
+
+        Group the result by :func:`user_in_place`, and it is not shuffled.
+        """
         spark, size = rows.sparkSession, rows.count()
+        if not self._is_small:
+            return self._ship_lists(rows, max(task_count(spark), size // ROWS_PER_SHARD))
         tasks = max(math.ceil(size / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
         tasks = min(tasks, MAX_TASKS_PER_PARTITION * task_count(spark))
-        if self._is_small:
-            by_user = rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-            listed = by_user.join(F.broadcast(self._lists), "movie_a")
-        else:
-            listed = self._ship_lists(rows, tasks, max(tasks, size // ROWS_PER_SHARD))
+        by_user = rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+        listed = by_user.join(F.broadcast(self._lists), "movie_a")
         return listed.select(*rows.columns, F.inline("_neighbors"))
 
-    def _ship_lists(self, rows: DataFrame, tasks: int, shards: int) -> DataFrame:
+    def _ship_lists(self, rows: DataFrame, shards: int) -> DataFrame:
         """Send each list once to every shard of users in which somebody rated its movie."""
-        shard = F.pmod(F.hash("user_id"), F.lit(shards)).alias("_shard")
-        rater = F.struct(*(name for name in rows.columns if name != "movie_a"))
+        rows, lists = self._split_heavy_users(rows)
+        key = lists.drop("_neighbors").columns
+        home = F.hash("user_id").cast("long") + (F.col(PART) if PART in key else 0)
+        return (
+            rows.groupBy(F.pmod(home, F.lit(shards)).cast("int").alias(SHARD), *key)
+            .agg(F.collect_list(F.struct(rows.drop(*key).columns)).alias("_raters"))
+            .join(lists.hint("merge"), key)
+            .repartitionById(shards, SHARD)
+            .select(SHARD, *key, "_neighbors", F.inline("_raters"))
+            .select(SHARD, *rows.columns, F.inline("_neighbors"))
+        )
+
+    def _split_heavy_users(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Repeat the rows of very long histories for each part of the candidates, if there are any.
+
+        Returns the rows and the lists to join them with. Part 0 stands for the whole list.
+        """
+        cells = self._lists.agg(F.sum(F.size("_neighbors"))).first()[0] or 0
+        parts = math.ceil(cells / CELLS_PER_PART)
+        if parts <= 1:
+            return rows, self._lists
+        lengths = rows.groupBy("user_id").agg(F.count("*").alias("_rows"))
+        heavy = materialize(lengths.where(F.col("_rows") > HEAVY_USER_ROWS))
+        if heavy.isEmpty():
+            return rows, self._lists
+        every_part = F.sequence(F.lit(1), F.lit(parts))
+        of_user = F.when(F.isnotnull("_rows"), every_part).otherwise(F.lit([0]))
+        marked = rows.join(heavy.hint(join_strategy(heavy)), "user_id", "left")
+        in_parts = self.cells().withColumn(PART, F.pmod(F.hash("movie_b"), F.lit(parts)) + 1)
         return (
-            rows.groupBy(shard, "movie_a")
-            .agg(F.collect_list(rater).alias("_raters"))
-            .join(self._lists.hint("merge"), "movie_a")
-            .repartitionById(tasks, "_shard")
-            .select("movie_a", "_neighbors", F.inline("_raters"))
+            marked.select(*rows.columns, F.explode(of_user).alias(PART)),
+            self._lists.withColumn(PART, F.lit(0)).unionByName(_packed(in_parts, "movie_a", PART)),
         )
+
+
+def user_in_place(expanded: DataFrame) -> list[str]:
+    """Return the key that groups expanded rows by user within the task that produced them.
+
+    If it holds ``PART``, a heavy user makes several groups, each with candidates of its own.
+    """
+    return [name for name in (SHARD, PART, "user_id") if name in expanded.columns]
+
+
+def _packed(cells: DataFrame, *key: str) -> DataFrame:
+    neighbor = F.struct(cells.drop(*key).columns)
+    return cells.groupBy(*key).agg(F.collect_list(neighbor).alias("_neighbors"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cowatch.plans.broadcast import LIMIT_SETTING, broadcast_if_small, fits_broadcast
 from cowatch.plans.neighbor_index import NeighborIndex
-from cowatch.plans.ordering import top_with_near_ties, with_running_total
+from cowatch.plans.ordering import top_with_near_ties, with_position, with_running_total
 from cowatch.plans.tiles import combine_groups, combine_lists
 from cowatch.plans.workspace import scratch_path, shared_folder
 from tests.support import frame_of, plan_of, rows, settings
@@ -28,6 +28,16 @@ def test_tiles_cover_every_combination_once(spark):
     assert rows(combine_lists(frame, "left", "right", side=2)) == sorted(expected)
 
 
+def test_falling_tiles_are_skipped_but_no_rising_combination_is(spark):
+    values = [1, 2, 3, 3, 3, 4, 5, 6, 7]
+    frame = spark.range(1).select(F.arrays_zip(F.lit(values).alias("x")).alias("list"))
+    found = rows(combine_lists(frame, "list", "list", side=2, rising="x"))
+    assert [(a, b) for a, b in found if a <= b] == sorted(
+        (a, b) for a, b in product(values, values) if a <= b
+    )
+    assert (7, 1) not in found
+
+
 def test_one_long_list_is_shared_by_all_tasks(spark):
     movies = F.arrays_zip(F.sequence(F.lit(1), F.lit(3000)).alias("movie"))
     pairs = combine_lists(spark.range(1).withColumn("basket", movies), "basket", "basket")
@@ -57,7 +67,8 @@ def test_neighbor_index_joins_by_user_however_popular_a_movie_is(spark, limit):
     expanded = index.expand(frame_of(spark, "user_id long, movie_a long", ratings))
 
     assert ("Broadcast" in plan_of(expanded)) == (limit != "0")
-    assert rows(expanded) == sorted((u, *c) for u, a in ratings for c in cells if c[0] == a)
+    expected = sorted((u, *c) for u, a in ratings for c in cells if c[0] == a)
+    assert rows(expanded, "user_id", "movie_a", "movie_b", "n") == expected
     assert largest_share_of_a_task(expanded) < 0.25
     tasks = expanded.select("user_id", F.spark_partition_id()).distinct()
     assert tasks.count() == 600
@@ -87,6 +98,12 @@ def test_running_total_carries_across_partitions(spark):
     assert rows(totals, "id", "total") == sorted(expected)
 
 
+def test_positions_are_gapless_across_partitions(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(spark.range(500), "position", [F.desc("id")], first=0)
+    assert rows(numbered) == [(i, 499 - i) for i in range(500)]
+
+
 def test_almost_equal_values_are_ordered_by_id(spark):
     values = [(1, 4, 0.5 + 4e-13), (1, 3, 0.5), (1, 2, 0.5 - 4e-13), (1, 1, 0.5 - 1e-9)]
     frame = frame_of(spark, "group int, id int, value double", values)

@@ -1,15 +1,19 @@
 """The recommender's steps, on examples that were worked out by hand."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from cowatch.analytics.prediction import sum_over_histories
 from cowatch.operators import matrix
 from cowatch.operators.histories import seen_movies, user_histories
 from cowatch.operators.ranking import exclude_seen, split_known_users, top_n
 from cowatch.operators.ratings import tally
 from cowatch.operators.recommend import Recommender, recommend
-from cowatch.operators.scoring import score_movies
+from cowatch.operators.scoring import expand_candidates, score_movies
 from cowatch.operators.variants import fill_with_popular
+from cowatch.plans.broadcast import LIMIT_SETTING
 from cowatch.queries.dataset import Dataset
 from tests.support import frame_of, plan_of, ratings_of, rows, settings
 
@@ -164,6 +168,39 @@ def test_scores_are_summed_and_cut_without_being_shuffled(recommender):
     assert "Python" not in above_the_join
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_nor_are_they_shuffled_when_the_matrix_is_too_large_to_broadcast(ratings, recommender):
+    lists = Recommender.fit(ratings).lists()
+    above_the_expansion = plan_of(lists).split("Generate")[0]
+    assert "WindowGroupLimit" in above_the_expansion and "HashAggregate" in above_the_expansion
+    assert "Exchange" not in above_the_expansion and "Broadcast" not in plan_of(lists)
+    assert rows(lists) == rows(recommender.lists())
+
+
+def test_a_user_of_nearly_the_whole_catalogue_is_shared_by_tasks(spark, monkeypatch, request):
+    values = [(0, movie, 1 + movie % 5) for movie in range(50)]
+    values += [(user, (7 * user + k * k) % 60, 3) for user in range(1, 40) for k in range(4)]
+    expected = rows(Recommender.fit(ratings_of(spark, values)).lists())
+    request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr("cowatch.plans.neighbor_index.HEAVY_USER_ROWS", 20)
+    monkeypatch.setattr("cowatch.plans.neighbor_index.CELLS_PER_PART", 500)
+    fitted = Recommender.fit(ratings_of(spark, values))
+    terms = expand_candidates(fitted.tallies, fitted.model)
+    tasks = Counter(user for user, _ in set(rows(terms, "user_id", F.spark_partition_id())))
+    assert tasks.pop(0) >= 5 and set(tasks.values()) == {1}
+    assert rows(fitted.lists()) == expected
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_predictions_are_summed_where_their_terms_arise(spark, recommender, limit):
+    targets = frame_of(spark, "user_id long, movie_id long", [(4, 20), (5, 50), (9, 10)])
+    weighted = F.sum(F.col("rating") * F.col("n")).alias("weighted")
+    with settings(spark, {LIMIT_SETTING: limit}):
+        sums = sum_over_histories(targets, recommender.tallies, recommender.model.cells(), weighted)
+    assert "Exchange" not in plan_of(sums).split("Generate")[0]
+    assert rows(sums) == [(4, 20, 2 * 2 + 5 * 1)]
+
+
 def test_the_scan_gets_the_filters_and_skips_the_dates(spark, odd_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(tally(Dataset(spark, odd_data).ratings()))
