@@ -1,26 +1,17 @@
-"""Statistics with a stated error, whose cost grows far more slowly than that of the exact ones."""
+"""Statistics over all users, made cheap by mergeable summaries or by pruning that loses nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cowatch.functions.measures import uniform_hash
-from cowatch.operators.audiences import (
-    audience_sizes,
-    common_audiences,
-    movie_sets,
-    viewings,
-    with_audience_sizes,
-)
-from cowatch.operators.pairs import MOVIE_PAIR
+from cowatch.operators.audiences import audience_sizes, common_audiences, movie_sets, viewings
+from cowatch.operators.pairs import MOVIE_PAIR, basket, pairs_in
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.workspace import materialize
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 SKETCH_BITS = 14
-# How many standard deviations of a sampled count must fit within its allowed error.
-SAFETY_SIGMAS = 7
 
 
 def audience_sizes_by_year(ratings: DataFrame) -> DataFrame:
@@ -62,53 +53,34 @@ def score_percentiles(scores: DataFrame, percents: Sequence[int] = (50, 90, 99))
     )
 
 
-def heavy_pairs(ratings: DataFrame, share: float = 1 / 5000, error: float = 1 / 20000) -> DataFrame:
-    """Find the pairs of movies that make up at least ``share`` of all pairs in users' histories.
+def heavy_pairs(ratings: DataFrame, one_in: int = 5000) -> DataFrame:
+    """Find the pairs of movies that make up at least ``one_in`` all pairs in users' histories.
 
-    Counts are off by at most ``error`` of that total, which follows from the history lengths.
-    A movie with too few raters can't be in such a pair and is left out before pairing. Counting
-    runs on as large a sample of the users as the error calls for: all of them in a small table,
-    and a number that stops growing in a large one.
+    That total follows from the history lengths. A movie with too few raters can't be in such a
+    pair and is left out before pairing, and what remains is counted exactly.
     """
     sets = materialize(movie_sets(ratings))
     width = F.size("movies").cast("double")
-    all_pairs = sets.agg(F.sum(width * (width - 1) / 2)).first()[0] or 1.0
-    popular = broadcast_if_small(audience_sizes(sets).where(F.col("raters") >= share * all_pairs))
-    most_raters = popular.agg(F.max("raters")).first()[0] or 1
-    # The variance of a count estimated at this rate is below most_raters / rate.
-    rate = min(1.0, most_raters * (SAFETY_SIGMAS / (error * all_pairs)) ** 2)
-    sampled = sets.where(uniform_hash("user_id") < rate)
-    sample = viewings(sampled).join(popular, "movie_id", "left_semi")
-    users = F.round(F.col("common") / rate).cast("long")
-    return (
-        common_audiences(movie_sets(sample))
-        .select(*MOVIE_PAIR, users.alias("users"))
-        .where(F.col("users") >= (share - error) * all_pairs)
-    )
+    needed = (sets.agg(F.sum(width * (width - 1) / 2)).first()[0] or 0) / one_in
+    popular = broadcast_if_small(audience_sizes(sets).where(F.col("raters") >= needed))
+    pairs = common_audiences(movie_sets(viewings(sets).join(popular, "movie_id", "left_semi")))
+    return pairs.withColumnRenamed("common", "users").where(F.col("users") >= needed)
 
 
-def cosine_pairs(
-    ratings: DataFrame, threshold: float = 0.4, min_raters: int = 5, sample_size: int = 8192
-) -> DataFrame:
-    """Find the pairs of movies whose audiences have a cosine of about ``threshold`` or more.
+def cosine_pairs(ratings: DataFrame, threshold: float = 0.4, min_raters: int = 5) -> DataFrame:
+    """Find the pairs of movies whose audiences have a cosine of ``threshold`` or more.
 
-    A movie keeps about ``sample_size`` of its raters, or all if it has fewer. All movies choose
-    by the same hash, so common raters survive together and an estimate has a standard deviation
-    of at most ``sample_size ** -0.5``. Pairs up to three of those below the threshold are kept.
+    Even if one audience lies within the other, the cosine is only the root of their ratio. Pairs
+    that fall short by that alone are never counted, and the others are counted exactly.
     """
-
-    def rate(raters: Column) -> Column:
-        return F.least(sample_size / raters, F.lit(1.0))
-
     sets = materialize(movie_sets(ratings))
     sizes = broadcast_if_small(audience_sizes(sets).where(F.col("raters") >= min_raters))
-    is_sampled = uniform_hash("user_id") < rate(F.col("raters"))
-    sample = viewings(sets).join(sizes, "movie_id").where(is_sampled)
-    raters_a, raters_b = F.col("raters_a"), F.col("raters_b")
-    common = F.col("common") / rate(F.greatest(raters_a, raters_b))
-    cosine = F.least(common / F.sqrt(raters_a.cast("double") * raters_b), F.lit(1.0))
+    baskets = viewings(sets).join(sizes, "movie_id").groupBy("user_id").agg(basket("raters"))
+    scale = F.sqrt(F.col("raters_a").cast("double") * F.col("raters_b"))
     return (
-        with_audience_sizes(common_audiences(movie_sets(sample)), sizes)
-        .select(*MOVIE_PAIR, cosine.alias("cosine"))
-        .where(F.col("cosine") >= threshold - 3 * sample_size**-0.5)
+        pairs_in(baskets)
+        .where(F.least("raters_a", "raters_b") / scale >= threshold)
+        .groupBy(*MOVIE_PAIR)
+        .agg((F.count("*") / F.max(scale)).alias("cosine"))
+        .where(F.col("cosine") >= threshold)
     )

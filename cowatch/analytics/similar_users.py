@@ -1,5 +1,8 @@
 """Users with similar histories, found without comparing everyone who shares a movie."""
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,13 +12,16 @@ from cowatch.operators.audiences import movie_sets, viewings
 from cowatch.operators.ranking import LIST_SIZE, top_n
 from cowatch.operators.recommend import LIST_COLUMNS
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.ordering import top_per_group, with_position
+from cowatch.plans.ordering import TIE_TOLERANCE, top_per_group, with_position
 from cowatch.plans.partitioning import spread
 from cowatch.plans.tiles import combine_groups
 from cowatch.plans.workspace import materialize
 
 HASHES_PER_ORDERING = 4
+ORDERINGS_PER_ROUND = 8
+FIRST_REACH = 4
 USERS_PER_STRETCH = 1 << 14
+PROBE_USERS = 200
 
 
 def lookalike_accounts(
@@ -27,7 +33,7 @@ def lookalike_accounts(
     that share a signature are compared at all, and no true pair lacks one.
     """
     sets = materialize(movie_sets(ratings).where(F.size("movies") >= min_movies))
-    originals = broadcast_if_small(sets.groupBy("movies").agg(F.min("user_id").alias("user_id")))
+    originals = materialize(sets.groupBy("movies").agg(F.min("user_id").alias("user_id")))
     signatures = materialize(_signatures(originals, threshold))
     shared = materialize(signatures.groupBy("group").count().where(F.col("count") > 1))
     candidates = combine_groups(
@@ -69,14 +75,43 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def nearest_users(
-    sets: DataFrame, per_user: int = 5, orderings: int = 16, reach: int = 4
+    sets: DataFrame,
+    per_user: int = 5,
+    quality: float = 0.95,
+    users_per_stretch: int = USERS_PER_STRETCH,
 ) -> DataFrame:
-    """Find approximately the most similar users of each user, with their exact ``jaccard``.
+    """Find nearly the most similar users of each user, with their exact ``jaccard``.
+
+    Users are sorted by their MinHash signature in independent orderings, and each is compared with
+    those within reach on either side (after Bawa et al., 2005). Similar histories share long
+    prefixes and land close together. Unlike hash buckets, this costs the same for every user
+    however popular their movies are.
 
-    Users are sorted by their MinHash signature in several independent ``orderings``, and each
-    is compared with the ``reach`` users on either side (after Bawa et al., 2005). Similar
-    histories share long prefixes and land close together. Unlike hash buckets, this costs the
-    same for every user however popular their movies are.
+    A few users are compared with everyone, as a yardstick. Rounds of new orderings follow, each
+    with twice the reach, until these users' neighbours add up to ``quality`` of their true ones.
+    """
+    sets = sets.select("user_id", "movies")
+    probes = materialize(sets.orderBy(F.xxhash64("user_id"), "user_id").limit(PROBE_USERS))
+    wanted = quality * _total_similarity(_true_neighbors(probes, sets, per_user))
+    found = []
+    for number in count():
+        orderings = range(number * ORDERINGS_PER_ROUND, (number + 1) * ORDERINGS_PER_ROUND)
+        candidates = _lined_up_pairs(sets, orderings, FIRST_REACH * 2**number, users_per_stretch)
+        both_ways = F.stack(F.lit(2), "user_a", "user_b", "user_b", "user_a")
+        matches = _compare(candidates, sets).where(F.col("common") > 0)
+        new = matches.select(both_ways.alias("user_id", "neighbor_id"), "jaccard")
+        found.append(materialize(_nearest(new, per_user).drop("rank")))
+        known = reduce(DataFrame.unionByName, found).distinct()
+        of_probes = known.join(F.broadcast(probes.select("user_id")), "user_id", "left_semi")
+        if _total_similarity(_nearest(of_probes, per_user)) >= wanted * (1 - TIE_TOLERANCE):
+            return _nearest(known, per_user)
+
+
+def _lined_up_pairs(sets: DataFrame, orderings: range, reach: int, per_stretch: int) -> DataFrame:
+    """Pair the users who stand at most ``reach`` apart in one of the orderings.
+
+    Stretches of the order are paired in different tasks. A stretch also gets the users who follow
+    it within reach, so its borders lose no pair.
     """
     hashes = [
         F.min(F.xxhash64("movie_id", "ordering", F.lit(i))).alias(f"hash_{i}")
@@ -84,30 +119,55 @@ def nearest_users(
     ]
     signatures = materialize(
         viewings(spread(sets, "user_id"))
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .withColumn("ordering", F.explode(F.lit(list(orderings))))
         .groupBy("user_id", "ordering")
         .agg(*hashes)
     )
     lined_up = with_position(signatures, "position", [*signatures.columns[1:], "user_id"])
-    stretch = Window.partitionBy(F.floor(F.col("position") / USERS_PER_STRETCH)).orderBy("position")
-    ahead = F.array(*(F.lead("user_id", i).over(stretch) for i in range(1, reach + 1)))
-    candidates = (
-        lined_up.select("user_id", ahead.alias("ahead"))
+    earliest, own = (F.floor((F.col("position") - back) / per_stretch) for back in (reach, 0))
+    following = Window.partitionBy("stretch").orderBy("position").rowsBetween(1, reach)
+    return (
+        lined_up.withColumn("stretch", F.explode(F.sequence(earliest, own)))
+        .withColumn("ahead", F.collect_list("user_id").over(following))
+        .where(F.col("stretch") == own)
         .select("user_id", F.explode("ahead").alias("other"))
         .where(F.col("user_id") != F.col("other"))
         .select(F.least("user_id", "other"), F.greatest("user_id", "other"))
         .distinct()
+        .toDF("user_a", "user_b")
     )
-    matches = _compare(candidates.toDF("user_a", "user_b"), broadcast_if_small(sets))
-    both_ways = F.stack(F.lit(2), "user_a", "user_b", "user_b", "user_a")
-    neighbors = matches.where(F.col("common") > 0).select(
-        both_ways.alias("user_id", "neighbor_id"), "jaccard"
+
+
+def _true_neighbors(probes: DataFrame, sets: DataFrame, per_user: int) -> DataFrame:
+    """Compare a bounded number of users with everyone, counting within the others' tasks."""
+
+    def entries(users: DataFrame, user: str, size: str) -> DataFrame:
+        flat = users.select("user_id", F.size("movies"), F.explode("movies"))
+        return flat.toDF(user, size, "movie")
+
+    similarity = jaccard(F.count("*"), F.max("size"), F.max("neighbor_size")).alias("jaccard")
+    overlaps = (
+        entries(spread(sets, "user_id"), "neighbor_id", "neighbor_size")
+        .join(broadcast_if_small(entries(probes, "user_id", "size")), "movie")
+        .where(F.col("user_id") != F.col("neighbor_id"))
+        .groupBy("user_id", "neighbor_id")
+        .agg(similarity)
     )
+    return _nearest(overlaps, per_user)
+
+
+def _nearest(neighbors: DataFrame, per_user: int) -> DataFrame:
     nearest = top_per_group(neighbors, "user_id", [F.desc("jaccard"), "neighbor_id"], per_user)
     return nearest.select("user_id", "rank", "neighbor_id", "jaccard")
 
 
-def user_based_lists(ratings: DataFrame, neighbors: int = 20, n: int = LIST_SIZE) -> DataFrame:
+def _total_similarity(neighbors: DataFrame) -> float:
+    return neighbors.agg(F.sum("jaccard")).first()[0] or 0.0
+
+
+def user_based_lists(
+    ratings: DataFrame, neighbors: int = 20, quality: float = 0.8, n: int = LIST_SIZE
+) -> DataFrame:
     """Recommend the unseen movies that a user's nearest users liked, weighted by similarity.
 
     Users with the same movies have nothing to offer each other. They are searched for as one,
@@ -120,10 +180,10 @@ def user_based_lists(ratings: DataFrame, neighbors: int = 20, n: int = LIST_SIZE
             F.collect_set(liked).alias("liked"),
         )
     )
-    groups = broadcast_if_small(
+    groups = materialize(
         users.groupBy("movies").agg(F.min("user_id").alias("group"), F.count("*").alias("size"))
     )
-    members = users.join(groups, "movies")
+    members = materialize(users.join(groups.hint("merge"), "movies").drop("movies"))
     votes = (
         members.select("group", "size", F.explode("liked").alias("movie_id"))
         .groupBy(F.col("group").alias("neighbor_id"), "movie_id")
@@ -131,20 +191,20 @@ def user_based_lists(ratings: DataFrame, neighbors: int = 20, n: int = LIST_SIZE
     )
     sets = groups.select(F.col("group").alias("user_id"), "movies")
     scores = (
-        nearest_users(sets, neighbors, orderings=8)
-        .join(sets, "user_id")
-        .join(broadcast_if_small(votes), "neighbor_id")
+        nearest_users(sets, neighbors, quality)
+        .join(sets.hint("merge"), "user_id")
+        .join(votes.hint("merge"), "neighbor_id")
         .where(~F.array_contains("movies", F.col("movie_id")))
         .groupBy("user_id", "movie_id")
         .agg(F.round(F.sum(F.col("jaccard") * F.col("vote")), 9).alias("score"))
     )
-    lists = broadcast_if_small(top_n(scores, n).withColumnRenamed("user_id", "group"))
-    return members.join(lists, "group").select(*LIST_COLUMNS)
+    lists = materialize(top_n(scores, n).withColumnRenamed("user_id", "group"))
+    return members.join(lists.hint("merge"), "group").select(*LIST_COLUMNS)
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``common`` and ``jaccard`` to pairs of ``user_a`` and ``user_b``."""
-    sets = sets.select("user_id", "movies")
+    sets = sets.select("user_id", "movies").hint("shuffle_hash")
     similarity = jaccard(F.col("common"), F.size("movies_a"), F.size("movies_b"))
     return (
         pairs.join(sets.toDF("user_a", "movies_a"), "user_a")

@@ -28,7 +28,7 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of movies whose audiences have a cosine of about 0.4 or more."""
+    """The pairs of movies whose audiences have a cosine of 0.4 or more."""
     return estimates.cosine_pairs(Dataset(spark, data_dir).ratings())
 
 

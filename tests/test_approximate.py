@@ -3,12 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cowatch.analytics.estimates import cosine_pairs, heavy_pairs
-from cowatch.analytics.similar_users import lookalike_accounts
+from cowatch.analytics.similar_users import lookalike_accounts, nearest_users
+from cowatch.operators.audiences import movie_sets
+from cowatch.operators.recommend import Recommender
+from cowatch.operators.variants import shortlisted_lists
+from cowatch.plans.workspace import materialize
 from cowatch.queries import approximate
 from cowatch.queries.dataset_sql import AUDIENCES, CELLS, UNROUNDED, USED, ranked
-from tests.support import assert_valid_lists, connect, hits_on_feed, popular_lists, rows
+from tests.support import assert_valid_lists, connect, hits_on_feed, popular_lists, ratings_of, rows
 
 pytestmark = pytest.mark.slow
 
@@ -50,27 +55,60 @@ def test_cosine_pairs_hold_the_strong_and_no_weak_ones(spark, medium_data):
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """So many users of so few movies that sampling sets in, and their exact common counts."""
+    """A great many users of a few movies, and their exact common counts."""
     seen = np.random.default_rng(5).random((150_000, 6)) < [0.9, 0.7, 0.5, 0.3, 0.1, 0.01]
     users, movies = np.nonzero(seen)
     ratings = spark.createDataFrame(pd.DataFrame({"user_id": users, "movie_id": movies}))
     return ratings, seen.T.astype(int) @ seen
 
 
-def test_sampled_pair_counts_keep_their_error_bound(crowd):
+def test_heavy_pairs_count_every_user_of_a_crowd(crowd):
     ratings, common = crowd
-    total = np.triu(common, 1).sum()
-    found = {(a, b): users for a, b, users in rows(heavy_pairs(ratings, share=0.1, error=0.025))}
-    assert set(map(tuple, np.argwhere(np.triu(common, 1) >= 0.1 * total))) <= found.keys()
-    assert 0 < max(abs(users - common[pair]) for pair, users in found.items()) <= 0.025 * total
+    upper = np.triu(common, 1)
+    expected = [(a, b, common[a, b]) for a, b in np.argwhere(upper >= upper.sum() / 10)]
+    assert rows(heavy_pairs(ratings, one_in=10)) == expected
 
 
-def test_sampled_cosines_keep_their_error_bound(crowd):
+def test_cosines_count_every_user_of_a_crowd(crowd):
     ratings, common = crowd
     truth = common / np.sqrt(np.outer(common.diagonal(), common.diagonal()))
-    found = {(a, b): cosine for a, b, cosine in rows(cosine_pairs(ratings))}
-    assert set(map(tuple, np.argwhere(np.triu(truth, 1) >= 0.4))) <= found.keys()
-    assert 1e-6 < max(abs(cosine - truth[pair]) for pair, cosine in found.items()) <= 0.05
+    expected = [(a, b, truth[a, b]) for a, b in np.argwhere(np.triu(truth, 1) >= 0.4)]
+    assert rows(cosine_pairs(ratings)) == expected
+
+
+@pytest.fixture(scope="module")
+def strangers(spark):
+    """Users with random histories, among whom near ones are hard to find."""
+    stars = np.random.default_rng(8).integers(-30, 6, (150, 60)).clip(0)
+    values = [(*map(int, cell), float(stars[tuple(cell)])) for cell in np.argwhere(stars)]
+    return ratings_of(spark, values), (stars > 0).astype(int)
+
+
+def test_the_borders_of_stretches_lose_no_neighbor(strangers):
+    sets = materialize(movie_sets(strangers[0]))
+    tiny, whole = (rows(nearest_users(sets, quality=0.5, users_per_stretch=n)) for n in (3, 10**6))
+    assert tiny == whole
+
+
+def test_the_search_for_neighbors_goes_on_until_it_has_the_wanted_quality(strangers):
+    ratings, seen = strangers
+    common = seen @ seen.T
+    similarity = common / (common.diagonal() + common.diagonal()[:, None] - common)
+    found = nearest_users(materialize(movie_sets(ratings)), quality=1)
+    best_five = np.sort(similarity)[:, -6:-1]
+    assert found.agg(F.sum("jaccard")).first()[0] == pytest.approx(best_five.sum())
+
+
+def test_every_user_gets_the_promised_quality_however_short_the_shortlist(strangers):
+    def sums(lists):
+        return np.array(rows(lists.groupBy("user_id").agg(F.sum("score"))))[:, 1]
+
+    best = sums(Recommender.fit(strangers[0]).lists(round_terms=False))
+    loose, tight = (
+        sums(shortlisted_lists(strangers[0], quality, neighbors_per_movie=2, shortlist=5)) / best
+        for quality in (0.5, 0.95)
+    )
+    assert 0.5 <= loose.min() < 0.95 <= tight.min()
 
 
 def test_lookalikes_right_on_the_threshold_are_found(spark):
