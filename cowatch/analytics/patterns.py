@@ -15,6 +15,7 @@ from cowatch.plans.ordering import top_per_group
 from cowatch.plans.partitioning import spread
 from cowatch.plans.tiles import combine_lists
 from cowatch.plans.workspace import materialize, write_through
+from cowatch.sources.folders import temporary_folder
 
 
 def frequent_sets(ratings: DataFrame, min_users: int = 10, one_user_in: int = 200) -> DataFrame:
@@ -64,30 +65,40 @@ def _mine(sets: DataFrame, needed: int, max_size: int | None = None) -> DataFram
         F.lit(1).alias("users"),
     )
     levels = []
-    while True:
-        extensions = broadcast_if_small(
-            rows.withColumn("movie", F.explode("rest"))
-            .groupBy("prefix", "movie")
-            .agg(F.sum("users").alias("users"))
-            .where(F.col("users") >= needed)
-            .groupBy("prefix")
-            .agg(F.collect_list(F.struct("movie", "users")).alias("frequent"))
-        )
-        levels.append(extensions.select("prefix", F.inline("frequent")))
-        if len(levels) == max_size or extensions.where(F.size("frequent") > 1).isEmpty():
-            found = reduce(DataFrame.unionByName, levels)
-            return found.select(F.array_append("prefix", F.col("movie")).alias("movies"), "users")
-        rows = write_through(
-            rows.join(extensions, "prefix")
-            .select("prefix", "users", F.array_intersect("rest", "frequent.movie").alias("rest"))
-            .select("*", F.posexplode("rest").alias("i", "movie"))
-            .where(F.col("i") + 1 < F.size("rest"))
-            .groupBy(
-                F.array_append("prefix", F.col("movie")).alias("prefix"),
-                F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest"),
-            )
-            .agg(F.sum("users").alias("users"))
+    with temporary_folder(sets.sparkSession) as folder:
+        while True:
+            extensions = broadcast_if_small(_frequent_extensions(rows, needed))
+            levels.append(extensions.select("prefix", F.inline("frequent")))
+            if len(levels) == max_size or extensions.where(F.size("frequent") > 1).isEmpty():
+                break
+            rows = write_through(_extended(rows, extensions), f"{folder}/{len(levels)}")
+    found = reduce(DataFrame.unionByName, levels)
+    return found.select(F.array_append("prefix", F.col("movie")).alias("movies"), "users")
+
+
+def _frequent_extensions(rows: DataFrame, needed: int) -> DataFrame:
+    return (
+        rows.withColumn("movie", F.explode("rest"))
+        .groupBy("prefix", "movie")
+        .agg(F.sum("users").alias("users"))
+        .where(F.col("users") >= needed)
+        .groupBy("prefix")
+        .agg(F.collect_list(F.struct("movie", "users")).alias("frequent"))
+    )
+
+
+def _extended(rows: DataFrame, extensions: DataFrame) -> DataFrame:
+    return (
+        rows.join(extensions, "prefix")
+        .select("prefix", "users", F.array_intersect("rest", "frequent.movie").alias("rest"))
+        .select("*", F.posexplode("rest").alias("i", "movie"))
+        .where(F.col("i") + 1 < F.size("rest"))
+        .groupBy(
+            F.array_append("prefix", F.col("movie")).alias("prefix"),
+            F.slice("rest", F.col("i") + 2, F.size("rest")).alias("rest"),
         )
+        .agg(F.sum("users").alias("users"))
+    )
 
 
 def successors(ratings: DataFrame, per_movie: int = 5) -> DataFrame:

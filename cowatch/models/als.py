@@ -1,69 +1,192 @@
-"""Spark's alternating least squares, made to take 64-bit ids and very popular movies."""
+"""Alternating least squares in which no task ever holds a movie's whole audience.
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+The values are divided into blocks of users. A block solves its users against the movie factors,
+and then sums what those users add to each movie's normal equations. The sums of all blocks are
+added and solved once per movie, so the model is the same whatever the size of the blocks.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.functions.vectors import weighted_sum
+from cowatch.functions.vectors import random_vector, unit
+from cowatch.models.linear_algebra import gram
 from cowatch.plans.broadcast import join_strategy
-from cowatch.plans.partitioning import task_count
-from cowatch.plans.tiles import each_below
-from cowatch.plans.workspace import materialize
+from cowatch.plans.shipping import ship_package
+from cowatch.plans.workspace import materialize, write_through
+from cowatch.sources.folders import temporary_folder
 
-RATERS_PER_ITEM = 2_000_000
-VALUES_PER_BLOCK = 4_000_000
-SEED = 7
+VALUES_PER_BLOCK = 1_000_000
+MOVIES_PER_SOLVER = 20_000
+ROWS_PER_PRODUCT = 4_096
+_SUMS = "solver int, movie_id long, sums array<double>"
 
 
-class FactorProblem:
-    """A ``value`` for distinct pairs of user and movie, prepared once for any number of fits.
+@dataclass(frozen=True)
+class Objective:
+    """Squared error, with a penalty on each row's factors that grows with its number of values.
 
-    ALS wants 32-bit ids, so users and movies are numbered. It also holds all raters of an item
-    in one task, so a movie with more than ``raters_per_item`` is salted into several items.
+    With a ``confidence``, all missing pairs count as zeros too, and a given pair weighs that much
+    more than they do (Hu, Koren and Volinsky, 2008).
     """
 
-    def __init__(self, values: DataFrame, raters_per_item: int = RATERS_PER_ITEM):
-        buckets = task_count(values.sparkSession)
-        numbered = materialize(values.withColumn("user", _number(buckets, "user_id")))
-        cores = values.sparkSession.sparkContext.defaultParallelism
-        self._blocks = max(cores, numbered.count() // VALUES_PER_BLOCK)
-        self._users = numbered.select("user_id", F.col("user").alias("id")).distinct()
-        self._items = materialize(
-            numbered.groupBy("movie_id")
-            .agg(F.ceil(F.count("*") / raters_per_item).alias("salts"))
-            .withColumn("salt", each_below("salts"))
-            .withColumn("id", _number(buckets, "movie_id", "salt"))
-        )
-        items = self._items.hint(join_strategy(self._items))
-        self._rows = (
-            numbered.join(items.where(F.col("salt") == 0).select("movie_id", "salts"), "movie_id")
-            .withColumn("salt", F.pmod(F.xxhash64("user_id"), "salts"))
-            .join(items, ["movie_id", "salt"])
-            .select("user", F.col("id").alias("item"), F.col("value").alias("rating"))
-        )
-
-    def salted_movies(self) -> DataFrame:
-        """Return the ids of the movies that were split into several items."""
-        return self._items.where(F.col("salt") == 1).select("movie_id")
-
-    def fit(self, rank: int, **settings) -> tuple[DataFrame, DataFrame]:
-        """Return the ``factors`` of users and of movies; for a salted movie, its items' mean."""
-        if self._items.isEmpty():
-            users = items = self._items.select("id", F.lit([0.0] * rank).alias("features"))
-        else:
-            model = ALS(rank=rank, seed=SEED, **settings).setNumBlocks(self._blocks).fit(self._rows)
-            users, items = model.userFactors, model.itemFactors
-        factors = F.col("features").cast("array<double>").alias("factors")
-        movies = (
-            self._items.join(items, "id")
-            .select("movie_id", factors, (1 / F.col("salts")).alias("share"))
-            .groupBy("movie_id")
-            .agg(weighted_sum("factors", "share", rank).alias("factors"))
-        )
-        return self._users.join(users, "id").select("user_id", factors), movies
-
-
-def _number(buckets: int, *key: str) -> Column:
-    """Number distinct keys with few gaps, each hash bucket counting for itself."""
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-    return F.dense_rank().over(Window.partitionBy(bucket).orderBy(*key)) * buckets + bucket
+    rank: int
+    regularization: float
+    confidence: float | None = None
+
+    def sums(
+        self, owners: np.ndarray, others: np.ndarray, factors: np.ndarray, values: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield owners and their normal equations, given the ``factors`` of their ``others``.
+
+        The equations are held as the upper half of a sum of outer products, and then a count.
+        Owners with equally many values are multiplied together.
+        """
+        order = np.argsort(owners, kind="stable")
+        ids, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
+        i, j = np.triu_indices(self.rank + 1)
+        for count in np.unique(counts):
+            alike, step = np.flatnonzero(counts == count), math.ceil(ROWS_PER_PRODUCT / count)
+            for some in (alike[at : at + step] for at in range(0, len(alike), step)):
+                rows = order[starts[some, None] + np.arange(count)]
+                design = np.dstack([factors[others[rows]], values[rows]])
+                products = design.transpose(0, 2, 1) @ design
+                yield ids[some], np.column_stack([products[:, i, j], counts[some]])
+
+    def solve(self, sums: np.ndarray, background: np.ndarray | None) -> np.ndarray:
+        """Solve normal equations. ``background`` is the Gram matrix of the whole other side."""
+        i, j = np.triu_indices(self.rank + 1)
+        places = np.empty((self.rank + 1, self.rank + 1), int)
+        places[i, j] = places[j, i] = np.arange(len(i))
+        system, target = sums[:, places[:-1, :-1]], sums[:, places[:-1, -1:]]
+        if self.confidence is not None:
+            system, target = background + self.confidence * system, (1 + self.confidence) * target
+        penalty = self.regularization * sums[:, -1, None, None] * np.eye(self.rank)
+        return np.linalg.solve(system + penalty, target)[..., 0]
+
+
+class FactorProblem:
+    """A ``value`` for distinct pairs of user and movie, prepared once for any number of fits."""
+
+    def __init__(self, values: DataFrame, values_per_block: int = VALUES_PER_BLOCK):
+        self._spark = values.sparkSession
+        ship_package(self._spark)
+        values = materialize(values.select("user_id", "movie_id", "value"))
+        cores = self._spark.sparkContext.defaultParallelism
+        self._blocks = max(cores, math.ceil(values.count() / values_per_block))
+        self._values = values.withColumn("block", F.pmod(F.hash("user_id"), F.lit(self._blocks)))
+        self._routes = materialize(self._values.select("block", "movie_id").distinct())
+
+    def fit(self, objective: Objective, iterations: int) -> tuple[DataFrame, DataFrame]:
+        """Return the ``factors`` of users and of movies."""
+        start = unit(random_vector("movie_id", objective.rank)).alias("factors")
+        movies = materialize(self._routes.select("movie_id").distinct().select("movie_id", start))
+        catalogue, strategy = movies.count(), join_strategy(movies)
+        solvers = max(min(self._blocks, catalogue), math.ceil(catalogue / MOVIES_PER_SOLVER), 1)
+        blocks = self._in_blocks(self._values).persist()
+        try:
+            blocks.count()
+            with temporary_folder(self._spark) as folder:
+                for number in range(iterations):
+                    work = partial(_sums_of_block, solvers=solvers)
+                    sums = self._per_block(blocks, movies.hint(strategy), objective, work, _SUMS)
+                    solved = sums.repartitionById(solvers, "solver").mapInArrow(
+                        partial(_solve_movies, objective), "movie_id long, factors array<double>"
+                    )
+                    movies = write_through(solved, f"{folder}/{number}")
+                movies = materialize(movies)
+            return materialize(self.solve_users(movies, objective)), movies
+        finally:
+            blocks.unpersist()
+
+    def solve_users(self, movies: DataFrame, objective: Objective) -> DataFrame:
+        """Return the best user ``factors`` for fixed factors of at least all of their movies."""
+        blocks, hinted = self._in_blocks(self._values), movies.hint(join_strategy(movies))
+        schema = "user_id long, factors array<double>"
+        return self._per_block(blocks, hinted, objective, _users_of_block, schema)
+
+    def _per_block(
+        self,
+        blocks: DataFrame,
+        movies: DataFrame,
+        objective: Objective,
+        work: Callable[["_Block"], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Solve each block's users against the factors of its movies, and apply ``work`` to it."""
+        background = None if objective.confidence is None else gram(movies, "factors")
+
+        def apply(values: pa.Table, factors: pa.Table) -> pa.Table:
+            return work(_Block(values, factors, objective, background))
+
+        routed = self._in_blocks(self._routes.join(movies, "movie_id"))
+        return blocks.groupBy("block").cogroup(routed.groupBy("block")).applyInArrow(apply, schema)
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        # Naming the columns anew lets a cogroup tell two frames of the same origin apart.
+        return rows.toDF(*rows.columns).repartitionById(self._blocks, "block")
+
+
+class _Block:
+    """A block's values, with users and movies numbered from 0, and its users' best factors."""
+
+    def __init__(
+        self, values: pa.Table, movies: pa.Table, objective: Objective, background: np.ndarray
+    ):
+        values, movies = values.sort_by("movie_id"), movies.sort_by("movie_id")
+        self.objective, self.values = objective, values["value"].to_numpy()
+        self.movie_ids = movies["movie_id"].to_numpy()
+        self.movies = np.searchsorted(self.movie_ids, values["movie_id"].to_numpy())
+        self.user_ids, self.users = np.unique(values["user_id"].to_numpy(), return_inverse=True)
+        self.user_factors = np.empty((len(self.user_ids), objective.rank))
+        fixed = _matrix(movies["factors"].combine_chunks())
+        for some, sums in objective.sums(self.users, self.movies, fixed, self.values):
+            self.user_factors[some] = objective.solve(sums, background)
+
+
+def _users_of_block(block: _Block) -> pa.Table:
+    return pa.table({"user_id": block.user_ids, "factors": _rows(block.user_factors)})
+
+
+def _sums_of_block(block: _Block, solvers: int) -> pa.Table:
+    """Each movie's sums, and for every solver the users' Gram matrix in a row without a movie."""
+    parts = block.objective.sums(block.movies, block.users, block.user_factors, block.values)
+    movies, sums = map(np.concatenate, zip(*parts, strict=True))
+    ids = block.movie_ids[movies]
+    squares = np.tile((block.user_factors.T @ block.user_factors).ravel(), (solvers, 1))
+    return pa.table(
+        {
+            "solver": np.append(hash_array(ids) % solvers, range(solvers)).astype(np.int32),
+            "movie_id": pa.concat_arrays([pa.array(ids), pa.nulls(solvers, pa.int64())]),
+            "sums": pa.concat_arrays([_rows(sums), _rows(squares)]),
+        }
+    )
+
+
+def _solve_movies(
+    objective: Objective, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for movie, sums in zip(batch["movie_id"].to_pylist(), batch["sums"], strict=True):
+            totals[movie] = totals.get(movie, 0) + sums.values.to_numpy()
+    squares = totals.pop(None, None)
+    if totals:
+        background = squares.reshape(objective.rank, objective.rank)
+        factors = objective.solve(np.stack(list(totals.values())), background)
+        yield pa.record_batch({"movie_id": list(totals), "factors": _rows(factors)})
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _rows(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -12,6 +12,7 @@ from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.iteration import iterate
 from cowatch.plans.partitioning import cached_by
 from cowatch.plans.workspace import materialize, write_through
+from cowatch.sources.folders import temporary_folder
 
 EXTRA_DIRECTIONS = 14
 BLOCKS_KEPT = 3
@@ -52,18 +53,19 @@ def truncated_svd(ratings: DataFrame, components: int = 10, tolerance: float = 0
     """
     block = components + EXTRA_DIRECTIONS
     stars = highest_ratings(ratings).withColumnRenamed("rating", "value")
-    with cached_by(stars, "user_id") as entries:
+    with cached_by(stars, "user_id") as entries, temporary_folder(stars.sparkSession) as folder:
         movies = entries.select("movie_id").distinct()
         rows = movies.withColumn("row", random_vector("movie_id", block))
         kept, new = 0, block
-        for _ in range(MAX_ITERATIONS):
-            state = write_through(_extend_basis(entries, broadcast_if_small(rows), kept, new))
+        for number in range(MAX_ITERATIONS):
+            extended = _extend_basis(entries, broadcast_if_small(rows), kept, new)
+            state = write_through(extended, f"{folder}/{number}")
             small = compress(state, "row").reshape(-1, 2 * (kept + new))
             values, guesses, images = _ritz_pairs(small)
             errors = (images - guesses * values)[:, :block]
             misses = np.linalg.norm(small @ errors, axis=0) / values[:block]
             if np.all(misses[:components] <= tolerance):
-                return _loadings(state, values[:components], guesses[:, :components])
+                return materialize(_loadings(state, values[:components], guesses[:, :components]))
             open_errors = errors[:, misses > tolerance / 10]
             directions = open_errors @ _orthonormalizer(small @ open_errors)
             kept, new = min(len(values), BLOCKS_KEPT * block), directions.shape[1]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cowatch.functions.fields import LIKE_STARS
 from cowatch.models.classifier import fit_classifier, probability
 from cowatch.operators.ratings import USER_MOVIE
+from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.workspace import materialize
 
 DAMPING = 4
@@ -46,7 +47,8 @@ class LikeModel:
         )
         own = {name: F.col(name) for name in ("count", *SIGNALS)}
         features = _features(without=own)
-        described = pairs.join(movies, "movie_id").join(users, "user_id").withColumns(features)
+        with_movies = pairs.join(movies.hint(join_strategy(movies)), "movie_id")
+        described = with_movies.join(users, "user_id").withColumns(features)
         return cls(fit_classifier(rows.join(described, USER_MOVIE), list(features)), users, movies)
 
     def save(self, path: str) -> None:
@@ -64,7 +66,7 @@ class LikeModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``probability`` of a like. An unknown user or movie counts as an average one."""
         return (
-            pairs.join(self.movies, "movie_id", "left")
+            pairs.join(self.movies.hint(join_strategy(self.movies)), "movie_id", "left")
             .join(self.users, "user_id", "left")
             .withColumns(_features(without={}))
             .select(*pairs.columns, probability(self.classifier).alias("probability"))

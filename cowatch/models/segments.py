@@ -6,16 +6,13 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.operators.audiences import movie_sets
+from cowatch.operators.audiences import audience_sizes, movie_sets
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.partitioning import spread
 from cowatch.plans.workspace import materialize
 
 ITERATIONS = 20
 SEED = 7
-# K-means broadcasts dense centres, so their size is bounded. Rarer movies than these many take
-# no part in choosing segments, but do in the centres and distances that are returned.
-MAX_DIMENSIONS = 1 << 20
 
 
 def assign_segments(ratings: DataFrame, segments: int = 20, min_movies: int = 3) -> DataFrame:
@@ -24,8 +21,9 @@ def assign_segments(ratings: DataFrame, segments: int = 20, min_movies: int = 3)
     users = materialize(spread(sets, "user_id").sortWithinPartitions("user_id"))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
+    catalogue = audience_sizes(users).count()
     stages = [
-        CountVectorizer(inputCol="words", outputCol="seen", vocabSize=MAX_DIMENSIONS),
+        CountVectorizer(inputCol="words", outputCol="seen", vocabSize=catalogue),
         Normalizer(inputCol="seen", outputCol="features"),
         # The block solver fails if there are fewer distinct points than segments.
         KMeans(k=segments, solver="row", maxIter=ITERATIONS, seed=SEED, predictionCol="segment"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cowatch.analytics.evaluation import hide_last_movies
 from cowatch.functions.fields import clamp_stars
 from cowatch.functions.vectors import added, dot, scaled, weighted_sum
-from cowatch.models.als import FactorProblem
+from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.baselines import fit_baselines
 from cowatch.operators.ratings import USER_MOVIE
+from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.concurrency import run_together
 from cowatch.plans.workspace import materialize
 
@@ -84,6 +85,10 @@ class StarModel:
             added(old.factors, move).alias("factors"),
         )
 
+    @cached_property
+    def _measured_movies(self) -> DataFrame:
+        return broadcast_if_small(self.movies)
+
     def _estimate(self) -> Column:
         user, movie = F.col("user"), F.col("movie")
         return self.mean + user.bias + movie.bias + dot(user.factors, movie.factors)
@@ -93,7 +98,7 @@ class StarModel:
 
     def _attach(self, rows: DataFrame, side: str) -> DataFrame:
         """Add the parameters of each row's ``user`` or ``movie`` as a struct of that name."""
-        table = self.users if side == "user" else self.movies
+        table = self.users if side == "user" else self._measured_movies
         known = table.select(f"{side}_id", F.struct("n_ratings", "bias", "factors").alias(side))
         unknown = F.struct(
             F.lit(0).alias("n_ratings"),
@@ -110,10 +115,11 @@ class StarTrainer:
         self._baselines = fit_baselines(ratings, DAMPING["movie"], DAMPING["user"], BIAS_ITERATIONS)
         mean, users, movies = self._baselines
         residual = F.col("rating") - mean - F.col("user_bias") - F.col("movie_bias")
+        movie_biases = broadcast_if_small(movies.selectExpr("movie_id", "bias AS movie_bias"))
         self._problem = FactorProblem(
             ratings.groupBy(*USER_MOVIE)
             .agg(F.avg("rating").alias("rating"))
-            .join(movies.select("movie_id", F.col("bias").alias("movie_bias")), "movie_id")
+            .join(movie_biases, "movie_id")
             .join(users.select("user_id", F.col("bias").alias("user_bias")), "user_id")
             .select(*USER_MOVIE, residual.alias("value"))
         )
@@ -121,9 +127,8 @@ class StarTrainer:
     def fit(self, rank: int = RANK, regularization: float = REGULARIZATION) -> StarModel:
         """Learn a model with ``rank`` factors."""
         mean, users, movies = self._baselines
-        user_factors, movie_factors = self._problem.fit(
-            rank, regParam=regularization, maxIter=FACTOR_ITERATIONS
-        )
+        objective = Objective(rank, regularization)
+        user_factors, movie_factors = self._problem.fit(objective, FACTOR_ITERATIONS)
         return StarModel(
             mean,
             rank,

@@ -1,16 +1,11 @@
 """Factors learned from who saw what, whatever the stars (Hu, Koren and Volinsky, 2008)."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cowatch.functions.vectors import weighted_sum
-from cowatch.models.als import RATERS_PER_ITEM, FactorProblem
-from cowatch.models.linear_algebra import gram
+from cowatch.models.als import VALUES_PER_BLOCK, FactorProblem, Objective
 from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.partitioning import spread
 
 RANK = 24
 ITERATIONS = 8
@@ -20,24 +15,11 @@ CONFIDENCE = 20.0
 
 
 def fit_viewing_factors(
-    ratings: DataFrame, rank: int = RANK, raters_per_item: int = RATERS_PER_ITEM
+    ratings: DataFrame, rank: int = RANK, values_per_block: int = VALUES_PER_BLOCK
 ) -> tuple[DataFrame, DataFrame]:
-    """Learn the ``factors`` of every user and every movie.
-
-    Each part of a salted movie has seen only some of its audience and looks less popular than
-    the movie is. Such movies are solved once more, against all their raters.
-    """
-    seen = ratings.select(*USER_MOVIE).distinct()
-    problem = FactorProblem(seen.withColumn("value", F.lit(1.0)), raters_per_item)
-    users, movies = problem.fit(
-        rank, implicitPrefs=True, alpha=CONFIDENCE, regParam=REGULARIZATION, maxIter=ITERATIONS
-    )
-    salted = problem.salted_movies()
-    if salted.isEmpty():
-        return users, movies
-    audiences = seen.join(salted, "movie_id").join(users, "user_id")
-    whole = _solve(_moments_of_many(audiences, "movie_id", rank), "movie_id", users)
-    return users, movies.join(salted, "movie_id", "left_anti").unionByName(whole)
+    """Learn the ``factors`` of every user and every movie."""
+    problem = FactorProblem(_ones(ratings), values_per_block)
+    return problem.fit(Objective(rank, REGULARIZATION, CONFIDENCE), ITERATIONS)
 
 
 def fold_in(seen: DataFrame, movies: DataFrame) -> DataFrame:
@@ -45,48 +27,11 @@ def fold_in(seen: DataFrame, movies: DataFrame) -> DataFrame:
 
     Users who have seen no known movie get none.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("movie_id", "factors")))["factors"]
-    histories = (
-        spread(seen.join(broadcast_if_small(movies), "movie_id"), "user_id")
-        .groupBy("user_id")
-        .agg(in_order.alias("history"))
-    )
-
-    @F.pandas_udf("array<double>")
-    def moments(history: pd.Series) -> pd.Series:
-        padded = (np.column_stack([np.stack(rows), np.ones(len(rows))]) for rows in history)
-        return pd.Series([(rows.T @ rows).ravel() for rows in padded])
-
-    return _solve(histories.withColumn("moments", moments("history")), "user_id", movies)
-
-
-def _moments_of_many(rows: DataFrame, key: str, rank: int) -> DataFrame:
-    """The moments of groups that are too large for one task, summed one matrix row at a time."""
-    by_row = F.sort_array(F.collect_list(F.struct("i", "row")))["row"]
-    return (
-        rows.withColumn("padded", F.array_append("factors", 1.0))
-        .select(key, "padded", F.posexplode("padded").alias("i", "weight"))
-        .groupBy(key, "i")
-        .agg(weighted_sum("padded", "weight", rank + 1).alias("row"))
-        .groupBy(key)
-        .agg(F.flatten(by_row).alias("moments"))
-    )
-
-
-def _solve(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
-    """Do one half-step of implicit ALS against the fixed factors of ``others``.
-
-    ``moments`` is the sum of the outer products of a row's seen factors, each with a 1 appended,
-    so that it also holds their plain sum and their number.
-    """
-    background = gram(others, "factors")
-    rank = len(background)
+    rank = movies.agg(F.max(F.size("factors"))).first()[0] or RANK
+    known = seen.join(broadcast_if_small(movies.select("movie_id")), "movie_id", "left_semi")
+    objective = Objective(rank, REGULARIZATION, CONFIDENCE)
+    return FactorProblem(_ones(known)).solve_users(movies, objective)
 
-    @F.pandas_udf("array<double>")
-    def solve(flat: pd.Series) -> pd.Series:
-        moments = np.stack(flat).reshape(len(flat), rank + 1, rank + 1)
-        squares, sums, counts = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1:, -1:]
-        system = background + CONFIDENCE * squares + REGULARIZATION * counts * np.eye(rank)
-        return pd.Series(list(np.linalg.solve(system, (1 + CONFIDENCE) * sums)[..., 0]))
 
-    return rows.select(key, solve("moments").alias("factors"))
+def _ones(seen: DataFrame) -> DataFrame:
+    return seen.select(*USER_MOVIE).distinct().withColumn("value", F.lit(1.0))

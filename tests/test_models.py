@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cowatch.functions.vectors import random_vector, unit
 from cowatch.jobs import training
-from cowatch.models import viewing_factors
+from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.embeddings import truncated_svd
 from cowatch.models.linear_algebra import gram
 from cowatch.models.retrieval import best_by_factors
@@ -213,15 +214,30 @@ def test_sharded_retrieval_equals_scoring_every_movie(spark):
     assert rows(found) == expected
 
 
-def test_a_salted_movie_gets_the_factors_of_its_whole_audience(spark):
-    seen = np.random.default_rng(6).random((120, 8)) < [1, *[0.2] * 7]
-    ratings = ratings_of(spark, [(*map(int, cell), 3.0) for cell in np.argwhere(seen)])
-    users, movies = (
-        np.array([factors for _, factors in rows(side)])
-        for side in viewing_factors.fit_viewing_factors(ratings, rank=3, raters_per_item=40)
-    )
-    for movie, factors in enumerate(movies):
-        weights = 1 + viewing_factors.CONFIDENCE * seen[:, movie]
-        penalty = viewing_factors.REGULARIZATION * seen[:, movie].sum() * np.eye(3)
-        system, target = (users.T * weights) @ users + penalty, (users.T * weights) @ seen[:, movie]
-        np.testing.assert_allclose(factors, np.linalg.solve(system, target), atol=0.1)
+@pytest.mark.parametrize("confidence", [None, 20.0])
+def test_blocks_of_any_size_give_the_factors_of_dense_least_squares(spark, confidence):
+    chance = np.random.default_rng(6)
+    seen = chance.random((120, 8)) < [1, *[0.2] * 7]
+    values = seen * (1.0 if confidence else chance.normal(size=seen.shape))
+    weights = 1 + confidence * seen if confidence else 1.0 * seen
+
+    def solve_row(others, weight, given, value):
+        system = (others.T * weight) @ others + 0.1 * given.sum() * np.eye(3)
+        return np.linalg.solve(system, (others.T * weight) @ value)
+
+    def solve(others, *by_row):
+        return np.array([solve_row(others, *row) for row in zip(*by_row, strict=True)])
+
+    def matrix(side):
+        return np.array([factors for _, factors in rows(side)])
+
+    movies = matrix(spark.range(8).select("id", unit(random_vector("id", 3))))
+    for _ in range(2):
+        movies = solve(solve(movies, weights, seen, values), weights.T, seen.T, values.T)
+    users = solve(movies, weights, seen, values)
+    cells = [(int(user), int(movie), values[user, movie]) for user, movie in np.argwhere(seen)]
+    frame = ratings_of(spark, cells).withColumnRenamed("rating", "value")
+    for values_per_block in (15, 10**6):
+        found = FactorProblem(frame, values_per_block).fit(Objective(3, 0.1, confidence), 2)
+        np.testing.assert_allclose(matrix(found[0]), users, atol=1e-9)
+        np.testing.assert_allclose(matrix(found[1]), movies, atol=1e-9)
