@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.jobs import maintenance
+from cowatch.jobs import maintenance, saved_model
 from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.plans.workspace import scratch_path
 from cowatch.queries.dataset import Dataset
@@ -45,6 +45,17 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.refresh_lists(spark, ratings, feed, store_path)
 
 
+def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's five best movies from a saved matrix, after an erasure and then the feed."""
+    data = Dataset(spark, data_dir)
+    model, output = scratch_path(spark, "matrix"), scratch_path(spark, "lists")
+    maintenance.save_matrix(spark, data.path("ratings"), model)
+    maintenance.erase_accounts(spark, data.path("closed_accounts"), model)
+    maintenance.update_matrix(spark, data.path("rating_feed"), model)
+    saved_model.recommend_from_model(spark, model, model, data.text_folder("title_lines"), output)
+    return spark.read.parquet(output)
+
+
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         before.withColumnRenamed("n", "n_before")

@@ -1,6 +1,16 @@
 """The results of the maintenance jobs, stated in SQL as full rebuilds."""
 
-from cowatch.queries.dataset_sql import CELLS, EVENTS, GROWN, LATEST, RANKED, USED, matrix, ranked
+from cowatch.queries.dataset_sql import (
+    CELLS,
+    EVENTS,
+    GROWN,
+    LATEST,
+    RANKED,
+    TITLES,
+    USED,
+    matrix,
+    ranked,
+)
 
 UPSERT_RATINGS = f"""WITH {USED}, {LATEST}, {EVENTS}
 SELECT user_id, movie_id, coalesce(e.rating, b.rating) AS rating,
@@ -27,3 +37,9 @@ SELECT user_id, movie_id, a.rank AS old_rank, b.rank AS new_rank,
 FROM (SELECT * FROM ranked WHERE rank <= 5) a
     FULL JOIN (SELECT * FROM fresh WHERE rank <= 5) b USING (user_id, movie_id)
 WHERE a.rank IS DISTINCT FROM b.rank"""
+
+RECOMMEND_FROM_SAVED_MODEL = f"""WITH {USED}, {EVENTS}, {GROWN}, {TITLES},
+remaining AS (SELECT * FROM grown ANTI JOIN closed_accounts USING (user_id)),
+{matrix("remaining")}, {ranked("remaining")}
+SELECT user_id, rank, movie_id, title, score
+FROM ranked LEFT JOIN titles USING (movie_id) WHERE rank <= 5"""

@@ -35,10 +35,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def count_entries(spark: SparkSession, path: str) -> int:
-    """Count what a folder holds; 0 if the folder is missing."""
-    file_system, location = _locate(spark, path)
-    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Return the last path, in the order of names, that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def read_file(spark: SparkSession, path: str) -> str:

@@ -1,26 +1,29 @@
 """Parquet tables that change together, so that readers never see half of a change."""
 
 import json
+import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.concurrency import run_together
-from cowatch.sources.folders import count_entries, list_names, publish_file, read_file
+from cowatch.sources.folders import last_match, list_names, publish_file, read_file
 
 DELETED = "deleted"
 MERGES_PER_SNAPSHOT = 20
+BUCKETS_SETTING = "spark.cowatch.storeBuckets"
 
 
 class Table(NamedTuple):
     """A table of a store. Changes replace rows by ``key``; without a key they are appended.
 
-    An output log that no job reads back need not be ``compacted``.
+    Rows are divided into buckets by the first column of ``schema``, which must never change for a
+    key. An output log that no job reads back need not be ``compacted``.
     """
 
     name: str
@@ -28,18 +31,24 @@ class Table(NamedTuple):
     key: tuple[str, ...] = ()
     compacted: bool = True
 
+    @property
+    def divided_by(self) -> str:
+        """The column that decides a row's bucket."""
+        return self.schema.split()[0]
+
 
 Changes = Mapping[Table, DataFrame]
 
 
 @dataclass
 class _Manifest:
-    """Which folders make up each table: at most one snapshot, and the merges since."""
+    """For each table and bucket, the commits that wrote its snapshot and the merges since."""
 
+    buckets: int
     version: int = 0
     last_batch: int = -1
-    snapshots: dict[str, list[str]] = field(default_factory=dict)
-    merges: dict[str, list[str]] = field(default_factory=dict)
+    snapshots: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    merges: dict[str, dict[str, list[str]]] = field(default_factory=dict)
 
 
 class TableStore:
@@ -47,28 +56,88 @@ class TableStore:
 
     A commit writes new subfolders and then publishes one small manifest that names them. A
     stopped writer therefore leaves the earlier tables intact and can simply run again. A merge
-    writes just the rows that change; now and then the merges are folded into a snapshot.
+    writes just the rows that change, a lookup reads just the buckets of its keys, and a bucket is
+    folded into a new snapshot only when many merges have touched it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, frozen: bool = False):
+        """A ``frozen`` store is for reading, and keeps showing all tables as they are now."""
         self.spark = spark
         self.path = path
+        self._frozen = self._latest_manifest() if frozen else None
+
+    def exists(self) -> bool:
+        """Tell whether anything has been committed."""
+        return self._manifest().version > 0
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """Return the table as of now. Later commits don't affect the returned frame.
 
-        ``matching`` keeps only the rows that agree with one of its rows, in columns that never
-        change for a key. It applies right at the scan, so the rest of the table isn't shuffled.
+        ``matching`` keeps only the rows that agree with one of its rows. It holds the table's first
+        column, and may hold others that never change for a key. Only their buckets are read, and
+        it applies right at the scan, so the rest of those buckets isn't shuffled.
         """
         manifest = self._manifest()
-        snapshot = manifest.snapshots.get(table.name, [])
-        merges = manifest.merges.get(table.name, [])
-        wanted = None
-        if matching is not None and snapshot + merges:
-            wanted = broadcast_if_small(matching.distinct())
+        if matching is None or not self._live_folders(table, manifest):
+            return self._resolve(table, manifest)
+        wanted = broadcast_if_small(matching.distinct())
+        touched = wanted.agg(F.collect_set(_bucket(table, manifest))).first()[0]
+        return self._resolve(table, manifest, {f"bucket={number}" for number in touched}, wanted)
+
+    def last_batch(self) -> int:
+        """Return the number of the last stream batch that was merged, or -1."""
+        return self._manifest().last_batch
+
+    def replace(self, contents: Changes, emptied: Iterable[Table] = ()) -> None:
+        """Commit the whole new contents of some tables, and no rows for the ``emptied`` ones."""
+        manifest = self._latest_manifest()
+        nothing = {table.name: {} for table in emptied}
+        for name, written in (nothing | self._write(contents, manifest)).items():
+            manifest.snapshots[name], manifest.merges[name] = written, {}
+        self._publish(manifest)
+
+    def merge(self, changes: Changes, batch: int | None = None) -> None:
+        """Commit changes to some tables, at most one row per key.
+
+        A row whose optional ``deleted`` column is true removes its key.
+        """
+        manifest = self._latest_manifest()
+        version = F.lit(manifest.version + 1)
+        stamped = {table: rows.withColumn("version", version) for table, rows in changes.items()}
+        for name, written in self._write(stamped, manifest).items():
+            _extend(manifest.merges.setdefault(name, {}), written)
+        if batch is not None:
+            manifest.last_batch = batch
+        self._publish(manifest)
+        for table in changes:
+            if table.compacted:
+                self._compact(table, manifest)
+
+    def superseded(self, table: Table) -> list[str]:
+        """Return the table's folders that no new reader needs, for a retention job to remove."""
+        manifest, folder = self._manifest(), f"{self.path}/{table.name}"
+        live = set(self._live_folders(table, manifest))
+        past = (
+            f"{folder}/{commit}/{bucket}"
+            for commit in list_names(self.spark, folder)
+            if commit < f"{manifest.version + 1:09d}"
+            for bucket in self._buckets_in(f"{folder}/{commit}")
+        )
+        return [path for path in past if path not in live]
+
+    def _resolve(
+        self,
+        table: Table,
+        manifest: _Manifest,
+        buckets: set[str] | None = None,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        """Lay the merges of some or all buckets over their snapshots."""
+        snapshot = self._folders(table, manifest.snapshots, buckets)
+        merges = self._folders(table, manifest.merges, buckets)
 
         def scan(folders: list[str], schema: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+            rows = self.spark.read.schema(schema).parquet(*folders)
             if wanted is None:
                 return rows
             return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
@@ -78,68 +147,80 @@ class TableStore:
         key = list(table.key)
         base = scan(snapshot, table.schema)
         newest = changes = scan(merges, f"{table.schema}, {DELETED} boolean, version int")
-        if len(merges) > 1:
+        if any(len(commits) > 1 for commits in manifest.merges[table.name].values()):
             values = (F.max_by(name, "version").alias(name) for name in changes.drop(*key).columns)
             newest = changes.groupBy(*key).agg(*values)
         rows = newest.where(~F.col(DELETED).eqNullSafe(True)).select(*base.columns)
         return rows.unionByName(base.join(changes, key, "left_anti")) if snapshot else rows
 
-    def last_batch(self) -> int:
-        """Return the number of the last stream batch that was merged, or -1."""
-        return self._manifest().last_batch
+    def _compact(self, table: Table, manifest: _Manifest) -> None:
+        """Fold the buckets with the most merges; so few at a time that no commit rewrites a table.
 
-    def replace(self, contents: Changes) -> None:
-        """Commit the whole new contents of some tables."""
-        manifest = self._manifest()
-        for name, folder in self._write(contents, manifest.version + 1).items():
-            manifest.snapshots[name], manifest.merges[name] = [folder], []
+        Without a key no row is ever replaced, so earlier snapshots stay as they are.
+        """
+        merges = manifest.merges[table.name]
+        snapshots = manifest.snapshots.setdefault(table.name, {})
+        due = [bucket for bucket, commits in merges.items() if len(commits) >= MERGES_PER_SNAPSHOT]
+        due.sort(key=lambda bucket: -len(merges[bucket]))
+        chosen = set(due[: math.ceil(manifest.buckets / MERGES_PER_SNAPSHOT)])
+        if not chosen:
+            return
+        folded = manifest if table.key else _Manifest(manifest.buckets, merges=manifest.merges)
+        written = self._write({table: self._resolve(table, folded, chosen)}, manifest)
+        for bucket in chosen:
+            del merges[bucket]
+            if table.key:
+                snapshots.pop(bucket, None)
+        _extend(snapshots, written[table.name])
         self._publish(manifest)
 
-    def merge(self, changes: Changes, batch: int | None = None) -> None:
-        """Commit changes to some tables, at most one row per key.
+    def _write(self, contents: Changes, manifest: _Manifest) -> dict[str, dict[str, list[str]]]:
+        """Write the folders of the next commit, and name it for each table and bucket with rows."""
+        commit = f"{manifest.version + 1:09d}-{uuid.uuid4().hex[:8]}"
 
-        A row whose optional ``deleted`` column is true removes its key.
-        """
-        manifest = self._manifest()
-        version = manifest.version + 1
-        stamped = {t: rows.withColumn("version", F.lit(version)) for t, rows in changes.items()}
-        for name, folder in self._write(stamped, version).items():
-            manifest.merges.setdefault(name, []).append(folder)
-        if batch is not None:
-            manifest.last_batch = batch
-        self._publish(manifest)
-        for table in changes:
-            if table.compacted and len(manifest.merges[table.name]) >= MERGES_PER_SNAPSHOT:
-                self.replace({table: self.read(table)})
+        def write(table: Table) -> tuple[str, dict[str, list[str]]]:
+            folder = f"{self.path}/{table.name}/{commit}"
+            rows = contents[table].withColumn("bucket", _bucket(table, manifest))
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+            return table.name, {bucket: [commit] for bucket in self._buckets_in(folder)}
 
-    def superseded(self, table: Table) -> list[str]:
-        """Return the table's folders that no new reader needs, for a retention job to remove."""
-        manifest = self._manifest()
-        live = manifest.snapshots.get(table.name, []) + manifest.merges.get(table.name, [])
-        names = list_names(self.spark, f"{self.path}/{table.name}")
-        past = (f"{table.name}/{name}" for name in names if name < f"{manifest.version + 1:09d}")
-        return [f"{self.path}/{folder}" for folder in past if folder not in live]
+        return dict(run_together(self.spark, write, contents))
 
-    def _write(self, contents: Changes, version: int) -> dict[str, str]:
-        attempt = f"{version:09d}-{uuid.uuid4().hex[:8]}"
-        folders = {table.name: f"{table.name}/{attempt}" for table in contents}
+    def _buckets_in(self, folder: str) -> list[str]:
+        return [name for name in list_names(self.spark, folder) if name.startswith("bucket=")]
 
-        def write(table: Table) -> None:
-            contents[table].write.parquet(f"{self.path}/{folders[table.name]}")
+    def _folders(self, table: Table, layers: dict, buckets: set[str] | None = None) -> list[str]:
+        return [
+            f"{self.path}/{table.name}/{commit}/{bucket}"
+            for bucket, commits in layers.get(table.name, {}).items()
+            if buckets is None or bucket in buckets
+            for commit in commits
+        ]
 
-        run_together(self.spark, write, contents)
-        return folders
+    def _live_folders(self, table: Table, manifest: _Manifest) -> list[str]:
+        return self._folders(table, manifest.snapshots) + self._folders(table, manifest.merges)
 
     def _manifest(self) -> _Manifest:
-        version = count_entries(self.spark, f"{self.path}/manifests")
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(read_file(self.spark, self._manifest_path(version))))
+        return self._frozen or self._latest_manifest()
+
+    def _latest_manifest(self) -> _Manifest:
+        if latest := last_match(self.spark, f"{self.path}/manifests/{'[0-9]' * 9}.json"):
+            return _Manifest(**json.loads(read_file(self.spark, latest)))
+        cores = self.spark.sparkContext.defaultParallelism
+        return _Manifest(buckets=int(self.spark.conf.get(BUCKETS_SETTING, str(cores))))
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
-        path, draft = self._manifest_path(manifest.version), f"{self.path}/_{uuid.uuid4().hex}"
+        path = f"{self.path}/manifests/{manifest.version:09d}.json"
+        draft = f"{self.path}/_{uuid.uuid4().hex}"
         publish_file(self.spark, path, json.dumps(asdict(manifest)), draft)
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:09d}.json"
+
+def _bucket(table: Table, manifest: _Manifest) -> Column:
+    # As text, a number has the same hash whatever the width of its type.
+    return F.pmod(F.xxhash64(F.col(table.divided_by).cast("string")), F.lit(manifest.buckets))
+
+
+def _extend(layers: dict[str, list[str]], written: dict[str, list[str]]) -> None:
+    for bucket, commits in written.items():
+        layers.setdefault(bucket, []).extend(commits)

@@ -1,15 +1,21 @@
-"""Streams that answer new ratings with recommendations, from the matrix of a ratings table."""
+"""Streams that answer new ratings with recommendations, from a saved matrix.
+
+``model_path`` names the store that ``save-matrix`` writes. A stream reads it as it is at its start,
+and each batch looks up only its own users' histories there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.functions.fields import LIKE_STARS
-from cowatch.jobs.inputs import read_usable_ratings
+from cowatch.jobs.maintenance import HISTORIES, MATRIX
+from cowatch.jobs.saved_model import open_model
 from cowatch.operators.events import rate_events
-from cowatch.operators.matrix import cooccurrence, off_diagonal
+from cowatch.operators.matrix import off_diagonal
 from cowatch.operators.ranking import LIST_SIZE, exclude_seen, recommendation_lists
-from cowatch.operators.ratings import USER_MOVIE, add_tallies, of_users, tally
+from cowatch.operators.ratings import USER_MOVIE, add_tallies, tally
 from cowatch.operators.recommend import Recommender
+from cowatch.operators.scoring import scoring_model
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_per_group
@@ -32,23 +38,27 @@ SUGGESTIONS = Table(
 
 def track_lists(
     spark: SparkSession,
-    ratings_path: str,
+    model_path: str,
     feed_path: str,
     store_path: str,
     n: int = LIST_SIZE,
     pace: Pace = CATCH_UP,
 ) -> None:
-    """Replace a user's list whenever they rate something. The matrix stays as it is."""
-    store = TableStore(spark, store_path)
-    base = Recommender.fit(read_usable_ratings(spark, ratings_path))
+    """Replace a user's list whenever they rate something. The matrix stays as it is.
+
+    The feed's ratings count on top of the saved histories, so a model that has taken them in needs
+    a new store and the feed from there on.
+    """
+    store, saved = TableStore(spark, store_path), open_model(spark, model_path)
+    model = scoring_model(saved.read(MATRIX))
 
     def changes_of(batch: DataFrame) -> Changes:
-        added = tally(batch)
-        earlier = of_users(base.tallies.unionByName(store.read(NEW_RATINGS)), batch)
-        ranked = base.for_tallies(add_tallies(earlier, added)).lists(n)
+        added, users = tally(batch), batch.select("user_id")
+        earlier = saved.read(HISTORIES, users).unionByName(store.read(NEW_RATINGS, users))
+        ranked = Recommender(model, materialize(add_tallies(earlier, added))).lists(n)
         lists = recommendation_lists(ranked, "rank", "movie_id", "score")
         # A user who has just rated their last candidate loses their list.
-        replaced = batch.select("user_id").distinct().join(lists, "user_id", "left")
+        replaced = users.distinct().join(lists, "user_id", "left")
         return {LIVE_LISTS: replaced.withColumn(DELETED, F.isnull("movies")), NEW_RATINGS: added}
 
     events = rate_events(stream_table(spark, "rating_feed", feed_path, pace))
@@ -57,22 +67,23 @@ def track_lists(
 
 def answer_likes(
     spark: SparkSession,
-    ratings_path: str,
+    model_path: str,
     feed_path: str,
     store_path: str,
     n: int = 3,
     pace: Pace = CATCH_UP,
 ) -> None:
     """Answer every good rating with the unseen movies that are most often seen with its movie."""
-    tallies = materialize(tally(read_usable_ratings(spark, ratings_path)))
-    cells = off_diagonal(cooccurrence(tallies))
-    neighbors = NeighborIndex(cells.withColumnRenamed("movie_b", "movie_id"))
+    saved = open_model(spark, model_path)
+    neighbors = NeighborIndex(off_diagonal(saved.read(MATRIX)))
     liker = ["user_id", "movie_a"]
 
     def changes_of(batch: DataFrame) -> Changes:
         likes = batch.withColumnRenamed("movie_id", "movie_a")
         nearby = neighbors.expand(likes.select(*liker).distinct())
-        unseen = exclude_seen(nearby, broadcast_if_small(of_users(tallies, batch)))
+        histories = saved.read(HISTORIES, matching=batch.select("user_id"))
+        seen = broadcast_if_small(histories.select(*USER_MOVIE))
+        unseen = exclude_seen(nearby.withColumnRenamed("movie_b", "movie_id"), seen)
         best = top_per_group(unseen, liker, [F.desc("n"), "movie_id"], n)
         return {SUGGESTIONS: likes.join(best, liker).select("event_id", "rank", *USER_MOVIE, "n")}
 

@@ -1,11 +1,13 @@
 """Tables that change over time."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cowatch.sources.store import Table, TableStore
-from tests.support import frame_of, rows
+from cowatch.sources.store import BUCKETS_SETTING, Table, TableStore
+from tests.support import frame_of, rows, settings, write_text
 
 PRICES = Table("prices", "id int, price int", key=("id",))
 NOTES = Table("notes", "note string")
@@ -16,6 +18,10 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
 
 
+def buckets_of(files):
+    return {Path(file).parent.name for file in files}
+
+
 def merge(store, prices, note="note"):
     changes = frame_of(store.spark, "id int, price int, deleted boolean", prices)
     store.merge({PRICES: changes, NOTES: frame_of(store.spark, NOTES.schema, [(note,)])})
@@ -38,7 +44,8 @@ def test_the_latest_change_of_a_key_wins(spark, store):
 
 def test_folding_merges_into_a_snapshot_changes_no_table(store, monkeypatch):
     monkeypatch.setattr("cowatch.sources.store.MERGES_PER_SNAPSHOT", 2)
-    merge(store, [(1, 10, False), (2, 20, False)], "a")
+    with settings(store.spark, {BUCKETS_SETTING: "1"}):
+        merge(store, [(1, 10, False), (2, 20, False)], "a")
     merge(store, [(1, None, True)], "b")
     merge(store, [(3, 30, False)], "c")
     assert rows(store.read(PRICES)) == [(2, 20), (3, 30)]
@@ -54,3 +61,49 @@ def test_a_merge_that_fails_halfway_changes_no_table(spark, store):
     assert rows(store.read(PRICES)) == [(1, 10)]
     merge(store, [(2, 20, False)], "second")
     assert rows(store.read(PRICES)) == [(1, 10), (2, 20)]
+
+
+def test_changes_to_one_key_read_and_rewrite_only_its_bucket(spark, store, monkeypatch):
+    monkeypatch.setattr("cowatch.sources.store.MERGES_PER_SNAPSHOT", 2)
+    prices = {number: 1 for number in range(5000)}
+    with settings(spark, {BUCKETS_SETTING: "16"}):
+        store.replace({PRICES: frame_of(spark, PRICES.schema, list(prices.items()))})
+    before = set(Path(store.path, PRICES.name).rglob("part-*"))
+    merge(store, [(7, 2, False)])
+    merge(store, [(7, 3, False)])
+    found = store.read(PRICES, matching=frame_of(spark, "id bigint", [(7,)]))
+    written = set(Path(store.path, PRICES.name).rglob("part-*")) - before
+
+    assert len(buckets_of(before)) == 16
+    assert len(buckets_of(written)) == 1 and buckets_of(found.inputFiles()) == buckets_of(written)
+    assert len(store.superseded(PRICES)) == 3
+    assert rows(found) == [(7, 3)]
+    assert dict(rows(store.read(PRICES))) == prices | {7: 3}
+
+
+def test_no_commit_folds_all_buckets_and_appended_rows_are_folded_once(spark, store, monkeypatch):
+    monkeypatch.setattr("cowatch.sources.store.MERGES_PER_SNAPSHOT", 2)
+    notes = [(f"note {number}",) for number in range(200)]
+    with settings(spark, {BUCKETS_SETTING: "2"}):
+        for start in range(0, 200, 40):
+            store.merge({NOTES: frame_of(spark, NOTES.schema, notes[start : start + 40])})
+    commits = Path(store.path, NOTES.name).iterdir()
+    assert sorted(len(list(c.glob("bucket=*"))) for c in commits) == [1] * 4 + [2] * 5
+    on_disk = spark.read.parquet(f"{store.path}/{NOTES.name}", recursiveFileLookup=True)
+    assert rows(on_disk.groupBy("note").count().agg(F.max("count"))) == [(2,)]
+    assert rows(store.read(NOTES)) == sorted(notes)
+
+
+def test_stray_files_among_the_manifests_do_no_harm(store):
+    merge(store, [(1, 10, False)])
+    for name in ("notes.txt", "000000001.json.bak", "zzz.json"):
+        write_text(Path(store.path, "manifests", name), ["stray"])
+    merge(store, [(2, 20, False)])
+    assert rows(store.read(PRICES)) == [(1, 10), (2, 20)]
+
+
+def test_a_frozen_store_ignores_later_commits(spark, store):
+    merge(store, [(1, 10, False)])
+    frozen = TableStore(spark, store.path, frozen=True)
+    merge(store, [(1, 11, False)])
+    assert rows(frozen.read(PRICES)) == [(1, 10)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cowatch.analytics.sessions import session_microseconds
 from cowatch.cli import main
-from cowatch.jobs.maintenance import MATRIX
+from cowatch.jobs.maintenance import MATRIX, save_matrix
 from cowatch.sources.store import TableStore
 from cowatch.streaming import activity, serving, tables
 from cowatch.streaming.replay import replay_table
@@ -38,9 +38,11 @@ def land(tmp_path):
 
 
 @pytest.fixture
-def ratings(tmp_path):
+def model(spark, tmp_path):
     seen = [(1, 10), (1, 20), (1, 30), (2, 10), (2, 20), (3, 10)]
-    return write_table(tmp_path / "ratings", "ratings", [(*pair, 4.0, DAY) for pair in seen])
+    ratings = write_table(tmp_path / "ratings", "ratings", [(*pair, 4.0, DAY) for pair in seen])
+    save_matrix(spark, ratings, str(tmp_path / "model"))
+    return str(tmp_path / "model")
 
 
 @pytest.fixture(params=["before its commit", "after its commit"])
@@ -102,20 +104,25 @@ def test_a_first_rating_enters_the_matrix_with_the_second(spark, land, store):
     assert rows(store.read(MATRIX)) == [(10, 10, 1), (10, 20, 1), (20, 10, 1), (20, 20, 1)]
 
 
-def test_no_stale_list_entry_is_left(spark, ratings, land, store):
+def test_no_stale_list_entry_is_left(spark, model, land, store):
     def lists():
         return rows(store.read(serving.LIVE_LISTS), "user_id", "movies.movie_id")
 
-    serving.track_lists(spark, ratings, land(event(1, 3, 20), event(2, 4, 10)), store.path)
+    serving.track_lists(spark, model, land(event(1, 3, 20), event(2, 4, 10)), store.path)
     assert lists() == [(3, [30]), (4, [20, 30])]
-    serving.track_lists(spark, ratings, land(event(3, 3, 30), event(4, 4, 20)), store.path)
+    serving.track_lists(spark, model, land(event(3, 3, 30), event(4, 4, 20)), store.path)
     assert lists() == [(4, [30])]
 
 
-def test_a_like_is_answered_once(spark, ratings, land, store):
+def test_serving_refuses_a_folder_without_a_model(spark, tmp_path, land, store):
+    with pytest.raises(FileNotFoundError, match="no matrix"):
+        serving.track_lists(spark, str(tmp_path / "nothing"), land(event(1, 3, 20)), store.path)
+
+
+def test_a_like_is_answered_once(spark, model, land, store):
     like = event(1, 3, 30)
-    serving.answer_likes(spark, ratings, land(like, event(2, 3, 30, rating=3.5)), store.path)
-    serving.answer_likes(spark, ratings, land(like, event(3, 2, 10)), store.path)
+    serving.answer_likes(spark, model, land(like, event(2, 3, 30, rating=3.5)), store.path)
+    serving.answer_likes(spark, model, land(like, event(3, 2, 10)), store.path)
     assert rows(store.read(serving.SUGGESTIONS)) == [(1, 1, 3, 20, 1), (3, 1, 2, 30, 1)]
 
 
@@ -141,13 +148,13 @@ def test_late_events_join_sessions_and_take_over_their_start(spark, land, store)
     assert sessions() == [(3, [30], 0), (5, [50, 10, 40, 20], 61 * 60 * 10**6)]
 
 
-def test_requests_and_ratings_meet_whichever_comes_first(spark, ratings, land, store):
+def test_requests_and_ratings_meet_whichever_comes_first(spark, model, land, store):
     requests = land((1, 3, None, START), table="list_requests")
-    activity.track_conversions(spark, ratings, requests, land(event(1, 2, 30)), store.path)
+    activity.track_conversions(spark, model, requests, land(event(1, 2, 30)), store.path)
     land((2, 2, None, START), table="list_requests")
     day = 24 * 60
     feed = land(event(2, 3, 20, day - 1), event(3, 3, 20), event(4, 3, 30, day), event(5, 3, 9, -1))
-    activity.track_conversions(spark, ratings, requests, feed, store.path)
+    activity.track_conversions(spark, model, requests, feed, store.path)
     assert rows(store.read(activity.CONVERSIONS)) == [(1, 3, 2, 2, 1), (2, 2, 1, 1, 1)]
 
 
