@@ -8,7 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from cowatch.jobs import end_to_end, ingest, maintenance, text_chain, training
+from cowatch.jobs import (
+    end_to_end,
+    ingest,
+    input_check,
+    maintenance,
+    saved_model,
+    text_chain,
+    training,
+)
 from cowatch.queries.registry import all_queries
 from cowatch.session import get_session
 from cowatch.sources.folders import require_absent
@@ -36,6 +44,8 @@ JOBS = (
     end_to_end.recommend_from_table,
     end_to_end.recommend_from_blocks,
     end_to_end.publish_model,
+    saved_model.recommend_from_model,
+    input_check.check_inputs,
     ingest.ingest_ratings,
     ingest.ingest_titles,
     ingest.consolidate_sources,

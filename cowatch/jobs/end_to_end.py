@@ -48,13 +48,19 @@ def recommend_from_table(
 
 
 def recommend_from_blocks(
-    spark: SparkSession, blocks_path: str, titles_path: str, work_path: str, n: int = LIST_SIZE
+    spark: SparkSession,
+    blocks_path: str,
+    titles_path: str,
+    work_path: str,
+    n: int = LIST_SIZE,
+    strict: bool = False,
 ) -> None:
     """Run the whole chain from raw block files to the report, resuming an interrupted run.
 
     ``work_path`` gets the tables ``ratings``, ``histories``, ``matrix`` and ``scores``, which are
     made only if they aren't complete yet. ``recommendations`` and the text ``report`` depend on
     ``n`` and the titles, and are replaced by every run. New block files need a new work folder.
+    With ``strict``, a bad line fails the run, and an earlier report stays as it is.
     """
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -67,17 +73,17 @@ def recommend_from_blocks(
 
     def parse_blocks() -> DataFrame:
         parsed = read_rating_blocks(spark, blocks_path)
-        quarantine(parsed.rejected, f"{work_path}/ratings")
+        quarantine(parsed.rejected, f"{work_path}/ratings", strict)
         return parsed.accepted
 
+    lists_path, report_path = f"{work_path}/recommendations", f"{work_path}/report"
     titles = read_titles(spark, titles_path)
+    quarantine(titles.rejected, lists_path, strict)
     ratings = stage("ratings", parse_blocks)
     histories = stage("histories", lambda: tally(ratings))
     matrix = stage("matrix", lambda: cooccurrence(histories))
     scores = stage("scores", lambda: score_candidates(histories, scoring_model(matrix)))
 
-    lists_path, report_path = f"{work_path}/recommendations", f"{work_path}/report"
-    quarantine(titles.rejected, lists_path)
     best = attach_titles(top_n(scores, n), titles.accepted).select(*TITLED_LIST_COLUMNS)
     replace_folder(spark, lists_path, best.write.parquet)
     entries = spark.read.parquet(lists_path).withColumn(

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.operators.histories import history_entries, merge_delivery, seen_movies
+from cowatch.operators.histories import history_entries, merge_delivery
 from cowatch.operators.ranking import screen
 from cowatch.operators.ratings import consolidate, unusable_ratings, usable_ratings
 from cowatch.plans.workspace import materialize
@@ -19,10 +19,6 @@ from cowatch.sources.tables import read_table
 from cowatch.sources.title_files import read_titles
 
 
-class MalformedInputError(ValueError):
-    """A job in strict mode has met a line that it can't accept."""
-
-
 def ingest_ratings(
     spark: SparkSession,
     ratings_path: str,
@@ -37,9 +33,7 @@ def ingest_ratings(
     """
     require_absent(spark, output_path)
     ratings = read_ratings(spark, ratings_path)
-    if strict and (bad := ratings.rejected.first()):
-        raise MalformedInputError(f"{bad.status} line in {bad.file_name}: {bad.line!r}")
-    quarantine(ratings.rejected, output_path)
+    quarantine(ratings.rejected, output_path, strict)
     table = ratings.accepted if keep_lines else ratings.accepted.drop("line")
     table.write.parquet(output_path)
 
@@ -107,6 +101,6 @@ def screen_scores(
     scores = read_scores(spark, scores_path)
     histories = read_histories(spark, histories_path)
     quarantine(all_rejected(scores, histories), output_path)
-    screened = screen(scores.accepted, seen_movies(histories.accepted))
+    screened = screen(scores.accepted, history_entries(histories.accepted))
     screened.write.partitionBy("verdict").parquet(output_path)
     return spark.read.schema(screened.schema).parquet(output_path)

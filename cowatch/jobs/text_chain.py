@@ -1,34 +1,47 @@
 """The recommender as a chain of jobs that hand text folders to each other.
 
-Every job keeps the lines that it rejects in the table ``<output>.rejected``. All but the report
-refuse to run if their output folder exists.
+Every job keeps the lines that it rejects in the table ``<output>.rejected``. With ``strict``, such
+a line fails the job before it writes anything. All but the report refuse to run if their output
+folder exists.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from cowatch.operators.histories import seen_movies, user_histories
+from cowatch.jobs.input_check import check_inputs
+from cowatch.operators.histories import history_entries, user_histories
 from cowatch.operators.matrix import cooccurrence_of_histories
 from cowatch.operators.ranking import (
+    KEPT,
     LIST_SIZE,
+    UNKNOWN_USER,
     attach_titles,
-    exclude_seen,
     recommendation_lists,
-    split_known_users,
+    screen,
     top_n,
 )
 from cowatch.operators.ratings import tally
 from cowatch.operators.scoring import score_movies, scoring_model
-from cowatch.plans.broadcast import broadcast_if_small, join_strategy
-from cowatch.plans.workspace import materialize
+from cowatch.plans.broadcast import broadcast_if_small
+from cowatch.plans.workspace import materialize, write_through
 from cowatch.sources.block_files import read_rating_blocks
 from cowatch.sources.folders import beside, replace_folder, require_absent
 from cowatch.sources.history_files import read_histories, write_histories
-from cowatch.sources.lines import all_rejected, quarantine
+from cowatch.sources.lines import (
+    Parsed,
+    all_rejected,
+    condensed,
+    quarantine,
+    read_lines,
+    split_by_status,
+)
 from cowatch.sources.matrix_files import read_cooccurrence, write_cooccurrence
 from cowatch.sources.rating_files import read_ratings, write_ratings_by_movie
 from cowatch.sources.score_files import (
-    read_scores,
-    read_titled_scores,
+    SCORE_FIELDS,
+    TITLED_FIELDS,
+    check_score_lines,
+    check_titled_lines,
     write_report,
     write_scores,
     write_titled_scores,
@@ -36,31 +49,37 @@ from cowatch.sources.score_files import (
 from cowatch.sources.title_files import read_titles
 
 
-def preprocess_blocks(spark: SparkSession, blocks_path: str, output_path: str) -> DataFrame:
+def preprocess_blocks(
+    spark: SparkSession, blocks_path: str, output_path: str, strict: bool = False
+) -> DataFrame:
     """Turn raw block files into a folder of ``user,movie,rating`` text per movie.
 
     Returns the ratings, so that a following step need not list and parse all those folders.
     """
     require_absent(spark, output_path)
     ratings = read_rating_blocks(spark, blocks_path)
-    quarantine(ratings.rejected, output_path)
+    quarantine(ratings.rejected, output_path, strict)
     write_ratings_by_movie(ratings.accepted, output_path)
     return ratings.accepted
 
 
-def build_histories(spark: SparkSession, ratings_path: str, output_path: str) -> None:
+def build_histories(
+    spark: SparkSession, ratings_path: str, output_path: str, strict: bool = False
+) -> None:
     """Group rating files by user and write one history line per user."""
     require_absent(spark, output_path)
     ratings = read_ratings(spark, ratings_path)
-    quarantine(ratings.rejected, output_path)
+    quarantine(ratings.rejected, output_path, strict)
     write_histories(user_histories(ratings.accepted), output_path)
 
 
-def build_matrix(spark: SparkSession, histories_path: str, output_path: str) -> None:
+def build_matrix(
+    spark: SparkSession, histories_path: str, output_path: str, strict: bool = False
+) -> None:
     """Count how often two movies are in the same history line and write the matrix."""
     require_absent(spark, output_path)
     histories = read_histories(spark, histories_path)
-    quarantine(histories.rejected, output_path)
+    quarantine(histories.rejected, output_path, strict)
     write_cooccurrence(cooccurrence_of_histories(histories.accepted), output_path)
 
 
@@ -70,12 +89,13 @@ def score_ratings(
     ratings_path: str,
     output_path: str,
     round_terms: bool = True,
+    strict: bool = False,
 ) -> None:
     """Multiply rating files with a saved matrix and write all scores, rated movies included."""
     require_absent(spark, output_path)
     matrix = read_cooccurrence(spark, matrix_path)
     ratings = read_ratings(spark, ratings_path)
-    quarantine(all_rejected(matrix, ratings), output_path)
+    quarantine(all_rejected(matrix, ratings), output_path, strict)
     model = scoring_model(materialize(matrix.accepted), symmetric=False)
     tallies = materialize(tally(ratings.accepted))
     write_scores(score_movies(tallies, model, round_terms), output_path)
@@ -88,25 +108,28 @@ def title_candidates(
     scores_path: str,
     output_path: str,
     truncate_at_comma: bool = False,
+    seen_as_ratings: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Drop seen movies from saved scores and write the rest under their titles.
 
-    Scores of users without a history can't be checked and go to ``<output>.unknown_users``.
-    Returns the written rows together with their movie ids, which the text doesn't hold.
+    With ``seen_as_ratings``, the histories path holds ``user,movie,rating`` lines. Scores of users
+    without a history can't be checked and go to ``<output>.unknown_users``. Returns the written
+    rows together with their movie ids, which the text doesn't hold.
     """
     require_absent(spark, output_path)
-    histories = read_histories(spark, histories_path)
+    seen = _read_seen(spark, histories_path, seen_as_ratings)
     titles = read_titles(spark, titles_path, truncate_at_comma)
-    scores = read_scores(spark, scores_path)
-    quarantine(all_rejected(histories, titles, scores), output_path)
+    # The scores are by far the largest input. They are parsed and joined once, for all outputs.
+    lines = condensed(check_score_lines(read_lines(spark, scores_path)), *SCORE_FIELDS)
+    scores = split_by_status(write_through(screen(lines, seen.accepted)), *SCORE_FIELDS, "verdict")
+    quarantine(all_rejected(seen, titles, scores), output_path, strict)
 
-    seen = materialize(seen_movies(histories.accepted).select("user_id", "movie_id"))
-    known, unknown = split_known_users(scores.accepted, seen)
+    unknown, kept = (scores.accepted.where(F.col("verdict") == v) for v in (UNKNOWN_USER, KEPT))
     replace_folder(
         spark, beside(output_path, "unknown_users"), lambda path: write_scores(unknown, path)
     )
-    unseen = exclude_seen(known, seen.hint(join_strategy(seen)))
-    titled = attach_titles(unseen, broadcast_if_small(titles.accepted))
+    titled = attach_titles(kept.drop("verdict"), broadcast_if_small(titles.accepted))
     write_titled_scores(titled, output_path)
     return titled
 
@@ -117,31 +140,52 @@ def build_report(
     report_path: str,
     n: int = LIST_SIZE,
     keep_all_up_to: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write each user's best titled scores as a report, in place of an earlier one.
 
     Equal scores are ordered by title. Returns the lists that the report shows.
     """
-    titled = read_titled_scores(spark, titled_scores_path)
-    quarantine(titled.rejected, report_path)
-    best = top_n(titled.accepted, n, keep_all_up_to, tiebreak="title")
-    lists = materialize(recommendation_lists(best, "entry"))
+    lines = condensed(check_titled_lines(read_lines(spark, titled_scores_path)), *TITLED_FIELDS)
+    # One pass keeps the rows that can decide a list. Bad lines tie for first place, so all stay.
+    place = F.rank().over(Window.partitionBy("user_id", "line").orderBy(F.desc("score"), "title"))
+    deciding = F.col("place") <= max(n, (keep_all_up_to or 0) + 1)
+    leading = materialize(lines.withColumn("place", place).where(deciding))
+    titled = split_by_status(leading, *TITLED_FIELDS)
+    quarantine(titled.rejected, report_path, strict)
+    lists = recommendation_lists(top_n(titled.accepted, n, keep_all_up_to, "title"), "entry")
     write_report(lists, report_path)
     return lists
 
 
 def recommend_from_rating_files(
-    spark: SparkSession, ratings_path: str, titles_path: str, work_path: str, n: int = LIST_SIZE
+    spark: SparkSession,
+    ratings_path: str,
+    titles_path: str,
+    work_path: str,
+    n: int = LIST_SIZE,
+    strict: bool = False,
 ) -> DataFrame:
     """Run all the jobs from rating files to the report, keeping every text folder on the way.
 
-    Returns the lists that the report shows.
+    A ``strict`` run first checks the delivered files, keeps its ``findings``, and goes no further
+    if any line is bad. Returns the lists that the report shows.
     """
     histories, matrix, scores, titled, report = (
         f"{work_path}/{name}" for name in ("histories", "matrix", "scores", "titled", "report")
     )
+    if strict:
+        findings = f"{work_path}/findings"
+        check_inputs(spark, findings, ratings_path, titles_path=titles_path, strict=True)
     build_histories(spark, ratings_path, histories)
     build_matrix(spark, histories, matrix)
     score_ratings(spark, matrix, ratings_path, scores)
     title_candidates(spark, histories, titles_path, scores, titled)
     return build_report(spark, titled, report, n)
+
+
+def _read_seen(spark: SparkSession, path: str, as_ratings: bool) -> Parsed:
+    if as_ratings:
+        return read_ratings(spark, path)
+    histories = read_histories(spark, path)
+    return Parsed(history_entries(histories.accepted), histories.rejected)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ratings import USER_MOVIE
-from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import top_per_group, with_rank
+from cowatch.plans.workspace import materialize
 
 LIST_SIZE = 5
 
@@ -16,23 +17,21 @@ UNKNOWN_USER = "unknown_user"
 
 def split_known_users(scores: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the scores of users who have seen something, and those of users without a history."""
-    users = broadcast_if_small(seen.select("user_id").distinct())
+    users = seen.select("user_id").distinct().hint("merge")
     return scores.join(users, "user_id", "left_semi"), scores.join(users, "user_id", "left_anti")
 
 
 def screen(scores: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to each score, from a table with one row per user and seen movie.
+    """Add a ``verdict`` to each score, from a table of users and the movies that they have seen.
 
     It is ``seen`` for such a pair, ``unknown_user`` if the user has seen nothing, else ``kept``.
+    One join by user answers both questions.
     """
-    pairs = broadcast_if_small(seen.select(*USER_MOVIE, F.lit(True).alias("is_seen")))
-    users = broadcast_if_small(pairs.select("user_id", F.lit(True).alias("is_known")).distinct())
-    verdict = F.when(F.col("is_seen"), SEEN).when(F.col("is_known"), KEPT).otherwise(UNKNOWN_USER)
-    return (
-        scores.join(users, "user_id", "left")
-        .join(pairs, USER_MOVIE, "left")
-        .select(*scores.columns, verdict.alias("verdict"))
-    )
+    sets = materialize(movie_sets(seen)).withColumnRenamed("movies", "_seen")
+    is_seen = F.array_contains("_seen", F.col("movie_id"))
+    verdict = F.when(F.isnull("_seen"), UNKNOWN_USER).when(is_seen, SEEN).otherwise(KEPT)
+    with_sets = scores.join(sets.hint("shuffle_hash"), "user_id", "left")
+    return with_sets.select(*scores.columns, verdict.alias("verdict"))
 
 
 def exclude_seen(scores: DataFrame, seen: DataFrame) -> DataFrame:

@@ -153,16 +153,17 @@ titles AS (
 
 RATING_FILES = f"""
 rating_fields AS (
-    SELECT line, len(f) AS fields, {as_id("f[1]")} AS user_id, {as_id("f[2]")} AS movie_id,
+    SELECT file_name, line_no, line, len(f) AS fields,
+        {as_id("f[1]")} AS user_id, {as_id("f[2]")} AS movie_id,
         {as_number("f[3]")} AS rating
-    FROM (SELECT line, string_split(line, ',') AS f FROM rating_lines)),
+    FROM (SELECT *, string_split(line, ',') AS f FROM rating_lines)),
 delivered AS (
     SELECT user_id, movie_id, rating FROM rating_fields
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5)"""
 
 BLOCK_FILES = f"""
 block_lines AS (
-    SELECT string_split(text, ',') AS f, text LIKE '%:' AS is_header,
+    SELECT file_name, line_no, line, string_split(text, ',') AS f, text LIKE '%:' AS is_header,
         last_value(if(text LIKE '%:', text[:-2], NULL) IGNORE NULLS) OVER (
             PARTITION BY file_name ORDER BY line_no) AS heading
     FROM (SELECT *, {trimmed("line")} AS text FROM rating_blocks)),

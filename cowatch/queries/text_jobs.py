@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowatch.jobs import end_to_end, ingest, text_chain
+from cowatch.jobs import end_to_end, ingest, input_check, text_chain
 from cowatch.operators.histories import seen_movies
 from cowatch.operators.ranking import KEPT, SEEN, UNKNOWN_USER
 from cowatch.plans.workspace import scratch_path
@@ -75,13 +75,28 @@ def recommend_from_raw_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the rating files with its status, and its values if it was accepted."""
     data, output = Dataset(spark, data_dir), scratch_path(spark, "ratings")
-    ingest.ingest_ratings(spark, data.text_folder("rating_lines"), output, keep_lines=True)
+    ingest.ingest_ratings(spark, data.path("rating_lines"), output, keep_lines=True)
     accepted = spark.read.parquet(output).withColumn("status", F.lit(OK))
     rejected = spark.read.parquet(quarantine_path(output))
     lines = accepted.unionByName(rejected, allowMissingColumns=True)
     return lines.select("line", "status", "user_id", "movie_id", "rating")
 
 
+def check_text_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered text file, its number of bad lines and the first of them."""
+    data = Dataset(spark, data_dir)
+    findings = input_check.check_inputs(
+        spark,
+        scratch_path(spark, "findings"),
+        ratings_path=data.path("rating_lines"),
+        blocks_path=data.path("rating_blocks"),
+        histories_path=data.path("history_lines"),
+        titles_path=data.path("title_lines"),
+    )
+    name = F.when(F.col("source") == "titles", "titles").otherwise(F.col("file_name"))
+    return findings.withColumn("file_name", name)
+
+
 def load_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One title per movie, from its last line in the titles file."""
     output = scratch_path(spark, "titles")

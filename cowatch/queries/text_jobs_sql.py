@@ -6,6 +6,8 @@ from cowatch.queries.dataset_sql import (
     RATING_FILES,
     TITLES,
     USED,
+    as_id,
+    as_number,
     matrix,
     ranked,
     scores,
@@ -102,3 +104,24 @@ merged AS (
 SELECT user_id, count(*) AS entries, count(*) FILTER (best_rating IS NULL) AS added,
     count(*) FILTER (new_rating <> best_rating) AS changed, {_HISTORY_LINE} AS line
 FROM merged GROUP BY 1"""
+
+CHECK_TEXT_INPUTS = f"""WITH {RATING_FILES}, {BLOCK_FILES}, {HISTORY_FILES}, {TITLES},
+judged AS (
+    SELECT 'lines' AS source, file_name, line_no, line,
+        user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5 AS good
+    FROM rating_fields
+    UNION ALL
+    SELECT 'blocks', file_name, line_no, line, {as_id("heading")} IS NOT NULL AND (is_header
+        OR {as_id("f[1]")} IS NOT NULL AND {as_number("f[2]")} BETWEEN 1 AND 5)
+    FROM block_lines
+    UNION ALL
+    SELECT 'histories', file_name, line_no, line,
+        (file_name, line_no)::VARCHAR IN (SELECT history FROM listed)
+    FROM history_lines
+    UNION ALL
+    SELECT 'titles', 'titles', line_no, line, movie_id IS NOT NULL AND title <> ''
+    FROM title_lines LEFT JOIN title_fields USING (line_no))
+SELECT source, file_name, count(*) AS n_lines, count(*) FILTER (good IS NOT TRUE) AS bad_lines,
+    min(line_no) FILTER (good IS NOT TRUE) AS first_bad_no,
+    arg_min(line, line_no) FILTER (good IS NOT TRUE) AS first_bad_line
+FROM judged GROUP BY 1, 2"""

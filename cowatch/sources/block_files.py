@@ -21,17 +21,25 @@ def read_rating_blocks(
     spark: SparkSession, path: str, segment_lines: int = SEGMENT_LINES
 ) -> Parsed:
     """Read block files as ``user_id``, ``movie_id`` and ``rating``; the dates are not used."""
+    checked = check_block_lines(read_ordered_lines(spark, path), segment_lines)
+    no_good_headers = checked.where(F.isnull("header") | (F.col("header") == _NO_MOVIE))
+    return split_by_status(no_good_headers, "user_id", "movie_id", "rating")
+
+
+def check_block_lines(ordered: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Add each line's ``status`` and its values: a ``header``, or a user, a movie and a rating."""
     line, movie_id = F.col("line"), F.col("movie_id")
     header = F.when(
         strip_padding(line).endswith(":"),
         F.coalesce(captured(line, _HEADER, 1, "bigint"), F.lit(_NO_MOVIE)),
     )
-    lines = read_ordered_lines(spark, path).withColumns(
+    lines = ordered.withColumns(
         {"header": header, "segment": F.col("serial") - F.col("serial") % segment_lines}
     )
     rating = captured(line, _RATER, 2, "double")
     status = (
-        F.when(F.col("header").isNotNull(), "bad_header")
+        F.when(F.col("header") == _NO_MOVIE, "bad_header")
+        .when(F.isnotnull("header"), OK)
         .when(is_blank(), "blank")
         .when(movie_id.isNull(), "before_first_header")
         .when(movie_id == _NO_MOVIE, "under_bad_header")
@@ -39,13 +47,9 @@ def read_rating_blocks(
         .when(rating.isNull(), "malformed")
         .otherwise("out_of_range")
     )
-    checked = (
-        _carry_headers_down(lines)
-        .where(F.col("header").isNull() | (F.col("header") == _NO_MOVIE))
-        .withColumn("status", status)
-    )
     user_id = captured(line, _RATER, 1, "bigint")
-    return split_by_status(checked, user_id.alias("user_id"), movie_id, rating.alias("rating"))
+    values = {"status": status, "user_id": user_id, "rating": rating}
+    return _carry_headers_down(lines).withColumns(values)
 
 
 def _carry_headers_down(lines: DataFrame) -> DataFrame:

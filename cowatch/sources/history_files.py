@@ -11,20 +11,20 @@ _ENTRY = rf" *+{ID} *+: *+{DECIMAL} *+"
 _LINE = rf"^ *+{ID} *+\t{_ENTRY}(?:,{_ENTRY})*+\z"
 
 
+def check_history_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status``. One bad entry spoils its whole line."""
+    in_range = F.when(F.forall(_ratings(), is_stars), OK).otherwise("out_of_range")
+    status = F.when(F.col("line").rlike(_LINE), in_range).when(is_blank(), "blank")
+    return lines.withColumn("status", status.otherwise("malformed"))
+
+
 def parse_histories(lines: DataFrame) -> Parsed:
-    """Turn each line into ``user_id`` and ``history``. One bad entry rejects its whole line."""
-    line = F.col("line")
-    movies = F.regexp_extract_all(line, F.lit(rf"[\t,] *+({ID})")).try_cast("array<bigint>")
-    ratings = F.regexp_extract_all(line, F.lit(rf": *+({DECIMAL})")).try_cast("array<double>")
-    status = (
-        F.when(line.rlike(_LINE), F.when(F.forall(ratings, is_stars), OK).otherwise("out_of_range"))
-        .when(is_blank(), "blank")
-        .otherwise("malformed")
-    )
+    """Turn each good line into ``user_id`` and ``history``."""
+    movies = F.regexp_extract_all("line", F.lit(rf"[\t,] *+({ID})")).try_cast("array<bigint>")
     return split_by_status(
-        lines.withColumn("status", status),
-        F.substring_index(line, "\t", 1).try_cast("bigint").alias("user_id"),
-        F.arrays_zip(movies.alias("movie_id"), ratings.alias("rating")).alias("history"),
+        check_history_lines(lines),
+        F.substring_index("line", "\t", 1).try_cast("bigint").alias("user_id"),
+        F.arrays_zip(movies.alias("movie_id"), _ratings().alias("rating")).alias("history"),
     )
 
 
@@ -44,3 +44,7 @@ def history_line() -> Column:
 def write_histories(histories: DataFrame, path: str) -> None:
     """Write histories into a new text folder."""
     write_lines(histories, history_line(), path)
+
+
+def _ratings() -> Column:
+    return F.regexp_extract_all("line", F.lit(rf": *+({DECIMAL})")).try_cast("array<double>")

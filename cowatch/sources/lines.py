@@ -1,4 +1,8 @@
-"""What all text formats share: reading lines, writing lines and setting bad ones aside."""
+"""What all text formats share: reading lines, writing lines and setting bad ones aside.
+
+Wherever text is read, a path that ends in ``.parquet`` names an archive: a table of ``file_name``,
+``line_no`` and ``line``. It stands for the files that it holds, under their own names.
+"""
 
 from functools import reduce
 from typing import NamedTuple
@@ -8,12 +12,17 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.fields import strip_padding
 from cowatch.sources.folders import beside, replace_folder
+from cowatch.sources.tables import ARCHIVED_FILES
 
 LINE_SCHEMA = "line string"
 PARTS_OF = "parts_of"
 OK = "ok"
 
 
+class MalformedInputError(ValueError):
+    """A job in strict mode has met a line that it can't accept."""
+
+
 class Parsed(NamedTuple):
     """Typed rows, and the ``file_name``, ``line`` and ``status`` of what could not be used."""
 
@@ -23,6 +32,8 @@ class Parsed(NamedTuple):
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 text file, or all files below a folder, as ``file_name`` and ``line``."""
+    if _is_archive(path):
+        return _read_archive(spark, path).select("file_name", "line")
     return _scan(spark, path).select(file_name(), "line")
 
 
@@ -31,13 +42,17 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are still read in parallel: ``split`` locates a task's piece of the file, and
     ``serial`` rises within that piece. A folder named ``parts_of=<name>`` counts as one file
-    that is stored in numbered parts.
+    that is stored in numbered parts. ``line_no`` is known only for an archive, and null otherwise.
     """
+    if _is_archive(path):
+        order = {"split": F.lit(0), "serial": F.col("line_no")}
+        return _read_archive(spark, path).withColumns(order)
     part, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return _scan(spark, path).select(
         F.regexp_replace(part, rf"(/{PARTS_OF}=[^/]*+)/[^/]*+\z", "$1").alias("file_name"),
         F.struct(F.length(part), part, offset).alias("split"),
         F.monotonically_increasing_id().alias("serial"),
+        F.lit(None).cast("long").alias("line_no"),
         "line",
     )
 
@@ -66,6 +81,16 @@ def split_by_status(checked: DataFrame, *fields: str | Column) -> Parsed:
     )
 
 
+def condensed(checked: DataFrame, *fields: str) -> DataFrame:
+    """Keep just the ``fields`` of good lines and the text of bad ones, so both can share a pass."""
+    is_ok = F.col("status") == OK
+    return checked.select(
+        "status",
+        *(F.when(is_ok, F.col(name)).alias(name) for name in fields),
+        *(F.when(~is_ok, F.col(name)).alias(name) for name in ("file_name", "line")),
+    )
+
+
 def all_rejected(*inputs: Parsed) -> DataFrame:
     """Return the rejected lines of several inputs together."""
     return reduce(DataFrame.unionByName, (parsed.rejected for parsed in inputs))
@@ -81,10 +106,26 @@ def quarantine_path(output_path: str) -> str:
     return beside(output_path, "rejected")
 
 
-def quarantine(rejected: DataFrame, output_path: str) -> None:
-    """Save rejected input as a table beside a job's output, in place of an earlier attempt's."""
+def quarantine(rejected: DataFrame, output_path: str, strict: bool = False) -> None:
+    """Save rejected input as a table beside a job's output, in place of an earlier attempt's.
+
+    With ``strict``, any rejected line fails the job instead, and nothing is written.
+    """
+    if strict:
+        if bad := rejected.first():
+            raise MalformedInputError(f"{bad.status} line in {bad.file_name}: {bad.line!r}")
+        rejected = rejected.limit(0)
     replace_folder(rejected.sparkSession, quarantine_path(output_path), rejected.write.parquet)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).text(path, recursiveFileLookup=True)
+
+
+def _is_archive(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """An archive of a single file may leave out its name, and is then named by its own path."""
+    return spark.read.schema(ARCHIVED_FILES).parquet(path).fillna({"file_name": path})

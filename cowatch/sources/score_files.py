@@ -7,21 +7,31 @@ from cowatch.functions.fields import ID, SCORE, score_text, titled_score_text
 from cowatch.sources.folders import replace_folder
 from cowatch.sources.lines import Parsed, plain_status, read_lines, split_by_status, write_lines
 
+SCORE_FIELDS = ("user_id", "movie_id", "score")
+TITLED_FIELDS = ("user_id", "title", "score", "entry")
+
 _SCORE_LINE = rf"^{ID}\t{ID}:{SCORE}\z"
 _TITLED_LINE = rf"(?s)^{ID}\t.*:{SCORE}\z"
 
 
+def check_score_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status``, and the ``SCORE_FIELDS`` that a good one holds."""
+    return _entries(lines, _SCORE_LINE).withColumn("movie_id", F.col("name").try_cast("bigint"))
+
+
+def check_titled_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status``, and the ``TITLED_FIELDS`` that a good one holds."""
+    return _entries(lines, _TITLED_LINE).withColumnRenamed("name", "title")
+
+
 def read_scores(spark: SparkSession, path: str) -> Parsed:
     """Read saved scores as ``user_id``, ``movie_id`` and ``score``."""
-    movie_id = F.col("name").try_cast("bigint").alias("movie_id")
-    return split_by_status(_read_entries(spark, path, _SCORE_LINE), "user_id", movie_id, "score")
+    return split_by_status(check_score_lines(read_lines(spark, path)), *SCORE_FIELDS)
 
 
 def read_titled_scores(spark: SparkSession, path: str) -> Parsed:
     """Read titled scores as ``user_id``, ``title``, ``score`` and their text, ``entry``."""
-    title = F.col("name").alias("title")
-    entries = _read_entries(spark, path, _TITLED_LINE)
-    return split_by_status(entries, "user_id", title, "score", "entry")
+    return split_by_status(check_titled_lines(read_lines(spark, path)), *TITLED_FIELDS)
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
@@ -52,13 +62,12 @@ def write_report(lists: DataFrame, path: str) -> None:
     replace_folder(lists.sparkSession, path, lambda draft: write_lines(lists, report_line(), draft))
 
 
-def _read_entries(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+def _entries(lines: DataFrame, pattern: str) -> DataFrame:
     """Cut lines at the first tab and the last colon, so that a name may contain either."""
     line, entry = F.col("line"), F.col("entry")
     score = F.substring_index(entry, ":", -1)
     return (
-        read_lines(spark, path)
-        .withColumn("entry", F.substr(line, F.instr(line, "\t") + 1))
+        lines.withColumn("entry", F.substr(line, F.instr(line, "\t") + 1))
         .withColumns(
             {
                 "status": plain_status(line.rlike(pattern)),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_ARCHIVED_FILES = "file_name string, line_no bigint, line string"
+ARCHIVED_FILES = "file_name string, line_no bigint, line string"
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_on date",
@@ -12,9 +12,9 @@ SCHEMAS = {
     ),
     "list_requests": "request_id bigint, user_id bigint, list_size int, requested_at timestamp_ntz",
     "closed_accounts": "user_id bigint, closed_on date",
-    "rating_lines": _ARCHIVED_FILES,
-    "rating_blocks": _ARCHIVED_FILES,
-    "history_lines": _ARCHIVED_FILES,
+    "rating_lines": ARCHIVED_FILES,
+    "rating_blocks": ARCHIVED_FILES,
+    "history_lines": ARCHIVED_FILES,
     "title_lines": "line_no bigint, line string",
 }
 

@@ -9,12 +9,8 @@ from cowatch.sources.lines import OK, Parsed, is_blank, read_ordered_lines, spli
 _MOVIE = rf"^{PADDING}({ID}){PADDING},"
 
 
-def parse_titles(lines: DataFrame, position: Column) -> Parsed:
-    """Keep each movie's title from its good line with the highest ``position``.
-
-    ``title`` is everything after the line's first comma, ``short_title`` is that up to the next
-    comma, and ``versions`` counts the movie's good lines.
-    """
+def check_title_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status``, which names its first fault, and the values that it holds."""
     line = F.col("line")
     movie_id = captured(line, _MOVIE, 1, "bigint")
     title = strip_padding(F.substr(line, F.instr(line, ",") + 1))
@@ -25,11 +21,17 @@ def parse_titles(lines: DataFrame, position: Column) -> Parsed:
         .when(title == "", "empty_title")
         .otherwise(OK)
     )
+    return lines.withColumns({"status": status, "movie_id": movie_id, "title": title})
+
+
+def parse_titles(lines: DataFrame, position: Column) -> Parsed:
+    """Keep each movie's title from its good line with the highest ``position``.
+
+    ``title`` is everything after the line's first comma, ``short_title`` is that up to the next
+    comma, and ``versions`` counts the movie's good lines.
+    """
     versions, rejected = split_by_status(
-        lines.withColumn("status", status),
-        movie_id.alias("movie_id"),
-        title.alias("title"),
-        position.alias("position"),
+        check_title_lines(lines), "movie_id", "title", position.alias("position")
     )
     short_title = F.substring_index("title", ",", 1).alias("short_title")
     titles = (

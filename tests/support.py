@@ -107,6 +107,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that afterwards holds the plans of all writes, checkpoints and other actions."""
+    plans, history = [], spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    before = last_id()
+    yield plans
+    executions = map(history.execution, range(before + 1, last_id() + 1))
+    plans.extend(each.get().physicalPlanDescription() for each in executions if each.isDefined())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""

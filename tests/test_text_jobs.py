@@ -1,5 +1,6 @@
 """The batch jobs, checked by the files that they leave. The broken lines are made up."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,11 @@ from py4j.protocol import Py4JJavaError
 
 from cowatch.cli import JOBS, build_parser, main
 from cowatch.jobs import end_to_end, ingest, text_chain
+from cowatch.jobs.input_check import check_inputs
 from cowatch.sources.folders import replace_folder
-from tests.support import rows, text_lines, write_text
+from cowatch.sources.lines import MalformedInputError
+from tests.datasets import DAY, write_table
+from tests.support import plans_run, rows, settings, text_lines, write_text
 
 BLOCKS = ["10:", "1,5", "2,4", "5,3", "20:", "1,3", "2,2", "3,5", "oops", "30:", "1,4", "3,1"]
 BLOCKS += ["4,2", "40:", "3,3", "4,5", "6,4", "50:", "6,2"]
@@ -127,12 +131,128 @@ def test_the_chain_resumes_after_a_failed_stage(spark, at, monkeypatch):
 def test_strict_ingestion_fails_on_a_bad_line_and_writes_nothing(spark, at):
     good = write_text(Path(at("delivery/good.txt")), ["1,10,5"])
     write_text(Path(at("delivery/bad.txt")), ["1,10"])
-    with pytest.raises(ingest.MalformedInputError, match=r"short line in .*bad\.txt"):
+    with pytest.raises(MalformedInputError, match=r"short line in .*bad\.txt"):
         ingest.ingest_ratings(spark, at("delivery"), at("table"), strict=True)
     ingest.ingest_ratings(spark, good, at("table"), strict=True)
     assert rows(spark.read.parquet(at("table"))) == [(1, 10, 5.0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        (text_chain.preprocess_blocks, 1),
+        (text_chain.build_histories, 1),
+        (text_chain.build_matrix, 1),
+        (text_chain.score_ratings, 2),
+        (text_chain.title_candidates, 3),
+        (text_chain.build_report, 1),
+    ],
+)
+def test_a_strict_job_writes_nothing_from_the_wrong_format(spark, at, tmp_path, job, inputs):
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(MalformedInputError, match=r"line in .*titles: '\d0,"):
+        job(spark, *[at("titles")] * inputs, at("output"), strict=True)
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_failed_strict_run_leaves_the_earlier_report(spark, at):
+    write_text(Path(at("work/report/part-0")), ["earlier"])
+    ratings = write_text(Path(at("ratings")), ["1,10,5", "1,20,3", "", "2,10,4"])
+    paths = ratings, at("titles"), at("work")
+    with pytest.raises(MalformedInputError, match=r"bad line 3 in .*ratings"):
+        text_chain.recommend_from_rating_files(spark, *paths, strict=True)
+    with pytest.raises(MalformedInputError, match="oops"):
+        end_to_end.recommend_from_blocks(spark, at("blocks"), at("titles"), at("work"), strict=True)
+    with pytest.raises(MalformedInputError):
+        text_chain.build_report(spark, ratings, at("work/report"), strict=True)
+    assert text_lines(at("work/report")) == ["earlier"]
+
+    write_text(Path(ratings), ["1,10,5", "1,20,3", "2,10,4"])
+    text_chain.recommend_from_rating_files(spark, *paths, strict=True)
+    assert text_lines(at("work/report")) == ["2 = [Blue: The Return:2.0]"]
+
+
+def test_the_check_numbers_lines_across_the_splits_of_a_file(spark, at):
+    write_text(Path(at("ratings/long.txt")), ["1,10,5"] * 700 + ["first", "1,10,5", "", "first"])
+    write_text(Path(at("ratings/short.txt")), ["1,10,5"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = check_inputs(spark, at("findings"), at("ratings"), at("blocks"), None, at("titles"))
+    assert [(source, Path(name).name, *rest) for source, name, *rest in rows(found)] == [
+        ("blocks", "a.txt", len(BLOCKS), 1, 9, "oops"),
+        ("lines", "long.txt", 704, 3, 701, "first"),
+        ("lines", "short.txt", 1, 0, None, None),
+        ("titles", "titles", len(TITLES), 0, None, None),
+    ]
+
+
+def test_an_archive_keeps_the_delivered_names_in_the_quarantine(spark, at):
+    lines = [("monday/a.txt", 1, "1,10,5"), ("monday/a.txt", 2, "x,10,5"), ("b.txt", 1, "")]
+    archive = write_table(Path(at("delivery.parquet")), "rating_lines", lines)
+    ingest.ingest_ratings(spark, archive, at("table"))
+    rejected = rows(spark.read.parquet(at("table.rejected")), "file_name", "status")
+    assert rejected == [("b.txt", "blank"), ("monday/a.txt", "bad_user")]
+
+
+def test_scores_are_read_once_and_triples_serve_as_seen_movies(spark, at):
+    seen = write_text(Path(at("seen")), ["1,10,5"])
+    scores = write_text(Path(at("scores.txt")), ["1\t10:2.0", "1\t40:1.0", "2\t10:3.0", "?", "?"])
+    paths = seen, at("titles"), scores, at("out")
+    with plans_run(spark) as plans:
+        text_chain.title_candidates(spark, *paths, seen_as_ratings=True)
+    assert sum("scores.txt" in plan for plan in plans) == 1
+    assert text_lines(at("out")) == ["1\tDune Song:1.0"]
+    assert text_lines(at("out.unknown_users")) == ["2\t10:3.0"]
+    assert rows(spark.read.parquet(at("out.rejected")), "line") == [("?",)] * 2
+
+
+def test_the_report_sets_every_bad_line_aside_and_still_knows_long_lists(spark, at):
+    good = ["1\ta:3.0", "1\tb:2.0", "1\tc:1.0", "1\td:0.5", "2\ta:2.0", "2\ta:2.0"]
+    titled = write_text(Path(at("titled")), [*good, *["?"] * 9, ""])
+    text_chain.build_report(spark, titled, at("report"), n=1, keep_all_up_to=2)
+    assert text_lines(at("report")) == ["1 = [a:3.0]", "2 = [a:2.0, a:2.0]"]
+    assert spark.read.parquet(at("report.rejected")).count() == 10
+
+
+def test_a_line_of_a_million_entries_costs_no_more_than_its_movies(spark, at):
+    copies = {10: 500_000, 20: 300_000, 30: 200_000}
+    entries = ",".join(f"{movie}:3" for movie, count in copies.items() for _ in range(count))
+    histories, start = write_text(Path(at("histories")), [f"1\t{entries}"]), time.monotonic()
+    text_chain.build_matrix(spark, histories, at("matrix"))
+    assert time.monotonic() - start < 120
+    cells = [f"{a}:{b}\t{copies[a] * copies[b]}" for a in copies for b in copies]
+    assert text_lines(at("matrix")) == cells
+
+
+def test_the_matrix_job_reads_merged_histories(spark, at):
+    histories = write_text(Path(at("histories")), ["1\t10:2,20:5", "1\t10:3", "2\t10:1"])
+    delivery = write_text(Path(at("delivery")), ["1,20,1", "1,20,2", "3,30,4.5"])
+    merged = ingest.merge_history_files(spark, histories, delivery, at("merged"))
+    assert text_lines(at("merged")) == ["1\t10:3,20:2", "2\t10:1", "3\t30:4.5"]
+    assert rows(merged, "user_id", "added", "changed") == [(1, 0, 1), (2, 0, 0), (3, 1, 0)]
+    text_chain.build_matrix(spark, at("merged"), at("matrix"), strict=True)
+    assert text_lines(at("matrix")) == ["10:10\t1", "10:20\t1", "20:10\t1", "20:20\t1"]
+
+
+def test_the_most_trusted_source_wins_and_rejects_name_theirs(spark, at):
+    table = write_table(Path(at("table")), "ratings", [(1, 10, 2.0, DAY), (1, 20, 9.0, DAY)])
+    blocks = write_text(Path(at("raw")), ["10:", "1,5", "20:", "1,3", "bad block"])
+    lines = write_text(Path(at("lines")), ["1,20,3", "1,30,1", "1,30,4", "bad line"])
+    histories = write_text(Path(at("histories")), ["1\t30:5,40:1", "bad history"])
+    ingest.consolidate_sources(spark, table, blocks, lines, histories, at("out"))
+    assert rows(spark.read.parquet(at("out")).drop("user_id")) == [
+        (10, 2.0, "ratings", 2, True),
+        (20, 3.0, "blocks", 2, False),
+        (30, 4.0, "lines", 3, True),
+        (40, 1.0, "histories", 1, False),
+    ]
+    assert rows(spark.read.parquet(at("out.rejected")), "source", "status") == [
+        ("blocks", "malformed"),
+        ("histories", "malformed"),
+        ("lines", "short"),
+        ("ratings", "out_of_range"),
+    ]
+
+
 def test_the_command_line_passes_typed_options_to_a_job(spark, at, monkeypatch):
     monkeypatch.setattr("cowatch.cli.get_session", lambda settings: spark)
     write_text(Path(at("titled")), ["1\ta:3.0", "1\tb:2.0", "1\tc:1.0", "2\ta:2.0", "2\tb:1.0"])
