@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cowatch.analytics import evaluation, list_reports, prediction
+from cowatch.analytics import backtest, evaluation, list_reports, prediction
 from cowatch.operators.recommend import Recommender
 from cowatch.queries.dataset import Dataset
 
@@ -58,3 +58,8 @@ def list_novelty_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How little known, and how unlike each other, the movies of each list are."""
     recommender = Recommender.fit(Dataset(spark, data_dir).ratings())
     return list_reports.novelty_and_diversity(recommender.lists(), recommender.tallies)
+
+
+def backtest_matrix_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's hits with a fresh and with a year-old matrix, from what was known then."""
+    return backtest.matrix_age_backtest(Dataset(spark, data_dir).ratings())

@@ -5,6 +5,7 @@ from cowatch.queries.dataset_sql import (
     CELLS,
     EVENTS,
     RANKED,
+    ROUNDED,
     UNROUNDED,
     USED,
     band,
@@ -137,3 +138,38 @@ diverse AS (
         LEFT JOIN overlap ON movie_a = a.movie_id AND movie_b = b.movie_id
     WHERE a.rank < b.rank GROUP BY 1)
 SELECT * FROM novel LEFT JOIN diverse USING (user_id)"""
+
+BACKTEST_MATRIX_AGE = f"""WITH {USED},
+dated AS (
+    SELECT *, date_trunc('quarter', rated_on)::DATE AS quarter
+    FROM used WHERE rated_on IS NOT NULL),
+tested AS (
+    SELECT DISTINCT user_id, quarter AS quarter_start, age_months,
+        (quarter - to_months(age_months))::DATE AS cutoff
+    FROM (FROM dated QUALIFY quarter > min(quarter) OVER (PARTITION BY user_id)),
+        (VALUES (0), (12)) ages(age_months)),
+counts AS (
+    SELECT cutoff, user_id, movie_id, count(*) AS m
+    FROM dated JOIN (SELECT DISTINCT cutoff FROM tested) ON rated_on < cutoff GROUP BY 1, 2, 3
+    QUALIFY sum(count(*)) OVER (PARTITION BY cutoff, user_id) > 1),
+cells AS (
+    SELECT cutoff, a.movie_id, b.movie_id AS movie_b, sum(a.m * b.m)::BIGINT AS n,
+        (sum(sum(a.m * b.m)) OVER (PARTITION BY cutoff, b.movie_id))::BIGINT AS total
+    FROM counts a JOIN counts b USING (cutoff, user_id) GROUP BY 1, 2, 3),
+known AS (FROM tested JOIN dated USING (user_id) WHERE rated_on < quarter_start),
+scores AS (
+    SELECT quarter_start, age_months, user_id, movie_b AS movie_id, {ROUNDED} AS score
+    FROM known JOIN cells USING (cutoff, movie_id) GROUP BY 1, 2, 3, 4),
+lists AS (
+    FROM scores ANTI JOIN known USING (quarter_start, user_id, movie_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY quarter_start, age_months, user_id ORDER BY score DESC, movie_id) <= 5),
+later AS (SELECT DISTINCT quarter AS quarter_start, user_id, movie_id, 1 AS hit FROM dated),
+outcomes AS (
+    SELECT quarter_start, age_months, count(*) AS listed, count(hit) AS hits
+    FROM lists LEFT JOIN later USING (quarter_start, user_id, movie_id) GROUP BY 1, 2)
+SELECT quarter_start, age_months, coalesce(size, 0) AS cells, users,
+    coalesce(listed, 0) AS listed, coalesce(hits, 0) AS hits
+FROM (SELECT quarter_start, age_months, cutoff, count(*) AS users FROM tested GROUP BY 1, 2, 3)
+    LEFT JOIN outcomes USING (quarter_start, age_months)
+    LEFT JOIN (SELECT cutoff, count(*) AS size FROM cells GROUP BY 1) USING (cutoff)"""
