@@ -4,7 +4,7 @@ import pytest
 
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
-from tests.support import assert_matches_sql, plan_of, sql_of
+from tests.support import assert_matches_sql, plans_run, sql_of
 
 pytestmark = pytest.mark.slow
 
@@ -13,10 +13,11 @@ QUERIES = all_queries()
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
 def test_query_matches_its_sql(spark, odd_data, name):
-    result = QUERIES[name](spark, odd_data)
+    with plans_run(spark) as plans:
+        assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(QUERIES[name]), odd_data)
+    assert plans
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
-    assert_matches_sql(result, sql_of(QUERIES[name]), odd_data)
+        assert not any(unwanted in plan for plan in plans), unwanted
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -27,6 +28,7 @@ def test_query_matches_its_sql(spark, odd_data, name):
         "diversified_recommendations",
         "movie_communities",
         "dense_rating_core",
+        "slope_one_predictions",
     ],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_data, name):
@@ -42,6 +44,11 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_data, name)
         "fold_in_new_users",
         "like_probability_model",
         "stream_current_ratings",
+        "backtest_matrix_age",
+        "check_text_inputs",
+        "recommend_from_saved_model",
+        "approx_similar_users",
+        "factor_rating_model",
     ],
 )
 def test_empty_tables_are_no_error(spark, tmp_path, name):
