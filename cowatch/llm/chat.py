@@ -70,7 +70,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     )
     log = F.col("log")
     # Every event but a delta makes those before it void.
-    last_reset = F.array_max(F.transform(log, lambda e, i: F.when(e.kind != "delta", i).otherwise(0)))
+    resets = F.transform(log.kind, lambda kind, i: F.when(kind != "delta", i).otherwise(0))
+    last_reset = F.array_max(resets)
     text = F.array_join(F.slice(log.text, last_reset + 1, F.size(log)), "")
     role = F.aggregate(log.role, F.lit(""), lambda old, new: F.when(new != "", new).otherwise(old))
     return logs.where(F.get(log.kind, last_reset) != "delete").select(

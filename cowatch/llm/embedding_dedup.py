@@ -35,7 +35,7 @@ MISS_RATE = 1e-4
 KEY_BITS = 63
 WINDOWS_PER_BLOCK = 4
 ROWS_PER_PRODUCT = 128
-# Each pass shuffles all vectors, so only a few passes have their files on disk together.
+# Each pass shuffles all vectors. A job takes only a few, so that Spark can drop their files early.
 PASSES_PER_JOB = 6
 
 

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.llm.spans import redact
 from cowatch.llm.texts import whole_text
 from cowatch.llm.workers import prepare_workers
 
@@ -150,3 +151,9 @@ def with_secrets(
         return pa.array([scanner.scan(text.as_py()) for text in texts], pa.list_(secret))
 
     return documents.withColumn("secrets", secrets(whole_text()))
+
+
+def redact_secrets(scanned: DataFrame) -> DataFrame:
+    """Replace each of the ``secrets`` in ``text`` by its kind, keeping an assignment's name."""
+    values = F.transform("secrets", lambda secret: secret.withField("start", secret.value_start))
+    return scanned.withColumn("text", F.when(F.isnotnull("text"), redact(whole_text(), values)))

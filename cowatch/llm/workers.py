@@ -1,18 +1,13 @@
 """What Python workers need in order to run the operators."""
 
-import io
 import os
-import zipfile
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from cowatch.plans.workspace import scratch_path
-from cowatch.sources.folders import write_file
+from cowatch.plans.shipping import ship_package
 
-PACKAGE = Path(__file__).resolve().parents[1]
-ARCHIVE = f"{PACKAGE.name}.zip"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A batch of text grows tenfold while it is worked on, outside the memory that Spark manages.
 BATCH_BYTES = 8 * 1024 * 1024
@@ -23,11 +18,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, and limit Arrow batches unless the session does so."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    if PACKAGE.is_dir() and not any(name.endswith(f"/{ARCHIVE}") for name in context.listFiles):
-        path = f"{scratch_path(spark, 'code')}/{ARCHIVE}"
-        write_file(spark, path, _zipped_package())
-        context.addPyFile(path)
+    ship_package(spark)
 
 
 def vocabulary_path(name: str) -> str:
@@ -42,11 +33,3 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
     return spark.sparkContext.broadcast(Path(path).read_bytes())
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(PACKAGE.parent))
-    return content.getvalue()

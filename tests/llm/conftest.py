@@ -5,4 +5,5 @@ import pytest
 @pytest.fixture(scope="session")
 def corpus(medium_data):
     """The documents of the medium dataset by id, read without Spark."""
-    return {row["doc_id"]: row for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist()}
+    documents = pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in documents}

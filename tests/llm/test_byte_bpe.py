@@ -22,13 +22,13 @@ def ranks_path():
 def plain(ranks_path):
     lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("chunk_chars", [1, 3, 10])
 def test_cutting_a_text_into_chunks_changes_no_id(ranks_path, plain, chunk_chars):
-    pieces = ["it", "'s", "'", "ll", "é", "́", "漢字", "。", "😀", "12", "!", "<|endoftext|>"]
-    pieces += [" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "\0"]
+    pieces = ["it", "'s", "'", "ll", "é", "\u0301", "漢字", "。", "😀", "12", "!", "<|endoftext|>"]
+    pieces += [" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\0"]
     draw, codec = random.Random(6), Codec(Path(ranks_path).read_bytes())
     for _ in range(1500):
         text = "".join(draw.choices(pieces, k=draw.randint(0, 30)))

@@ -9,7 +9,7 @@ from cowatch.llm import chat
 from tests.llm.support import PYTHON_STEPS, with_clashes
 from tests.support import frame_of, plan_of, rows
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENTS = "conv_id long, turn long, message_id int, seq int, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
@@ -74,7 +74,8 @@ def test_the_template_and_its_mask(spark):
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
-    pieces = ["<turn>", "<says>", "</turn>", "<", "\\", "/turn>", "says>", "\n", "$1", "﻿", "😀"]
+    pieces = ["<turn>", "<says>", "</turn>", "<", "\\", "/turn>", "says>"]
+    pieces += ["\n", "$1", "\ufeff", "😀"]
     draw, expected = random.Random(11), defaultdict(list)
 
     def forged():

@@ -19,7 +19,8 @@ def results_of_stages(spark, documents):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     personal, long = f"{OTHER} Write to me@example.com or 10.1.2.3.", f"{OTHER} " * 3000
     values = [(1, None, "en"), (2, "", "en"), (3, "12 34", "en"), (4, "漢字"), (None, "the other")]
-    values += [(5, PROSE, "en"), (5, PROSE, "en"), (6, PROSE.upper()), (7, personal), (8, long, "en")]
+    values += [(5, PROSE, "en"), (5, PROSE, "en"), (6, PROSE.upper())]
+    values += [(7, personal), (8, long, "en")]
     documents = with_clashes(documents_of(spark, values), "score", "fingerprint", "_row", "length")
     identified, distinct, redacted, packed = results_of_stages(spark, documents)
     assert identified.dtypes == distinct.dtypes == redacted.dtypes == documents.dtypes
@@ -28,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     texts = {None: "the other", 5: PROSE, 7: f"{OTHER} Write to <EMAIL> or <IP>.", 8: long}
     assert rows(redacted, "doc_id", "text", "n_chars") == [(i, t, len(t)) for i, t in texts.items()]
     assert rows(packed.where("piece = 0"), "doc_id") == rows(distinct, "doc_id")
-    assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] == 2048
+    assert max(length for _, length in rows(packed.groupBy("sequence_id").sum("length"))) == 2048
 
 
 def test_no_documents(spark):
@@ -38,4 +39,4 @@ def test_no_documents(spark):
 def test_a_corpus_loses_its_duplicates_and_nothing_else(spark, medium_data):
     packed = corpus_pipeline.run(spark, medium_data)
     groups = queries.simhash_duplicates(spark, medium_data)
-    assert rows(packed.where("piece = 0"), "doc_id") == rows(groups.select("component_id").distinct())
+    assert rows(packed.where("piece = 0"), "doc_id") == sorted(set(rows(groups, "component_id")))

@@ -57,7 +57,7 @@ def test_chunks_lose_no_ngram(chunk_chars):
 
 def test_odd_rows_and_the_far_end_of_a_long_text(spark, profiles):
     long = LESSONS["en"] * 2_000 + LESSONS["ru"] * 20_000
-    values = [(None, "the other"), (1, None), (2, ""), (3, "1 ² _ ́"), *[(4, "schön")] * 2]
+    values = [(None, "the other"), (1, None), (2, ""), (3, "1 ² _ \u0301"), *[(4, "schön")] * 2]
     documents = with_clashes(documents_of(spark, [*values, (5, long), (6, "漢字")]), "score")
     assert rows(with_language(documents, profiles), "doc_id", "lang_pred", F.col("score") > 0) == [
         (None, "en", True),
@@ -77,7 +77,7 @@ def test_nothing_to_learn_from(spark):
     assert with_language(texts_of(spark, []), nothing).collect() == []
 
 
-def test_query_is_accurate_on_documents_whose_labels_it_never_saw(spark, medium_data, corpus, tmp_path):
+def test_query_is_accurate_on_labels_that_it_never_saw(spark, medium_data, corpus, tmp_path):
     held_out = {doc_id for doc_id in corpus if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     misleading = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
     documents = queries.read_documents(spark, medium_data).withColumn("lang", misleading)

@@ -72,8 +72,8 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
-    pieces = ["it", "'s", "'", "ΟΔΟΣ", "İ", "e", "́", "漢字", "😀", "12", "!?", "<|endoftext|>"]
-    pieces += [" ", " ", "\n", "\t", "\x0b", "\x0c", "\r", "\x1c", "\x85", "\xa0", " ", "\0"]
+    pieces = ["it", "'s", "'", "ΟΔΟΣ", "İ", "e", "\u0301", "漢字", "😀", "12", "!?", "<|endoftext|>"]
+    pieces += [" ", " ", "\n", "\t", "\x0b", "\x0c", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\0"]
     draw, path = random.Random(5), vocabulary_path(name)
     encoder = WordEncoder(Path(path).read_bytes(), cache_bytes=30_000)
     for _ in range(10):

@@ -41,12 +41,13 @@ def plain_spans(text):
 
 
 def found_in(spark, texts):
-    return [spans for _, spans in rows(with_personal_data(texts_of(spark, texts)), "doc_id", "personal_data")]
+    scanned = with_personal_data(texts_of(spark, texts))
+    return [spans for _, spans in rows(scanned, "doc_id", "personal_data")]
 
 
 def test_base_spans_equal_a_plain_scan_of_tangled_texts(spark):
     pieces = [CARD, "a@b.co", "x.y", "@", "+1", "+", "(555)", "10.0.0.1", "255.", "256.", "0001."]
-    pieces += ["123", "4111 1111-", "7", " ", " ", "-", ".", "_", "é", "😀", "﻿", "\n"]
+    pieces += ["123", "4111 1111-", "7", " ", " ", "-", ".", "_", "é", "😀", "\ufeff", "\n"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 30))) for _ in range(1500)]
     texts += ["a@b.co_c@d.ef", "1.2.3.4.5.6.7.8", "1.2.3.99999999999", "0" * 30 + "1.2.3.4"]
@@ -88,7 +89,7 @@ def test_nearby_words_move_the_score(spark):
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
     cases = {
-        "😀 a@b.co,﻿10.0.0.1﻿!": "😀 <EMAIL>,﻿<IP>﻿!",
+        "😀 a@b.co,\ufeff10.0.0.1\ufeff!": "😀 <EMAIL>,\ufeff<IP>\ufeff!",
         f"x{CARD}@10.0.0.1 ok": "<EMAIL> ok",
         f"{CARD}+1 202 555 0143": "<CARD><PHONE>",
         "nothing in 2024": "nothing in 2024",
@@ -115,7 +116,7 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
     assert with_personal_data(texts_of(spark, [])).count() == 0
     not_utf8 = spark.range(1).select(F.lit(b"\xff a@b.co").cast("string").alias("text"))
-    assert rows(redact_personal_data(not_utf8)) == [("� <EMAIL>",)]
+    assert rows(redact_personal_data(not_utf8)) == [("\ufffd <EMAIL>",)]
 
 
 def test_query_reports_the_plain_scan_without_python_or_a_shuffle(spark, medium_data, corpus):

@@ -34,7 +34,8 @@ def test_every_shard_and_every_start_of_one_has_the_mixture(spark):
 
 def test_tiny_sources_do_not_gather_in_one_shard(spark):
     sharded = with_shards(mixed(spark, {"web": 800, **{f"site {n}": 1 for n in range(400)}}), 4)
-    assert all(170 <= n <= 230 for n in Counter(rows(sharded.where("source = 'web'"), "shard")).values())
+    from_web = Counter(rows(sharded.where("source = 'web'"), "shard"))
+    assert all(170 <= count <= 230 for count in from_web.values())
 
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark):

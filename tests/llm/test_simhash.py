@@ -75,7 +75,8 @@ def odd_documents(spark):
 
 def test_odd_rows_get_their_groups(spark):
     groups = rows(simhash.near_duplicate_documents(odd_documents(spark)), "doc_id", "component_id")
-    assert groups == [(None, None), (None, 4), (1, 1), (2, 1), (3, 1), (4, 4), (5, 4), *[(6, 6)] * 3]
+    assert groups[:2] == [(None, None), (None, 4)]
+    assert groups[2:] == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (6, 6), (6, 6)]
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
