@@ -4,13 +4,18 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all tha
 it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowatch.llm import language_id, packing, pii, simhash
 from cowatch.llm.queries import PACKING_TOKENIZER, read_documents
+from cowatch.llm.rows import unused_name
 from cowatch.llm.workers import vocabulary_path
 from cowatch.plans.workspace import scratch_path, write_through
+from cowatch.session import get_session
+from cowatch.sources.folders import require_absent
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and set ``n_chars`` to the length of what is left.
+    """Replace personal data by placeholders, and update ``n_chars`` where a text has changed.
 
-    Every row stays. A null text stays null, and has no length.
+    Every row stays, and one without personal data, or with a null text, stays as it is.
     """
-    redacted = pii.redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    original = unused_name(docs, "_original")
+    redacted = pii.redact_personal_data(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +63,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents, saving each result in the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_path: str | None = None) -> DataFrame:
+    """Apply the stages to a dataset's documents, and return what the last one makes of them.
+
+    Each stage's result is saved under its name in ``work_path``, or else in the shared folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), work_path or scratch_path(spark, "corpus")
+    require_absent(spark, folder)
     for name, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--work-path", required=True, help="a new folder for each stage's result")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir, options.work_path)
+
+
+if __name__ == "__main__":
+    main()
