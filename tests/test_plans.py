@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cowatch.plans.broadcast import LIMIT_SETTING, broadcast_if_small, fits_broadcast
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_with_near_ties, with_position, with_running_total
+from cowatch.plans.salting import salted_lookup
 from cowatch.plans.tiles import combine_groups, combine_lists
 from cowatch.plans.workspace import scratch_path, shared_folder
 from tests.support import frame_of, plan_of, rows, settings
@@ -74,6 +75,21 @@ def test_neighbor_index_joins_by_user_however_popular_a_movie_is(spark, limit):
     assert tasks.count() == 600
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_looked_up_by_all_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr("cowatch.plans.salting.ROWS_PER_SALT", 20)
+    keyed = spark.range(3000).withColumn("key", F.greatest("id", F.lit(2000)))
+    table = keyed.groupBy("key").count().where("key < 2900")
+    plain_shuffles = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, plain_shuffles):
+        joined = salted_lookup(keyed, table, ["key"], F.col("count"), how)
+        assert rows(joined) == rows(keyed.join(table, "key", how))
+        assert largest_share_of_a_task(joined) < 0.25
+
+
 def test_broadcast_depends_on_the_size_of_nested_values(spark):
     def table(width):
         texts = F.array_repeat(F.struct(F.repeat(F.lit("x"), width)), 10)
