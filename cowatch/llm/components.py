@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.plans.salting import salted_lookup
 from cowatch.plans.workspace import materialize, write_through
 from cowatch.sources.folders import temporary_folder
 
@@ -27,33 +28,31 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` holds the numbers ``a`` and ``b``. In each pass, every node takes its least neighbour
     for its parent and all links move up to parents, until only stars are left. A path shrinks by
-    half in a pass. Nothing is gathered per node: a hub is reduced before the shuffle, and it meets
-    its links in plain joins, which adaptive execution can split.
+    half in a pass. Nothing is gathered per node: a hub is reduced before the shuffle, and salted
+    where it meets its links.
     """
     with temporary_folder(links.sparkSession) as folder:
         edges = _downward(links, F.col("a"), F.col("b"))
         for number in count():
             edges = write_through(edges, f"{folder}/{number}")
             nodes = materialize(_parents(edges))
-            if nodes.where("unsettled").count() == 0:
+            if nodes.where(F.col("links") > 1).count() == 0:
                 return nodes.select("node", F.col("parent").alias("root"))
-            edges = _moved_up(edges, nodes.select("node", "parent"))
+            edges = _moved_up(edges, nodes)
 
 
 def least_per_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Return each ``node`` with the least ``label`` of its component, for joining to many rows."""
-    rooted = materialize(
-        nodes.join(component_roots(links), "node", "left").select(
-            "node", "label", F.coalesce("root", "node").alias("root")
-        )
-    )
+    """Replace each ``node``'s ``label`` by the least one of its component, and materialize it."""
+    with_roots = nodes.join(component_roots(links), "node", "left")
+    rooted = materialize(with_roots.withColumn("root", F.coalesce("root", "node")))
     least = materialize(
         rooted.groupBy("root")
         .agg(F.min("label").alias("least"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    labelled = rooted.join(least, "root", "left")
-    return materialize(labelled.select("node", F.coalesce("least", "label").alias("label")))
+    labelled = salted_lookup(rooted, least, ["root"], F.col("nodes"), "left")
+    relabelled = labelled.withColumn("label", F.coalesce("least", "label"))
+    return materialize(relabelled.select(nodes.columns))
 
 
 def _downward(links: DataFrame, a: Column, b: Column) -> DataFrame:
@@ -62,21 +61,21 @@ def _downward(links: DataFrame, a: Column, b: Column) -> DataFrame:
 
 
 def _parents(edges: DataFrame) -> DataFrame:
-    """Give each node that has a lower neighbour the least one, and tell if it has other links."""
+    """Give each node that has a lower neighbour the least one, and its number of ``links``."""
     sides = F.stack(F.lit(2), "high", "low", "low", F.lit(None).cast("long"))
     return (
         edges.select(sides.alias("node", "lower"))
         .groupBy("node")
-        .agg(F.min("lower").alias("parent"), (F.count("*") > 1).alias("unsettled"))
+        .agg(F.min("lower").alias("parent"), F.count("*").alias("links"))
         .where(F.isnotnull("parent"))
     )
 
 
 def _moved_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Point a node's link to its parent at its grandparent, and all other links at parents."""
-    known = edges.join(parents.toDF("high", "above_high"), "high").join(
-        parents.toDF("low", "above_low"), "low", "left"
-    )
+    for end in ("high", "low"):
+        above = parents.toDF(end, f"above_{end}", "links")
+        edges = salted_lookup(edges, above, [end], F.col("links"), "left").drop("links")
     to_parent = F.col("low") == F.col("above_high")
     high = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
-    return _downward(known, high, F.coalesce("above_low", "low"))
+    return _downward(edges, high, F.coalesce("above_low", "low"))

@@ -27,6 +27,7 @@ from cowatch.llm.vectors import is_finite, matrices
 from cowatch.llm.workers import prepare_workers
 from cowatch.plans.ordering import with_position
 from cowatch.plans.partitioning import spread
+from cowatch.plans.salting import salted_lookup
 from cowatch.plans.workspace import materialize
 
 THRESHOLD = 0.95
@@ -102,9 +103,10 @@ def near_duplicate_vectors(
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     )
     n_links = F.zeroifnull("links") + F.col("copies") - 1
-    compared = rows.where(usable).join(outcomes, "embedding").select("vec_id", n_links, "label")
+    compared = salted_lookup(rows.where(usable), outcomes, ["embedding"], F.col("copies"))
     alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
-    result = compared.union(alone).toDF("vec_id", "n_links", "component_id")
+    both = compared.select("vec_id", n_links, "label").union(alone)
+    result = both.toDF("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
@@ -143,7 +145,7 @@ def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int) -> DataFram
         F.greatest("run_last", place + passes.window).alias("last"),
     )
     stops = (
-        placed.join(materialize(runs), run)
+        salted_lookup(placed, materialize(runs), run, F.col("run_last") - F.col("run_first") + 1)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
     )

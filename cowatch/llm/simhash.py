@@ -25,6 +25,7 @@ from cowatch.llm.texts import chunks, whole_text
 from cowatch.llm.workers import prepare_workers
 from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.partitioning import spread
+from cowatch.plans.salting import salted_lookup
 from cowatch.plans.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -151,10 +152,11 @@ def _fingerprinted(documents: DataFrame, label: Column, shingle_words: int) -> D
 
 def _with_least_label(marked: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     """Add ``least``: the least ``label`` in the row's group. Copies count as one fingerprint."""
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("label").alias("label")))
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("label"), F.count("*")))
     links = fingerprint_links(distinct.select("fingerprint"), max_distance, tree_size)
-    least = least_per_component(distinct.toDF("node", "label"), links)
-    return marked.join(least.toDF("fingerprint", "least"), "fingerprint")
+    least = least_per_component(distinct.toDF("node", "label", "copies"), links)
+    groups = least.toDF("fingerprint", "least", "copies")
+    return salted_lookup(marked, groups, ["fingerprint"], F.col("copies"))
 
 
 def _deal_into_trees(fingerprints: DataFrame, bands: int, tree_size: int) -> DataFrame:
@@ -175,7 +177,8 @@ def _deal_into_trees(fingerprints: DataFrame, bands: int, tree_size: int) -> Dat
         .withColumn("trees", F.ceil(in_shard / tree_size))
     )
     tree = F.pmod(F.xxhash64("band", "fingerprint"), "trees").alias("tree")
-    return banded.join(shared, ["band", "bits"]).select("band", "shard", tree, "fingerprint")
+    in_shards = salted_lookup(banded, shared, ["band", "bits"], F.col("count"))
+    return in_shards.select("band", "shard", tree, "fingerprint")
 
 
 def _build_tree(members: pa.Table) -> pa.Table:

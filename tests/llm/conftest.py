@@ -7,3 +7,9 @@ def corpus(medium_data):
     """The documents of the medium dataset by id, read without Spark."""
     documents = pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
     return {row["doc_id"]: row for row in documents}
+
+
+@pytest.fixture
+def small_salts(monkeypatch):
+    """Treat a few dozen rows with one key as a hot group."""
+    monkeypatch.setattr("cowatch.plans.salting.ROWS_PER_SALT", 20)

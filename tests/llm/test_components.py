@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from cowatch.llm.components import component_roots, unite
 from tests.llm.support import least_reachable
@@ -23,6 +24,7 @@ def test_a_task_finds_the_least_reachable_node():
     assert dict(enumerate(roots)) == least_reachable(range(300), tangled_links())
 
 
+@pytest.mark.usefixtures("small_salts")
 def test_the_cluster_finds_the_least_reachable_node(spark):
     expected = least_reachable(range(300), tangled_links())
     roots = component_roots(frame_of(spark, "a bigint, b bigint", tangled_links()))

@@ -15,6 +15,7 @@ def brute_force(matrix, threshold):
     return [(i, linked[i].sum(), least[i], least[i] == i) for i in range(len(matrix))]
 
 
+@pytest.mark.usefixtures("small_salts")
 def test_links_and_groups_equal_brute_force_with_groups_far_wider_than_the_window(spark):
     draw = np.random.default_rng(3)
     lone = draw.standard_normal((300, 16))

@@ -24,6 +24,13 @@ def apart(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
+def brute_force(texts):
+    """Return each document's fingerprint, and the least document that it reaches."""
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
+    near = [(a, b) for a, b in combinations(prints, 2) if apart(prints[a], prints[b]) <= 2]
+    return prints, least_reachable(prints, near)
+
+
 def crowded_fingerprints():
     """Random walks of one to three bits a step, and a crowd that differs only in the low bits."""
     draw, found = random.Random(12), set()
@@ -66,6 +73,19 @@ def test_small_trees_lose_no_link(spark, request, radius, broadcast):
     assert least_reachable(values, rows(links)) == least_reachable(values, near)
 
 
+@pytest.mark.usefixtures("small_salts")
+def test_large_groups_of_exact_and_of_near_copies_equal_brute_force(spark):
+    draw = random.Random(14)
+    words = [f"word{n}" for n in range(150)]
+    edited = [" ".join([*words[:at], "new", *words[at:]]) for at in range(100)]
+    texts = ["same text"] * 100 + edited + [" ".join(draw.sample(words, 20)) for _ in range(100)]
+    draw.shuffle(texts)
+    found = simhash.near_duplicate_documents(texts_of(spark, texts), tree_size=8)
+    prints, least = brute_force(dict(enumerate(texts)))
+    assert len(set(least.values())) < len(set(prints.values())) < len(texts)
+    assert rows(found, "doc_id", "component_id") == list(least.items())
+
+
 def odd_documents(spark):
     long = " ".join(f"word{n}" for n in range(100_000))
     values = [(1, None), (2, ""), (3, " \n"), (5, long), (4, f"{long} more"), (None, long.upper())]
@@ -98,8 +118,7 @@ def test_no_documents(spark):
 
 
 def test_query_equals_brute_force(spark, medium_data, corpus):
-    prints = {doc_id: plain_fingerprint(row["text"]) for doc_id, row in corpus.items()}
-    near = [(a, b) for a, b in combinations(prints, 2) if apart(prints[a], prints[b]) <= 2]
-    least = least_reachable(prints, near)
+    prints, least = brute_force({doc_id: row["text"] for doc_id, row in corpus.items()})
     expected = sorted((doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in corpus)
-    assert near and rows(queries.simhash_duplicates(spark, medium_data)) == expected
+    assert len(set(least.values())) < len(corpus)
+    assert rows(queries.simhash_duplicates(spark, medium_data)) == expected
