@@ -2,9 +2,11 @@
 
 Each pass gives every vector a key of random-hyperplane bits and sorts the vectors by it, so that
 similar ones tend to lie close together. A vector is compared with a window of those that follow it,
-and pairs that reach the threshold are linked. Three things make this hold up on large groups:
+and pairs that reach the threshold are linked. Four things make this hold up at scale:
 
 - Exact copies are folded into one vector beforehand.
+- The windows are first searched with short sketches of the vectors. Only the vectors that have a
+  plausible partner there are shuffled in full, to have their cosines verified.
 - Where more vectors share the first bits of their key than a window holds, the rest of that run is
   compared too, in further tiles of bounded size. The chance of missing a pair therefore doesn't
   depend on how crowded its neighbourhood is, and the number of passes follows from that chance.
@@ -14,8 +16,10 @@ and pairs that reach the threshold are linked. Three things make this hold up on
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +38,24 @@ THRESHOLD = 0.95
 WINDOW = 512
 MISS_RATE = 1e-4
 KEY_BITS = 63
+KEYS_PER_SKETCH = 4
+SKETCH_BITS = KEYS_PER_SKETCH * KEY_BITS
+# The part of the miss rate that the sketches may use up. The sorted passes get the rest.
+SKETCH_SHARE = 0.05
 WINDOWS_PER_BLOCK = 4
 ROWS_PER_PRODUCT = 128
-# Each pass shuffles all vectors. A job takes only a few, so that Spark can drop their files early.
+# A job takes only a few passes, so that Spark can drop their shuffle files early.
 PASSES_PER_JOB = 6
 
 
 @dataclass(frozen=True)
 class Passes:
-    """How many sorted orders are searched, and how far in each."""
+    """How many sorted orders are searched, how far in each, and how much sketches may differ."""
 
     count: int
     window: int
     prefix_bits: int
+    sketch_distance: int
 
     @classmethod
     def needed_for(cls, vectors: int, threshold: float, window: int, miss_rate: float) -> "Passes":
@@ -54,10 +63,16 @@ class Passes:
 
         A hyperplane separates two vectors with the probability ``angle / pi`` (Charikar, 2002).
         """
+        flip = math.acos(threshold) / math.pi
         prefix_bits = math.ceil(math.log2(max(vectors / window, 1)))
-        parted = 1 - (1 - math.acos(threshold) / math.pi) ** prefix_bits
-        count = math.ceil(math.log(miss_rate) / math.log(parted)) if parted else 1
-        return cls(count, window, prefix_bits)
+        parted = 1 - (1 - flip) ** prefix_bits
+        count = math.ceil(math.log((1 - SKETCH_SHARE) * miss_rate, parted)) if parted else 1
+        chances = [
+            math.comb(SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (SKETCH_BITS - bits)
+            for bits in range(SKETCH_BITS, 0, -1)
+        ]
+        distance = sum(at_least > SKETCH_SHARE * miss_rate for at_least in accumulate(chances))
+        return cls(count, window, prefix_bits, distance)
 
     @property
     def block(self) -> int:
@@ -95,7 +110,8 @@ def near_duplicate_vectors(
     )
     size = nodes.count()
     passes = Passes.needed_for(size, threshold, window, miss_rate)
-    found = _compare(_line_up(nodes, size, passes, seed), passes, threshold)
+    suspects = _suspects(_line_up(nodes, size, passes, seed), passes)
+    found = _verify(materialize(suspects.join(nodes, "node")), passes, threshold)
     links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     outcomes = materialize(
         nodes.drop("label")
@@ -111,14 +127,15 @@ def near_duplicate_vectors(
 
 
 def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int) -> DataFrame:
-    """Add ``stops``: for each pass the vector's ``place``, and the ``first`` and ``last`` it meets.
+    """Return each ``node`` with its ``sketch`` and its ``stops``.
 
-    Only the keys are sorted, not the vectors.
+    A stop gives the vector's ``place`` in one pass, and the ``first`` and ``last`` one it meets.
     """
 
     @F.arrow_udf("array<long>")
     def sort_keys(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(_sort_keys(vectors, passes.count, seed)), pa.list_(pa.int64()))
+        keys = _sort_keys(vectors, passes.count + KEYS_PER_SKETCH, seed)
+        return pa.array(list(keys), pa.list_(pa.int64()))
 
     keyed = materialize(
         nodes.select(
@@ -128,7 +145,8 @@ def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int) -> DataFram
             sort_keys("embedding").alias("keys"),
         )
     )
-    keys = keyed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+    each_pass = F.posexplode(F.slice("keys", 1, passes.count)).alias("pass", "key")
+    keys = keyed.select("node", "length", "tiebreak", each_pass)
     placed = with_position(keys, "place", ["pass", "length", "key", "tiebreak"], 0).select(
         "node",
         "pass",
@@ -149,7 +167,8 @@ def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int) -> DataFram
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
     )
-    return materialize(nodes.drop("label").join(stops, "node"))
+    sketch = F.slice("keys", passes.count + 1, KEYS_PER_SKETCH).alias("sketch")
+    return materialize(keyed.select("node", sketch).join(stops, "node"))
 
 
 def _sort_keys(vectors: pa.Array, passes: int, seed: int) -> np.ndarray:
@@ -165,74 +184,97 @@ def _sort_keys(vectors: pa.Array, passes: int, seed: int) -> np.ndarray:
     return keys
 
 
-def _compare(lined_up: DataFrame, passes: Passes, threshold: float) -> DataFrame:
+def _suspects(lined_up: DataFrame, passes: Passes) -> DataFrame:
+    """Keep the vectors that meet one with a similar sketch in some pass."""
+    # The cosine of two sketches as vectors of 1 and -1, with half a bit to spare for rounding.
+    least_cosine = 1 - (2 * passes.sketch_distance + 1) / SKETCH_BITS
+
+    def screen(tile: pa.Table) -> pa.Table:
+        [(_, keys)] = matrices(tile["sketch"])
+        bits = (keys[:, :, None] >> np.arange(KEY_BITS) & 1).reshape(len(keys), SKETCH_BITS)
+        suspect = np.zeros(len(keys), bool)
+        for a, b in _close_pairs(tile, 2 * bits.astype(np.float32) - 1, passes.block, least_cosine):
+            suspect[a] = suspect[b] = True
+        return tile.select(["node"]).filter(suspect)
+
+    suspects = _in_tiles(lined_up, passes, ["sketch"], screen, "node long").distinct()
+    return lined_up.drop("sketch").join(suspects, "node", "left_semi")
+
+
+def _verify(vectors: DataFrame, passes: Passes, threshold: float) -> DataFrame:
     """Return ``node``, a ``root`` that it reaches and its new ``links``, for each tile with any."""
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("place")
+    def verify(tile: pa.Table) -> pa.Table:
         return pa.concat_tables(
-            _links_in_tile(tile.take(places), _scaled(matrix), passes.block, threshold)
+            _new_links(tile.take(places), _scaled(matrix), passes.block, threshold)
             for places, matrix in matrices(tile["embedding"])
         )
 
-    def job(first_pass: int) -> DataFrame:
-        key = ["pass", "left", "right"]
-        tiles = spread(_tiles(lined_up, first_pass, passes.block), *key).groupBy(key)
-        return materialize(tiles.applyInArrow(compare_tile, "node long, root long, links long"))
+    earlier = [F.slice(f"stops.{n}", 1, "pass").alias(f"earlier_{n}s") for n in ("place", "last")]
+    columns = ["copies", "embedding", *earlier]
+    return _in_tiles(vectors, passes, columns, verify, "node long, root long, links long")
 
-    return reduce(lambda a, b: a.union(b), map(job, range(0, passes.count, PASSES_PER_JOB)))
 
+def _in_tiles(
+    lined_up: DataFrame,
+    passes: Passes,
+    columns: list[str | Column],
+    work: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each tile of each pass: a ``left`` and a later ``right`` block, by place.
 
-def _tiles(lined_up: DataFrame, first_pass: int, block_size: int) -> DataFrame:
-    """Send a vector to a tile for each block that it meets, where ``left`` is the earlier block.
-
-    The pairs within a block belong to its tile with the next block.
+    A vector is sent to a tile for each block that it meets. The pairs within a block belong to its
+    tile with the next block.
     """
+    own, first, last = (F.expr(f"`{n}` DIV {passes.block}") for n in ("place", "first", "last"))
+    met = F.array_remove(F.sequence(first, F.greatest(last, own + 1)), own)
+    key = ["pass", "left", "right"]
 
-    def block_of(place: str) -> Column:
-        return F.expr(f"`{place}` DIV {block_size}")
-
-    own = block_of("place")
-    met = F.sequence(block_of("first"), F.greatest(block_of("last"), own + 1))
-    return (
-        lined_up.select("*", F.inline(F.slice("stops", first_pass + 1, PASSES_PER_JOB)))
-        .withColumn("other", F.explode(F.array_remove(met, own)))
-        .select(
-            "pass",
-            F.least(own, "other").alias("left"),
-            F.greatest(own, "other").alias("right"),
-            "node",
-            "copies",
-            "embedding",
-            "place",
-            "last",
-            F.slice("stops.place", 1, "pass").alias("earlier_places"),
-            F.slice("stops.last", 1, "pass").alias("earlier_lasts"),
+    def job(first_pass: int) -> DataFrame:
+        tiles = (
+            lined_up.select("*", F.inline(F.slice("stops", first_pass + 1, PASSES_PER_JOB)))
+            .withColumn("other", F.explode(met))
+            .withColumns({"left": F.least(own, "other"), "right": F.greatest(own, "other")})
+            .select(*key, "node", "place", "last", *columns)
         )
-    )
+        return materialize(spread(tiles, *key).groupBy(key).applyInArrow(in_order, schema))
 
+    def in_order(tile: pa.Table) -> pa.Table:
+        return work(tile.sort_by("place"))
 
-def _links_in_tile(tile: pa.Table, matrix: np.ndarray, block: int, threshold: float) -> pa.Table:
-    """Compare each vector of the left block with those after it, up to its ``last`` place."""
-    node, copies, place, last = (tile[c].to_numpy() for c in ("node", "copies", "place", "last"))
-    [(_, places_before)] = matrices(tile["earlier_places"])
-    [(_, lasts_before)] = matrices(tile["earlier_lasts"])
+    return reduce(lambda a, b: a.union(b), map(job, range(0, passes.count, PASSES_PER_JOB)))
+
+
+def _close_pairs(
+    tile: pa.Table, matrix: np.ndarray, block: int, least_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare each row of the left block with those after it, up to its ``last`` place."""
+    place, last = tile["place"].to_numpy(), tile["last"].to_numpy()
     left, right = tile["left"][0].as_py(), tile["right"][0].as_py()
     on_left = np.searchsorted(place, (left + 1) * block)
     norms = np.linalg.norm(matrix, axis=1)
-    roots, links = np.arange(len(node)), np.zeros(len(node), np.int64)
     for start in range(0, on_left, ROWS_PER_PRODUCT):
         rows = slice(start, min(start + ROWS_PER_PRODUCT, on_left))
         end = np.searchsorted(place, last[rows].max(), side="right")
         columns = slice(start if right == left + 1 else on_left, end)
         cosines = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns])
-        a, b = np.nonzero(cosines >= threshold)
+        a, b = np.nonzero(cosines >= least_cosine)
         a, b = a + rows.start, b + columns.start
-        new = (a < b) & (place[b] <= last[a])
+        in_reach = (a < b) & (place[b] <= last[a])
+        yield a[in_reach], b[in_reach]
+
+
+def _new_links(tile: pa.Table, matrix: np.ndarray, block: int, threshold: float) -> pa.Table:
+    """Count and unite the close pairs of a tile that have met in no earlier pass."""
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    [(_, places_before)] = matrices(tile["earlier_places"])
+    [(_, lasts_before)] = matrices(tile["earlier_lasts"])
+    roots, links = np.arange(len(node)), np.zeros(len(node), np.int64)
+    for a, b in _close_pairs(tile, matrix, block, threshold):
         for places, lasts in zip(places_before.T, lasts_before.T, strict=True):
-            a, b = a[new], b[new]
-            new = (places[b] > lasts[a]) | (places[a] > lasts[b])
-        a, b = a[new], b[new]
+            unmet = (places[b] > lasts[a]) | (places[a] > lasts[b])
+            a, b = a[unmet], b[unmet]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         unite(roots, a, b)

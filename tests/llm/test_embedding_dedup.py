@@ -62,3 +62,13 @@ def test_query_equals_brute_force(spark, medium_data):
     vectors = rows(queries.read_embeddings(spark, medium_data), "vec_id", "embedding")
     matrix = np.array([vector for _, vector in vectors])
     assert rows(queries.embedding_duplicates(spark, medium_data)) == brute_force(matrix, 0.95)
+
+
+def test_pairs_barely_on_either_side_of_the_threshold_are_told_apart(spark):
+    draw, pairs = np.random.default_rng(15), 3000
+    planes = np.linalg.qr(draw.standard_normal((pairs, 64, 2)))[0]
+    cosines = np.where(np.arange(pairs) % 2, 0.950001, 0.949999)[:, None]
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    vectors = vectors_of(spark, list(enumerate(np.vstack([planes[..., 0], partners]).tolist())))
+    found = rows(near_duplicate_vectors(vectors), "vec_id", "n_links", "component_id")
+    assert found == [(i, i % 2, i % pairs if i % 2 else i) for i in range(2 * pairs)]
