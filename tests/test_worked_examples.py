@@ -87,7 +87,8 @@ SIX_USERS = {
         [([0, 0, 1, 1, 1], 4, (12 + 25 * MEAN) / 28)],
     ),
     "seen_together": ("movie_id = 20", "rank neighbor_id n", [(1, 10, 2), (2, 30, 2), (3, 40, 1)]),
-    "jaccard_similar_movies": ("movie_id = 10", "neighbor_id jaccard", [(20, 2 / 4), (30, 1 / 5)]),
+    # Movie 30 has only one rater in common with movie 10, and a pair needs two.
+    "jaccard_similar_movies": ("movie_id = 10", "neighbor_id common jaccard", [(20, 2, 2 / 4)]),
     "decayed_cooccurrence": ("movie_a = 50", "movie_b weight", [(40, 0.5 ** (1 / 365)), (50, 1)]),
     "rated_next": ("movie_id = 20", "next_id users", [(30, 2)]),
 }
