@@ -4,9 +4,10 @@
 that of the other. The matrix holds both directions and its diagonal. Stars play no part.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cowatch.functions.arrays import counted
 from cowatch.operators.histories import multi_movie_histories
 from cowatch.operators.pairs import MOVIE_PAIR, basket, mirror, sum_over_pairs
 from cowatch.operators.ratings import USER_MOVIE
@@ -33,19 +34,10 @@ def cooccurrence_of_histories(histories: DataFrame) -> DataFrame:
     A movie's entries in a history become one count before anything is shuffled or paired, and
     equal histories are counted together, so repeats of either kind cost nothing.
     """
-    movies, ends = F.col("movies"), F.col("ends")
-    places = F.sequence(F.lit(1), F.size(movies))
-    run_ends = F.filter(places, lambda i: ~F.get(movies, i).eqNullSafe(F.get(movies, i - 1)))
-
-    def run(end: Column, number: Column) -> Column:
-        copies = end - F.coalesce(F.get(ends, number - 1), F.lit(0))
-        return F.struct(F.get(movies, end - 1).alias("movie"), copies.cast("long").alias("copies"))
-
+    folded = counted("history.movie_id").cast("array<struct<movie:bigint,copies:bigint>>")
     baskets = (
         multi_movie_histories(histories)
-        .select(F.sort_array("history.movie_id").alias("movies"))
-        .withColumn("ends", run_ends)
-        .groupBy(F.transform(ends, run).alias("basket"))
+        .groupBy(folded.alias("basket"))
         .agg(F.count("*").alias("histories"))
         .withColumn("fingerprint", F.xxhash64("basket"))
     )
