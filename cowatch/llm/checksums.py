@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cowatch.llm.spans import let
+from cowatch.functions.arrays import let
 
 
 def is_card_number(value: Column) -> Column:

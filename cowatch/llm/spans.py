@@ -9,15 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cowatch.functions.arrays import let
+
 CODE_POINT_BYTES = 4
 BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def running_sums(numbers: Column) -> Column:
     """Return the running sums of an array, by steps that each look twice as far back."""
 
