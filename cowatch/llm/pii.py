@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.functions.arrays import let
 from cowatch.llm import checksums
-from cowatch.llm.spans import let, redact, running_sums, slicing
+from cowatch.llm.spans import redact, running_sums, slicing
 from cowatch.llm.texts import whole_text
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -24,7 +25,7 @@ CONTEXT_AFTER = 24
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. Its ``pattern`` must not match an empty string."""
+    """One kind of personal data. Every match of its ``pattern`` holds one of the ``marks``."""
 
     kind: str
     pattern: str
@@ -32,6 +33,7 @@ class Recognizer:
     score: float
     supporting: Sequence[str]
     opposing: Sequence[str]
+    marks: str = "0-9"
 
 
 # Words that speak for a card or a phone number, and for a number that identifies no person.
@@ -57,7 +59,9 @@ NATIONAL_PHONE = (
 
 # These score so high that no context takes them below MIN_SCORE.
 BASE_RECOGNIZERS = (
-    Recognizer("email", EMAIL, F.isnotnull, 0.9, ("email", "mail", "contact"), ("placeholder",)),
+    Recognizer(
+        "email", EMAIL, F.isnotnull, 0.9, ("email", "mail", "contact"), ("placeholder",), marks="@"
+    ),
     Recognizer(
         "ip", IP_ADDRESS, checksums.is_ip_address, 0.8, ("ip", "host", "client"), ("version",)
     ),
@@ -117,8 +121,14 @@ def redact_personal_data(
 
 def personal_data(text: Column, min_score: float, recognizers: Sequence[Recognizer]) -> Column:
     """Return the confirmed spans of a text that score at least ``min_score``."""
-    spans = let(text, lambda bound: F.concat(*(_confirmed(bound, each) for each in recognizers)))
-    return F.filter(spans, lambda span: span.score >= min_score)
+    # One cheap scan spares a text without any mark all the others.
+    any_mark = f"[{''.join(sorted({recognizer.marks for recognizer in recognizers}))}]"
+
+    def spans(bound: Column) -> Column:
+        confirmed = F.concat(*(_confirmed(bound, recognizer) for recognizer in recognizers))
+        return F.when(bound.rlike(any_mark), confirmed).otherwise(F.array().cast(SPANS_TYPE))
+
+    return F.filter(let(text, spans), lambda span: span.score >= min_score)
 
 
 def _confirmed(text: Column, recognizer: Recognizer) -> Column:
