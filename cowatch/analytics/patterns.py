@@ -59,8 +59,9 @@ def _mine(sets: DataFrame, needed: int, max_size: int | None = None) -> DataFram
     holds, each with the later movies that could still extend it, and equal such rows are merged.
     Unlike the trees of FP-growth, nothing here has to fit in a task's memory.
     """
+    # A constant empty prefix would be folded away, leaving the first join without a key.
     rows = sets.select(
-        F.array().cast("array<bigint>").alias("prefix"),
+        F.slice("movies", 1, 0).alias("prefix"),
         F.col("movies").alias("rest"),
         F.lit(1).alias("users"),
     )
