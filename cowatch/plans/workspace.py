@@ -3,11 +3,14 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +38,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with _releasing_shuffles(frame.sparkSession):
+        # The setting holds only for frames that are made under it.
+        return frame.select("*").checkpoint()
 
 
 def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
@@ -47,5 +52,23 @@ def write_through(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
-    frame.write.parquet(path, compression="zstd")
+    with _releasing_shuffles(spark):
+        frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files once it ends, unless the session has its own rule.
+
+    Nothing reads them after the result is saved. They would otherwise fill the executors' disks
+    until a garbage collection happened to free them.
+    """
+    if spark.conf.get(CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEANUP_SETTING)

@@ -1,9 +1,12 @@
 """The plan shapes, against brute force and under skew."""
 
+import time
 from itertools import accumulate, combinations, product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from cowatch.plans.broadcast import LIMIT_SETTING, broadcast_if_small, fits_broadcast
@@ -11,7 +14,13 @@ from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_with_near_ties, with_position, with_running_total
 from cowatch.plans.salting import salted_lookup
 from cowatch.plans.tiles import combine_groups, combine_lists
-from cowatch.plans.workspace import scratch_path, shared_folder
+from cowatch.plans.workspace import (
+    CLEANUP_SETTING,
+    materialize,
+    scratch_path,
+    shared_folder,
+    write_through,
+)
 from tests.support import frame_of, plan_of, rows, settings
 
 
@@ -20,6 +29,11 @@ def largest_share_of_a_task(frame):
     return max(sizes) / sum(sizes)
 
 
+def shuffle_files():
+    local_folder = Path(SparkFiles.getRootDirectory()).parents[1]
+    return set(local_folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+
 def test_tiles_cover_every_combination_once(spark):
     lists = [(1, [5, 1, 3, 3, 9], [2, 8, 4]), (2, [7], [7]), (3, [], [1]), (4, [1], None)]
     frame = frame_of(spark, "id int, left array<int>, right array<int>", lists).withColumns(
@@ -135,3 +149,22 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("save", [materialize, write_through])
+def test_a_saved_result_leaves_no_shuffle_files_and_its_source_stays_usable(spark, save):
+    counts = spark.range(900).groupBy(F.col("id") % 3).count()
+    before = shuffle_files()
+    saved = save(counts)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before
+    assert rows(saved) == rows(counts) == rows(counts) == [(0, 300), (1, 300), (2, 300)]
+    assert spark.conf.get(CLEANUP_SETTING, None) is None
+
+
+def test_a_session_may_keep_its_shuffle_files(spark):
+    with settings(spark, {CLEANUP_SETTING: "false"}):
+        materialize(spark.range(9).distinct())
+        assert spark.conf.get(CLEANUP_SETTING, None) == "false"
