@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cowatch.plans.workspace import materialize
+from cowatch.plans.workspace import materialize, write_through
 
 # Floating-point sums this close together differ only by the order of their terms.
 TIE_TOLERANCE = 1e-12
@@ -64,14 +64,20 @@ def with_running_total(frame: DataFrame, name: str, amount: Column, order: Order
     )
 
 
-def with_position(frame: DataFrame, name: str, order: Order, first: int = 1) -> DataFrame:
-    """Number all rows from ``first`` in ``order``, with a single shuffle."""
+def with_position(
+    frame: DataFrame, name: str, order: Order, first: int = 1, path: str | None = None
+) -> DataFrame:
+    """Number all rows from ``first`` in ``order``, with a single shuffle.
+
+    The sorted rows are checkpointed, or saved at ``path`` for a caller that will discard them.
+    """
     in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
-    ranges = materialize(
+    in_order = (
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: in_range})
     )
+    ranges = write_through(in_order, path) if path else materialize(in_order)
     return (
         _with_offsets(ranges, F.lit(1))
         .withColumn(name, F.col("_offset") + F.col(name) + first)
