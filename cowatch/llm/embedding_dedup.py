@@ -32,7 +32,8 @@ from cowatch.llm.workers import prepare_workers
 from cowatch.plans.ordering import with_position
 from cowatch.plans.partitioning import spread
 from cowatch.plans.salting import salted_lookup
-from cowatch.plans.workspace import materialize
+from cowatch.plans.workspace import materialize, write_through
+from cowatch.sources.folders import temporary_folder
 
 THRESHOLD = 0.95
 WINDOW = 512
@@ -44,7 +45,7 @@ SKETCH_BITS = KEYS_PER_SKETCH * KEY_BITS
 SKETCH_SHARE = 0.05
 WINDOWS_PER_BLOCK = 4
 ROWS_PER_PRODUCT = 128
-# A job takes only a few passes, so that Spark can drop their shuffle files early.
+# A job takes only a few passes, whose shuffle files are dropped before the next one starts.
 PASSES_PER_JOB = 6
 
 
@@ -102,52 +103,64 @@ def near_duplicate_vectors(
     prepare_workers(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding")
     usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
-    nodes = materialize(
-        rows.where(usable)
-        .groupBy("embedding")
+    with temporary_folder(vectors.sparkSession) as folder:
+        nodes = write_through(_fold_copies(rows.where(usable)), f"{folder}/nodes")
+        size = nodes.count()
+        passes = Passes.needed_for(size, threshold, window, miss_rate)
+        lined_up = _line_up(nodes, size, passes, seed, f"{folder}/lined_up")
+        suspects = _suspects(lined_up, passes).join(nodes, "node")
+        found = _verify(write_through(suspects, f"{folder}/suspects"), passes, threshold)
+        linked = _linked(nodes, found)
+    compared = salted_lookup(rows.where(usable), linked, ["embedding"], F.col("copies"), "left")
+    component_id = F.coalesce("label", "vec_id")
+    return compared.unionByName(rows.where(~usable), allowMissingColumns=True).select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component_id.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component_id).alias("kept"),
+    )
+
+
+def _fold_copies(rows: DataFrame) -> DataFrame:
+    """Return a ``node`` for each distinct vector, with its ``copies`` and least id as ``label``."""
+    return (
+        rows.groupBy("embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("label"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    size = nodes.count()
-    passes = Passes.needed_for(size, threshold, window, miss_rate)
-    suspects = _suspects(_line_up(nodes, size, passes, seed), passes)
-    found = _verify(materialize(suspects.join(nodes, "node")), passes, threshold)
-    links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    outcomes = materialize(
-        nodes.drop("label")
-        .join(least_per_component(nodes.select("node", "label"), links), "node")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    )
-    n_links = F.zeroifnull("links") + F.col("copies") - 1
-    compared = salted_lookup(rows.where(usable), outcomes, ["embedding"], F.col("copies"))
-    alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
-    both = compared.select("vec_id", n_links, "label").union(alone)
-    result = both.toDF("vec_id", "n_links", "component_id")
-    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int) -> DataFrame:
-    """Return each ``node`` with its ``sketch`` and its ``stops``.
+def _linked(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Keep the nodes with a copy or a link, with ``n_links`` and their component's ``label``."""
+    counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    linked = counted.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
+    links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return least_per_component(linked.where(F.col("n_links") > 0).drop("links"), links)
+
 
-    A stop gives the vector's ``place`` in one pass, and the ``first`` and ``last`` one it meets.
-    """
+def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int, path: str) -> DataFrame:
+    """Sort all passes, and save each ``node`` with its ``sketch`` and its ``stops`` at ``path``."""
 
     @F.arrow_udf("array<long>")
     def sort_keys(vectors: pa.Array) -> pa.Array:
         keys = _sort_keys(vectors, passes.count + KEYS_PER_SKETCH, seed)
         return pa.array(list(keys), pa.list_(pa.int64()))
 
-    keyed = materialize(
-        nodes.select(
-            "node",
-            F.size("embedding").alias("length"),
-            F.xxhash64("embedding").alias("tiebreak"),
-            sort_keys("embedding").alias("keys"),
-        )
-    )
+    length, keys = F.size("embedding").alias("length"), sort_keys("embedding").alias("keys")
     each_pass = F.posexplode(F.slice("keys", 1, passes.count)).alias("pass", "key")
-    keys = keyed.select("node", "length", "tiebreak", each_pass)
-    placed = with_position(keys, "place", ["pass", "length", "key", "tiebreak"], 0).select(
+    sketch = F.slice("keys", passes.count + 1, KEYS_PER_SKETCH).alias("sketch")
+    order = ["pass", "length", "key", "node"]
+    with temporary_folder(nodes.sparkSession) as folder:
+        keyed = write_through(nodes.select("node", length, keys), f"{folder}/keys")
+        unsorted = keyed.select("node", "length", each_pass)
+        in_order = with_position(unsorted, "place", order, 0, f"{folder}/sorted")
+        stops = _stops(in_order, size, passes)
+        return write_through(keyed.select("node", sketch).join(stops, "node"), path)
+
+
+def _stops(in_order: DataFrame, size: int, passes: Passes) -> DataFrame:
+    """List a node's ``place`` in each pass, and the ``first`` and ``last`` one that it meets."""
+    placed = in_order.select(
         "node",
         "pass",
         "length",
@@ -162,13 +175,11 @@ def _line_up(nodes: DataFrame, size: int, passes: Passes, seed: int) -> DataFram
         F.least("run_first", F.greatest(place - passes.window, F.lit(0))).alias("first"),
         F.greatest("run_last", place + passes.window).alias("last"),
     )
-    stops = (
+    return (
         salted_lookup(placed, materialize(runs), run, F.col("run_last") - F.col("run_first") + 1)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
     )
-    sketch = F.slice("keys", passes.count + 1, KEYS_PER_SKETCH).alias("sketch")
-    return materialize(keyed.select("node", sketch).join(stops, "node"))
 
 
 def _sort_keys(vectors: pa.Array, passes: int, seed: int) -> np.ndarray:

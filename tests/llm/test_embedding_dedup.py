@@ -3,6 +3,8 @@ import pytest
 
 from cowatch.llm import queries
 from cowatch.llm.embedding_dedup import Passes, near_duplicate_vectors
+from cowatch.plans.workspace import shared_folder
+from cowatch.sources.folders import list_names
 from tests.llm.support import least_reachable, vectors_of, with_clashes
 from tests.support import rows
 
@@ -46,6 +48,13 @@ def test_odd_vectors_have_defined_results(spark):
     assert found == sorted(((vec_id, *result) for vec_id, _, result in cases), key=str)
 
 
+def test_the_result_outlasts_the_working_tables_and_a_signed_zero_makes_no_difference(spark):
+    values = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [0.1, 1.0]), (4, [1.0, 0.0])]
+    result = near_duplicate_vectors(vectors_of(spark, values))
+    assert not any(name.startswith("temporary") for name in list_names(spark, shared_folder(spark)))
+    assert rows(result) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+
+
 def test_no_vectors(spark):
     result = near_duplicate_vectors(vectors_of(spark, []))
     assert (result.columns, result.count()) == (["vec_id", "n_links", "component_id", "kept"], 0)
