@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.llm.rows import annotate
-from cowatch.plans.broadcast import broadcast_if_small
+from cowatch.plans.broadcast import fits_broadcast
 from cowatch.plans.ordering import with_position
+from cowatch.plans.salting import salted_lookup
+from cowatch.plans.workspace import materialize
 
 
 def with_shards(documents: DataFrame, shards: int, seed: int = 0, by: str = "source") -> DataFrame:
@@ -50,11 +52,18 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _interleaved(drawn: DataFrame) -> DataFrame:
     """Return each ``row`` with its ``place``, from 0, in the order of fractional ranks."""
     ranked = with_position(drawn, "rank", ["stratum", "draw", "row"])
-    strata = ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("rows"))
     # Each source starts at a phase of its own. Otherwise all small sources would meet in one shard.
     phase = F.shiftrightunsigned("stratum", 11) / 2.0**53
     fraction = (F.col("rank") - F.col("first") + phase) / F.col("rows")
-    spaced = ranked.join(broadcast_if_small(strata), "stratum")
-    return with_position(
-        spaced.select("row", "rank", fraction.alias("fraction")), "place", ["fraction", "rank"], 0
+    spaced = _with_extent_of_stratum(ranked).select("row", "rank", fraction.alias("fraction"))
+    return with_position(spaced, "place", ["fraction", "rank"], 0)
+
+
+def _with_extent_of_stratum(ranked: DataFrame) -> DataFrame:
+    """Add the ``first`` rank and the number of ``rows`` of each row's stratum."""
+    strata = materialize(
+        ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("rows"))
     )
+    if fits_broadcast(strata):
+        return ranked.join(F.broadcast(strata), "stratum")
+    return salted_lookup(ranked, strata, ["stratum"], F.col("rows"))

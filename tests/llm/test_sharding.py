@@ -47,6 +47,14 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
     assert first == again != other
 
 
+def test_places_are_the_same_when_sources_are_too_many_to_broadcast(spark, request):
+    documents = mixed(spark, {"web": 200, **{f"site {n}": 2 for n in range(50)}})
+    expected = rows(with_shards(documents, 3))
+    request.getfixturevalue("no_broadcasts")
+    request.getfixturevalue("small_salts")
+    assert rows(with_shards(documents, 3)) == expected
+
+
 def test_odd_rows_all_get_a_place(spark):
     values = [(None, None), (None, None), (1, ""), (1, "same id"), (2, "long " * 300_000)]
     documents = with_clashes(documents_of(spark, values), "_row", "rank", "place", "a.b")
