@@ -147,8 +147,10 @@ def build_report(
     Equal scores are ordered by title. Returns the lists that the report shows.
     """
     lines = condensed(check_titled_lines(read_lines(spark, titled_scores_path)), *TITLED_FIELDS)
-    # One pass keeps the rows that can decide a list. Bad lines tie for first place, so all stay.
-    place = F.rank().over(Window.partitionBy("user_id", "line").orderBy(F.desc("score"), "title"))
+    # One pass keeps the rows that can decide a list. The bad lines of each input partition form a
+    # group that no user has, in which they tie for first place, so all stay.
+    lines = lines.withColumn("group", F.coalesce("user_id", -1 - F.spark_partition_id()))
+    place = F.rank().over(Window.partitionBy("group").orderBy(F.desc("score"), "title"))
     deciding = F.col("place") <= max(n, (keep_all_up_to or 0) + 1)
     leading = materialize(lines.withColumn("place", place).where(deciding))
     titled = split_by_status(leading, *TITLED_FIELDS)

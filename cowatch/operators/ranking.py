@@ -25,12 +25,15 @@ def screen(scores: DataFrame, seen: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each score, from a table of users and the movies that they have seen.
 
     It is ``seen`` for such a pair, ``unknown_user`` if the user has seen nothing, else ``kept``.
-    One join by user answers both questions.
+    One join by user answers both questions. Rows without a user, such as bad lines, pass through
+    it under the number of their partition, so they don't all meet in one task.
     """
-    sets = materialize(movie_sets(seen)).withColumnRenamed("movies", "_seen")
+    sets = materialize(movie_sets(seen)).toDF("_key", "_seen")
+    is_unknown = F.isnull("user_id") | F.isnull("_seen")
     is_seen = F.array_contains("_seen", F.col("movie_id"))
-    verdict = F.when(F.isnull("_seen"), UNKNOWN_USER).when(is_seen, SEEN).otherwise(KEPT)
-    with_sets = scores.join(sets.hint("shuffle_hash"), "user_id", "left")
+    verdict = F.when(is_unknown, UNKNOWN_USER).when(is_seen, SEEN).otherwise(KEPT)
+    keyed = scores.withColumn("_key", F.coalesce("user_id", F.spark_partition_id()))
+    with_sets = keyed.join(sets.hint("shuffle_hash"), "_key", "left")
     return with_sets.select(*scores.columns, verdict.alias("verdict"))
 
 

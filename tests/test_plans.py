@@ -9,6 +9,7 @@ import pytest
 from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
+from cowatch.operators.ranking import UNKNOWN_USER, screen
 from cowatch.plans.broadcast import LIMIT_SETTING, broadcast_if_small, fits_broadcast
 from cowatch.plans.neighbor_index import NeighborIndex
 from cowatch.plans.ordering import top_with_near_ties, with_position, with_running_total
@@ -164,6 +165,16 @@ def test_a_saved_result_leaves_no_shuffle_files_and_its_source_stays_usable(spar
     assert spark.conf.get(CLEANUP_SETTING, None) is None
 
 
+def test_rows_without_a_user_are_screened_by_many_tasks_and_match_nobody(spark):
+    nobody = F.when(F.col("id") < 0, F.col("id")).alias("user_id")
+    scores = spark.range(3200, numPartitions=32).select(nobody, F.lit(1).alias("movie_id"))
+    seen = frame_of(spark, "user_id bigint, movie_id bigint", [(user, 1) for user in range(32)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        screened = screen(scores, seen)
+        assert largest_share_of_a_task(screened) < 0.5
+        assert rows(screened.groupBy("verdict").count()) == [(UNKNOWN_USER, 3200)]
+
+
 def test_a_session_may_keep_its_shuffle_files(spark):
     with settings(spark, {CLEANUP_SETTING: "false"}):
         materialize(spark.range(9).distinct())
