@@ -14,14 +14,16 @@ def salted_lookup(
     """Join ``rows`` with a materialized ``table`` that has one row per key.
 
     ``matches`` tells from the table's columns how many rows a key has at most. The rows of a key
-    with many are dealt out by their other columns, and its table row is repeated for each share.
+    with many are dealt out, and its table row is repeated for each share. A row's share follows
+    from its values and its partition, so even equal rows part ways, and a retry deals them alike.
     """
     hot = table.where(matches > ROWS_PER_SALT)
     if hot.count() == 0:
         return rows.join(table, key, how)
     shares = broadcast_if_small(hot.select(*key, F.ceil(matches / ROWS_PER_SALT).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    own_salt = (F.pmod(F.xxhash64(*hashable), salts) + F.spark_partition_id()) % salts
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left, right = (
         side.join(shares, key, "left").select(*side.columns, salt.alias("_salt"))

@@ -105,6 +105,21 @@ def test_a_hot_key_is_looked_up_by_all_tasks(spark, monkeypatch, how):
         assert largest_share_of_a_task(joined) < 0.25
 
 
+def test_a_lookup_spreads_a_hot_key_whose_rows_are_all_equal(spark, monkeypatch):
+    monkeypatch.setattr("cowatch.plans.salting.ROWS_PER_SALT", 50)
+    tags = F.create_map(F.lit("kind"), F.lit("copy")).alias("tags")
+    copies = spark.range(1600, numPartitions=32).select(F.lit(7).alias("key"), tags)
+    table = materialize(copies.groupBy("key").count())
+    plain_shuffles = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, plain_shuffles):
+        joined = salted_lookup(copies, table, ["key"], F.col("count"))
+        assert rows(joined, "key", "tags.kind", "count") == [(7, "copy", 1600)] * 1600
+        assert largest_share_of_a_task(joined) < 0.3
+
+
 def test_broadcast_depends_on_the_size_of_nested_values(spark):
     def table(width):
         texts = F.array_repeat(F.struct(F.repeat(F.lit("x"), width)), 10)
