@@ -20,7 +20,6 @@ from xxhash import xxh64_intdigest
 
 from cowatch.llm.bk_tree import BKTree
 from cowatch.llm.components import least_per_component, unite
-from cowatch.llm.rows import unused_name
 from cowatch.llm.texts import chunks, whole_text
 from cowatch.llm.workers import prepare_workers
 from cowatch.plans.broadcast import join_strategy
@@ -62,28 +61,27 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of near duplicates, with all its columns.
 
     It is the row with the least id, where null comes last. Rows with the same id are told apart
-    by their content, and of a repeated row one copy stays.
+    by their content. Of a repeated row one copy stays, and a flood of them is shared by many tasks.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("content")
     )
     marked = _fingerprinted(documents, identity, shingle_words)
-    key, copies = unused_name(documents, "_key"), unused_name(documents, "_copies")
-    keepers = materialize(
+    is_least = F.col("label") == F.col("least")
+    # Repeated rows are listed even if they go, so that the lookup knows how far to spread them.
+    verdicts = materialize(
         _with_least_label(marked, max_distance, TREE_SIZE)
-        .where(F.col("label") == F.col("least"))
-        .groupBy(F.col("label").alias(key))
-        .agg(F.count("*").alias(copies))
+        .groupBy("label")
+        .agg(F.count("*").alias("copies"), F.bool_or(is_least).alias("kept"))
+        .where("kept OR copies > 1")
     )
-    keyed = documents.withColumn(key, identity)
-    single = keyed.join(keepers.where(F.col(copies) == 1).hint("merge"), key, "left_semi").drop(key)
-    repeated = keepers.where(F.col(copies) > 1)
-    if repeated.count() == 0:
-        return single
-    rows = keyed.join(repeated.hint("merge"), key, "left_semi")
-    rows = rows.select(F.col(key).alias("key"), F.struct("*").dropFields(key).alias("row"))
-    chosen = rows.groupBy("key").agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row"))
-    return single.union(chosen.select("row.*"))
+    rows = documents.select(identity.alias("label"), F.struct("*").alias("row"))
+    kept = salted_lookup(rows, verdicts.hint("merge"), ["label"], F.col("copies")).where("kept")
+    if verdicts.where("kept AND copies > 1").count() == 0:
+        return kept.select("row.*")
+    one_copy = F.min_by("row", F.md5(F.to_json("row"))).alias("row")
+    repeated = kept.where("copies > 1").groupBy("label").agg(one_copy)
+    return kept.where("copies = 1").select("label", "row").union(repeated).select("row.*")
 
 
 def fingerprint_of(text: bytes, shingle_words: int, chunk_bytes: int = CHUNK_BYTES) -> int:

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cowatch.llm import queries, simhash
@@ -113,6 +114,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert set(rows(kept)) <= set(rows(documents))
 
 
+@pytest.mark.usefixtures("small_salts")
+def test_rows_that_flood_the_table_are_salted_whether_they_stay_or_go(spark):
+    values = [(1, "the original"), (2, "another text"), (3, "a third one")]
+    values += [(None, None), (2, "another text"), (9, "THE ORIGINAL")] * 100
+    documents = with_clashes(documents_of(spark, values), "label", "copies", "kept", "_salt", "a.b")
+    documents = documents.withColumn("tags", F.create_map(F.lit("kind"), F.lit("web")))
+    kept = simhash.drop_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    assert re.search(r"hashpartitioning\(label#\d+, _salt", plan_of(kept))
+    assert rows(kept, "doc_id", "text") == [(None, None), *values[:3]]
+
+
 def test_no_documents(spark):
     assert simhash.drop_near_duplicates(texts_of(spark, [])).collect() == []
 
