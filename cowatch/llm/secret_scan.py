@@ -3,12 +3,17 @@
 Names, words and placeholders repeat what stands around them or what programmers write everywhere,
 so they add few bytes to a compressed text. A generated secret repeats nothing. Its *novelty* is the
 number of bytes that it adds per character when zstandard, primed with a dictionary of identifiers,
-compresses it after its surroundings. Novel strings that follow a sensitive word are reported, and
-so are the matches of a few fixed rules, whatever their novelty.
+compresses it after its surroundings. A string that follows a sensitive word is reported if it is
+nearly as novel as a random one of its length and alphabet would be in its place. So are the matches
+of a few fixed rules, whatever their novelty.
 """
 
+import random
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from statistics import fmean
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,7 +63,23 @@ IDENTIFIER = r"(?<!\w)[A-Za-z][a-z]{1,15}+(?:[_A-Z][a-z]{2,15}+){1,5}+(?!\w)"
 DICTIONARY_SIZE = 2000
 CONTEXT_CHARS = 256
 COMPRESSION_LEVEL = 15
+# A share of the novelty of random strings, which falls with length as coding overhead is spread.
 MIN_NOVELTY = 0.75
+# Words that no dictionary holds save little, so a name or a path has to come nearer to random.
+MIN_NOVELTY_OF_WORDS = 0.9
+WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]{2,15}(?![a-z])|[A-Z]{2,15}(?![A-Za-z]))[0-9]{0,3}|[\W_])+")
+RANDOM_DRAWS = 5
+# What secrets are drawn from, apart from case and punctuation; the smallest first.
+ALPHABETS = (
+    string.digits,
+    string.digits + "abcdef",
+    string.ascii_lowercase,
+    string.digits + string.ascii_lowercase,
+)
+# So much of a candidate decides its alphabet, which a prefix such as "sk_live_" must not widen.
+ALPHABET_SHARE = 0.9
+# The last part of a signed token such as a JWT, which is random however repetitive the claims are.
+SIGNATURE = re.compile(r"\.((?=[A-Za-z_-]*[0-9-])[A-Za-z0-9_-]{43,})=*$")
 SECRETS_TYPE = "array<struct<kind string, start int, end int, value_start int, novelty double>>"
 
 
@@ -103,15 +124,25 @@ class SecretScanner:
         Other copies of the span are left out, since a secret that is given twice is still one.
         Case is ignored, so that a name is known in whatever convention it is written.
         """
-        candidate = text[start:end]
-        reach = CONTEXT_CHARS + len(candidate)
-        before = text[max(start - reach, 0) : start].replace(candidate, "")[-CONTEXT_CHARS:]
-        after = text[end : end + reach].replace(candidate, "")[:CONTEXT_CHARS]
-        context = f"{after}\n{before}".encode().lower()
+        return self._novelty_after(_surroundings(text, start, end), text[start:end])
+
+    def _novelty_after(self, context: bytes, candidate: str) -> float:
         compress = self._compressor.compress
         added = len(compress(context + candidate.encode().lower())) - len(compress(context))
         return max(added, 0) / len(candidate)
 
+    def _looks_random(self, text: str, start: int, end: int) -> bool:
+        """Hold a span, or else its signature, against random strings in the same surroundings."""
+        candidate, context = text[start:end], _surroundings(text, start, end)
+        usual = fmean(self._novelty_after(context, other) for other in _random_like(candidate))
+        if WORDS.fullmatch(candidate):
+            usual *= MIN_NOVELTY_OF_WORDS / MIN_NOVELTY
+        # Whatever a character costs beyond one byte is overhead.
+        if self._novelty_after(context, candidate) >= self._min_novelty * min(usual, 1):
+            return True
+        signature = SIGNATURE.search(text, start, end)
+        return bool(signature) and self._looks_random(text, *signature.span(1))
+
     def _novel(self, text: str, known: list[Secret]) -> Iterator[Secret]:
         reported = bytearray(len(text))
         for secret in known:
@@ -120,9 +151,8 @@ class SecretScanner:
             start, end = match.span()
             lead = text[max(start - SENSITIVE_REACH, 0) : start].rpartition("\n")[2]
             if SENSITIVE.search(lead) and 0 in reported[start:end]:
-                novelty = self.novelty(text, start, end)
-                if novelty >= self._min_novelty:
-                    yield Secret(NOVEL, start, end, start, novelty)
+                if self._looks_random(text, start, end):
+                    yield Secret(NOVEL, start, end, start, self.novelty(text, start, end))
 
 
 def common_identifiers(documents: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]:
@@ -139,7 +169,7 @@ def with_secrets(
 
     ``identifiers`` primes the compressor; see :func:`common_identifiers`. A rule's span is its
     whole match, so that of an assignment includes the name. Spans of one kind never overlap. A
-    null or empty text has none.
+    null or empty text has none. ``min_novelty`` is a share of the novelty of random strings.
     """
     prepare_workers(documents.sparkSession)
 
@@ -157,3 +187,25 @@ def redact_secrets(scanned: DataFrame) -> DataFrame:
     """Replace each of the ``secrets`` in ``text`` by its kind, keeping an assignment's name."""
     values = F.transform("secrets", lambda secret: secret.withField("start", secret.value_start))
     return scanned.withColumn("text", F.when(F.isnotnull("text"), redact(whole_text(), values)))
+
+
+def _surroundings(text: str, start: int, end: int) -> bytes:
+    candidate = text[start:end]
+    reach = CONTEXT_CHARS + len(candidate)
+    before = text[max(start - reach, 0) : start].replace(candidate, "")[-CONTEXT_CHARS:]
+    after = text[end : end + reach].replace(candidate, "")[:CONTEXT_CHARS]
+    return f"{after}\n{before}".encode().lower()
+
+
+def _random_like(candidate: str) -> Iterator[str]:
+    """Draw strings of a candidate's length and case-folded alphabet, the same in every run."""
+    marks = set(candidate).intersection(string.punctuation)
+    counts = Counter(filter(str.isalnum, candidate.lower()))
+    enough = ALPHABET_SHARE * counts.total()
+    alphabet = next(known for known in ALPHABETS if sum(counts[c] for c in known) >= enough)
+    if candidate not in (candidate.lower(), candidate.upper()):
+        # Two cases fold into one letter, which is then twice as likely as a digit.
+        alphabet += alphabet.lstrip(string.digits)
+    draw = random.Random(0)
+    for _ in range(RANDOM_DRAWS):
+        yield "".join(draw.choices([*alphabet, *sorted(marks)], k=len(candidate)))
