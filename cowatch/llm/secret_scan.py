@@ -45,6 +45,14 @@ SENSITIVE_WORDS = (
 SENSITIVE = re.compile(rf"(?i:{'|'.join(SENSITIVE_WORDS)})s?(?![a-z])", re.ASCII)
 SENSITIVE_REACH = 40
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_][A-Za-z0-9+/_.~!@#$%^&*-]{14,}[A-Za-z0-9+/_]={0,2}")
+# A line ends at a break, or at an escaped one as in a JSON string.
+LINE = re.compile(r"(.*?)(?:\r?\n|(?:\\r)?\\n|\Z)")
+# What stands around a value on a line of its own: indent, quotes, bullets, a comment and the like.
+OPENING = re.compile(r"""(?:[^\w+/]|\+(?=\s*["']))*(?:[bru]["'](?=[\w+/]))?""")
+CLOSING = re.compile(r"[^\w:=({\[]*?(?:\Z|\s#|\s//)")
+# The last line of a wrapped value can be too short for a candidate.
+REMAINDER = re.compile(rf"[A-Za-z0-9+/_][A-Za-z0-9+/_-]{{0,14}}={{0,2}}(?={CLOSING.pattern})")
+ARMOR_HEADER = re.compile(r"\W*(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash): ")
 
 # Parts of names and placeholders that are common in any code, to start the dictionary with.
 COMMON_WORDS = (
@@ -147,11 +155,10 @@ class SecretScanner:
         reported = bytearray(len(text))
         for secret in known:
             reported[secret.start : secret.end] = b"\1" * (secret.end - secret.start)
-        for match in CANDIDATE.finditer(text):
-            start, end = match.span()
-            lead = text[max(start - SENSITIVE_REACH, 0) : start].rpartition("\n")[2]
-            if SENSITIVE.search(lead) and 0 in reported[start:end]:
-                if self._looks_random(text, start, end):
+        for value in _sensitive_values(text):
+            new = [(start, end) for start, end in value if 0 in reported[start:end]]
+            if new and any(self._looks_random(text, *span) for span in value):
+                for start, end in new:
                     yield Secret(NOVEL, start, end, start, self.novelty(text, start, end))
 
 
@@ -169,7 +176,8 @@ def with_secrets(
 
     ``identifiers`` primes the compressor; see :func:`common_identifiers`. A rule's span is its
     whole match, so that of an assignment includes the name. Spans of one kind never overlap. A
-    null or empty text has none. ``min_novelty`` is a share of the novelty of random strings.
+    null or empty text has none, and a value that is wrapped over lines has one on each.
+    ``min_novelty`` is a share of the novelty of random strings.
     """
     prepare_workers(documents.sparkSession)
 
@@ -189,6 +197,59 @@ def redact_secrets(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("text", F.when(F.isnotnull("text"), redact(whole_text(), values)))
 
 
+def _sensitive_values(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Yield each value that a sensitive word reaches, as one span for each of its lines.
+
+    A word reaches a little way along its line, to a candidate that opens the next line, and on
+    through all lines that hold a candidate alone. Blank lines and PEM headers don't stop it. Lines
+    of one width and a shorter last one are one wrapped value, as parts of a key may well compress.
+    """
+    wrapped: list[tuple[int, int]] = []
+    named = near = False
+    for line in LINE.finditer(text):
+        start, end = line.span(1)
+        first = OPENING.match(text, start, end).end()
+        if first == end:
+            continue
+        opening = CANDIDATE.match(text, first, end) if named else None
+        alone = opening if opening and CLOSING.match(text, opening.end(), end) else None
+        part = alone or (REMAINDER.match(text, first, end) if wrapped else None)
+        if wrapped and not (part and _continues(wrapped, part[0])):
+            yield wrapped
+            wrapped, part = [], alone
+        if part:
+            wrapped.append(part.span())
+        for match in CANDIDATE.finditer(text, part.end() if part else start, end):
+            carried = near and match.start() == first and not WORDS.fullmatch(match[0])
+            if carried or _follows_word(text, match.start()):
+                if not wrapped and CLOSING.match(text, match.end(), end):
+                    wrapped = [match.span()]
+                else:
+                    yield [match.span()]
+        goes_on = alone or (named and ARMOR_HEADER.match(text, start, end))
+        named = bool(goes_on or SENSITIVE.search(text, start, end))
+        near = named and _follows_word(text, end)
+    if wrapped:
+        yield wrapped
+
+
+def _follows_word(text: str, at: int) -> bool:
+    return bool(SENSITIVE.search(text[max(at - SENSITIVE_REACH, 0) : at].rpartition("\n")[2]))
+
+
+def _continues(wrapped: list[tuple[int, int]], part: str) -> bool:
+    """Tell whether ``part`` is the next line of a wrapped value, and no name that follows it."""
+    before, last = (end - start for start, end in (wrapped[-2:][0], wrapped[-1]))
+    # A first line that is shared with the value's name is shorter than the others.
+    if last < before or (len(part) > last and len(wrapped) > 1):
+        return False
+    if len(part) == last or not WORDS.fullmatch(part):
+        return True
+    # The end of base64 can look like a word, but completes a group of four characters.
+    total = sum(end - start for start, end in wrapped) + len(part)
+    return total % 4 == 0 and (len(wrapped) > 1 or part.endswith("="))
+
+
 def _surroundings(text: str, start: int, end: int) -> bytes:
     candidate = text[start:end]
     reach = CONTEXT_CHARS + len(candidate)
