@@ -4,6 +4,7 @@ A profile lists the most frequent letter n-grams of a text or a language. A docu
 language in whose profile its own n-grams are least out of place.
 """
 
+import json
 import sys
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
@@ -23,8 +24,12 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 500
-# Below this, a text shares hardly any common n-gram with any of the languages.
+# A text needs this share of the score that is usual for its language and length. Sharing just the
+# alphabet gives about a third of it, and a mixture of two known languages about two thirds.
+MIN_SHARE_OF_USUAL = 0.5
+# For a language without labelled texts. Below this, a text shares hardly any common n-gram with it.
 MIN_SCORE = 0.2
+LENGTH_CLASSES = 32
 CHUNK_CHARS = 256 * 1024
 # An n-gram of up to three code points is packed into one integer, with this many bits for each.
 CODE_BITS = 21
@@ -99,17 +104,54 @@ def with_language(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return documents.withColumns({"lang_pred": language.lang, "score": language.score})
 
 
+def learn_min_scores(documents: DataFrame, profiles: LanguageProfiles) -> dict[str, list[float]]:
+    """Return the score that a text needs in each ``lang``, for each doubling of its length.
+
+    It follows the median of all labelled texts, which some junk among them does not pull down. A
+    length that none of them has is treated like the nearest one; of two, like the shorter.
+    """
+    if "lang" not in documents.columns:
+        return {}
+    lang = F.col("lang").cast("string")
+    # Rounding bounds the counts that an exact median keeps, however many texts there are.
+    score = F.round(_language(documents.sparkSession, profiles).score, 3)
+    medians = (
+        documents.where(lang.isin(list(profiles.ngrams)))
+        .select(lang.alias("lang"), _length_class().alias("length"), score.alias("score"))
+        .groupBy("lang", "length")
+        .agg(F.median(F.when(F.col("score") > 0, F.col("score"))))
+    )
+    usual: dict[str, dict[int, float]] = {}
+    for name, length, median in medians.collect():
+        if median is not None:
+            usual.setdefault(name, {})[length] = median
+
+    def needed(scores: dict[int, float], length: int) -> float:
+        return MIN_SHARE_OF_USUAL * scores[min(sorted(scores), key=lambda n: abs(n - length))]
+
+    return {name: [needed(usual[name], n) for n in range(LENGTH_CLASSES)] for name in usual}
+
+
 def keep_identified(
-    documents: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE
+    documents: DataFrame,
+    profiles: LanguageProfiles,
+    min_score: float | dict[str, list[float]] | None = None,
 ) -> DataFrame:
     """Keep the rows whose text is in one of the profiled languages, with all their columns.
 
+    ``min_score`` is a number or what :func:`learn_min_scores` returns, by default for the labelled
+    ones among ``documents``. Pass it if they have no labels, or little but other scripts will go.
     Without any profile there is nothing to hold a text against, and all texts with a letter stay.
     """
     if not profiles.ngrams:
         return documents.where(whole_text().rlike(r"\p{L}"))
     language = _language(documents.sparkSession, profiles)
-    return documents.where((language.lang != UNDETERMINED) & (language.score >= min_score))
+    needed = learn_min_scores(documents, profiles) if min_score is None else min_score
+    if isinstance(needed, dict):
+        table = F.from_json(F.lit(json.dumps(needed)), "map<string, array<double>>")
+        learned = F.get(F.try_element_at(table, language.lang), _length_class())
+        needed = F.coalesce(learned, F.lit(MIN_SCORE))
+    return documents.where((language.lang != UNDETERMINED) & (language.score >= needed))
 
 
 def count_ngrams(text: str, chunk_chars: int = CHUNK_CHARS) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +223,10 @@ def _language(spark: SparkSession, profiles: LanguageProfiles) -> Column:
     return identify(whole_text())
 
 
+def _length_class() -> Column:
+    return F.log2(F.greatest(F.length(whole_text()), F.lit(1))).cast("int")
+
+
 def _pack(gram: str) -> int:
     return sum(ord(c) << CODE_BITS * place for place, c in enumerate(reversed(gram)))
 

@@ -1,5 +1,9 @@
 """The stages in turn. The address and the numbers here are made up for the tests."""
 
+import base64
+import random
+import string
+
 import corpus_pipeline
 from cowatch.llm import queries
 from cowatch.plans.workspace import write_through
@@ -32,6 +36,23 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert max(length for _, length in rows(packed.groupBy("sequence_id").sum("length"))) == 2048
 
 
+def test_unlearned_languages_and_noise_go_while_short_texts_stay(spark, medium_data, corpus):
+    draw = random.Random(1)
+    # Noise and Finnish, Polish and Turkish sentences, all made up for the test.
+    strange = [
+        *("".join(draw.choices(string.ascii_lowercase + " " * 5, k=n)) for n in (80, 400, 3000)),
+        base64.b64encode(draw.randbytes(600)).decode(),
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski hitaasti.",
+        "Wczoraj wieczorem poszliśmy nad jezioro i patrzyliśmy, jak słońce zachodzi za lasem.",
+        "Dün akşam göl kıyısında yürüdük ve güneşin ormanın arkasında yavaşça batışını izledik.",
+    ]
+    values = [(-9, text, lang) for text in strange for lang in (None, "en")]
+    values += [(-3, "the other"), (-2, "und"), (-1, "de la")]
+    documents = queries.read_documents(spark, medium_data).unionByName(documents_of(spark, values))
+    kept = corpus_pipeline.keep_known_languages(spark, documents, "")
+    assert [doc_id for (doc_id,) in rows(kept, "doc_id")] == [-3, -2, -1, *sorted(corpus)]
+
+
 def test_no_documents(spark):
     assert [result.count() for result in results_of_stages(spark, texts_of(spark, []))] == [0] * 4
 
