@@ -1,27 +1,28 @@
 """The recommender replayed quarter by quarter on what was known then.
 
-All replays run as one. The matrices of all cut-off dates are laid side by side, each with movie
-numbers of its own, and a user is scored once for each replay, under a new id. Pairs are formed only
-once, together with the quarter from which they count.
+Pairs are formed only once, together with the quarter from which they count. The matrices of as many
+cut-off dates as fit a broadcast are laid side by side, each with movie numbers of its own. A user's
+history is saved once, and cut to each of their quarters in the task that scores it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.operators.pairs import MOVIE_PAIR, basket, mirror, pairs_in
 from cowatch.operators.ranking import LIST_SIZE
-from cowatch.operators.ratings import USER_MOVIE
-from cowatch.operators.recommend import Recommender
-from cowatch.operators.scoring import scoring_model
+from cowatch.operators.scoring import RATINGS_PER_TASK, best_of_baskets, scoring_model
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.ordering import with_position
+from cowatch.plans.partitioning import tasks_for
 from cowatch.plans.workspace import materialize
 
 MONTHS_PER_QUARTER = 3
 # Room for the number of any quarter within a movie's number.
 QUARTER_SPAN = 2**32
+CELLS_AT_ONCE = 3_000_000
 _TRIAL = ["quarter", "age_months"]
 
 
@@ -36,83 +37,121 @@ def matrix_age_backtest(
     """
     if any(age < 0 or age % MONTHS_PER_QUARTER for age in ages_months):
         raise ValueError("ages must be whole quarters")
-    entries = materialize(_by_quarter(ratings.where(F.isnotnull("rated_on"))))
-    cases = materialize(_cases(entries, ages_months))
-    cutoffs = cases.agg(F.collect_set("cutoff")).first()[0]
-    model = scoring_model(_matrices(entries, cutoffs))
-    known = (
-        entries.withColumnRenamed("quarter", "rated_in")
-        .join(cases, "user_id")
-        .withColumns({"user_id": F.col("case"), "movie_id": _as_of_cutoff("movie_id")})
+    histories = materialize(_histories(ratings.where(F.isnotnull("rated_on"))))
+    cases = _cases(histories, ages_months)
+    growth = materialize(_growth(histories))
+    cells = _cell_counts(growth, cases.agg(F.collect_set("cutoff")).first()[0])
+    outcomes = [
+        materialize(_replay(cases.where(F.col("cutoff").isin(some)), _matrices(growth, some), n))
+        for some in _in_groups(cells)
+    ]
+    sizes = F.map_from_arrays(_longs(list(cells)), _longs(list(cells.values())))
+    months = F.col("quarter") * MONTHS_PER_QUARTER
+    return reduce(DataFrame.unionByName, outcomes).select(
+        F.add_months(F.lit("1970-01-01").cast("date"), months).alias("quarter_start"),
+        "age_months",
+        F.zeroifnull(sizes[F.col("cutoff")]).alias("cells"),
+        *(F.zeroifnull(name).alias(name) for name in ("users", "listed", "hits")),
     )
-    rated_in, quarter = F.col("rated_in"), F.col("quarter")
-    histories = materialize(known.where(rated_in < quarter).select(*USER_MOVIE, "rating", "copies"))
-    later = known.where(rated_in == quarter).select(*USER_MOVIE, F.lit(1).alias("hit")).distinct()
-    outcomes = (
-        Recommender(model, histories)
-        .lists(n)
-        .join(later.hint("merge"), USER_MOVIE, "left")
-        .groupBy(F.col("user_id").alias("case"))
-        .agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))
+
+
+def _replay(cases: DataFrame, matrices: DataFrame, n: int) -> DataFrame:
+    """Count the ``users``, ``listed`` movies and ``hits`` of each trial among ``cases``."""
+
+    def numbered(entry: Column) -> Column:
+        return F.struct(_as_of_cutoff(entry.movie).alias("movie"), entry.rating, entry.copies)
+
+    known = F.filter("basket", lambda entry: entry.quarter < F.col("quarter"))
+    later = F.filter("basket", lambda entry: entry.quarter == F.col("quarter"))
+    baskets = cases.select(
+        *_TRIAL,
+        "cutoff",
+        F.transform(known, numbered).alias("basket"),
+        F.transform(later["movie"], _as_of_cutoff).alias("later"),
     )
-    cutoff = (F.pmod("movie_a", F.lit(QUARTER_SPAN)) - QUARTER_SPAN // 2).alias("cutoff")
-    sizes = model.cells().groupBy(cutoff).agg(F.count("*").alias("cells"))
-    first_day = F.add_months(F.lit("1970-01-01").cast("date"), quarter * MONTHS_PER_QUARTER)
     return (
-        cases.join(outcomes.hint("merge"), "case", "left")
+        best_of_baskets(baskets, scoring_model(matrices), n)
         .groupBy(*_TRIAL, "cutoff")
-        .agg(F.count("*").alias("users"), *(F.sum(name).alias(name) for name in ("listed", "hits")))
-        .join(sizes, "cutoff", "left")
-        .fillna(0)
-        .select(first_day.alias("quarter_start"), "age_months", "cells", "users", "listed", "hits")
+        .agg(
+            F.count("*").alias("users"),
+            F.sum(F.size("best")).alias("listed"),
+            F.sum(F.size(F.array_intersect("best", "later"))).alias("hits"),
+        )
     )
 
 
-def _by_quarter(dated: DataFrame) -> DataFrame:
-    """Tally ratings by ``quarter``, counted from 1970, with the movies numbered in order of id."""
+def _histories(dated: DataFrame) -> DataFrame:
+    """Each user's tallies by ``quarter``, counted from 1970, with movies numbered in order of id.
+
+    ``second`` is the quarter of the user's second rating, from which they count in a matrix.
+    """
     numbers = with_position(dated.select("movie_id").distinct(), "number", ["movie_id"])
     quarter = (F.year("rated_on") - 1970) * 4 + F.quarter("rated_on") - 1
+    so_far = F.sum("copies").over(Window.partitionBy("user_id").orderBy("quarter"))
+    second = F.min(F.when(F.col("so_far") > 1, F.col("quarter"))).alias("second")
     return (
         dated.join(broadcast_if_small(numbers), "movie_id")
         .groupBy("user_id", F.col("number").alias("movie_id"), "rating", quarter.alias("quarter"))
         .agg(F.count("*").alias("copies"))
+        .repartition(tasks_for(dated.sparkSession, dated.count(), RATINGS_PER_TASK), "user_id")
+        .withColumn("so_far", so_far)
+        .groupBy("user_id")
+        .agg(basket("quarter", "copies", "rating"), second)
+        .where(F.isnotnull("second"))
     )
 
 
-def _cases(entries: DataFrame, ages_months: Sequence[int]) -> DataFrame:
-    """One ``case`` for each age, user and quarter of theirs but the first."""
-    quarters = F.sort_array(F.collect_set("quarter"))
+def _cases(histories: DataFrame, ages_months: Sequence[int]) -> DataFrame:
+    """Repeat a history for each age and each of its quarters but the first."""
+    quarters = F.sort_array(F.array_distinct("basket.quarter"))
     return (
-        entries.groupBy("user_id")
-        .agg(F.slice(quarters, 2, F.size(quarters)).alias("returns"))
-        .select("user_id", F.explode("returns").alias("quarter"))
+        histories.withColumn("quarter", F.explode(F.slice(quarters, 2, F.size("basket"))))
         .withColumn("age_months", F.explode(F.lit(list(ages_months))))
         .withColumn("cutoff", F.expr(f"quarter - age_months DIV {MONTHS_PER_QUARTER}"))
-        .withColumn("case", F.monotonically_increasing_id())
     )
 
 
-def _matrices(entries: DataFrame, cutoffs: list[int]) -> DataFrame:
-    """The matrix of the ratings before each cut-off. A user counts from their second rating on."""
-    so_far = F.sum("copies").over(Window.partitionBy("user_id").orderBy("quarter"))
-    second = F.min(F.when(F.col("so_far") > 1, F.col("quarter"))).alias("second")
-    baskets = (
-        entries.withColumn("so_far", so_far)
-        .groupBy("user_id")
-        .agg(basket("quarter", "copies"), second)
-        .where(F.isnotnull("second"))
-    )
-    return mirror(
-        pairs_in(baskets, diagonal=True)
+def _growth(histories: DataFrame) -> DataFrame:
+    """What each cell of the matrix's upper half gains in the quarter ``since``."""
+    return (
+        pairs_in(histories, diagonal=True)
         .groupBy(*MOVIE_PAIR, F.greatest("quarter_a", "quarter_b", "second").alias("since"))
         .agg(F.sum(F.col("copies_a") * F.col("copies_b")).alias("n"))
-        .withColumn("cutoff", F.explode(F.lit(cutoffs).cast("array<bigint>")))
+    )
+
+
+def _cell_counts(growth: DataFrame, cutoffs: list[int]) -> dict[int, int]:
+    """The number of cells in the matrix of each cut-off."""
+    first = growth.groupBy(*MOVIE_PAIR).agg(F.min("since").alias("since"))
+    new = mirror(first).groupBy("since").count().collect()
+    return {cutoff: sum(n for since, n in new if since < cutoff) for cutoff in sorted(cutoffs)}
+
+
+def _in_groups(cells: dict[int, int]) -> list[list[int]]:
+    """Group cut-offs up to ``CELLS_AT_ONCE``. A larger matrix is a group of its own."""
+    groups = [[]]
+    for cutoff, size in cells.items():
+        taken = sum(cells[other] for other in groups[-1])
+        if taken and taken + size > CELLS_AT_ONCE:
+            groups.append([])
+        groups[-1].append(cutoff)
+    return groups
+
+
+def _matrices(growth: DataFrame, cutoffs: list[int]) -> DataFrame:
+    """The matrix of the ratings before each cut-off."""
+    return mirror(
+        growth.withColumn("cutoff", F.explode(_longs(cutoffs)))
         .where(F.col("since") < F.col("cutoff"))
-        .groupBy(*(_as_of_cutoff(name).alias(name) for name in MOVIE_PAIR))
+        .groupBy(*(_as_of_cutoff(F.col(name)).alias(name) for name in MOVIE_PAIR))
         .agg(F.sum("n").alias("n"))
     )
 
 
-def _as_of_cutoff(movie: str) -> Column:
+def _as_of_cutoff(movie: Column) -> Column:
     """A movie's number within the matrix of the row's ``cutoff``. It keeps the movies' order."""
-    return F.col(movie) * QUARTER_SPAN + QUARTER_SPAN // 2 + F.col("cutoff")
+    return movie * QUARTER_SPAN + QUARTER_SPAN // 2 + F.col("cutoff")
+
+
+def _longs(values: list[int]) -> Column:
+    return F.lit(values).cast("array<bigint>")

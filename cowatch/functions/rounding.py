@@ -1,5 +1,6 @@
 """Rounding to hundredths by the exact binary value of a double."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +20,13 @@ def to_cents(value: Column) -> Column:
     lost = value * 128 - scaled - value * 32 + value * 4
     on_half = F.abs(scaled - nearest) == 0.5
     return F.when(on_half, F.rint(scaled + F.signum(lost) / 4)).otherwise(nearest).cast("long")
+
+
+def array_to_cents(values: np.ndarray) -> np.ndarray:
+    """Round an array exactly as :func:`to_cents` rounds a column."""
+    scaled = values * 100
+    nearest = np.rint(scaled)
+    on_half = np.flatnonzero(np.abs(scaled - nearest) == 0.5)
+    value, half = values[on_half], scaled[on_half]
+    nearest[on_half] = np.rint(half + np.sign(value * 128 - half - value * 32 + value * 4) / 4)
+    return nearest.astype(np.int64)

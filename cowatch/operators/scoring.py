@@ -2,16 +2,27 @@
 
 A rating of movie ``a`` gives its user the term ``rating * n / total`` for every movie ``b`` seen
 with ``a``. A score is the sum of such terms. It ranks movies and is not a number of stars.
+
+Many ratings are multiplied block by block with a matrix that fits a broadcast. A larger matrix, or
+a handful of ratings, is joined instead. Both ways give the same scores.
 """
 
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.rounding import to_cents
+from cowatch.operators import block_scoring
 from cowatch.operators.matrix import attach_totals
+from cowatch.operators.ranking import recommendation_lists
 from cowatch.plans.neighbor_index import PART, NeighborIndex, user_in_place
 from cowatch.plans.ordering import top_per_group
 from cowatch.plans.partitioning import spread
+from cowatch.plans.workspace import materialize
+
+# Fewer ratings don't repay sending the matrix to Python workers.
+MIN_BLOCK_RATINGS = 1_000
+RATINGS_PER_TASK = 1_000_000
 
 
 def scoring_model(matrix: DataFrame, symmetric: bool = True) -> NeighborIndex:
@@ -68,6 +79,20 @@ def best_candidates(
     return best.select("user_id", "rank", "movie_id", "score")
 
 
+def best_of_baskets(baskets: DataFrame, model: NeighborIndex, n: int) -> DataFrame:
+    """Replace each row's ``basket`` of movie, rating and copies by its ``n`` ``best`` movie ids."""
+    others = baskets.drop("basket").columns
+    if model.arrays is not None:
+        lists = block_scoring.best_movies(baskets, model, n, ["rounded"], [])
+        return lists.select(*others, F.col("by_rounded.movie_id").alias("best"))
+    numbered = materialize(baskets.withColumn("_row", F.monotonically_increasing_id()))
+    entries = numbered.select("_row", F.inline("basket"))
+    best = best_candidates(entries.toDF("user_id", "movie_id", "rating", "copies"), model, n)
+    lists = recommendation_lists(best, "movie_id").toDF("_row", "_best")
+    listed = numbered.drop("basket").join(lists.hint("merge"), "_row", "left")
+    return listed.select(*others, F.coalesce("_best.movie_id", F.array()).alias("best"))
+
+
 def score_pairs(pairs: DataFrame, tallies: DataFrame, model: NeighborIndex) -> DataFrame:
     """Compute both scores for just a few chosen movies of each user."""
     rated = tallies.withColumnRenamed("movie_id", "movie_a")

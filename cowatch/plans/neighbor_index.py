@@ -1,12 +1,16 @@
 """The join of users' rows with every neighbour of their movies."""
 
 import math
+from functools import cached_property
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.plans.broadcast import fits_broadcast, join_strategy
 from cowatch.plans.partitioning import task_count
+from cowatch.plans.shipping import ship_package
 from cowatch.plans.workspace import materialize
 
 # A row becomes hundreds, so tasks take few rows: the hash table that sums them then stays within
@@ -40,6 +44,31 @@ class NeighborIndex:
         """Return the table that the index was built from."""
         return self._lists.select("movie_a", F.inline("_neighbors"))
 
+    @cached_property
+    def arrays(self) -> Broadcast | None:
+        """The table as compressed sparse rows for Python tasks; none if it is empty or too large.
+
+        Movies are numbered by their place in ``ids``. A movie's cells begin at its entry of
+        ``starts``, and hold their ``movie_b`` in ``columns`` and their other values as doubles.
+        """
+        if not self._is_small:
+            return None
+        cells = self.cells().toArrow().sort_by([("movie_a", "ascending"), ("movie_b", "ascending")])
+        if not len(cells):
+            return None
+        values = {name: cells[name].to_numpy() for name in cells.column_names}
+        a, b = values.pop("movie_a"), values.pop("movie_b")
+        ids = np.union1d(a, b)
+        ship_package(self._lists.sparkSession)
+        return self._lists.sparkSession.sparkContext.broadcast(
+            {
+                "ids": ids.astype(np.int64),
+                "starts": np.append(np.searchsorted(a, ids), len(a)),
+                "columns": np.searchsorted(ids, b).astype(np.int32),
+                **{name: column.astype(np.float64) for name, column in values.items()},
+            }
+        )
+
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Inner join ``rows``, which hold ``movie_a`` and ``movie_b``, with their one cell each."""
         cells = self.cells().hint("broadcast" if self._is_small else "merge")

@@ -1,10 +1,13 @@
 """Partitionings for stages whose cost is not what their input size suggests."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+ROWS_PER_SORT = 1_000_000
+
 
 def task_count(spark: SparkSession) -> int:
     """Return the session's shuffle partitions, or more if that would leave cores without a task."""
@@ -12,6 +15,12 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_SORT) -> int:
+    """Return enough tasks for ``rows_per_task`` each, in full waves over the cluster's cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / (rows_per_task * cores)), 1)
+
+
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by ``keys`` ahead of a step that turns each row into many.
 
