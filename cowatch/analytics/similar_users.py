@@ -1,27 +1,29 @@
 """Users with similar histories, found without comparing everyone who shares a movie."""
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.analytics.line_ups import improve_matches
 from cowatch.functions.fields import LIKE_STARS
 from cowatch.functions.measures import jaccard
-from cowatch.operators.audiences import movie_sets, viewings
+from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import LIST_SIZE, top_n
 from cowatch.operators.recommend import LIST_COLUMNS
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.ordering import TIE_TOLERANCE, top_per_group, with_position
-from cowatch.plans.partitioning import spread
+from cowatch.plans.ordering import TIE_TOLERANCE, top_per_group
+from cowatch.plans.partitioning import spread, tasks_for
 from cowatch.plans.tiles import combine_groups
-from cowatch.plans.workspace import materialize
+from cowatch.plans.workspace import materialize, write_through
 
 HASHES_PER_ORDERING = 4
 ORDERINGS_PER_ROUND = 8
 FIRST_REACH = 4
 USERS_PER_STRETCH = 1 << 14
 PROBE_USERS = 200
+USERS_PER_TASK = 40_000
+PROBED_USERS_PER_TASK = 5_000
 
 
 def lookalike_accounts(
@@ -93,49 +95,40 @@ def nearest_users(
     sets = sets.select("user_id", "movies")
     probes = materialize(sets.orderBy(F.xxhash64("user_id"), "user_id").limit(PROBE_USERS))
     wanted = quality * _total_similarity(_true_neighbors(probes, sets, per_user))
-    found = []
+    tasks = tasks_for(sets.sparkSession, sets.count(), USERS_PER_TASK)
+    known = sets.limit(0).selectExpr("user_id", "user_id AS neighbor_id", "0D AS jaccard")
+    users = sets.withColumn("floor", F.lit(0.0))
     for number in count():
         orderings = range(number * ORDERINGS_PER_ROUND, (number + 1) * ORDERINGS_PER_ROUND)
-        candidates = _lined_up_pairs(sets, orderings, FIRST_REACH * 2**number, users_per_stretch)
-        both_ways = F.stack(F.lit(2), "user_a", "user_b", "user_b", "user_a")
-        matches = _compare(candidates, sets).where(F.col("common") > 0)
-        new = matches.select(both_ways.alias("user_id", "neighbor_id"), "jaccard")
-        found.append(materialize(_nearest(new, per_user).drop("rank")))
-        known = reduce(DataFrame.unionByName, found).distinct()
-        of_probes = known.join(F.broadcast(probes.select("user_id")), "user_id", "left_semi")
-        if _total_similarity(_nearest(of_probes, per_user)) >= wanted * (1 - TIE_TOLERANCE):
-            return _nearest(known, per_user)
-
-
-def _lined_up_pairs(sets: DataFrame, orderings: range, reach: int, per_stretch: int) -> DataFrame:
-    """Pair the users who stand at most ``reach`` apart in one of the orderings.
-
-    Stretches of the order are paired in different tasks. A stretch also gets the users who follow
-    it within reach, so its borders lose no pair.
-    """
-    hashes = [
-        F.min(F.xxhash64("movie_id", "ordering", F.lit(i))).alias(f"hash_{i}")
-        for i in range(HASHES_PER_ORDERING)
-    ]
-    signatures = materialize(
-        viewings(spread(sets, "user_id"))
+        line, order = _line_up(users, orderings)
+        reach = FIRST_REACH * 2**number
+        matches = improve_matches(known, line, order, tasks, reach, per_user, users_per_stretch)
+        best = _nearest(matches.repartition(tasks, "user_id").distinct(), per_user)
+        of_probes = matches.join(F.broadcast(probes.select("user_id")), "user_id", "left_semi")
+        reached = _total_similarity(_nearest(of_probes.distinct(), per_user))
+        if reached >= wanted * (1 - TIE_TOLERANCE):
+            return best
+        known = write_through(best)
+        floors = known.where(F.col("rank") == per_user).selectExpr("user_id", "jaccard AS floor")
+        by_user = sets.repartition(tasks, "user_id")
+        users = by_user.join(floors.hint("shuffle_hash"), "user_id", "left").fillna({"floor": 0})
+
+
+def _line_up(users: DataFrame, orderings: range) -> tuple[DataFrame, list[str]]:
+    """Repeat each user with their signature in each ordering, and name the columns to sort by."""
+
+    def min_hash(i: int) -> Column:
+        return F.array_min(F.transform("movies", lambda id_: F.xxhash64(id_, "ordering", F.lit(i))))
+
+    hashes = {f"hash_{i}": min_hash(i) for i in range(HASHES_PER_ORDERING)}
+    line = (
+        users.where(F.size("movies") > 0)
         .withColumn("ordering", F.explode(F.lit(list(orderings))))
-        .groupBy("user_id", "ordering")
-        .agg(*hashes)
-    )
-    lined_up = with_position(signatures, "position", [*signatures.columns[1:], "user_id"])
-    earliest, own = (F.floor((F.col("position") - back) / per_stretch) for back in (reach, 0))
-    following = Window.partitionBy("stretch").orderBy("position").rowsBetween(1, reach)
-    return (
-        lined_up.withColumn("stretch", F.explode(F.sequence(earliest, own)))
-        .withColumn("ahead", F.collect_list("user_id").over(following))
-        .where(F.col("stretch") == own)
-        .select("user_id", F.explode("ahead").alias("other"))
-        .where(F.col("user_id") != F.col("other"))
-        .select(F.least("user_id", "other"), F.greatest("user_id", "other"))
-        .distinct()
-        .toDF("user_a", "user_b")
+        .withColumns(hashes)
+        .withColumn("user_id", F.col("user_id").cast("bigint"))
+        .withColumn("movies", F.col("movies").cast("array<bigint>"))
     )
+    return line, ["ordering", *hashes, "user_id"]
 
 
 def _true_neighbors(probes: DataFrame, sets: DataFrame, per_user: int) -> DataFrame:
@@ -146,8 +139,9 @@ def _true_neighbors(probes: DataFrame, sets: DataFrame, per_user: int) -> DataFr
         return flat.toDF(user, size, "movie")
 
     similarity = jaccard(F.count("*"), F.max("size"), F.max("neighbor_size")).alias("jaccard")
+    tasks = tasks_for(sets.sparkSession, sets.count(), PROBED_USERS_PER_TASK)
     overlaps = (
-        entries(spread(sets, "user_id"), "neighbor_id", "neighbor_size")
+        entries(sets.repartition(tasks, "user_id"), "neighbor_id", "neighbor_size")
         .join(broadcast_if_small(entries(probes, "user_id", "size")), "movie")
         .where(F.col("user_id") != F.col("neighbor_id"))
         .groupBy("user_id", "neighbor_id")

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from cowatch.analytics import backtest
+from cowatch.analytics.similar_users import nearest_users
+from cowatch.operators.audiences import movie_sets
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, plans_run, rows, sql_of
 
 pytestmark = pytest.mark.slow
 
@@ -48,3 +50,11 @@ def test_the_backtest_takes_a_bounded_group_of_matrices_at_a_time(
     query = all_queries()["backtest_matrix_age"]
     assert_matches_sql(query(spark, data), sql_of(query), data)
     assert len(sizes) > 1 and max(sizes) <= 6_000
+
+
+def test_neighbors_are_compared_without_joining_movies_to_pairs(spark, ratings, monkeypatch):
+    with plans_run(spark) as plans:
+        found = rows(nearest_users(movie_sets(ratings), quality=0.5))
+    assert not any("movies_a" in plan for plan in plans)
+    monkeypatch.setattr("cowatch.analytics.similar_users.tasks_for", lambda *_: 1)
+    assert found and found == rows(nearest_users(movie_sets(ratings), quality=0.5))
