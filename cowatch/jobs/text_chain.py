@@ -2,7 +2,8 @@
 
 Every job keeps the lines that it rejects in the table ``<output>.rejected``. With ``strict``, such
 a line fails the job before it writes anything. All but the report refuse to run if their output
-folder exists.
+folder exists. Scores are many times as large as the ratings; ``compress`` writes their lines as
+gzip files, which every job reads like plain ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,7 @@ from cowatch.sources.block_files import read_rating_blocks
 from cowatch.sources.folders import beside, replace_folder, require_absent
 from cowatch.sources.history_files import read_histories, write_histories
 from cowatch.sources.lines import (
+    OK,
     Parsed,
     all_rejected,
     condensed,
@@ -90,6 +92,7 @@ def score_ratings(
     output_path: str,
     round_terms: bool = True,
     strict: bool = False,
+    compress: bool = False,
 ) -> None:
     """Multiply rating files with a saved matrix and write all scores, rated movies included."""
     require_absent(spark, output_path)
@@ -98,7 +101,7 @@ def score_ratings(
     quarantine(all_rejected(matrix, ratings), output_path, strict)
     model = scoring_model(materialize(matrix.accepted), symmetric=False)
     tallies = materialize(tally(ratings.accepted))
-    write_scores(score_movies(tallies, model, round_terms), output_path)
+    write_scores(score_movies(tallies, model, round_terms), output_path, compress)
 
 
 def title_candidates(
@@ -110,6 +113,7 @@ def title_candidates(
     truncate_at_comma: bool = False,
     seen_as_ratings: bool = False,
     strict: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Drop seen movies from saved scores and write the rest under their titles.
 
@@ -126,11 +130,10 @@ def title_candidates(
     quarantine(all_rejected(seen, titles, scores), output_path, strict)
 
     unknown, kept = (scores.accepted.where(F.col("verdict") == v) for v in (UNKNOWN_USER, KEPT))
-    replace_folder(
-        spark, beside(output_path, "unknown_users"), lambda path: write_scores(unknown, path)
-    )
+    unknown_path = beside(output_path, "unknown_users")
+    replace_folder(spark, unknown_path, lambda path: write_scores(unknown, path, compress))
     titled = attach_titles(kept.drop("verdict"), broadcast_if_small(titles.accepted))
-    write_titled_scores(titled, output_path)
+    write_titled_scores(titled, output_path, compress)
     return titled
 
 

@@ -151,7 +151,7 @@ def merge_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def _save_scores(spark: SparkSession, histories: str, ratings: str) -> str:
     matrix, scores = scratch_path(spark, "matrix"), scratch_path(spark, "scores")
     text_chain.build_matrix(spark, histories, matrix)
-    text_chain.score_ratings(spark, matrix, ratings, scores)
+    text_chain.score_ratings(spark, matrix, ratings, scores, compress=True)
     return scores
 
 
@@ -160,4 +160,4 @@ def _save_titled_scores(data: Dataset, output: str) -> DataFrame:
     scores = _save_scores(data.spark, data.text_folder("history_lines"), ratings)
     text_chain.build_histories(data.spark, ratings, seen)
     titles = data.text_folder("title_lines")
-    return text_chain.title_candidates(data.spark, seen, titles, scores, output)
+    return text_chain.title_candidates(data.spark, seen, titles, scores, output, compress=True)

@@ -17,6 +17,7 @@ from cowatch.sources.tables import ARCHIVED_FILES
 LINE_SCHEMA = "line string"
 PARTS_OF = "parts_of"
 OK = "ok"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class MalformedInputError(ValueError):
@@ -96,9 +97,9 @@ def all_rejected(*inputs: Parsed) -> DataFrame:
     return reduce(DataFrame.unionByName, (parsed.rejected for parsed in inputs))
 
 
-def write_lines(rows: DataFrame, line: Column, path: str) -> None:
-    """Write one ``line`` per row into a new text folder."""
-    rows.select(line).write.text(path)
+def write_lines(rows: DataFrame, line: Column, path: str, compress: bool = False) -> None:
+    """Write one ``line`` per row into a new text folder; with ``compress``, as gzip files."""
+    rows.select(line).write.options(**(_GZIP if compress else {})).text(path)
 
 
 def quarantine_path(output_path: str) -> str:

@@ -34,10 +34,10 @@ def read_titled_scores(spark: SparkSession, path: str) -> Parsed:
     return split_by_status(check_titled_lines(read_lines(spark, path)), *TITLED_FIELDS)
 
 
-def write_scores(scores: DataFrame, path: str) -> None:
+def write_scores(scores: DataFrame, path: str, compress: bool = False) -> None:
     """Write scores into a new text folder."""
     entry = F.concat_ws(":", "movie_id", score_text(F.col("score")))
-    write_lines(scores, F.concat_ws("\t", "user_id", entry), path)
+    write_lines(scores, F.concat_ws("\t", "user_id", entry), path, compress)
 
 
 def titled_score_line() -> Column:
@@ -46,9 +46,9 @@ def titled_score_line() -> Column:
     return F.concat_ws("\t", "user_id", entry).alias("line")
 
 
-def write_titled_scores(titled: DataFrame, path: str) -> None:
+def write_titled_scores(titled: DataFrame, path: str, compress: bool = False) -> None:
     """Write titled scores into a new text folder."""
-    write_lines(titled, titled_score_line(), path)
+    write_lines(titled, titled_score_line(), path, compress)
 
 
 def report_line() -> Column:

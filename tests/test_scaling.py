@@ -8,10 +8,12 @@ import pytest
 from cowatch.analytics import backtest
 from cowatch.analytics.similar_users import nearest_users
 from cowatch.operators.audiences import movie_sets
+from cowatch.operators.ranking import screen
+from cowatch.plans.batches import pack_runs
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
-from tests.support import assert_matches_sql, plans_run, rows, sql_of
+from tests.support import assert_matches_sql, frame_of, plan_of, plans_run, rows, sql_of
 
 pytestmark = pytest.mark.slow
 
@@ -58,3 +60,19 @@ def test_neighbors_are_compared_without_joining_movies_to_pairs(spark, ratings,
     assert not any("movies_a" in plan for plan in plans)
     monkeypatch.setattr("cowatch.analytics.similar_users.tasks_for", lambda *_: 1)
     assert found and found == rows(nearest_users(movie_sets(ratings), quality=0.5))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_consecutive_scores_of_a_user_are_screened_as_one_row(spark):
+    values = [(1, 10, 1.0), (1, 20, 2.0), (None, None, None), (2, 10, 3.0), (1, 30, 4.0)]
+    scores = frame_of(spark, "user_id long, movie_id long, score double", values).coalesce(1)
+    assert pack_runs(scores, "movie_id", "score").count() == 4
+    screened = screen(scores, frame_of(spark, "user_id long, movie_id long", [(1, 20)]))
+    assert "MapInArrow" in plan_of(screened)
+    assert rows(screened) == [
+        (None, None, None, "unknown_user"),
+        (1, 10, 1.0, "kept"),
+        (1, 20, 2.0, "seen"),
+        (1, 30, 4.0, "kept"),
+        (2, 10, 3.0, "unknown_user"),
+    ]
