@@ -23,6 +23,7 @@ from cowatch.operators.ranking import (
 )
 from cowatch.operators.ratings import tally
 from cowatch.operators.scoring import score_movies, scoring_model
+from cowatch.plans.batches import drop_outranked
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.workspace import materialize, write_through
 from cowatch.sources.block_files import read_rating_blocks
@@ -149,12 +150,14 @@ def build_report(
 
     Equal scores are ordered by title. Returns the lists that the report shows.
     """
-    lines = condensed(check_titled_lines(read_lines(spark, titled_scores_path)), *TITLED_FIELDS)
+    places = max(n, (keep_all_up_to or 0) + 1)
+    contending = _contending_lines(read_lines(spark, titled_scores_path), places)
+    lines = condensed(check_titled_lines(contending), *TITLED_FIELDS)
     # One pass keeps the rows that can decide a list. The bad lines of each input partition form a
     # group that no user has, in which they tie for first place, so all stay.
     lines = lines.withColumn("group", F.coalesce("user_id", -1 - F.spark_partition_id()))
     place = F.rank().over(Window.partitionBy("group").orderBy(F.desc("score"), "title"))
-    deciding = F.col("place") <= max(n, (keep_all_up_to or 0) + 1)
+    deciding = F.col("place") <= places
     leading = materialize(lines.withColumn("place", place).where(deciding))
     titled = split_by_status(leading, *TITLED_FIELDS)
     quarantine(titled.rejected, report_path, strict)
@@ -189,6 +192,18 @@ def recommend_from_rating_files(
     return build_report(spark, titled, report, n)
 
 
+def _contending_lines(lines: DataFrame, places: int) -> DataFrame:
+    """Drop most good lines that are not in their user's first ``places``, without sorting any."""
+    is_ok = F.col("status") == OK
+    scored = check_titled_lines(lines).select(
+        F.when(~is_ok, F.col("file_name")).alias("file_name"),
+        "line",
+        "user_id",
+        F.when(is_ok, F.col("score")).alias("score"),
+    )
+    return drop_outranked(scored, "user_id", "score", places).select("file_name", "line")
+
+
 def _read_seen(spark: SparkSession, path: str, as_ratings: bool) -> Parsed:
     if as_ratings:
         return read_ratings(spark, path)

@@ -23,6 +23,20 @@ SCORES = ("rounded", "unrounded")
 Arrays = dict[str, np.ndarray]
 
 
+def all_scores(baskets: DataFrame, model: NeighborIndex, score: str) -> DataFrame:
+    """Score every movie that each user's basket leads to, seen ones included."""
+    shared = model.arrays
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = _Product(shared.value, [score])
+        for batch in batches:
+            for sums in product.sums(batch["basket"], unseen=False):
+                users, movies = batch["user_id"].take(sums["owner"]), product.ids[sums["movie"]]
+                yield pa.record_batch({"user_id": users, "movie_id": movies, "score": sums[score]})
+
+    return baskets.mapInArrow(work, _score_schema(baskets))
+
+
 def best_movies(
     baskets: DataFrame, model: NeighborIndex, n: int, orders: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
@@ -139,3 +153,7 @@ def _take(rows: Arrays, which: np.ndarray | slice) -> Arrays:
 
 def _concat(parts: list[Arrays]) -> Arrays:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _score_schema(baskets: DataFrame) -> str:
+    return f"user_id {dict(baskets.dtypes)['user_id']}, movie_id bigint, score double"

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from cowatch.functions.rounding import to_cents
 from cowatch.operators import block_scoring
 from cowatch.operators.matrix import attach_totals
+from cowatch.operators.pairs import basket
 from cowatch.operators.ranking import recommendation_lists
 from cowatch.plans.neighbor_index import PART, NeighborIndex, user_in_place
 from cowatch.plans.ordering import top_per_group
-from cowatch.plans.partitioning import spread
+from cowatch.plans.partitioning import spread, tasks_for
 from cowatch.plans.workspace import materialize
 
 # Fewer ratings don't repay sending the matrix to Python workers.
@@ -47,6 +48,8 @@ def round_contributions(terms: DataFrame) -> DataFrame:
 
 def score_movies(tallies: DataFrame, model: NeighborIndex, round_terms: bool = True) -> DataFrame:
     """Score every movie that a user's ratings lead to, rated movies and zero scores included."""
+    if size := _size_in_blocks(tallies, model):
+        return block_scoring.all_scores(_baskets(tallies, size), model, _score_name(round_terms))
     return _pick(_sum_terms(expand_candidates(tallies, model)), round_terms)
 
 
@@ -110,6 +113,17 @@ def is_own_movie() -> Column:
     return F.bool_or(F.col("movie_a") == F.col("movie_b"))
 
 
+def _size_in_blocks(tallies: DataFrame, model: NeighborIndex) -> int:
+    """Count the tallies if they are to be multiplied in blocks; 0 if they are to be joined."""
+    size = tallies.count()
+    return size if size >= MIN_BLOCK_RATINGS and model.arrays is not None else 0
+
+
+def _baskets(tallies: DataFrame, size: int) -> DataFrame:
+    tasks = tasks_for(tallies.sparkSession, size, RATINGS_PER_TASK)
+    return tallies.repartition(tasks, "user_id").groupBy("user_id").agg(basket("rating", "copies"))
+
+
 def _unrated(tallies: DataFrame, model: NeighborIndex) -> DataFrame:
     return _sum_terms(expand_candidates(tallies, model)).where(~F.col("rated"))
 
@@ -133,4 +147,8 @@ def _pick(sums: DataFrame, round_terms: bool) -> DataFrame:
 
 
 def _score(round_terms: bool) -> Column:
-    return F.col("rounded" if round_terms else "unrounded")
+    return F.col(_score_name(round_terms))
+
+
+def _score_name(round_terms: bool) -> str:
+    return "rounded" if round_terms else "unrounded"

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cowatch.functions.runs import contenders
+from cowatch.plans.shipping import ship_package
 
 
 def pack_runs(frame: DataFrame, *packed: str) -> DataFrame:
@@ -26,3 +28,22 @@ def pack_runs(frame: DataFrame, *packed: str) -> DataFrame:
 
     shape = frame.select(*others, *(F.array(name).alias(name) for name in packed))
     return frame.mapInArrow(pack, shape.schema.toNullable())
+
+
+def drop_outranked(frame: DataFrame, group: str, score: str, n: int) -> DataFrame:
+    """Drop rows that ``n`` higher scores of their group and batch keep from its first ``n`` ranks.
+
+    Rows without a score all stay.
+    """
+    ship_package(frame.sparkSession)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch[group].dictionary_encode("encode").indices.to_numpy()
+            scores = batch[score].to_numpy(zero_copy_only=False)
+            stays = np.isnan(scores)
+            scored = np.flatnonzero(~stays)
+            stays[scored[contenders(groups[scored], scores[scored], n)]] = True
+            yield batch.filter(stays)
+
+    return frame.mapInArrow(thin, frame.schema)

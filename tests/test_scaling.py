@@ -9,7 +9,7 @@ from cowatch.analytics import backtest
 from cowatch.analytics.similar_users import nearest_users
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
-from cowatch.plans.batches import pack_runs
+from cowatch.plans.batches import drop_outranked, pack_runs
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
@@ -76,3 +76,10 @@ def test_consecutive_scores_of_a_user_are_screened_as_one_row(spark):
         (1, 30, 4.0, "kept"),
         (2, 10, 3.0, "unknown_user"),
     ]
+
+
+def test_outranked_rows_go_while_ties_and_unscored_rows_stay(spark):
+    stay = [(None, None), (1, None), (1, 2.0), (1, 2.0), (1, 3.0), (2, -2.0), (2, -1.0)]
+    values = [*stay, (1, 1.0), (1, -5.0), (2, -3.0)]
+    scores = frame_of(spark, "user_id long, score double", values).coalesce(1)
+    assert rows(drop_outranked(scores, "user_id", "score", 2)) == stay
