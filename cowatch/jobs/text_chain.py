@@ -173,6 +173,7 @@ def recommend_from_rating_files(
     work_path: str,
     n: int = LIST_SIZE,
     strict: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Run all the jobs from rating files to the report, keeping every text folder on the way.
 
@@ -187,8 +188,8 @@ def recommend_from_rating_files(
         check_inputs(spark, findings, ratings_path, titles_path=titles_path, strict=True)
     build_histories(spark, ratings_path, histories)
     build_matrix(spark, histories, matrix)
-    score_ratings(spark, matrix, ratings_path, scores)
-    title_candidates(spark, histories, titles_path, scores, titled)
+    score_ratings(spark, matrix, ratings_path, scores, compress=compress)
+    title_candidates(spark, histories, titles_path, scores, titled, compress=compress)
     return build_report(spark, titled, report, n)
 
 

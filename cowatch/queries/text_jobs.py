@@ -60,7 +60,7 @@ def report_from_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report when the rating files alone go through all four text jobs."""
     data, work = Dataset(spark, data_dir), scratch_path(spark, "chain")
     ratings, titles = data.text_folder("rating_lines"), data.text_folder("title_lines")
-    lists = text_chain.recommend_from_rating_files(spark, ratings, titles, work)
+    lists = text_chain.recommend_from_rating_files(spark, ratings, titles, work, compress=True)
     return lists.select("user_id", F.size("movies").alias("entries"), report_line())
 
 

@@ -1,5 +1,6 @@
 """Steps that keep large intermediate results out of shuffles. All ratings and lines are made up."""
 
+import gzip
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,13 +8,14 @@ import pytest
 
 from cowatch.analytics import backtest
 from cowatch.analytics.similar_users import nearest_users
+from cowatch.jobs import text_chain
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
 from cowatch.plans.batches import drop_outranked, pack_runs
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
-from tests.support import assert_matches_sql, frame_of, plan_of, plans_run, rows, sql_of
+from tests.support import assert_matches_sql, frame_of, plan_of, plans_run, rows, sql_of, write_text
 
 pytestmark = pytest.mark.slow
 
@@ -83,3 +85,16 @@ def test_outranked_rows_go_while_ties_and_unscored_rows_stay(spark):
     values = [*stay, (1, 1.0), (1, -5.0), (2, -3.0)]
     scores = frame_of(spark, "user_id long, score double", values).coalesce(1)
     assert rows(drop_outranked(scores, "user_id", "score", 2)) == stay
+
+
+def test_the_chain_can_hand_on_compressed_scores(spark, tmp_path):
+    lines = write_text(tmp_path / "ratings", ["1,10,5", "1,20,3", "2,10,4"])
+    titles, work = write_text(tmp_path / "titles", ["20,Blue"]), tmp_path / "work"
+    lists = text_chain.recommend_from_rating_files(spark, lines, titles, str(work), compress=True)
+    assert rows(lists, "user_id", "movies.entry") == [(2, ["Blue:2.0"])]
+    scores, titled = (
+        b"".join(gzip.decompress(part.read_bytes()) for part in (work / name).glob("part-*"))
+        for name in ("scores", "titled")
+    )
+    assert sorted(scores.splitlines()) == [b"1\t10:4.0", b"1\t20:4.0", b"2\t10:2.0", b"2\t20:2.0"]
+    assert titled == b"2\tBlue:2.0\n"
