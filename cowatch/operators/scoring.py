@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cowatch.functions.rounding import to_cents
 from cowatch.operators import block_scoring
+from cowatch.operators.audiences import movie_sets
 from cowatch.operators.matrix import attach_totals
 from cowatch.operators.pairs import basket
 from cowatch.operators.ranking import recommendation_lists
@@ -66,15 +67,37 @@ def score_candidates_both_ways(tallies: DataFrame, model: NeighborIndex) -> Data
 
 
 def best_candidates(
-    tallies: DataFrame, model: NeighborIndex, n: int, round_terms: bool = True
+    tallies: DataFrame,
+    model: NeighborIndex,
+    n: int,
+    round_terms: bool = True,
+    also_seen: DataFrame | None = None,
 ) -> DataFrame:
     """Return each user's ``n`` best candidates with their ``rank``, ties to the lower movie id.
 
-    Scores are summed and cut in the task that made their terms. Only if a heavy user was scored in
-    parts are the short lists shuffled, to be merged.
+    Scores are summed and cut in the task that made their terms, so at most the short lists are
+    shuffled. ``also_seen`` holds further pairs of user and movie that are no candidates.
     """
+    if size := _size_in_blocks(tallies, model):
+        score = _score_name(round_terms)
+        if also_seen is not None:
+            marks = also_seen.selectExpr("user_id", "movie_id", "0D AS rating", "0L AS copies")
+            tallies = tallies.select(marks.columns).union(marks)
+            size += marks.count()
+        lists = block_scoring.best_movies(_baskets(tallies, size), model, n, [score], [score])
+        # Steps that go on by user then find the entries in place, in tasks of bounded size.
+        tasks = tasks_for(tallies.sparkSession, size * min(n, 4), RATINGS_PER_TASK)
+        return (
+            lists.repartition(tasks, "user_id")
+            .select("user_id", F.posexplode(f"by_{score}"))
+            .selectExpr("user_id", "pos + 1 AS rank", "col.movie_id", f"col.{score} AS score")
+        )
     order = [F.desc("score"), "movie_id"]
     scores = _unrated(tallies, model).withColumn("score", _score(round_terms))
+    if also_seen is not None:
+        # Joining on the user alone leaves the scores in the tasks that computed them.
+        scores = scores.join(movie_sets(also_seen).hint("shuffle_hash"), "user_id", "left")
+        scores = scores.where(F.isnull("movies") | ~F.array_contains("movies", F.col("movie_id")))
     key = user_in_place(scores)
     best = top_per_group(scores.select(*key, "movie_id", "score"), key, order, n)
     if PART in key:

@@ -11,6 +11,8 @@ from cowatch.analytics.similar_users import nearest_users
 from cowatch.jobs import text_chain
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
+from cowatch.operators.recommend import Recommender
+from cowatch.operators.scoring import score_movies
 from cowatch.plans.batches import drop_outranked, pack_runs
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
@@ -98,3 +100,37 @@ def test_the_chain_can_hand_on_compressed_scores(spark, tmp_path):
     )
     assert sorted(scores.splitlines()) == [b"1\t10:4.0", b"1\t20:4.0", b"2\t10:2.0", b"2\t20:2.0"]
     assert titled == b"2\tBlue:2.0\n"
+
+
+@pytest.fixture(scope="module")
+def recommender(ratings):
+    return Recommender.fit(ratings)
+
+
+@pytest.fixture
+def assert_blocks_equal_join(monkeypatch):
+    """Check that a frame is scored in blocks, and has the rows that the join gives."""
+
+    def check(build):
+        in_blocks = build()
+        with monkeypatch.context() as patch:
+            patch.setattr("cowatch.operators.scoring.MIN_BLOCK_RATINGS", 10**9)
+            joined = build()
+        assert "MapInArrow" in plan_of(in_blocks) and "MapInArrow" not in plan_of(joined)
+        found = rows(in_blocks)
+        assert found and found == rows(joined)
+
+    return check
+
+
+@pytest.mark.parametrize("round_terms", [True, False])
+def test_blocks_give_the_scores_of_the_join(recommender, assert_blocks_equal_join, round_terms):
+    tallies, model = recommender.tallies, recommender.model
+    assert_blocks_equal_join(lambda: recommender.lists(round_terms=round_terms))
+    assert_blocks_equal_join(lambda: score_movies(tallies, model, round_terms))
+
+
+def test_a_history_may_span_several_blocks(spark, assert_blocks_equal_join):
+    values = [(user, k, 1.0 + k % 5) for user in range(3) for k in range(user * 9, 450 + user * 9)]
+    fitted = Recommender.fit(frame_of(spark, "user_id long, movie_id long, rating double", values))
+    assert_blocks_equal_join(fitted.lists)
