@@ -9,6 +9,7 @@ import pytest
 from cowatch.analytics import backtest
 from cowatch.analytics.similar_users import nearest_users
 from cowatch.jobs import text_chain
+from cowatch.models.reranker import fit_reranker, rerank
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
 from cowatch.operators.recommend import Recommender
@@ -134,3 +135,9 @@ def test_a_history_may_span_several_blocks(spark, assert_blocks_equal_join):
     values = [(user, k, 1.0 + k % 5) for user in range(3) for k in range(user * 9, 450 + user * 9)]
     fitted = Recommender.fit(frame_of(spark, "user_id long, movie_id long, rating double", values))
     assert_blocks_equal_join(fitted.lists)
+
+
+def test_pools_are_reranked_without_a_window(ratings, recommender, assert_blocks_equal_join):
+    model = fit_reranker(ratings, pool_size=10)
+    assert "Window" not in plan_of(rerank(recommender, model, pool_size=10))
+    assert_blocks_equal_join(lambda: rerank(recommender, model, pool_size=10))
