@@ -3,12 +3,14 @@
 The values are divided into blocks of users. A block solves its users against the movie factors,
 and then sums what those users add to each movie's normal equations. The sums of all blocks are
 added and solved once per movie, so the model is the same whatever the size of the blocks.
+Several objectives can share the passes over the values, with their factors side by side.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,28 +43,44 @@ class Objective:
     regularization: float
     confidence: float | None = None
 
-    def sums(
-        self, owners: np.ndarray, others: np.ndarray, factors: np.ndarray, values: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield owners and their normal equations, given the ``factors`` of their ``others``.
+    @property
+    def width(self) -> int:
+        """The length of one owner's normal equations."""
+        return (self.rank + 1) * (self.rank + 2) // 2 + 1
+
+    def sums(self, factors: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The normal equations of owners with equally many ``values``, and the others' ``factors``.
 
         The equations are held as the upper half of a sum of outer products, and then a count.
-        Owners with equally many values are multiplied together.
         """
-        order = np.argsort(owners, kind="stable")
-        ids, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
-        i, j = np.triu_indices(self.rank + 1)
-        for count in np.unique(counts):
-            alike, step = np.flatnonzero(counts == count), math.ceil(ROWS_PER_PRODUCT / count)
-            for some in (alike[at : at + step] for at in range(0, len(alike), step)):
-                rows = order[starts[some, None] + np.arange(count)]
-                design = np.dstack([factors[others[rows]], values[rows]])
-                products = design.transpose(0, 2, 1) @ design
-                yield ids[some], np.column_stack([products[:, i, j], counts[some]])
+        i, j = _upper_half(self.rank + 1)
+        design = np.dstack([factors, values])
+        products = design.transpose(0, 2, 1) @ design
+        return np.column_stack([products[:, i, j], np.full(*values.shape)])
+
+    def best(
+        self, factors: np.ndarray, values: np.ndarray, background: np.ndarray | None
+    ) -> np.ndarray:
+        """The best factors of owners with equally many ``values``.
+
+        Most have fewer values than factors. The Woodbury identity then gives the same solution
+        from a system with one equation per value.
+        """
+        count = values.shape[1]
+        if count >= self.rank or self.regularization <= 0:
+            return self.solve(self.sums(factors, values), background)
+        if self.confidence is None:
+            weight, gain, damped = 1, 1, factors / (self.regularization * count)
+        else:
+            shared = np.linalg.inv(background + self.regularization * count * np.eye(self.rank))
+            weight, gain, damped = self.confidence, 1 + self.confidence, factors @ shared
+        system = np.eye(count) + weight * np.einsum("oik,ojk->oij", damped, factors)
+        shares = np.linalg.solve(system, values[..., None])[..., 0]
+        return gain * np.einsum("oi,oik->ok", shares, damped)
 
     def solve(self, sums: np.ndarray, background: np.ndarray | None) -> np.ndarray:
         """Solve normal equations. ``background`` is the Gram matrix of the whole other side."""
-        i, j = np.triu_indices(self.rank + 1)
+        i, j = _upper_half(self.rank + 1)
         places = np.empty((self.rank + 1, self.rank + 1), int)
         places[i, j] = places[j, i] = np.arange(len(i))
         system, target = sums[:, places[:-1, :-1]], sums[:, places[:-1, -1:]]
@@ -86,7 +104,14 @@ class FactorProblem:
 
     def fit(self, objective: Objective, iterations: int) -> tuple[DataFrame, DataFrame]:
         """Return the ``factors`` of users and of movies."""
-        start = unit(random_vector("movie_id", objective.rank)).alias("factors")
+        return self.fit_together([objective], iterations)
+
+    def fit_together(
+        self, objectives: Sequence[Objective], iterations: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the ``factors`` of users and of movies for all objectives, one after the other."""
+        starts = (unit(random_vector("movie_id", objective.rank)) for objective in objectives)
+        start = F.concat(*starts).alias("factors")
         movies = materialize(self._routes.select("movie_id").distinct().select("movie_id", start))
         catalogue, strategy = movies.count(), join_strategy(movies)
         solvers = max(min(self._blocks, catalogue), math.ceil(catalogue / MOVIES_PER_SOLVER), 1)
@@ -96,35 +121,36 @@ class FactorProblem:
             with temporary_folder(self._spark) as folder:
                 for number in range(iterations):
                     work = partial(_sums_of_block, solvers=solvers)
-                    sums = self._per_block(blocks, movies.hint(strategy), objective, work, _SUMS)
+                    sums = self._per_block(blocks, movies.hint(strategy), objectives, work, _SUMS)
                     solved = sums.repartitionById(solvers, "solver").mapInArrow(
-                        partial(_solve_movies, objective), "movie_id long, factors array<double>"
+                        partial(_solve_movies, objectives), "movie_id long, factors array<double>"
                     )
                     movies = write_through(solved, f"{folder}/{number}")
                 movies = materialize(movies)
-            return materialize(self.solve_users(movies, objective)), movies
+            return materialize(self.solve_users(movies, *objectives)), movies
         finally:
             blocks.unpersist()
 
-    def solve_users(self, movies: DataFrame, objective: Objective) -> DataFrame:
+    def solve_users(self, movies: DataFrame, *objectives: Objective) -> DataFrame:
         """Return the best user ``factors`` for fixed factors of at least all of their movies."""
         blocks, hinted = self._in_blocks(self._values), movies.hint(join_strategy(movies))
         schema = "user_id long, factors array<double>"
-        return self._per_block(blocks, hinted, objective, _users_of_block, schema)
+        return self._per_block(blocks, hinted, objectives, _users_of_block, schema)
 
     def _per_block(
         self,
         blocks: DataFrame,
         movies: DataFrame,
-        objective: Objective,
+        objectives: Sequence[Objective],
         work: Callable[["_Block"], pa.Table],
         schema: str,
     ) -> DataFrame:
         """Solve each block's users against the factors of its movies, and apply ``work`` to it."""
-        background = None if objective.confidence is None else gram(movies, "factors")
+        is_explicit = all(objective.confidence is None for objective in objectives)
+        background = None if is_explicit else gram(movies, "factors")
 
         def apply(values: pa.Table, factors: pa.Table) -> pa.Table:
-            return work(_Block(values, factors, objective, background))
+            return work(_Block(values, factors, objectives, background))
 
         routed = self._in_blocks(self._routes.join(movies, "movie_id"))
         return blocks.groupBy("block").cogroup(routed.groupBy("block")).applyInArrow(apply, schema)
@@ -138,17 +164,36 @@ class _Block:
     """A block's values, with users and movies numbered from 0, and its users' best factors."""
 
     def __init__(
-        self, values: pa.Table, movies: pa.Table, objective: Objective, background: np.ndarray
+        self,
+        values: pa.Table,
+        movies: pa.Table,
+        objectives: Sequence[Objective],
+        background: np.ndarray | None,
     ):
         values, movies = values.sort_by("movie_id"), movies.sort_by("movie_id")
-        self.objective, self.values = objective, values["value"].to_numpy()
+        self.values = values["value"].to_numpy()
+        self.parts = list(zip(objectives, _slices([o.rank for o in objectives]), strict=True))
         self.movie_ids = movies["movie_id"].to_numpy()
         self.movies = np.searchsorted(self.movie_ids, values["movie_id"].to_numpy())
         self.user_ids, self.users = np.unique(values["user_id"].to_numpy(), return_inverse=True)
-        self.user_factors = np.empty((len(self.user_ids), objective.rank))
         fixed = _matrix(movies["factors"].combine_chunks())
-        for some, sums in objective.sums(self.users, self.movies, fixed, self.values):
-            self.user_factors[some] = objective.solve(sums, background)
+        self.user_factors = np.empty((len(self.user_ids), fixed.shape[1]))
+        for some, rows in _alike(self.users):
+            factors, given = fixed[self.movies[rows]], self.values[rows]
+            for objective, part in self.parts:
+                squares = None if background is None else background[part, part]
+                self.user_factors[some, part] = objective.best(factors[..., part], given, squares)
+
+
+def _alike(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield owners that have equally many values, and a matrix of the indexes of those values."""
+    order = np.sort(owners * len(owners) + np.arange(len(owners))) % len(owners)
+    counts = np.bincount(owners)
+    starts = np.cumsum(counts) - counts
+    for count in np.unique(counts[counts > 0]):
+        alike, step = np.flatnonzero(counts == count), math.ceil(ROWS_PER_PRODUCT / count)
+        for some in (alike[at : at + step] for at in range(0, len(alike), step)):
+            yield some, order[starts[some, None] + np.arange(count)]
 
 
 def _users_of_block(block: _Block) -> pa.Table:
@@ -157,8 +202,12 @@ def _users_of_block(block: _Block) -> pa.Table:
 
 def _sums_of_block(block: _Block, solvers: int) -> pa.Table:
     """Each movie's sums, and for every solver the users' Gram matrix in a row without a movie."""
-    parts = block.objective.sums(block.movies, block.users, block.user_factors, block.values)
-    movies, sums = map(np.concatenate, zip(*parts, strict=True))
+    found = []
+    for some, rows in _alike(block.movies):
+        factors, given = block.user_factors[block.users[rows]], block.values[rows]
+        each = [objective.sums(factors[..., part], given) for objective, part in block.parts]
+        found.append((some, np.hstack(each)))
+    movies, sums = map(np.concatenate, zip(*found, strict=True))
     ids = block.movie_ids[movies]
     squares = np.tile((block.user_factors.T @ block.user_factors).ravel(), (solvers, 1))
     return pa.table(
@@ -171,7 +220,7 @@ def _sums_of_block(block: _Block, solvers: int) -> pa.Table:
 
 
 def _solve_movies(
-    objective: Objective, batches: Iterator[pa.RecordBatch]
+    objectives: Sequence[Objective], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
@@ -179,9 +228,23 @@ def _solve_movies(
             totals[movie] = totals.get(movie, 0) + sums.values.to_numpy()
     squares = totals.pop(None, None)
     if totals:
-        background = squares.reshape(objective.rank, objective.rank)
-        factors = objective.solve(np.stack(list(totals.values())), background)
-        yield pa.record_batch({"movie_id": list(totals), "factors": _rows(factors)})
+        parts = _slices([objective.rank for objective in objectives])
+        equations = _slices([objective.width for objective in objectives])
+        background, sums = squares.reshape(parts[-1].stop, -1), np.stack(list(totals.values()))
+        factors = [
+            objective.solve(sums[:, own], background[part, part])
+            for objective, own, part in zip(objectives, equations, parts, strict=True)
+        ]
+        yield pa.record_batch({"movie_id": list(totals), "factors": _rows(np.hstack(factors))})
+
+
+def _slices(lengths: Sequence[int]) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(accumulate(lengths, initial=0))]
+
+
+@cache
+def _upper_half(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(size)
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:

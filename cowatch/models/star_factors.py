@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import product
+from functools import cached_property
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.baselines import fit_baselines
 from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.concurrency import run_together
 from cowatch.plans.workspace import materialize
 
 DAMPING = {"user": 3, "movie": 5}
@@ -55,6 +54,20 @@ class StarModel:
         predicted = clamp_stars(self._estimate()).alias("predicted")
         return self._with_parameters(pairs).select(*pairs.columns, predicted)
 
+    def predict_by_parts(self, pairs: DataFrame, ranks: Sequence[int]) -> DataFrame:
+        """Add ``predicted_0`` and so on: the stars by each of the factors' consecutive parts."""
+        user, movie = F.col("user"), F.col("movie")
+
+        def estimate(start: int, rank: int) -> Column:
+            terms = (user.factors[i] * movie.factors[i] for i in range(start, start + rank))
+            return clamp_stars(self.mean + user.bias + movie.bias + sum(terms))
+
+        estimates = map(estimate, accumulate(ranks, initial=0), ranks)
+        predicted = (stars.alias(f"predicted_{i}") for i, stars in enumerate(estimates))
+        # Users come first, so that the wide factors of broadcast movies are not shuffled.
+        described = self._attach(self._attach(pairs, "user"), "movie")
+        return described.select(*pairs.columns, *predicted)
+
     def learn_from(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return new rows for just the users and the movies that have new ``ratings``.
 
@@ -126,13 +139,16 @@ class StarTrainer:
 
     def fit(self, rank: int = RANK, regularization: float = REGULARIZATION) -> StarModel:
         """Learn a model with ``rank`` factors."""
+        return self.fit_together([Objective(rank, regularization)])
+
+    def fit_together(self, objectives: Sequence[Objective]) -> StarModel:
+        """Learn factors for each objective in the same passes, as parts of one model's factors."""
         mean, users, movies = self._baselines
-        objective = Objective(rank, regularization)
-        user_factors, movie_factors = self._problem.fit(objective, FACTOR_ITERATIONS)
+        user_factors, movie_factors = self._problem.fit_together(objectives, FACTOR_ITERATIONS)
         return StarModel(
             mean,
-            rank,
-            regularization,
+            sum(objective.rank for objective in objectives),
+            objectives[0].regularization,
             users.join(user_factors, "user_id"),
             movies.join(movie_factors, "movie_id"),
         )
@@ -149,22 +165,21 @@ def search_settings(
     """
     training, hidden = hide_last_movies(ratings)
     held_back = materialize(ratings.join(hidden, USER_MOVIE, "left_semi"))
-    trainer = StarTrainer(training)
-    error = F.col("predicted") - F.col("rating")
-
-    def trial(settings: tuple[int, float]) -> DataFrame:
-        rank, regularization = settings
-        predictions = trainer.fit(rank, regularization).predict(held_back)
-        result = predictions.agg(
-            F.lit(rank).alias("rank"),
-            F.lit(regularization).alias("regularization"),
+    objectives = [Objective(*settings) for settings in product(ranks, regularizations)]
+    model = StarTrainer(training).fit_together(objectives)
+    predictions = model.predict_by_parts(held_back, [objective.rank for objective in objectives])
+
+    def trial(number: int, objective: Objective) -> Column:
+        error = F.col(f"predicted_{number}") - F.col("rating")
+        return F.struct(
+            F.lit(objective.rank).alias("rank"),
+            F.lit(objective.regularization).alias("regularization"),
             F.count("*").alias("cases"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
             F.avg(F.abs(error)).alias("mae"),
         )
-        return materialize(result)
 
-    results = run_together(ratings.sparkSession, trial, product(ranks, regularizations))
-    trials = reduce(DataFrame.unionByName, results)
+    results = F.array(*(trial(*numbered) for numbered in enumerate(objectives))).alias("results")
+    trials = materialize(predictions.agg(results).select(F.inline("results")))
     merit = F.struct("rmse", "rank", -F.col("regularization"))
     return trials.withColumn("best", merit == trials.select(F.min(merit)).scalar())

@@ -5,10 +5,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cowatch.analytics import backtest
 from cowatch.analytics.similar_users import nearest_users
 from cowatch.jobs import text_chain
+from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.reranker import fit_reranker, rerank
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
@@ -141,3 +143,12 @@ def test_pools_are_reranked_without_a_window(ratings, recommender, assert_blocks
     model = fit_reranker(ratings, pool_size=10)
     assert "Window" not in plan_of(rerank(recommender, model, pool_size=10))
     assert_blocks_equal_join(lambda: rerank(recommender, model, pool_size=10))
+
+
+def test_objectives_that_share_their_passes_get_their_own_factors(ratings):
+    values = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value"))
+    problem, objectives = FactorProblem(values), [Objective(2, 0.1), Objective(5, 0.4)]
+    apart = [problem.fit(objective, 1) for objective in objectives]
+    for side, together in enumerate(problem.fit_together(objectives, 1)):
+        expected = np.hstack([[factors for _, factors in rows(fit[side])] for fit in apart])
+        np.testing.assert_allclose([factors for _, factors in rows(together)], expected, atol=1e-9)
