@@ -62,6 +62,39 @@ def best_movies(
     return baskets.mapInArrow(work, ", ".join(map(" ".join, columns)))
 
 
+def best_users(baskets: DataFrame, model: NeighborIndex, n: int) -> DataFrame:
+    """Keep, of each task's users, the ``n`` best for each movie among those who haven't seen it."""
+    shared = model.arrays
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = _Product(shared.value, ["rounded"])
+        floors = np.full(len(product.ids), -np.inf)
+
+        def cut(parts: list[Arrays]) -> Arrays:
+            rows = _concat(parts)
+            rows = _take(rows, leaders(rows["movie"], rows["rounded"], rows["owner"], n))
+            counts = np.bincount(rows["movie"])
+            full = np.flatnonzero(counts == n)
+            floors[full] = rows["rounded"][np.cumsum(counts)[full] - 1]
+            return rows
+
+        pool, added = [], 0
+        for batch in batches:
+            users = batch["user_id"].to_numpy()
+            for sums in product.sums(batch["basket"], unseen=True):
+                rows = _take(sums, sums["rounded"] >= floors[sums["movie"]])
+                pool.append(rows | {"owner": users[rows["owner"]]})
+                added += len(rows["movie"])
+                if added > max(len(pool[0]["movie"]), TERMS_PER_BLOCK):
+                    pool, added = [cut(pool)], 0
+        if pool:
+            best = cut(pool)
+            columns = [best["owner"], product.ids[best["movie"]], best["rounded"]]
+            yield pa.record_batch(columns, ["user_id", "movie_id", "score"])
+
+    return baskets.mapInArrow(work, _score_schema(baskets))
+
+
 class _Product:
     """Multiplies baskets with the matrix. Movies are numbered in the order of their ``ids``."""
 

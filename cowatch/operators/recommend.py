@@ -9,6 +9,7 @@ from cowatch.operators.matrix import cooccurrence, heaviest_weights
 from cowatch.operators.ranking import LIST_SIZE, attach_titles, recommendation_lists
 from cowatch.operators.ratings import of_users, tally
 from cowatch.operators.scoring import (
+    audience_contenders,
     best_candidates,
     contributions,
     round_contributions,
@@ -69,7 +70,8 @@ def recommend(
 def best_audiences(recommender: Recommender, users_per_movie: int) -> DataFrame:
     """Find the users to whom each movie should be offered first, ties to the lower user id."""
     order = [F.desc("score"), "user_id"]
-    best = top_per_group(recommender.candidates(), "movie_id", order, users_per_movie)
+    scores = audience_contenders(recommender.tallies, recommender.model, users_per_movie)
+    best = top_per_group(scores, "movie_id", order, users_per_movie)
     return best.select("movie_id", "rank", "user_id", "score")
 
 

@@ -147,6 +147,13 @@ def best_lists(
     return ranked.groupBy("user_id").agg(*lists)
 
 
+def audience_contenders(tallies: DataFrame, model: NeighborIndex, n: int) -> DataFrame:
+    """Score candidates, of which each movie keeps at least its ``n`` best users."""
+    if size := _size_in_blocks(tallies, model):
+        return block_scoring.best_users(_baskets(tallies, size), model, n)
+    return score_candidates(tallies, model)
+
+
 def score_pairs(pairs: DataFrame, tallies: DataFrame, model: NeighborIndex) -> DataFrame:
     """Compute both scores for just a few chosen movies of each user."""
     rated = tallies.withColumnRenamed("movie_id", "movie_a")

@@ -14,7 +14,7 @@ from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.reranker import fit_reranker, rerank
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
-from cowatch.operators.recommend import Recommender
+from cowatch.operators.recommend import Recommender, best_audiences
 from cowatch.operators.scoring import score_movies
 from cowatch.plans.batches import drop_outranked, pack_runs
 from cowatch.queries.dataset import Dataset
@@ -152,3 +152,7 @@ def test_objectives_that_share_their_passes_get_their_own_factors(ratings):
     for side, together in enumerate(problem.fit_together(objectives, 1)):
         expected = np.hstack([[factors for _, factors in rows(fit[side])] for fit in apart])
         np.testing.assert_allclose([factors for _, factors in rows(together)], expected, atol=1e-9)
+
+
+def test_audiences_are_cut_in_the_task_that_scores_them(recommender, assert_blocks_equal_join):
+    assert_blocks_equal_join(lambda: best_audiences(recommender, 3))
