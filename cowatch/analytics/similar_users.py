@@ -178,16 +178,25 @@ def user_based_lists(
         users.groupBy("movies").agg(F.min("user_id").alias("group"), F.count("*").alias("size"))
     )
     members = materialize(users.join(groups.hint("merge"), "movies").drop("movies"))
+    tasks = tasks_for(groups.sparkSession, groups.count(), USERS_PER_TASK)
     votes = (
-        members.select("group", "size", F.explode("liked").alias("movie_id"))
+        members.repartition(tasks, "group")
+        .select("group", "size", F.explode("liked").alias("movie_id"))
         .groupBy(F.col("group").alias("neighbor_id"), "movie_id")
         .agg((F.count("*") / F.max("size")).alias("vote"))
+        .groupBy("neighbor_id")
+        .agg(F.collect_list(F.struct("movie_id", "vote")).alias("votes"))
+        .select("neighbor_id", "votes.movie_id", "votes.vote")
     )
     sets = groups.select(F.col("group").alias("user_id"), "movies")
+    # Votes travel as one list per neighbour, and become rows only in the task that sums them.
     scores = (
         nearest_users(sets, neighbors, quality)
-        .join(sets.hint("merge"), "user_id")
-        .join(votes.hint("merge"), "neighbor_id")
+        .repartition(tasks, "neighbor_id")
+        .join(votes.hint("shuffle_hash"), "neighbor_id")
+        .repartition(tasks, "user_id")
+        .join(sets.hint("shuffle_hash"), "user_id")
+        .select("user_id", "movies", "jaccard", F.inline(F.arrays_zip("movie_id", "vote")))
         .where(~F.array_contains("movies", F.col("movie_id")))
         .groupBy("user_id", "movie_id")
         .agg(F.round(F.sum(F.col("jaccard") * F.col("vote")), 9).alias("score"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cowatch.analytics import backtest
-from cowatch.analytics.similar_users import nearest_users
+from cowatch.analytics.similar_users import nearest_users, user_based_lists
 from cowatch.jobs import text_chain
 from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.reranker import fit_reranker, rerank
@@ -156,3 +156,10 @@ def test_objectives_that_share_their_passes_get_their_own_factors(ratings):
 
 def test_audiences_are_cut_in_the_task_that_scores_them(recommender, assert_blocks_equal_join):
     assert_blocks_equal_join(lambda: best_audiences(recommender, 3))
+
+
+def test_votes_are_summed_where_they_become_rows(spark, ratings):
+    with plans_run(spark) as plans:
+        user_based_lists(ratings, quality=0.1)
+    above_the_votes = plans[-1].split("Generate")[0]
+    assert "HashAggregate" in above_the_votes and "Exchange" not in above_the_votes
