@@ -163,3 +163,16 @@ def test_votes_are_summed_where_they_become_rows(spark, ratings):
         user_based_lists(ratings, quality=0.1)
     above_the_votes = plans[-1].split("Generate")[0]
     assert "HashAggregate" in above_the_votes and "Exchange" not in above_the_votes
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "recommend_from_saved_model",
+    ],
+)
+def test_lists_are_scored_in_blocks(spark, data, name):
+    query = all_queries()[name]
+    with plans_run(spark) as plans:
+        assert_matches_sql(query(spark, data), sql_of(query), data)
+    assert any("by_rounded" in plan for plan in plans)
