@@ -10,6 +10,7 @@ from cowatch.functions.fields import LIKE_STARS
 from cowatch.models.classifier import fit_classifier, probability
 from cowatch.operators.ratings import USER_MOVIE
 from cowatch.plans.broadcast import join_strategy
+from cowatch.plans.partitioning import tasks_for
 from cowatch.plans.workspace import materialize
 
 DAMPING = 4
@@ -38,17 +39,26 @@ class LikeModel:
         means = rows.agg(*(F.zeroifnull(F.avg(signals[name])) for name in SIGNALS)).first()
         excess = {name: signals[name] - mean for name, mean in zip(SIGNALS, means, strict=True)}
         sums = [F.sum(name).alias(name) for name in ("count", *SIGNALS)]
+        tasks = tasks_for(ratings.sparkSession, ratings.count())
+
+        def by(frame: DataFrame, *key: str) -> DataFrame:
+            """More ratings make more tasks, so that no task's sums and sorts grow with them."""
+            return frame.repartition(tasks, *key)
+
+        rows = by(rows, *USER_MOVIE)
         pairs = materialize(
             rows.withColumns({"count": F.lit(1), **excess}).groupBy(*USER_MOVIE).agg(*sums)
         )
+        by_user = by(pairs, "user_id")
         users, movies = (
-            materialize(pairs.groupBy(f"{side}_id").agg(F.struct(*sums).alias(side)))
-            for side in SIDES
+            materialize(source.groupBy(f"{side}_id").agg(F.struct(*sums).alias(side)))
+            for side, source in zip(SIDES, (by_user, pairs), strict=True)
         )
         own = {name: F.col(name) for name in ("count", *SIGNALS)}
         features = _features(without=own)
         with_movies = pairs.join(movies.hint(join_strategy(movies)), "movie_id")
-        described = with_movies.join(users, "user_id").withColumns(features)
+        with_users = by(with_movies, "user_id").join(by(users, "user_id").hint("merge"), "user_id")
+        described = by(with_users.withColumns(features), *USER_MOVIE).hint("merge")
         return cls(fit_classifier(rows.join(described, USER_MOVIE), list(features)), users, movies)
 
     def save(self, path: str) -> None:

@@ -11,6 +11,7 @@ from cowatch.analytics import backtest
 from cowatch.analytics.similar_users import nearest_users, user_based_lists
 from cowatch.jobs import text_chain
 from cowatch.models.als import FactorProblem, Objective
+from cowatch.models.likes import LikeModel
 from cowatch.models.reranker import fit_reranker, rerank
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
@@ -177,3 +178,11 @@ def test_lists_are_scored_in_blocks(spark, data, name):
     with plans_run(spark) as plans:
         assert_matches_sql(query(spark, data), sql_of(query), data)
     assert any("by_rounded" in plan for plan in plans)
+
+
+def test_the_like_model_sizes_its_tasks_by_the_ratings(spark, ratings, monkeypatch):
+    monkeypatch.setattr("cowatch.models.likes.tasks_for", lambda _, size: size // 100)
+    with plans_run(spark) as plans:
+        model = LikeModel.fit(ratings)
+    assert model.users.rdd.getNumPartitions() == 15
+    assert any("SortMergeJoin" in plan and ", 15), REPARTITION_BY_NUM" in plan for plan in plans)
