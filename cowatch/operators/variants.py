@@ -7,9 +7,9 @@ from cowatch.operators.audiences import movie_sets, popularity_chart, viewings
 from cowatch.operators.matrix import heaviest_weights
 from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.operators.ranking import LIST_SIZE, top_n
-from cowatch.operators.ratings import USER_MOVIE, recent_ratings, unrated_pairs
+from cowatch.operators.ratings import USER_MOVIE, recent_ratings
 from cowatch.operators.recommend import LIST_COLUMNS, Recommender
-from cowatch.operators.scoring import expand_candidates, is_own_movie, score_pairs
+from cowatch.operators.scoring import best_candidates, expand_candidates, is_own_movie, score_pairs
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex, user_in_place
 from cowatch.plans.ordering import TIE_TOLERANCE, top_with_near_ties
@@ -21,14 +21,7 @@ def recent_taste_lists(
 ) -> DataFrame:
     """Recommend from each user's latest movies only. Their older movies still count as seen."""
     recommender = Recommender.fit(recent_ratings(ratings, movies_per_user))
-    older = movie_sets(unrated_pairs(ratings, recommender.tallies)).hint("shuffle_hash")
-    # Joining on the user alone leaves the scores in the tasks that computed them.
-    candidates = (
-        recommender.candidates()
-        .join(older, "user_id", "left")
-        .where(F.isnull("movies") | ~F.array_contains("movies", F.col("movie_id")))
-    )
-    return top_n(candidates, n).select(*LIST_COLUMNS)
+    return best_candidates(recommender.tallies, recommender.model, n, also_seen=ratings)
 
 
 def shortlisted_lists(
