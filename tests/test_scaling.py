@@ -172,6 +172,7 @@ def test_votes_are_summed_where_they_become_rows(spark, ratings):
     [
         "recommend_from_saved_model",
         "recommend_with_fallback",
+        "recommend_top_n",
     ],
 )
 def test_lists_are_scored_in_blocks(spark, data, name):
