@@ -17,7 +17,7 @@ from cowatch.operators.audiences import movie_sets
 from cowatch.operators.ranking import screen
 from cowatch.operators.recommend import Recommender, best_audiences
 from cowatch.operators.scoring import score_movies
-from cowatch.operators.variants import recent_taste_lists
+from cowatch.operators.variants import recent_taste_lists, shortlisted_lists
 from cowatch.plans.batches import drop_outranked, pack_runs
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
@@ -192,3 +192,7 @@ def test_the_like_model_sizes_its_tasks_by_the_ratings(spark, ratings, monkeypat
 
 def test_older_movies_count_as_seen_within_blocks(ratings, assert_blocks_equal_join):
     assert_blocks_equal_join(lambda: recent_taste_lists(ratings, movies_per_user=6))
+
+
+def test_users_without_a_proven_shortlist_are_scored_in_blocks(ratings, assert_blocks_equal_join):
+    assert_blocks_equal_join(lambda: shortlisted_lists(ratings, 1, neighbors_per_movie=1))
