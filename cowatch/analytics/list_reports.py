@@ -8,9 +8,9 @@ from cowatch.operators.audiences import audience_overlaps, audience_sizes, movie
 from cowatch.operators.pairs import MOVIE_PAIR, basket
 from cowatch.operators.ranking import LIST_SIZE
 from cowatch.operators.recommend import Recommender
-from cowatch.operators.scoring import score_candidates_both_ways
+from cowatch.operators.scoring import best_lists
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.ordering import with_rank, with_running_total
+from cowatch.plans.ordering import with_running_total
 from cowatch.plans.tiles import combine_lists
 from cowatch.plans.workspace import materialize
 
@@ -57,21 +57,16 @@ def novelty_and_diversity(lists: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def rounding_effect(recommender: Recommender, n: int = LIST_SIZE) -> DataFrame:
     """Compare the lists with and without rounded terms, by the length of the user's history."""
-    ranked = score_candidates_both_ways(recommender.tallies, recommender.model)
-    # The ranking that is cut comes last, where Spark can stop it after each user's first rows.
-    for score in ("unrounded", "rounded"):
-        ranked = with_rank(ranked, "user_id", [F.desc(score), "movie_id"])
-        ranked = ranked.drop(score).withColumnRenamed("rank", f"{score}_rank")
-    rank, other_rank = F.col("rounded_rank"), F.col("unrounded_rank")
+    lists = best_lists(recommender.tallies, recommender.model, n, ["rounded", "unrounded"])
+    rounded, unrounded = F.col("by_rounded.movie_id"), F.col("by_unrounded.movie_id")
     lengths = recommender.tallies.groupBy("user_id").agg(F.sum("copies").alias("length"))
     return (
-        ranked.where(rank <= n)
-        .groupBy("user_id")
-        .agg(
-            F.bool_or((rank == 1) & (other_rank == 1)).alias("same_first"),
-            F.bool_and(rank == other_rank).alias("same_order"),
-            F.count("*").alias("entries"),
-            F.count_if(other_rank <= n).alias("shared_entries"),
+        lists.select(
+            "user_id",
+            (F.get(rounded, 0) == F.get(unrounded, 0)).alias("same_first"),
+            (rounded == unrounded).alias("same_order"),
+            F.size(rounded).alias("entries"),
+            F.size(F.array_intersect(rounded, unrounded)).alias("shared_entries"),
         )
         .join(lengths, "user_id")
         .groupBy(length_band(F.col("length")).alias("band"))

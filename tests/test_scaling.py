@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cowatch.analytics import backtest
+from cowatch.analytics.list_reports import rounding_effect
 from cowatch.analytics.similar_users import nearest_users, user_based_lists
 from cowatch.jobs import text_chain
 from cowatch.models.als import FactorProblem, Objective
@@ -196,3 +197,7 @@ def test_older_movies_count_as_seen_within_blocks(ratings, assert_blocks_equal_j
 
 def test_users_without_a_proven_shortlist_are_scored_in_blocks(ratings, assert_blocks_equal_join):
     assert_blocks_equal_join(lambda: shortlisted_lists(ratings, 1, neighbors_per_movie=1))
+
+
+def test_both_rankings_come_from_one_pass_of_blocks(recommender, assert_blocks_equal_join):
+    assert_blocks_equal_join(lambda: rounding_effect(recommender))
