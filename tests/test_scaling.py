@@ -202,3 +202,11 @@ def test_users_without_a_proven_shortlist_are_scored_in_blocks(ratings, assert_b
 
 def test_both_rankings_come_from_one_pass_of_blocks(recommender, assert_blocks_equal_join):
     assert_blocks_equal_join(lambda: rounding_effect(recommender))
+
+
+@pytest.mark.parametrize("confidence", [None, 20.0])
+def test_short_histories_get_the_factors_of_the_full_equations(confidence):
+    random, objective = np.random.default_rng(1), Objective(8, 0.15, confidence)
+    factors, values, others = (random.normal(size=size) for size in ((9, 3, 8), (9, 3), (30, 8)))
+    full = objective.solve(objective.sums(factors, values), others.T @ others)
+    np.testing.assert_allclose(objective.best(factors, values, others.T @ others), full, atol=1e-11)
