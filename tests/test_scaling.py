@@ -175,6 +175,7 @@ def test_votes_are_summed_where_they_become_rows(spark, ratings):
         "recommend_with_fallback",
         "recommend_top_n",
         "diversified_recommendations",
+        "explain_recommendations",
     ],
 )
 def test_lists_are_scored_in_blocks(spark, data, name):
