@@ -18,8 +18,10 @@ from cowatch.plans.tiles import combine_lists
 
 def cooccurrence(tallies: DataFrame) -> DataFrame:
     """Build the matrix from tallied ratings."""
+    # Lists collected ahead of the shuffle would be hardly fewer than the rows, and be sorted again.
     baskets = (
-        tallies.groupBy("user_id")
+        tallies.repartition("user_id")
+        .groupBy("user_id")
         .agg(basket("copies"), F.sum("copies").alias("length"))
         .where(F.col("length") > 1)
         .drop("length")
@@ -60,6 +62,7 @@ def cooccurrence_growth(earlier: DataFrame, added: DataFrame) -> DataFrame:
     baskets = (
         earlier.withColumn("before", F.col("copies"))
         .unionByName(added.withColumn("before", F.lit(0)))
+        .repartition("user_id")
         .groupBy(*USER_MOVIE)
         .agg(F.sum("before").alias("before"), F.sum("copies").alias("after"))
         .withColumns(counted)

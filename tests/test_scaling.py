@@ -15,6 +15,7 @@ from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.likes import LikeModel
 from cowatch.models.reranker import fit_reranker, rerank
 from cowatch.operators.audiences import movie_sets
+from cowatch.operators.matrix import cooccurrence, cooccurrence_growth
 from cowatch.operators.ranking import screen
 from cowatch.operators.recommend import Recommender, best_audiences
 from cowatch.operators.scoring import score_movies
@@ -211,3 +212,10 @@ def test_short_histories_get_the_factors_of_the_full_equations(confidence):
     factors, values, others = (random.normal(size=size) for size in ((9, 3, 8), (9, 3), (30, 8)))
     full = objective.solve(objective.sums(factors, values), others.T @ others)
     np.testing.assert_allclose(objective.best(factors, values, others.T @ others), full, atol=1e-11)
+
+
+def test_histories_are_collected_only_after_their_one_shuffle(recommender):
+    tallies = recommender.tallies
+    for cells in (cooccurrence(tallies), cooccurrence_growth(tallies, tallies)):
+        *above, below_the_first_shuffle = plan_of(cells).split("Exchange")
+        assert len(above) == 3 and "Aggregate" not in below_the_first_shuffle
