@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cowatch.operators.audiences import movie_sets, popularity_chart, viewings
+from cowatch.operators.audiences import movie_sets, popularity_chart
 from cowatch.operators.matrix import heaviest_weights
 from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.operators.ranking import LIST_SIZE, top_n
-from cowatch.operators.ratings import USER_MOVIE, recent_ratings
+from cowatch.operators.ratings import USER_MOVIE, of_users, recent_ratings
 from cowatch.operators.recommend import LIST_COLUMNS, Recommender
 from cowatch.operators.scoring import best_candidates, expand_candidates, is_own_movie, score_pairs
 from cowatch.plans.broadcast import broadcast_if_small
@@ -94,15 +94,27 @@ def fill_with_popular(
 
     A user who has rated or been offered ``k`` movies finds what is missing within ``k`` more
     places of the chart. So free places are counted off per user, and nobody meets the whole chart.
+    Users whose lists are full already take no part in that.
     """
     lists = materialize(lists)
     sets = materialize(movie_sets(ratings))
     chart = broadcast_if_small(popularity_chart(sets).select("movie_id", "place"))
+    everyone = sets.select("user_id").unionByName(visitors.select("user_id").dropna())
+    short = materialize(
+        lists.join(chart, "movie_id")
+        .select("user_id", "rank")
+        .unionByName(everyone, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.count("rank").alias("listed"))
+        .where(F.col("listed") < n)
+        .select("user_id")
+    )
+    offered = lists.select("user_id", F.array("movie_id").alias("movies"), "rank")
     taken = (
-        viewings(sets)
-        .unionByName(lists.select(*USER_MOVIE, "rank"), allowMissingColumns=True)
+        of_users(sets.unionByName(offered, allowMissingColumns=True), short)
+        .select("user_id", "rank", F.explode("movies").alias("movie_id"))
         .join(chart, "movie_id")
-        .unionByName(visitors.select("user_id").dropna(), allowMissingColumns=True)
+        .unionByName(short, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.collect_list("place").alias("places"), F.count("rank").cast("int").alias("listed"))
     )

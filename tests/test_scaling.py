@@ -19,7 +19,7 @@ from cowatch.operators.matrix import cooccurrence, cooccurrence_growth
 from cowatch.operators.ranking import screen
 from cowatch.operators.recommend import Recommender, best_audiences
 from cowatch.operators.scoring import score_movies
-from cowatch.operators.variants import recent_taste_lists, shortlisted_lists
+from cowatch.operators.variants import fill_with_popular, recent_taste_lists, shortlisted_lists
 from cowatch.plans.batches import drop_outranked, pack_runs
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
@@ -219,3 +219,18 @@ def test_histories_are_collected_only_after_their_one_shuffle(recommender):
     for cells in (cooccurrence(tallies), cooccurrence_growth(tallies, tallies)):
         *above, below_the_first_shuffle = plan_of(cells).split("Exchange")
         assert len(above) == 3 and "Aggregate" not in below_the_first_shuffle
+
+
+def test_only_users_with_a_short_list_meet_the_chart(spark):
+    rated = frame_of(spark, "user_id long, movie_id long", [(1, 10), (2, 10), (2, 20), (3, 30)])
+    personal = [(1, 1, 30, 2.0), (1, 2, 20, 1.0), (3, 1, 20, 1.0)]
+    lists = frame_of(spark, "user_id long, rank int, movie_id long, score double", personal)
+    visitors = frame_of(spark, "user_id long", [(1,), (4,), (4,), (None,)])
+    filled = fill_with_popular(lists, rated, visitors, n=2)
+    assert "LeftSemi" in plan_of(filled).split("partial_collect_list")[-1]
+    assert rows(filled.where("source = 'popular'"), "user_id", "rank", "movie_id") == [
+        (2, 1, 30),
+        (3, 2, 10),
+        (4, 1, 10),
+        (4, 2, 20),
+    ]
