@@ -3,6 +3,7 @@
 The values are divided into blocks of users. A block solves its users against the movie factors,
 and then sums what those users add to each movie's normal equations. The sums of all blocks are
 added and solved once per movie, so the model is the same whatever the size of the blocks.
+A block is kept packed, and a worker unpacks only one batch of its users at a time.
 Several objectives can share the passes over the values, with their factors side by side.
 """
 
@@ -14,20 +15,25 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pandas import Index
 from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cowatch.functions.vectors import random_vector, unit
 from cowatch.models.linear_algebra import gram
+from cowatch.plans.batches import whole_groups
 from cowatch.plans.broadcast import join_strategy
 from cowatch.plans.shipping import ship_package
 from cowatch.plans.workspace import materialize, write_through
 from cowatch.sources.folders import temporary_folder
 
 VALUES_PER_BLOCK = 1_000_000
+VALUES_PER_BATCH = 200_000
 MOVIES_PER_SOLVER = 20_000
 ROWS_PER_PRODUCT = 4_096
+OWNERS_PER_PRODUCT = 512
+_PACKED = "block int, user_ids binary, lengths binary, movie_ids binary, values binary"
 _SUMS = "solver int, movie_id long, sums array<double>"
 
 
@@ -99,8 +105,10 @@ class FactorProblem:
         values = materialize(values.select("user_id", "movie_id", "value"))
         cores = self._spark.sparkContext.defaultParallelism
         self._blocks = max(cores, math.ceil(values.count() / values_per_block))
-        self._values = values.withColumn("block", F.pmod(F.hash("user_id"), F.lit(self._blocks)))
-        self._routes = materialize(self._values.select("block", "movie_id").distinct())
+        values = values.withColumn("block", F.pmod(F.hash("user_id"), F.lit(self._blocks)))
+        in_order = self._in_blocks(values).sortWithinPartitions("user_id", "movie_id")
+        self._packed = in_order.mapInArrow(partial(_pack, size=VALUES_PER_BATCH), _PACKED)
+        self._routes = materialize(values.select("block", "movie_id").distinct())
 
     def fit(self, objective: Objective, iterations: int) -> tuple[DataFrame, DataFrame]:
         """Return the ``factors`` of users and of movies."""
@@ -115,7 +123,7 @@ class FactorProblem:
         movies = materialize(self._routes.select("movie_id").distinct().select("movie_id", start))
         catalogue, strategy = movies.count(), join_strategy(movies)
         solvers = max(min(self._blocks, catalogue), math.ceil(catalogue / MOVIES_PER_SOLVER), 1)
-        blocks = self._in_blocks(self._values).persist()
+        blocks = self._in_blocks(self._packed).persist()
         try:
             blocks.count()
             with temporary_folder(self._spark) as folder:
@@ -133,7 +141,7 @@ class FactorProblem:
 
     def solve_users(self, movies: DataFrame, *objectives: Objective) -> DataFrame:
         """Return the best user ``factors`` for fixed factors of at least all of their movies."""
-        blocks, hinted = self._in_blocks(self._values), movies.hint(join_strategy(movies))
+        blocks, hinted = self._in_blocks(self._packed), movies.hint(join_strategy(movies))
         schema = "user_id long, factors array<double>"
         return self._per_block(blocks, hinted, objectives, _users_of_block, schema)
 
@@ -149,8 +157,8 @@ class FactorProblem:
         is_explicit = all(objective.confidence is None for objective in objectives)
         background = None if is_explicit else gram(movies, "factors")
 
-        def apply(values: pa.Table, factors: pa.Table) -> pa.Table:
-            return work(_Block(values, factors, objectives, background))
+        def apply(packed: pa.Table, factors: pa.Table) -> pa.Table:
+            return work(_Block(packed, factors, objectives, background))
 
         routed = self._in_blocks(self._routes.join(movies, "movie_id"))
         return blocks.groupBy("block").cogroup(routed.groupBy("block")).applyInArrow(apply, schema)
@@ -161,55 +169,92 @@ class FactorProblem:
 
 
 class _Block:
-    """A block's values, with users and movies numbered from 0, and its users' best factors."""
+    """A block's packed values, and the fixed factors of its movies in the order of their ids."""
 
     def __init__(
         self,
-        values: pa.Table,
+        packed: pa.Table,
         movies: pa.Table,
         objectives: Sequence[Objective],
         background: np.ndarray | None,
     ):
-        values, movies = values.sort_by("movie_id"), movies.sort_by("movie_id")
-        self.values = values["value"].to_numpy()
+        movies = movies.sort_by("movie_id")
+        self.packed, self.background = packed, background
         self.parts = list(zip(objectives, _slices([o.rank for o in objectives]), strict=True))
         self.movie_ids = movies["movie_id"].to_numpy()
-        self.movies = np.searchsorted(self.movie_ids, values["movie_id"].to_numpy())
-        self.user_ids, self.users = np.unique(values["user_id"].to_numpy(), return_inverse=True)
-        fixed = _matrix(movies["factors"].combine_chunks())
-        self.user_factors = np.empty((len(self.user_ids), fixed.shape[1]))
+        self.fixed = _matrix(movies["factors"].combine_chunks())
+
+    def batches(self) -> Iterator["_Batch"]:
+        """Unpack and solve one batch after the other."""
+        return (_Batch(self, row) for row in range(len(self.packed)))
+
+
+class _Batch:
+    """Some users' values, with users and movies numbered from 0, and those users' best factors."""
+
+    def __init__(self, block: _Block, row: int):
+        def unpacked(name: str, kind: type = np.int64) -> np.ndarray:
+            return np.frombuffer(block.packed[name][row].as_buffer(), kind)
+
+        self.user_ids, self.values = unpacked("user_ids"), unpacked("values", np.float64)
+        self.users = np.repeat(np.arange(len(self.user_ids)), unpacked("lengths"))
+        self.movies = Index(block.movie_ids).get_indexer(unpacked("movie_ids"))
+        if self.movies.min() < 0:
+            raise ValueError("every movie of these users needs factors")
+        self.user_factors = np.empty((len(self.user_ids), block.fixed.shape[1]))
         for some, rows in _alike(self.users):
-            factors, given = fixed[self.movies[rows]], self.values[rows]
-            for objective, part in self.parts:
-                squares = None if background is None else background[part, part]
+            factors, given = block.fixed[self.movies[rows]], self.values[rows]
+            for objective, part in block.parts:
+                squares = None if block.background is None else block.background[part, part]
                 self.user_factors[some, part] = objective.best(factors[..., part], given, squares)
 
 
+def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Turn a block's values, which are in order of user, into rows of about ``size`` values."""
+    for batch in whole_groups(batches, "user_id", size):
+        user_ids, lengths = np.unique(batch["user_id"].to_numpy(), return_counts=True)
+        arrays = {
+            "user_ids": user_ids.astype(np.int64),
+            "lengths": lengths.astype(np.int64),
+            "movie_ids": batch["movie_id"].to_numpy().astype(np.int64),
+            "values": batch["value"].to_numpy().astype(np.float64),
+        }
+        row = {name: [array.tobytes()] for name, array in arrays.items()}
+        yield pa.record_batch({"block": batch["block"][:1]} | row)
+
+
 def _alike(owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield owners that have equally many values, and a matrix of the indexes of those values."""
     order = np.sort(owners * len(owners) + np.arange(len(owners))) % len(owners)
     counts = np.bincount(owners)
     starts = np.cumsum(counts) - counts
     for count in np.unique(counts[counts > 0]):
-        alike, step = np.flatnonzero(counts == count), math.ceil(ROWS_PER_PRODUCT / count)
+        alike = np.flatnonzero(counts == count)
+        step = min(math.ceil(ROWS_PER_PRODUCT / count), OWNERS_PER_PRODUCT)
         for some in (alike[at : at + step] for at in range(0, len(alike), step)):
             yield some, order[starts[some, None] + np.arange(count)]
 
 
 def _users_of_block(block: _Block) -> pa.Table:
-    return pa.table({"user_id": block.user_ids, "factors": _rows(block.user_factors)})
+    return pa.concat_tables(
+        pa.table({"user_id": batch.user_ids, "factors": _rows(batch.user_factors)})
+        for batch in block.batches()
+    )
 
 
 def _sums_of_block(block: _Block, solvers: int) -> pa.Table:
     """Each movie's sums, and for every solver the users' Gram matrix in a row without a movie."""
-    found = []
-    for some, rows in _alike(block.movies):
-        factors, given = block.user_factors[block.users[rows]], block.values[rows]
-        each = [objective.sums(factors[..., part], given) for objective, part in block.parts]
-        found.append((some, np.hstack(each)))
-    movies, sums = map(np.concatenate, zip(*found, strict=True))
-    ids = block.movie_ids[movies]
-    squares = np.tile((block.user_factors.T @ block.user_factors).ravel(), (solvers, 1))
+    ids, squares = block.movie_ids, 0
+    sums = np.zeros((len(ids), sum(objective.width for objective, _ in block.parts)))
+    for batch in block.batches():
+        for some, rows in _alike(batch.movies):
+            for start in range(0, rows.shape[1], ROWS_PER_PRODUCT):
+                piece = rows[:, start : start + ROWS_PER_PRODUCT]
+                factors, given = batch.user_factors[batch.users[piece]], batch.values[piece]
+                each = [goal.sums(factors[..., part], given) for goal, part in block.parts]
+                sums[some] += np.hstack(each)
+        squares += batch.user_factors.T @ batch.user_factors
+    squares = np.tile(squares.ravel(), (solvers, 1))
     return pa.table(
         {
             "solver": np.append(hash_array(ids) % solvers, range(solvers)).astype(np.int32),

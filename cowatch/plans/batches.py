@@ -11,6 +11,23 @@ from cowatch.functions.runs import contenders
 from cowatch.plans.shipping import ship_package
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, rows: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``key`` anew: after about ``rows``, and between two keys."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        keys = batch[key].dictionary_encode("encode").indices.to_numpy()
+        last = int(np.argmax(keys == keys[-1]))
+        if size + last >= rows and (last or held[-1][key][-1] != batch[key][0]):
+            yield _joined([*held, batch[:last]])
+            held, size, batch = [], 0, batch[last:]
+        held.append(batch)
+        size += len(batch)
+    if held:
+        yield _joined(held)
+
+
 def pack_runs(frame: DataFrame, *packed: str) -> DataFrame:
     """Fold consecutive rows that differ only in the ``packed`` columns, which become arrays."""
     others = frame.drop(*packed).columns
@@ -47,3 +64,8 @@ def drop_outranked(frame: DataFrame, group: str, score: str, n: int) -> DataFram
             yield batch.filter(stays)
 
     return frame.mapInArrow(thin, frame.schema)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (batch,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return batch

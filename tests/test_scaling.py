@@ -1,9 +1,11 @@
 """Steps that keep large intermediate results out of shuffles. All ratings and lines are made up."""
 
 import gzip
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cowatch.analytics import backtest
 from cowatch.analytics.list_reports import rounding_effect
 from cowatch.analytics.similar_users import nearest_users, user_based_lists
 from cowatch.jobs import text_chain
+from cowatch.models import als
 from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.likes import LikeModel
 from cowatch.models.reranker import fit_reranker, rerank
@@ -20,7 +23,7 @@ from cowatch.operators.ranking import screen
 from cowatch.operators.recommend import Recommender, best_audiences
 from cowatch.operators.scoring import score_movies
 from cowatch.operators.variants import fill_with_popular, recent_taste_lists, shortlisted_lists
-from cowatch.plans.batches import drop_outranked, pack_runs
+from cowatch.plans.batches import drop_outranked, pack_runs, whole_groups
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
@@ -234,3 +237,32 @@ def test_only_users_with_a_short_list_meet_the_chart(spark):
         (4, 1, 10),
         (4, 2, 20),
     ]
+
+
+def test_batches_are_cut_only_between_keys():
+    parts = [[1, 1], [1, 2], [], [2, 2], [3, 3], [4, 5]]
+    batches = (pa.record_batch({"key": pa.array(part, pa.int64())}) for part in parts)
+    found = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
+    assert found == [[1, 1, 1], [2, 2, 2], [3, 3, 4], [5]]
+
+
+def test_the_working_memory_of_a_block_does_not_grow_with_its_users():
+    factors = np.random.default_rng(5).normal(size=(50, 8))
+    movies = pa.table({"movie_id": range(50), "factors": factors.tolist()})
+
+    def sums_and_peak(values, per_batch):
+        at = np.arange(values)
+        table = pa.table(dict(block=at * 0, user_id=at // 3, movie_id=at % 50, value=at % 7))
+        packed = pa.Table.from_batches(als._pack(table.to_batches(1_000), per_batch))
+        block = als._Block(packed, movies, [Objective(8, 1.5, 20.0)], factors.T @ factors)
+        tracemalloc.start()
+        try:
+            sums = als._sums_of_block(block, solvers=1)["sums"]
+            return sums.combine_chunks().flatten(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    at_once, _ = sums_and_peak(200_000, 10**9)
+    (_, small), (in_batches, large) = (sums_and_peak(size, 5_000) for size in (20_000, 200_000))
+    np.testing.assert_allclose(in_batches, at_once, rtol=1e-9, atol=1e-9)
+    assert large < 1.2 * small
