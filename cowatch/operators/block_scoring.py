@@ -18,6 +18,8 @@ from cowatch.plans.neighbor_index import NeighborIndex
 
 # So many terms stay within the processor's cache.
 TERMS_PER_BLOCK = 1 << 16
+# A task keeps at most so many rounded terms for reuse, usually of two bytes each.
+MAX_KEPT_TERMS = 1 << 24
 SCORES = ("rounded", "unrounded")
 
 Arrays = dict[str, np.ndarray]
@@ -102,6 +104,7 @@ class _Product:
         self.ids, self._matrix, self._scores = matrix["ids"], matrix, scores
         self._degrees = np.diff(matrix["starts"])
         self._bits = len(self.ids).bit_length()
+        self._cents = _Cents(matrix["n"], matrix["total"])
         rows = np.repeat(np.arange(len(self.ids)), self._degrees)
         own = np.flatnonzero(rows == matrix["columns"])
         self._of_movie = {"movie_id": self.ids}
@@ -118,6 +121,8 @@ class _Product:
         known = self.ids[movies] == ids
         degrees = np.where(known & (copies != 0), self._degrees[movies], 0)
         seen = known & ((copies == 0) | ~np.isnan(self._of_movie["diagonal"][movies]))
+        if "rounded" in self._scores:
+            self._cents.expect(stars[degrees > 0], degrees.sum())
         before = np.cumsum(degrees) - degrees
         cuts = np.flatnonzero(np.diff(before // TERMS_PER_BLOCK)) + 1
         first_entries, unfinished = np.cumsum(lengths) - lengths, []
@@ -148,13 +153,15 @@ class _Product:
         owners, movies, stars, copies, degrees = entries
         cells = np.repeat(self._matrix["starts"][movies] - np.cumsum(degrees) + degrees, degrees)
         cells += np.arange(len(cells))
-        terms = {"key": np.repeat(owners << self._bits, degrees) | self._matrix["columns"][cells]}
-        weighted = np.repeat(stars, degrees) * self._matrix["n"][cells]
-        copies = np.repeat(copies, degrees)
+        terms = {"key": np.repeat(owners << self._bits, degrees)}
+        terms["key"] |= self._matrix["columns"][cells]
         if "rounded" in self._scores:
-            terms["rounded"] = array_to_cents(weighted / self._matrix["total"][cells]) * copies
+            terms["rounded"] = np.repeat(copies.astype(np.int64), degrees)
+            terms["rounded"] *= self._cents.of(stars, degrees, cells)
         if "unrounded" in self._scores:
-            terms |= {"unrounded": weighted * copies, "total": self._matrix["total"][cells]}
+            weighted = np.repeat(stars, degrees) * self._matrix["n"][cells]
+            weighted *= np.repeat(copies, degrees)
+            terms |= {"unrounded": weighted, "total": self._matrix["total"][cells]}
         return terms
 
     def _finished(self, sums: Arrays) -> Arrays:
@@ -167,19 +174,60 @@ def _sum_by_key(terms: Arrays) -> Arrays:
     """Sum the scores of equal keys, in order of key. The other columns depend on the key alone."""
     size = len(terms["key"])
     bits = size.bit_length()
-    # Keys that end in their own index need no indirect sort. Each rating's terms are in order
-    # already, and a stable sort only has to merge them.
-    packed = np.sort(terms["key"] << bits | np.arange(size), kind="stable")
-    order, keys = packed & (1 << bits) - 1, packed >> bits
+    cents = terms["rounded"] if terms.keys() == {"key", "rounded"} else None
+    cents_fit = cents is not None and 0 <= np.bitwise_or.reduce(cents) < 1 << bits
+    # Keys that end in their term, or else in its index, need no indirect sort. Each rating's terms
+    # are in order already, and a stable sort only has to merge them.
+    keys = terms["key"] << bits
+    keys |= cents if cents_fit else np.arange(size)
+    keys.sort(kind="stable")
+    ends = keys & (1 << bits) - 1
+    keys >>= bits
     is_first = np.ones(size, bool)
     is_first[1:] = keys[1:] != keys[:-1]
     starts = np.flatnonzero(is_first)
+    if cents_fit:
+        return {"key": keys[starts], "rounded": np.add.reduceat(ends, starts)}
     return {
-        name: np.add.reduceat(values[order], starts) if name in SCORES else values[order[starts]]
+        name: np.add.reduceat(values[ends], starts) if name in SCORES else values[ends[starts]]
         for name, values in terms.items()
     }
 
 
+class _Cents:
+    """Rounded terms. Where ratings take few values, each cell is rounded once for each of them."""
+
+    def __init__(self, n: np.ndarray, total: np.ndarray):
+        self._n, self._total = n, total
+        self._ratings, self._table, self._demand = np.empty(0), None, 0
+
+    def expect(self, stars: np.ndarray, terms: int) -> None:
+        """Announce the next ratings. A table is made once it is smaller than the demand for it."""
+        if len(self._ratings) * len(self._n) > MAX_KEPT_TERMS:
+            return
+        ratings = np.union1d(self._ratings, stars)
+        if len(ratings) > len(self._ratings):
+            self._ratings, self._table, self._demand = ratings, None, 0
+        self._demand += terms
+        size = len(ratings) * len(self._n)
+        if self._table is None and 0 < size <= min(self._demand, MAX_KEPT_TERMS):
+            rows = (array_to_cents(rating * self._n / self._total) for rating in ratings)
+            self._table = np.concatenate([_narrowed(row) for row in rows])
+
+    def of(self, stars: np.ndarray, degrees: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The terms of ``cells``, which hold ``degrees`` consecutive ones for each of ``stars``."""
+        if self._table is None:
+            return array_to_cents(np.repeat(stars, degrees) * self._n[cells] / self._total[cells])
+        places = np.repeat(np.searchsorted(self._ratings, stars) * len(self._n), degrees)
+        places += cells
+        return self._table[places]
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    short = values.astype(np.int16)
+    return short if np.array_equal(short, values) else values
+
+
 def _take(rows: Arrays, which: np.ndarray | slice) -> Arrays:
     return {name: values[which] for name, values in rows.items()}
 

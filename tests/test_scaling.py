@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from cowatch.analytics import backtest
 from cowatch.analytics.list_reports import rounding_effect
 from cowatch.analytics.similar_users import nearest_users, user_based_lists
+from cowatch.functions.rounding import array_to_cents
 from cowatch.jobs import text_chain
 from cowatch.models import als
 from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.likes import LikeModel
 from cowatch.models.reranker import fit_reranker, rerank
+from cowatch.operators import block_scoring
 from cowatch.operators.audiences import movie_sets
 from cowatch.operators.matrix import cooccurrence, cooccurrence_growth
 from cowatch.operators.ranking import screen
@@ -266,3 +268,21 @@ def test_the_working_memory_of_a_block_does_not_grow_with_its_users():
     (_, small), (in_batches, large) = (sums_and_peak(size, 5_000) for size in (20_000, 200_000))
     np.testing.assert_allclose(in_batches, at_once, rtol=1e-9, atol=1e-9)
     assert large < 1.2 * small
+
+
+@pytest.mark.parametrize("total", [200.0, 0.001])
+def test_a_task_rounds_each_cell_once_for_each_value_of_the_ratings(monkeypatch, total):
+    sizes, n = [], np.array([3.0, 1.0, 1.0, 5.0])
+    monkeypatch.setattr(
+        block_scoring, "array_to_cents", lambda x: sizes.append(len(x)) or array_to_cents(x)
+    )
+    cells = {"ids": [7, 9], "starts": [0, 2, 4], "columns": [0, 1, 0, 1], "total": [total] * 4}
+    matrix = {name: np.array(values) for name, values in cells.items()}
+    product = block_scoring._Product(matrix | {"n": n}, ["rounded"])
+    entry = pa.struct({"movie": pa.int64(), "rating": pa.float64(), "copies": pa.int64()})
+    for stars in (1.0, 1.0, 3.3):
+        baskets = pa.array([[(7, stars, 2), (9, 5.0, 1)]] * 100, pa.list_(entry))
+        (sums,) = product.sums(baskets, unseen=False)
+        cents = 2 * array_to_cents(stars * n[:2] / total) + array_to_cents(5 * n[2:] / total)
+        assert sums["rounded"].tolist() == (cents / 100).tolist() * 100
+    assert sum(sizes) == (2 + 3) * len(n)
