@@ -23,5 +23,10 @@ def leaders(owners: np.ndarray, scores: np.ndarray, tiebreak: np.ndarray, n: int
     """Index each owner's ``n`` highest rows, by owner and then rank, ties to the lower tiebreak."""
     rows = contenders(owners, scores, n)
     rows = rows[np.lexsort((tiebreak[rows], -scores[rows], owners[rows]))]
-    counts = np.bincount(owners[rows])
-    return rows[np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts) < n]
+    return rows[places_in_runs(owners[rows]) < n]
+
+
+def places_in_runs(owners: np.ndarray) -> np.ndarray:
+    """Number each owner's rows from 0. The rows are in order of owner."""
+    counts = np.bincount(owners)
+    return np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)

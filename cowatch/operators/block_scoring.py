@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cowatch.functions.rounding import array_to_cents
-from cowatch.functions.runs import leaders
-from cowatch.plans.neighbor_index import NeighborIndex
+from cowatch.functions.runs import leaders, places_in_runs
+from cowatch.plans.neighbor_index import CellLookup, NeighborIndex
 
 # So many terms stay within the processor's cache.
 TERMS_PER_BLOCK = 1 << 16
@@ -97,6 +97,82 @@ def best_users(baskets: DataFrame, model: NeighborIndex, n: int) -> DataFrame:
     return baskets.mapInArrow(work, _score_schema(baskets))
 
 
+def shortlisted_movies(
+    baskets: DataFrame,
+    model: NeighborIndex,
+    pruned: NeighborIndex,
+    size: int,
+    n: int,
+    min_quality: float,
+) -> DataFrame:
+    """Rank ``n`` of ``size`` shortlisted movies, or of all where that proves no ``min_quality``.
+
+    ``pruned`` holds each movie's heaviest weights, as their ``excess`` over its ``floor``.
+    """
+    shared = model.arrays, pruned.arrays
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shortlists = _Shortlists(*(arrays.value for arrays in shared))
+        for batch in filter(len, batches):
+            for rows in shortlists.best(batch["basket"], size, n, min_quality):
+                columns = {
+                    "user_id": batch["user_id"].take(rows["owner"]),
+                    "rank": places_in_runs(rows["owner"]).astype(np.int32) + 1,
+                    "movie_id": shortlists.ids[rows["movie"]],
+                    "score": rows["unrounded"],
+                }
+                yield pa.record_batch(columns)
+
+    user = dict(baskets.dtypes)["user_id"]
+    return baskets.mapInArrow(work, f"user_id {user}, rank int, movie_id bigint, score double")
+
+
+class _Shortlists:
+    """Draws up shortlists with a pruned matrix, gives them true scores and proves their quality."""
+
+    def __init__(self, matrix: Arrays, pruned: Arrays):
+        excesses = pruned | {"n": pruned["excess"], "total": np.ones_like(pruned["excess"])}
+        self._whole, self._rough = (_Product(cells, ["unrounded"]) for cells in (matrix, excesses))
+        self._cells, self._kept = CellLookup(matrix), CellLookup(pruned)
+        self.ids, self._totals = matrix["ids"], np.zeros(len(matrix["ids"]))
+        self._totals[matrix["columns"]] = matrix["total"]
+
+    def best(self, baskets: pa.ListArray, size: int, n: int, quality: float) -> Iterator[Arrays]:
+        """Yield the ranked rows of the proven lists, and then those of all other baskets."""
+        picks, ceilings = self._draw_up(baskets, size)
+        picks = _best(picks, n)
+        owners, scores = picks["owner"], picks["unrounded"]
+        reached, bounded, filled = (
+            np.bincount(owners, weights, len(baskets))
+            for weights in (scores, np.maximum(scores, ceilings[owners]), None)
+        )
+        is_proven = (filled > 0) & (reached >= quality * (bounded + (n - filled) * ceilings))
+        yield _take(picks, is_proven[owners])
+        rest = np.flatnonzero(~is_proven)
+        if len(rest):
+            rows = _concat([_best(sums, n) for sums in self._whole.sums(baskets.take(rest), True)])
+            yield rows | {"owner": rest[rows["owner"]]}
+
+    def _draw_up(self, baskets: pa.ListArray, size: int) -> tuple[Arrays, np.ndarray]:
+        """The shortlists with their true scores, and each basket's ceiling on all other scores."""
+        ids, stars, copies = (field.to_numpy() for field in baskets.flatten().flatten())
+        owners = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
+        rough = _concat([_best(sums, size + 1) for sums in self._rough.sums(baskets, True)])
+        places, own = places_in_runs(rough["owner"]), self._kept.numbers(ids)
+        ceilings = np.bincount(owners, stars * copies * self._kept.values("floor", own, own))
+        ceilings[rough["owner"][places == size]] += rough["unrounded"][places == size]
+        picks, places = _take(rough, places < size), places[places < size]
+        picks["movie"] = self._cells.numbers(self._rough.ids[picks["movie"]])
+        rated = self._cells.numbers(ids)
+        for place in range(places.max(initial=-1) + 1):
+            at, chosen = np.flatnonzero(places == place), np.full(len(baskets), -1)
+            chosen[picks["owner"][at]] = picks["movie"][at]
+            terms = stars * self._cells.values("n", rated, chosen[owners]) * copies
+            sums = np.bincount(owners, terms)[picks["owner"][at]]
+            picks["unrounded"][at] = sums / self._totals[picks["movie"][at]]
+        return picks, ceilings
+
+
 class _Product:
     """Multiplies baskets with the matrix. Movies are numbered in the order of their ``ids``."""
 
@@ -228,6 +304,10 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return short if np.array_equal(short, values) else values
 
 
+def _best(rows: Arrays, n: int) -> Arrays:
+    return _take(rows, leaders(rows["owner"], rows["unrounded"], rows["movie"], n))
+
+
 def _take(rows: Arrays, which: np.ndarray | slice) -> Arrays:
     return {name: values[which] for name, values in rows.items()}
 

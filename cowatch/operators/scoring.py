@@ -171,6 +171,12 @@ def is_own_movie() -> Column:
     return F.bool_or(F.col("movie_a") == F.col("movie_b"))
 
 
+def baskets_in_blocks(tallies: DataFrame, model: NeighborIndex) -> DataFrame | None:
+    """Collect each user's ``basket`` for a product in blocks; none if tallies are to be joined."""
+    size = _size_in_blocks(tallies, model)
+    return _baskets(tallies, size) if size else None
+
+
 def _size_in_blocks(tallies: DataFrame, model: NeighborIndex) -> int:
     """Count the tallies if they are to be multiplied in blocks; 0 if they are to be joined."""
     size = tallies.count()

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cowatch.operators.audiences import movie_sets, popularity_chart
+from cowatch.operators.block_scoring import shortlisted_movies
 from cowatch.operators.matrix import heaviest_weights
 from cowatch.operators.pairs import MOVIE_PAIR
 from cowatch.operators.ranking import LIST_SIZE, top_n
 from cowatch.operators.ratings import USER_MOVIE, of_users, recent_ratings
 from cowatch.operators.recommend import LIST_COLUMNS, Recommender
-from cowatch.operators.scoring import best_candidates, expand_candidates, is_own_movie, score_pairs
+from cowatch.operators.scoring import (
+    baskets_in_blocks,
+    best_candidates,
+    expand_candidates,
+    is_own_movie,
+    score_pairs,
+)
 from cowatch.plans.broadcast import broadcast_if_small
 from cowatch.plans.neighbor_index import NeighborIndex, user_in_place
 from cowatch.plans.ordering import TIE_TOLERANCE, top_with_near_ties
@@ -35,10 +42,15 @@ def shortlisted_lists(
 
     A pruned model draws up a shortlist, and only that gets its true scores. It also bounds the
     score of every other movie. A user for whom that bound doesn't prove the quality is scored
-    against the whole matrix, so the two sizes decide the cost and not the guarantee.
+    against the whole matrix, so the two sizes decide the cost and not the guarantee. Where both
+    models fit a broadcast, one task takes a user through all of these steps.
     """
     whole = Recommender.fit(ratings)
-    picks, ceilings = _shortlists(whole, neighbors_per_movie, max(shortlist, n))
+    pruned, size = _excesses(whole.model, neighbors_per_movie), max(shortlist, n)
+    baskets = baskets_in_blocks(whole.tallies, whole.model)
+    if baskets is not None and pruned.arrays is not None:
+        return shortlisted_movies(baskets, whole.model, pruned, size, n, min_quality)
+    picks, ceilings = _shortlists(whole, pruned, size)
     rescored = score_pairs(picks, whole.tallies, whole.model)
     user, ceiling = Window.partitionBy("user_id"), F.col("ceiling")
     unfilled = n - F.count("*").over(user)
@@ -55,20 +67,25 @@ def shortlisted_lists(
     return proven.unionByName(rest.lists(n, round_terms=False))
 
 
-def _shortlists(whole: Recommender, per_movie: int, size: int) -> tuple[DataFrame, DataFrame]:
-    """Return each user's most promising movies, and a ``ceiling`` on their scores for all others.
+def _excesses(model: NeighborIndex, per_movie: int) -> NeighborIndex:
+    """Prune a model to each movie's heaviest weights, in a form that bounds all its scores.
 
     No dropped weight of a movie is above its ``floor``, the heaviest of them. A score is thus at
     most what the floors would give, plus what the kept weights give in ``excess`` of the floors.
     """
-    weight, stars = F.col("n") / F.col("total"), F.col("rating") * F.col("copies")
+    weight = F.col("n") / F.col("total")
     dropped = F.when(F.col("place") > per_movie, weight).otherwise(0.0)
-    index = NeighborIndex(
-        heaviest_weights(whole.model.cells(), per_movie + 1)
+    return NeighborIndex(
+        heaviest_weights(model.cells(), per_movie + 1)
         .withColumn("floor", F.max(dropped).over(Window.partitionBy("movie_a")))
         .where(F.col("place") <= per_movie)
         .select(*MOVIE_PAIR, "floor", (weight - F.col("floor")).alias("excess"))
     )
+
+
+def _shortlists(whole: Recommender, index: NeighborIndex, size: int) -> tuple[DataFrame, DataFrame]:
+    """Return each user's most promising movies, and a ``ceiling`` on their other scores."""
+    stars = F.col("rating") * F.col("copies")
     terms = expand_candidates(whole.tallies, index)
     excesses = (
         terms.groupBy(*user_in_place(terms), F.col("movie_b").alias("movie_id"))

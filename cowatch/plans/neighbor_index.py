@@ -4,6 +4,7 @@ import math
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +126,28 @@ class NeighborIndex:
         )
 
 
+class CellLookup:
+    """Looks up single cells within a task, in the ``arrays`` of an index."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self._arrays, self._movies = arrays, pd.Index(arrays["ids"])
+        rows = np.repeat(np.arange(len(self._movies)), np.diff(arrays["starts"]))
+        self._cells = pd.Index(self._key(rows, arrays["columns"]))
+
+    def numbers(self, movie_ids: np.ndarray) -> np.ndarray:
+        """Number movies as the index does; -1 for those outside it."""
+        return self._movies.get_indexer(movie_ids)
+
+    def values(self, name: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Return one value of the cells between numbered movies; 0 where there is no cell."""
+        places = self._cells.get_indexer(self._key(a, b))
+        return np.where(places < 0, 0.0, self._arrays[name][places])
+
+    def _key(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        # The spare column keeps the number -1 apart from the last movie of the row before.
+        return a * (len(self._movies) + 1) + b
+
+
 def user_in_place(expanded: DataFrame) -> list[str]:
     """Return the key that groups expanded rows by user within the task that produced them.
 

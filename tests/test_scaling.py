@@ -286,3 +286,13 @@ def test_a_task_rounds_each_cell_once_for_each_value_of_the_ratings(monkeypatch,
         cents = 2 * array_to_cents(stars * n[:2] / total) + array_to_cents(5 * n[2:] / total)
         assert sums["rounded"].tolist() == (cents / 100).tolist() * 100
     assert sum(sizes) == (2 + 3) * len(n)
+
+
+@pytest.mark.parametrize(("quality", "neighbors"), [(0.95, 20), (0.5, 3), (0.5, 0)])
+def test_shortlists_are_drawn_up_scored_and_proven_in_one_task(
+    spark, ratings, assert_blocks_equal_join, quality, neighbors
+):
+    with plans_run(spark) as plans:
+        rows(shortlisted_lists(ratings, quality, neighbors))
+    assert not any("Join" in plan for plan in plans)
+    assert_blocks_equal_join(lambda: shortlisted_lists(ratings, quality, neighbors))
