@@ -1,5 +1,10 @@
 """Lists that depart from the plain top N: recent, cheap, full, far-reaching or varied."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +22,10 @@ from cowatch.operators.scoring import (
     is_own_movie,
     score_pairs,
 )
+from cowatch.plans.batches import whole_groups
 from cowatch.plans.broadcast import broadcast_if_small
-from cowatch.plans.neighbor_index import NeighborIndex, user_in_place
-from cowatch.plans.ordering import TIE_TOLERANCE, top_with_near_ties
+from cowatch.plans.neighbor_index import CellLookup, NeighborIndex, user_in_place
+from cowatch.plans.ordering import TIE_TOLERANCE, top_with_near_ties, with_rank
 from cowatch.plans.workspace import materialize
 
 
@@ -201,10 +207,45 @@ def diversify(pools: DataFrame, overlaps: DataFrame, n: int = LIST_SIZE) -> Data
 
     A movie's ``gain`` is its score times one minus its largest audience overlap with a picked
     movie. All users take each turn together, and only overlaps with actual picks are looked up.
+    If the overlaps fit a broadcast, all turns are taken in one pass over the pools.
     """
-    overlaps = broadcast_if_small(
-        overlaps.select(*MOVIE_PAIR, "jaccard").toDF("pick", "movie_id", "jaccard")
-    )
+    index = NeighborIndex(overlaps.select(*MOVIE_PAIR, "jaccard"))
+    if index.arrays is None:
+        return _pick_by_joins(pools, index.cells(), n)
+    return _pick_in_tasks(pools, index.arrays, n)
+
+
+def _pick_in_tasks(pools: DataFrame, overlaps: Broadcast, n: int) -> DataFrame:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = CellLookup(overlaps.value)
+        for batch in whole_groups(batches, "user_id"):
+            is_first = batch["rank"].to_numpy() == 1
+            starts, owners = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+            movies, scores = cells.numbers(batch["movie_id"].to_numpy()), batch["score"].to_numpy()
+            overlap, ranks = np.zeros(len(batch)), np.zeros(len(batch), np.int32)
+            for turn in range(1, n + 1):
+                gains = np.where(ranks == 0, scores * (1 - overlap), -np.inf)
+                enough = np.maximum.reduceat(gains, starts) - TIE_TOLERANCE
+                tied = np.flatnonzero((ranks == 0) & (gains >= enough[owners]))
+                picks = tied[np.diff(owners[tied], prepend=-1) > 0]
+                ranks[picks] = turn
+                if turn < n:
+                    picked, left = np.full(len(starts), -1), np.flatnonzero(ranks == 0)
+                    picked[owners[picks]] = movies[picks]
+                    jaccard = cells.values("jaccard", picked[owners[left]], movies[left])
+                    overlap[left] = np.maximum(overlap[left], jaccard)
+            columns = {name: batch[name] for name in LIST_COLUMNS}
+            columns |= {"rank": ranks, "gain": scores * (1 - overlap)}
+            yield pa.record_batch(columns).filter(ranks > 0)
+
+    # Ranking anew lines up each pool in order, without a shuffle if it is in one task already.
+    ranked = with_rank(pools.select(*LIST_COLUMNS), "user_id", ["rank"])
+    schema = ranked.withColumn("gain", F.lit(0.0)).schema.toNullable()
+    return ranked.mapInArrow(work, schema)
+
+
+def _pick_by_joins(pools: DataFrame, overlaps: DataFrame, n: int) -> DataFrame:
+    overlaps = broadcast_if_small(overlaps.toDF("pick", "movie_id", "jaccard"))
     user = Window.partitionBy("user_id")
     is_open = F.isnull("rank")
     gain = F.when(is_open, F.col("score") * (1 - F.col("overlap")))

@@ -19,17 +19,31 @@ from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.likes import LikeModel
 from cowatch.models.reranker import fit_reranker, rerank
 from cowatch.operators import block_scoring
-from cowatch.operators.audiences import movie_sets
+from cowatch.operators.audiences import audience_overlaps, movie_sets
 from cowatch.operators.matrix import cooccurrence, cooccurrence_growth
 from cowatch.operators.ranking import screen
 from cowatch.operators.recommend import Recommender, best_audiences
 from cowatch.operators.scoring import score_movies
-from cowatch.operators.variants import fill_with_popular, recent_taste_lists, shortlisted_lists
+from cowatch.operators.variants import (
+    diversify,
+    fill_with_popular,
+    recent_taste_lists,
+    shortlisted_lists,
+)
 from cowatch.plans.batches import drop_outranked, pack_runs, whole_groups
 from cowatch.queries.dataset import Dataset
 from cowatch.queries.registry import all_queries
 from tests.datasets import write_dataset
-from tests.support import assert_matches_sql, frame_of, plan_of, plans_run, rows, sql_of, write_text
+from tests.support import (
+    assert_matches_sql,
+    frame_of,
+    plan_of,
+    plans_run,
+    rows,
+    settings,
+    sql_of,
+    write_text,
+)
 
 pytestmark = pytest.mark.slow
 
@@ -296,3 +310,15 @@ def test_shortlists_are_drawn_up_scored_and_proven_in_one_task(
         rows(shortlisted_lists(ratings, quality, neighbors))
     assert not any("Join" in plan for plan in plans)
     assert_blocks_equal_join(lambda: shortlisted_lists(ratings, quality, neighbors))
+
+
+def test_all_turns_of_a_pool_are_taken_in_one_pass(spark, ratings, recommender, request):
+    pools = recommender.lists(20).where("rank <= 1 + user_id % 20")
+    overlaps = audience_overlaps(movie_sets(ratings))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+        picked = diversify(pools, overlaps)
+        assert "Join" not in plan_of(picked)
+        found = rows(picked)
+    request.getfixturevalue("no_broadcasts")
+    joined = diversify(pools, overlaps)
+    assert "Join" in plan_of(joined) and found and found == rows(joined)
