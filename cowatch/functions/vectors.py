@@ -12,6 +12,11 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def sized_dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two columns of known ``size``, as plain terms that Spark can compile."""
+    return F.expr(" + ".join(["0D", *(f"{left}[{i}] * {right}[{i}]" for i in range(size))]))
+
+
 def scaled(vector: Column, factor: Column) -> Column:
     """A vector times a number."""
     return F.zip_with(vector, F.array_repeat(factor, F.size(vector)), lambda x, by: x * by)
@@ -22,11 +27,6 @@ def unit(vector: Column) -> Column:
     return scaled(vector, 1 / F.sqrt(dot(vector, vector)))
 
 
-def added(left: Column, right: Column) -> Column:
-    """The sum of two vectors."""
-    return F.zip_with(left, right, lambda a, b: a + b)
-
-
 def weighted_sum(vector: str, weight: str, size: int) -> Column:
     """Aggregate the vectors of one column, each times the number in another.
 

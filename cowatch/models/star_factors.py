@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cowatch.analytics.evaluation import hide_last_movies
 from cowatch.functions.fields import clamp_stars
-from cowatch.functions.vectors import added, dot, scaled, weighted_sum
+from cowatch.functions.vectors import sized_dot, weighted_sum
 from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.baselines import fit_baselines
 from cowatch.operators.ratings import USER_MOVIE
@@ -79,23 +79,24 @@ class StarModel:
         return self._step(errors, "user", "movie"), self._step(errors, "movie", "user")
 
     def _step(self, errors: DataFrame, side: str, other: str) -> DataFrame:
-        fixed = F.col(f"{other}.factors")
+        fixed = f"{other}.factors"
         sums = errors.groupBy(f"{side}_id").agg(
             F.count("*").alias("new"),
             F.sum("error").alias("error"),
-            weighted_sum(f"{other}.factors", "error", self.rank).alias("gradient"),
-            F.sum(dot(fixed, fixed)).alias("curvature"),
+            weighted_sum(fixed, "error", self.rank).alias("gradient"),
+            F.sum(sized_dot(fixed, fixed, self.rank)).alias("curvature"),
         )
         old, new, curvature = F.col(side), F.col("new"), F.col("curvature")
         total = old.n_ratings + new
         # Earlier ratings are taken to be like the new ones, spread evenly over all directions.
         inertia = self.regularization * total + old.n_ratings * curvature / (new * self.rank)
-        move = scaled(F.col("gradient"), 1 / (inertia + curvature))
-        return self._attach(sums, side).select(
+        paced = self._attach(sums, side).withColumn("pace", 1 / (inertia + curvature))
+        moved = ", ".join(f"`{side}`.factors[{i}] + gradient[{i}] * pace" for i in range(self.rank))
+        return paced.select(
             f"{side}_id",
             total.alias("n_ratings"),
             (old.bias + F.col("error") / (total + DAMPING[side])).alias("bias"),
-            added(old.factors, move).alias("factors"),
+            F.expr(f"array({moved})").alias("factors"),
         )
 
     @cached_property
@@ -103,8 +104,8 @@ class StarModel:
         return broadcast_if_small(self.movies)
 
     def _estimate(self) -> Column:
-        user, movie = F.col("user"), F.col("movie")
-        return self.mean + user.bias + movie.bias + dot(user.factors, movie.factors)
+        taste = sized_dot("`user`.factors", "movie.factors", self.rank)
+        return self.mean + F.col("user").bias + F.col("movie").bias + taste
 
     def _with_parameters(self, pairs: DataFrame) -> DataFrame:
         return self._attach(self._attach(pairs, "movie"), "user")

@@ -18,6 +18,7 @@ from cowatch.models import als
 from cowatch.models.als import FactorProblem, Objective
 from cowatch.models.likes import LikeModel
 from cowatch.models.reranker import fit_reranker, rerank
+from cowatch.models.star_factors import StarModel
 from cowatch.operators import block_scoring
 from cowatch.operators.audiences import audience_overlaps, movie_sets
 from cowatch.operators.matrix import cooccurrence, cooccurrence_growth
@@ -322,3 +323,15 @@ def test_all_turns_of_a_pool_are_taken_in_one_pass(spark, ratings, recommender,
     request.getfixturevalue("no_broadcasts")
     joined = diversify(pools, overlaps)
     assert "Join" in plan_of(joined) and found and found == rows(joined)
+
+
+def test_factors_follow_new_ratings_by_compiled_arithmetic(spark):
+    columns = "n_ratings long, bias double, factors array<double>"
+    users = frame_of(spark, f"user_id long, {columns}", [(1, 4, 0.5, [1.0, 0.0])])
+    movies = frame_of(spark, f"movie_id long, {columns}", [(7, 2, -0.5, [1.0, 2.0])])
+    new = frame_of(spark, "user_id long, movie_id long, rating double", [(1, 7, 5.0)])
+    with plans_run(spark) as plans:
+        users, movies = map(rows, StarModel(3.0, 2, 0.2, users, movies).learn_from(new))
+    assert not any("lambdafunction" in plan for plan in plans)
+    assert users == [(1, 5, 0.625, pytest.approx([1 + 1 / 16, 2 / 16]))]
+    assert movies == [(7, 3, -0.375, pytest.approx([1 + 1 / 2.6, 2.0]))]
