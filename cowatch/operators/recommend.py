@@ -95,7 +95,8 @@ def explain(recommender: Recommender, ratings: DataFrame) -> DataFrame:
     """Break each user's best candidate down into one term per rating row that supports it."""
     best = recommender.lists(1).select("user_id", F.col("movie_id").alias("movie_b"))
     rated = ratings.select("user_id", F.col("movie_id").alias("movie_a"), "rating")
-    terms = recommender.model.look_up(rated.join(best.hint("merge"), "user_id"))
+    # A task holds one short row for each of its users, so the ratings can stream past unsorted.
+    terms = recommender.model.look_up(rated.join(best.hint("shuffle_hash"), "user_id"))
     return round_contributions(contributions(terms)).select(
         "user_id",
         F.col("movie_b").alias("movie_id"),

@@ -23,7 +23,7 @@ from cowatch.operators import block_scoring
 from cowatch.operators.audiences import audience_overlaps, movie_sets
 from cowatch.operators.matrix import cooccurrence, cooccurrence_growth
 from cowatch.operators.ranking import screen
-from cowatch.operators.recommend import Recommender, best_audiences
+from cowatch.operators.recommend import Recommender, best_audiences, explain
 from cowatch.operators.scoring import score_movies
 from cowatch.operators.variants import (
     diversify,
@@ -335,3 +335,10 @@ def test_factors_follow_new_ratings_by_compiled_arithmetic(spark):
     assert not any("lambdafunction" in plan for plan in plans)
     assert users == [(1, 5, 0.625, pytest.approx([1 + 1 / 16, 2 / 16]))]
     assert movies == [(7, 3, -0.375, pytest.approx([1 + 1 / 2.6, 2.0]))]
+
+
+def test_ratings_meet_their_best_movie_without_being_sorted(ratings, recommender):
+    terms = explain(recommender, ratings)
+    assert "Sort" not in plan_of(terms)
+    scores = terms.groupBy("user_id", "movie_id").agg(F.sum("cents") / 100)
+    assert rows(scores) == rows(recommender.lists(1), "user_id", "movie_id", "score")
