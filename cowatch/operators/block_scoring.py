@@ -157,7 +157,13 @@ class _Shortlists:
         """The shortlists with their true scores, and each basket's ceiling on all other scores."""
         ids, stars, copies = (field.to_numpy() for field in baskets.flatten().flatten())
         owners = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
-        rough = _concat([_best(sums, size + 1) for sums in self._rough.sums(baskets, True)])
+        # Copies are multiplied in first, as in the join: the last bit decides between near ties.
+        entries = [ids, stars * copies, np.ones_like(copies)]
+        folded = pa.ListArray.from_arrays(
+            np.searchsorted(owners, np.arange(len(baskets) + 1)).astype(np.int32),
+            pa.StructArray.from_arrays(entries, ["movie", "rating", "copies"]),
+        )
+        rough = _concat([_best(sums, size + 1) for sums in self._rough.sums(folded, True)])
         places, own = places_in_runs(rough["owner"]), self._kept.numbers(ids)
         ceilings = np.bincount(owners, stars * copies * self._kept.values("floor", own, own))
         ceilings[rough["owner"][places == size]] += rough["unrounded"][places == size]
@@ -264,10 +270,13 @@ def _sum_by_key(terms: Arrays) -> Arrays:
     starts = np.flatnonzero(is_first)
     if cents_fit:
         return {"key": keys[starts], "rounded": np.add.reduceat(ends, starts)}
-    return {
-        name: np.add.reduceat(values[ends], starts) if name in SCORES else values[ends[starts]]
-        for name, values in terms.items()
-    }
+    sums = _take(terms, ends[starts])
+    if "rounded" in terms:
+        sums["rounded"] = np.add.reduceat(terms["rounded"][ends], starts)
+    if "unrounded" in terms:
+        # Unlike a reduction, this adds the doubles strictly one after the other, as Spark does.
+        sums["unrounded"] = np.bincount(np.cumsum(is_first) - 1, terms["unrounded"][ends])
+    return sums
 
 
 class _Cents:

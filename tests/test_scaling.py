@@ -342,3 +342,8 @@ def test_ratings_meet_their_best_movie_without_being_sorted(ratings, recommender
     assert "Sort" not in plan_of(terms)
     scores = terms.groupBy("user_id", "movie_id").agg(F.sum("cents") / 100)
     assert rows(scores) == rows(recommender.lists(1), "user_id", "movie_id", "score")
+
+
+def test_unrounded_terms_are_added_one_after_the_other():
+    terms = {"key": np.array([4, 2, 4, 4]), "unrounded": np.array([0.1, 7.0, 0.2, 0.3])}
+    assert block_scoring._sum_by_key(terms)["unrounded"].tolist() == [7.0, 0.1 + 0.2 + 0.3]
